@@ -1,0 +1,22 @@
+"""Shorthand for DataFrame steps whose columns are written as SQL text."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns, given as ``name="SQL expression"``."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def summarize(rows: DataFrame, by: Sequence[str], /, **columns: str) -> DataFrame:
+    """Group by the columns ``by`` and take aggregates, given as ``name="SQL aggregate"``."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+
+
+def literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A few rows from the caller, such as one request, as a DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -1,0 +1,119 @@
+"""A keyed Parquet table that batches update atomically, and at a cost that follows the batch."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from partflow.operators.frames import derive, summarize
+from partflow.operators.joins import join_lookup
+from partflow.sources.files import Files
+from partflow.workspace import new_token, qualify
+
+
+class _Commit(NamedTuple):
+    batch: int
+    kind: str
+    token: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        batch, kind, token = name.split(".")
+        return cls(int(batch), kind, token)
+
+    def __str__(self) -> str:
+        return f"{self.batch}.{self.kind}.{self.token}"
+
+
+class StoredTable:
+    """A table with one current row per key.
+
+    A batch writes only the rows that it changes, to a new folder under ``data``, and then names
+    that folder in ``commits``. Readers see named folders only, so never half a batch, and take
+    each key from its latest batch. Every ``snapshot_every`` batches the table is written out in
+    full, which bounds the work of a reader. There must be one writer at a time.
+
+    A row whose ``live`` column is false is withdrawn: :meth:`read` hides it, but later batches
+    still find it through :meth:`lookup`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: list[str],
+        snapshot_every: int = 16,
+    ) -> None:
+        self.keys = keys
+        self.spark = spark
+        self._folder = qualify(spark, str(folder))
+        self._schema = StructType.fromDDL(f"{schema}, _batch BIGINT")
+        self.columns = self._schema.names[:-1]
+        self._snapshot_every = snapshot_every
+        self._files = Files()
+
+    def last_batch(self) -> int | None:
+        """The number of the latest committed batch."""
+        return max((commit.batch for commit in self._commits()), default=None)
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch, or a later one, is committed."""
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self._current().drop("_batch")
+        return rows.where("live").drop("live") if "live" in self.columns else rows
+
+    def lookup(self, wanted: DataFrame, wanted_bytes: int | None = None) -> DataFrame:
+        """The current rows, withdrawn or not, that match ``wanted`` on its (key) columns."""
+        return self._current(wanted, wanted_bytes).drop("_batch")
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one committed batch wrote."""
+        return self._load([c for c in self._commits() if (c.batch, c.kind) == (batch, "changes")])
+
+    def commit(self, batch: int, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, one per key. A batch that is already in is ignored."""
+        if self.has(batch):
+            return
+        self._write(derive(rows, _batch=f"{batch}L"), _Commit(batch, "changes", new_token()))
+        if len(self._recent_commits()) > self._snapshot_every:
+            self._write(self._current(), _Commit(batch, "snapshot", new_token()))
+
+    def _current(self, wanted: DataFrame | None = None, size: int | None = None) -> DataFrame:
+        commits = self._recent_commits()
+        rows = self._load(commits)
+        if commits and wanted is not None:
+            rows = join_lookup(rows, wanted, wanted.columns, "left_semi", size)
+        if len(commits) > 1:
+            values = [name for name in self._schema.names if name not in self.keys]
+            rows = summarize(rows, self.keys, **{name: f"max_by({name}, _batch)" for name in values})
+        return rows.selectExpr(*self._schema.names)
+
+    def _commits(self) -> list[_Commit]:
+        names = self._files.children(f"{self._folder}/commits")
+        return sorted(_Commit.parse(name) for name, _ in names)
+
+    def _recent_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
+        return commits[max(snapshots, default=0) :]
+
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            nulls = dict.fromkeys(self._schema.names, "NULL")
+            return self._typed(derive(self.spark.range(0).limit(0), **nulls))
+        folders = [f"{self._folder}/data/{commit}" for commit in commits]
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        self._typed(rows).write.parquet(f"{self._folder}/data/{commit}")
+        self._files.touch(f"{self._folder}/commits/{commit}")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
+        )
