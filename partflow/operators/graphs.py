@@ -21,18 +21,20 @@ def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """
     paths = nodes.selectExpr("node", "parent", "node AS root", *weights)
     paths = paths.mapInArrow(partial(_follow_within_batches, weights=weights), paths.schema)
+    onward = f"struct(parent, root, {', '.join(weights)}) AS onward"
     while True:
-        paths, tally = checkpoint_and_tally(paths, open="count(parent)", size=total_bytes(paths))
-        if not tally["open"]:
+        paths, tally = save_and_tally(paths, unfinished="count(parent)", size=total_bytes(paths))
+        if not tally["unfinished"]:
             return paths.drop("parent")
-        onward = paths.selectExpr("node AS parent", f"struct({', '.join(paths.columns[1:])}) AS up")
+        parents = paths.selectExpr("node AS parent", onward)
+        unfinished = paths.where("parent IS NOT NULL")
         jumped = derive(
-            join_lookup(paths.where("parent IS NOT NULL"), onward, ["parent"], "inner", tally["size"]),
-            parent="up.parent",
-            root="up.root",
-            **{weight: f"{weight} + up.{weight}" for weight in weights},
+            join_lookup(unfinished, parents, ["parent"], "inner", tally["size"]),
+            parent="onward.parent",
+            root="onward.root",
+            **{weight: f"{weight} + onward.{weight}" for weight in weights},
         )
-        paths = jumped.drop("up").unionByName(paths.where("parent IS NULL")).repartition("node")
+        paths = paths.where("parent IS NULL").unionByName(jumped.drop("onward"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,22 +45,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        links = checkpoint(links.distinct().mapInArrow(_connect_within_batches, links.schema))
+        links = links.distinct().mapInArrow(_connect_within_batches, links.schema)
+        links, tally = save_and_tally(links, size=total_bytes(links))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "smallest")
-        links = _small_star(checkpoint(_large_star(links)))
+        links = _small_star(checkpoint(_large_star(links, tally["size"])), tally["size"])
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Link every node to the smallest neighbour of each of its parents."""
     lowest = summarize(links, ["node"], lowest="min(parent)").withColumnRenamed("node", "parent")
-    joined = join_lookup(links, lowest, ["parent"], "left")
+    joined = join_lookup(links, lowest, ["parent"], "left", size)
     return joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Link every node, and all its other parents, to its smallest parent."""
-    joined = join_lookup(links, summarize(links, ["node"], lowest="min(parent)"), ["node"])
+    lowest = summarize(links, ["node"], lowest="min(parent)")
+    joined = join_lookup(links, lowest, ["node"], "inner", size)
     return joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 

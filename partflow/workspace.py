@@ -58,12 +58,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_tally(rows: DataFrame, /, **tallies: str) -> tuple[DataFrame, dict[str, int]]:
     """Checkpoint ``rows`` and take SQL aggregates of them in the same pass; null reads as 0."""
-    observation = Observation()
-    metrics = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in tallies.items()]
-    return checkpoint(rows.observe(observation, *metrics)), observation.get
+    observed, observation = _observed(rows, tallies)
+    return checkpoint(observed), observation.get
+
+
+def save_and_tally(rows: DataFrame, /, **tallies: str) -> tuple[DataFrame, dict[str, int]]:
+    """Like :func:`checkpoint_and_tally`, but through a table in the shared folder.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which self-joins square.
+    """
+    observed, observation = _observed(rows, tallies)
+    return save_table(observed, new_folder(rows.sparkSession, "pass")), observation.get
 
 
 def save_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return the stored table."""
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _observed(rows: DataFrame, tallies: dict[str, str]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    metrics = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in tallies.items()]
+    return rows.observe(observation, *metrics), observation
