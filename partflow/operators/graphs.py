@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from partflow.operators.frames import derive, summarize
 from partflow.operators.joins import join_lookup, total_bytes
-from partflow.workspace import checkpoint, checkpoint_and_tally
+from partflow.workspace import checkpoint, save_and_tally
 
 
 def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
