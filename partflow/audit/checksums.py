@@ -1,29 +1,29 @@
 """Checksum manifests of the object store, and the objects that hold the same bytes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.functions.digests import chunked_etag, over_payload
-from partflow.functions.sizes import ceil_div
-from partflow.operators.frames import derive, summarize
+from partflow.functions.digests import byte_size, byte_slice, chunked_etag, over_payload
 from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize, save_table
 from partflow.sources.tables import read_table
-from partflow.workspace import checkpoint, new_folder, save_table
+from partflow.workspace import output_folder
 
 MANIFEST_RANGE_BYTES = 4096
 
 
 def range_digests(objects: DataFrame, range_bytes: int = MANIFEST_RANGE_BYTES) -> DataFrame:
     """The MD5 of each range of each object's ``content``, computed in the scan."""
-    ranges = objects.where("octet_length(content) > 0").selectExpr(
+    ranges = objects.select(
+        "url", byte_size("content").alias("size_bytes"), _range_md5s(range_bytes).alias("tags")
+    ).select("url", "size_bytes", F.posexplode("tags").alias("position", "md5"))
+    chunk_no = F.col("position").cast("long")
+    first_byte = chunk_no * range_bytes
+    return ranges.select(
         "url",
-        "octet_length(content) AS size_bytes",
-        f"posexplode({_range_md5s(range_bytes)}) AS (position, md5)",
-    )
-    return derive(ranges, first_byte=f"position * {range_bytes}L").selectExpr(
-        "url",
-        "bigint(position) AS chunk_no",
-        "first_byte",
-        f"least(first_byte + {range_bytes}, size_bytes) - 1 AS last_byte",
+        chunk_no.alias("chunk_no"),
+        first_byte.alias("first_byte"),
+        (F.least(first_byte + range_bytes, "size_bytes") - 1).alias("last_byte"),
         "md5",
     )
 
@@ -35,37 +35,39 @@ def read_object_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_digests(objects: DataFrame, range_bytes: int = MANIFEST_RANGE_BYTES) -> DataFrame:
     """Each object's size, digests, and the tag that an upload in such ranges would give it."""
-    tagged = derive(objects, tags=f"IF(octet_length(content) > 0, {_range_md5s(range_bytes)}, NULL)")
-    return tagged.selectExpr(
+    return objects.withColumn("tags", _range_md5s(range_bytes)).select(
         "url",
-        "bigint(octet_length(content)) AS size_bytes",
-        "md5(content) AS md5",
-        "sha2(content, 256) AS sha256",
-        f"{chunked_etag('tags')} AS chunked_etag",
+        byte_size("content").alias("size_bytes"),
+        F.md5("content").alias("md5"),
+        F.sha2("content", 256).alias("sha256"),
+        chunked_etag("tags").alias("chunked_etag"),
     )
 
 
 def digest_objects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write a checksum manifest of the whole store as a table, and return it."""
     manifest = object_digests(read_table(spark, data_dir, "store_objects"))
-    return save_table(manifest, folder or new_folder(spark, "manifest"))
+    return save_table(manifest, output_folder(spark, "manifest", folder))
 
 
 def duplicates(objects: DataFrame) -> DataFrame:
     """Objects whose bytes equal an older object's. Only SHA-256 digests are shuffled."""
-    digests = checkpoint(
-        objects.where("octet_length(content) > 0").selectExpr(
+    digests = materialize(
+        objects.select(
             "url",
             "modified_at",
-            "bigint(octet_length(content)) AS size_bytes",
-            "sha2(content, 256) AS sha256",
-        )
+            byte_size("content").alias("size_bytes"),
+            F.sha2("content", 256).alias("sha256"),
+        ).where("size_bytes > 0")
+    )
+    sets = digests.groupBy("sha256").agg(
+        F.min(F.struct("modified_at", "url"))["url"].alias("original_url"),
+        F.count("*").alias("set_size"),
     )
-    sets = summarize(
-        digests, ["sha256"], original_url="min(struct(modified_at, url)).url", set_size="count(*)"
+    copies = join_lookup(digests, sets.where("set_size > 1"), ["sha256"])
+    return copies.where("url != original_url").select(
+        "url", "original_url", "size_bytes", "set_size"
     )
-    copies = join_lookup(digests, sets.where("set_size > 1"), ["sha256"]).where("url != original_url")
-    return copies.select("url", "original_url", "size_bytes", "set_size")
 
 
 def find_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,12 @@ def find_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates(read_table(spark, data_dir, "store_objects"))
 
 
-def _range_md5s(range_bytes: int) -> str:
-    numbers = f"sequence(0L, {ceil_div('octet_length(payload)', range_bytes)} - 1)"
-    piece = f"substring(payload, int(n * {range_bytes} + 1), {range_bytes})"
-    return over_payload("content", f"transform({numbers}, n -> md5({piece}))")
+def _range_md5s(range_bytes: int) -> Column:
+    """The digests of the ranges of ``content``, in order; null if it has no bytes."""
+
+    def digests(payload: Column) -> Column:
+        size, length = byte_size(payload), F.lit(range_bytes)
+        starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, length))
+        return F.transform(starts, lambda start: F.md5(byte_slice(payload, start, length)))
+
+    return over_payload("content", digests)

@@ -3,22 +3,22 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER
-from partflow.functions.names import part_number
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, summarize
+from partflow.functions.digests import EMPTY_MD5
+from partflow.functions.names import ends_like_marker, part_number
 from partflow.operators.hashing import ordered_md5
-from partflow.operators.joins import join_lookup, total_bytes
-from partflow.operators.ranges import cut_spans, pack_spans
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize, materialize_if_large
+from partflow.operators.prefixes import files_below
+from partflow.operators.ranges import Cut, cut_spans, pack_spans
 from partflow.operators.running import with_preceding
-from partflow.operators.tasks import batches_of, rows_of
-from partflow.plans.requests import read_requests
-from partflow.plans.sources import files_below, match_sources
+from partflow.operators.tasks import map_rows
+from partflow.plans.requests import read_downloads
+from partflow.plans.sources import match_sources
 from partflow.sources.stores import Store, read_cluster, read_object_store
-from partflow.workspace import checkpoint, checkpoint_and_tally
 
 _PAIR = ["src_url", "dst_url"]
 
@@ -28,33 +28,34 @@ def directory_copy_states(downloads: DataFrame, store: Store, cluster: Store) ->
 
     Bytes are compared by SHA-256, which is taken where they lie.
     """
-    downloads = downloads.select("request_id", *_PAIR)
-    downloads, tally = checkpoint_and_tally(downloads, size=total_bytes(downloads))
-    bound = tally["size"]
-    members = checkpoint(match_sources(store.checksums(), downloads, bound).where("member"))
-    files = checkpoint(files_below(cluster.checksums(), downloads, "dst_url", bound))
-    for side, location in ((members, "src_url"), (files, "dst_url")):
-        filled = side.select(location).distinct()
-        downloads = join_lookup(downloads, filled, [location], "left_semi", bound)
+    downloads = materialize_if_large(downloads.select("request_id", *_PAIR))
+    members = materialize(match_sources(store.checksums(), downloads).where("member"))
+    files = materialize(files_below(cluster.checksums(), downloads, "dst_url"))
+    downloads = join_lookup(downloads, members, ["src_url"], "left_semi")
+    downloads = materialize_if_large(join_lookup(downloads, files, ["dst_url"], "left_semi"))
 
     def per_request(side: DataFrame, location: str, label: str) -> DataFrame:
-        digests = side.selectExpr(location, "name", f"struct(md5, sha256) AS {label}")
-        return join_lookup(digests, downloads, [location], "inner", bound).drop(*_PAIR)
+        digests = side.select(location, "name", F.struct("md5", "sha256").alias(label))
+        return join_lookup(digests, downloads, [location]).drop(*_PAIR)
 
-    copies = per_request(files.where(f"NOT endswith(url, '{MARKER}')"), "dst_url", "dst")
+    copies = per_request(files.where(~ends_like_marker("url")), "dst_url", "dst")
     pairs = per_request(members, "src_url", "src").join(copies, ["request_id", "name"], "full")
-    status = """CASE WHEN dst IS NULL THEN 'missing' WHEN src IS NULL THEN 'extra'
-        WHEN src.sha256 = dst.sha256 THEN 'ok' WHEN src.sha256 != dst.sha256 THEN 'corrupt'
-        ELSE 'unreadable' END AS status"""
-    return pairs.selectExpr(
-        "request_id", "name AS relative_name", status, "src.md5 AS src_md5", "dst.md5 AS dst_md5"
+    same_bytes = F.col("src.sha256") == F.col("dst.sha256")
+    status = (
+        F.when(F.isnull("dst"), "missing")
+        .when(F.isnull("src"), "extra")
+        .when(same_bytes.isNull(), "unreadable")
+        .when(same_bytes, "ok")
+        .otherwise("corrupt")
+    )
+    return pairs.withColumn("status", status).selectExpr(
+        "request_id", "name AS relative_name", "status", "src.md5 AS src_md5", "dst.md5 AS dst_md5"
     )
 
 
 def verify_directory_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all earlier directory downloads with their sources, file by file."""
-    stores = read_object_store(spark, data_dir), read_cluster(spark, data_dir)
-    return directory_copy_states(_read_folder_downloads(spark, data_dir), *stores)
+    return directory_copy_states(*_read_folder_downloads(spark, data_dir))
 
 
 def chunked_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> DataFrame:
@@ -65,64 +66,54 @@ def chunked_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> D
     objects = store.listing.where("size_bytes IS NOT NULL").selectExpr(
         "url AS src_url", "src_path AS object_path", "size_bytes AS object_bytes"
     )
-    downloads = join_lookup(objects, downloads.select("request_id", *_PAIR), ["src_url"])
-    downloads, tally = checkpoint_and_tally(downloads, size=total_bytes(downloads))
-    bound = tally["size"]
-    files, tally = checkpoint_and_tally(
-        derive(
-            files_below(cluster.listing, downloads, "dst_url", bound),
-            number=part_number("name"),
-            size_bytes="coalesce(size_bytes, 0)",
-        ),
-        chunks="count(number)",
+    downloads = materialize(join_lookup(downloads.select("request_id", *_PAIR), objects, ["src_url"]))
+    files = files_below(cluster.listing, downloads, "dst_url").fillna({"size_bytes": 0})
+    files = materialize(files.withColumn("number", part_number("name")))
+    folders = files.groupBy("dst_url").agg(
+        F.count("number").alias("chunk_count"),
+        F.sum(F.when(F.isnotnull("number"), F.col("size_bytes"))).alias("joined_bytes"),
+        F.bool_or(F.col("name") == MARKER).alias("has_marker"),
     )
-    folders = summarize(
-        files,
-        ["dst_url"],
-        chunk_count="count(number)",
-        joined_bytes="sum(IF(number IS NULL, 0, size_bytes))",
-        has_marker=f"bool_or(name = '{MARKER}')",
-    ).where("chunk_count > 0")
 
     chunks = with_preceding(
         files.where("number IS NOT NULL AND size_bytes > 0"),
         ["dst_url"],
         ["number", "url"],
-        sums={"position": "1", "dst_offset": "size_bytes"},
-        largest_group=tally["chunks"],
+        sums={"position": F.lit(1), "dst_offset": "size_bytes"},
     ).select("dst_url", "position", "dst_offset", "url", "src_path", "size_bytes")
-    copied = checkpoint(cluster.fetch(cut_spans(chunks, Cut.whole())))
-
-    report = join_lookup(downloads, folders, ["dst_url"], "inner", bound)
+    copied = materialize(cluster.fetch(cut_spans(chunks, Cut.whole())))
     digests = ordered_md5(copied.select("dst_url", "position", "content"), "dst_url", ["position"])
-    report = join_lookup(report, digests, ["dst_url"], "left", bound)
-    differences = _first_differences(downloads.drop("request_id").distinct(), bound, copied, store)
-    shorter = "IF(joined_bytes = object_bytes, NULL, least(joined_bytes, object_bytes))"
-    return join_lookup(report, differences, _PAIR, "left", bound).selectExpr(
+    folders = folders.where("chunk_count > 0").join(digests, "dst_url", "left")
+    differences = _first_differences(downloads.drop("request_id").distinct(), copied, store)
+
+    report = join_lookup(join_lookup(downloads, folders, ["dst_url"]), differences, _PAIR, "left")
+    sizes_differ = F.col("joined_bytes") != F.col("object_bytes")
+    end_of_shorter = F.when(sizes_differ, F.least("joined_bytes", "object_bytes"))
+    return report.select(
         "request_id",
         "chunk_count",
         "joined_bytes",
-        "coalesce(md5, md5('')) AS joined_md5",
-        f"coalesce(difference, {shorter}) AS first_difference",
+        F.coalesce("md5", F.lit(EMPTY_MD5)).alias("joined_md5"),
+        F.coalesce("difference", end_of_shorter).alias("first_difference"),
         "has_marker",
     )
 
 
 def verify_chunked_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all earlier downloads of single objects into folders of chunks."""
-    stores = read_object_store(spark, data_dir), read_cluster(spark, data_dir)
-    return chunked_copy_states(_read_folder_downloads(spark, data_dir), *stores)
+    return chunked_copy_states(*_read_folder_downloads(spark, data_dir))
 
 
-def _read_folder_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid downloads that make a folder rather than one file."""
-    return read_requests(spark, data_dir).where("direction = 'download' AND NOT concat")
+def _read_folder_downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store, Store]:
+    """The valid downloads that make a folder rather than one file, and both stores."""
+    downloads = read_downloads(spark, data_dir).where("NOT concat")
+    return downloads, read_object_store(spark, data_dir), read_cluster(spark, data_dir)
 
 
-def _first_differences(pairs: DataFrame, bound: int, copied: DataFrame, store: Store) -> DataFrame:
+def _first_differences(pairs: DataFrame, copied: DataFrame, store: Store) -> DataFrame:
     """The lowest offset that both a source and its copy have, and at which they differ."""
     places = copied.select("dst_url", "position", "dst_offset", "size_bytes")
-    overlaps = join_lookup(places, pairs, ["dst_url"], "inner", bound).selectExpr(
+    overlaps = join_lookup(places, pairs, ["dst_url"]).selectExpr(
         "dst_url",
         "src_url AS url",
         "object_path AS src_path",
@@ -132,18 +123,14 @@ def _first_differences(pairs: DataFrame, bound: int, copied: DataFrame, store: S
     )
     expected = store.fetch(pack_spans(overlaps.where("range_bytes > 0")))
     found = copied.selectExpr("dst_url", "position AS range_no", "content AS found")
-    wrong = expected.join(found.hint("merge"), ["dst_url", "range_no"]).where(
-        "content != substring(found, 1, int(range_bytes))"
-    )
-    offsets = wrong.mapInArrow(_locate, "src_url STRING, dst_url STRING, difference BIGINT")
-    return summarize(offsets, _PAIR, difference="min(difference)")
-
+    compared = expected.join(found.hint("merge"), ["dst_url", "range_no"])
+    wrong = compared.where(~F.startswith("found", "content"))
+    offsets = map_rows(wrong, _locate, "src_url STRING, dst_url STRING, difference BIGINT")
+    return offsets.groupBy(_PAIR).agg(F.min("difference").alias("difference"))
 
-def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def first_unequal(row: dict) -> tuple[str, str, int]:
-        expected = np.frombuffer(row["content"], np.uint8)
-        found = np.frombuffer(row["found"], np.uint8, len(expected))
-        return row["url"], row["dst_url"], row["range_start"] + int(np.argmax(expected != found))
 
-    schema = pa.schema({"src_url": pa.string(), "dst_url": pa.string(), "difference": pa.int64()})
-    return batches_of(map(first_unequal, rows_of(batches)), schema)
+def _locate(wrong_chunks: Iterator[dict]) -> Iterator[tuple[str, str, int]]:
+    for chunk in wrong_chunks:
+        expected = np.frombuffer(chunk["content"], np.uint8)
+        found = np.frombuffer(chunk["found"], np.uint8, len(expected))
+        yield chunk["url"], chunk["dst_url"], chunk["range_start"] + int(np.argmax(expected != found))

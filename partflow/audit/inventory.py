@@ -1,14 +1,22 @@
 """Size up the store before a transfer: usage, size distribution, repeats and churn."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from partflow.conventions import DEFAULT_CHUNK_BYTES
-from partflow.functions.names import directory_of, slash_count
-from partflow.functions.sizes import ceil_div
-from partflow.operators.frames import derive, summarize
+from partflow.functions.names import (
+    child_of,
+    directory_of,
+    leading_segments,
+    slash_count,
+    with_suffix,
+)
+from partflow.functions.sizes import bigint, ceil_div
+from partflow.operators.materialize import materialize_and_measure
 from partflow.plans.downloads import byte_ranges
 from partflow.sources.tables import read_objects, read_table
-from partflow.workspace import checkpoint_and_tally
+
+PERCENTILES = (50, 90, 99)
 
 # Quantiles are off by at most 1/2000 of the ranks; distinct counts by about 0.8 % (one sigma).
 _QUANTILE_ACCURACY = 2000
@@ -17,22 +25,23 @@ _SKETCH_LOG_SIZE = 14
 
 def prefix_usage(objects: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
     """Objects, bytes and chunks beneath every prefix. Directories are summed up first."""
-    directories = summarize(
-        objects,
-        ["bucket", "directory"],
-        object_count="count(*)",
-        size_bytes="sum(size_bytes)",
-        largest_bytes="max(size_bytes)",
-        chunk_count=f"sum({ceil_div('size_bytes', chunk_bytes)})",
+    directories = objects.groupBy("bucket", "directory").agg(
+        F.count("*").alias("object_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("size_bytes").alias("largest_bytes"),
+        F.sum(ceil_div(F.col("size_bytes"), chunk_bytes)).alias("chunk_count"),
     )
-    levels = derive(directories, depth=f"explode(sequence(0, {slash_count('directory')}))")
-    return summarize(
-        derive(levels, prefix="IF(depth = 0, '', substring_index(directory, '/', depth) || '/')"),
-        ["bucket", "prefix", "depth"],
-        object_count="sum(object_count)",
-        size_bytes="sum(size_bytes)",
-        largest_bytes="max(largest_bytes)",
-        chunk_count="sum(chunk_count)",
+    folder = with_suffix(leading_segments("directory", "depth"), "/")
+    return (
+        directories.withColumn("depth", F.explode(F.sequence(F.lit(0), slash_count("directory"))))
+        .withColumn("prefix", F.when(F.col("depth") > 0, folder).otherwise(""))
+        .groupBy("bucket", "prefix", "depth")
+        .agg(
+            F.sum("object_count").alias("object_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.max("largest_bytes").alias("largest_bytes"),
+            F.sum("chunk_count").alias("chunk_count"),
+        )
     )
 
 
@@ -46,10 +55,14 @@ def range_sample(objects: DataFrame, draws: int = 100) -> DataFrame:
 
     Spark keeps only the best ``draws`` of each task before it shuffles.
     """
-    tickets = derive(byte_ranges(objects), ticket="md5(concat(bucket, '/', object_key, ':', chunk_no))")
-    order = "PARTITION BY bucket ORDER BY ticket, object_key, chunk_no"
-    drawn = derive(tickets, draw_no=f"row_number() OVER ({order})").where(f"draw_no <= {draws}")
-    return drawn.select("bucket", "draw_no", "object_key", "range_start", "range_bytes")
+    ticket = F.md5(F.concat_ws(":", child_of("bucket", "object_key"), "chunk_no"))
+    by_ticket = Window.partitionBy("bucket").orderBy(ticket, "object_key", "chunk_no")
+    return (
+        byte_ranges(objects)
+        .withColumn("draw_no", F.row_number().over(by_ticket))
+        .where(F.col("draw_no") <= draws)
+        .select("bucket", "draw_no", "object_key", "range_start", "range_bytes")
+    )
 
 
 def sample_ranges_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +71,14 @@ def sample_ranges_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_quantiles(objects: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of each bucket's object sizes, from a sketch."""
-    buckets = summarize(
-        objects,
-        ["bucket"],
-        object_count="count(*)",
-        max_bytes="max(size_bytes)",
-        sizes=f"percentile_approx(size_bytes, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
+    """The :data:`PERCENTILES` of each bucket's object sizes, from a sketch."""
+    shares = [percent / 100 for percent in PERCENTILES]
+    sizes = F.percentile_approx("size_bytes", shares, _QUANTILE_ACCURACY)
+    return objects.groupBy("bucket").agg(
+        F.count("*").alias("object_count"),
+        F.max("size_bytes").alias("max_bytes"),
+        *(sizes[index].alias(f"p{percent}_bytes") for index, percent in enumerate(PERCENTILES)),
     )
-    return derive(buckets, p50_bytes="sizes[0]", p90_bytes="sizes[1]", p99_bytes="sizes[2]").drop("sizes")
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +88,15 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_contents(objects: DataFrame) -> DataFrame:
     """How many different pairs of size and tag each bucket holds, from a HyperLogLog sketch."""
-    sketch = f"hll_sketch_agg(xxhash64(size_bytes, etag), {_SKETCH_LOG_SIZE})"
-    return summarize(
-        objects.where("size_bytes > 0 AND etag IS NOT NULL"),
-        ["bucket"],
-        object_count="count(*)",
-        distinct_contents=f"least(count(*), greatest(1, hll_sketch_estimate({sketch})))",
+    sketch = F.hll_sketch_agg(F.xxhash64("size_bytes", "etag"), _SKETCH_LOG_SIZE)
+    count = F.count("*")
+    return (
+        objects.where("size_bytes > 0 AND etag IS NOT NULL")
+        .groupBy("bucket")
+        .agg(
+            count.alias("object_count"),
+            F.least(count, F.hll_sketch_estimate(sketch)).alias("distinct_contents"),
+        )
     )
 
 
@@ -96,11 +111,13 @@ def busy_directories(events: DataFrame, percent: int = 1) -> DataFrame:
     Dropping repeated notices is the one large shuffle, and a sketch would not avoid it. Counting
     after it is cheap, so the counts are exact.
     """
-    notices = events.selectExpr("event_id", "bucket", f"{directory_of('object_key')} AS directory")
-    counts = summarize(notices.distinct(), ["bucket", "directory"], approx_events="count(*)")
-    counts, tally = checkpoint_and_tally(counts, total="sum(approx_events)")
-    with_total = derive(counts, total_events=f"{tally['total']}L")
-    return with_total.where(f"approx_events * 100 >= total_events * {percent}")
+    notices = events.select("event_id", "bucket", directory_of("object_key").alias("directory"))
+    counts, measured = materialize_and_measure(
+        notices.distinct().groupBy("bucket", "directory").agg(F.count("*").alias("approx_events")),
+        total=F.sum("approx_events"),
+    )
+    busy = counts.where(F.col("approx_events") * 100 >= measured["total"] * percent)
+    return busy.withColumn("total_events", bigint(measured["total"]))
 
 
 def approx_busy_directories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,65 +1,75 @@
 """Find traces of unfinished or spoiled transfers in the listings, without reading any bytes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.conventions import ABANDONED_AFTER_HOURS, MARKER, STAGING_SUFFIX
-from partflow.functions.names import is_data, name_of, part_number
+from partflow.conventions import ABANDONED_AFTER_HOURS, STAGING_SUFFIX
+from partflow.functions.names import directory_of, is_data, is_marker, name_of, part_number
 from partflow.functions.times import HOUR, micros_between
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes, with_prefixes
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize_if_large
+from partflow.operators.prefixes import flag_occupied
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import listed_keys, read_table
-from partflow.workspace import checkpoint_and_tally
 
 _DIRECTORY = ["bucket", "directory"]
 
 
-def marker_states(keys: DataFrame) -> DataFrame:
+def marker_states(object_listing: DataFrame) -> DataFrame:
     """Whether each directory is complete, unmarked, only a marker, or changed after its marker."""
-    is_marker = f"{name_of('object_key')} = '{MARKER}'"
-    markers = keys.where(is_marker).selectExpr(*_DIRECTORY, "modified_at AS marked_at")
-    entries = keys.where(f"{is_marker} OR {is_data('object_key')}").selectExpr(
-        *_DIRECTORY, "object_key", "modified_at"
+    keys, marks = listed_keys(object_listing), is_marker("object_key")
+    markers = keys.where(marks).selectExpr(*_DIRECTORY, "modified_at AS marked_at")
+    entries = keys.where(marks | is_data("object_key")).select(*_DIRECTORY, "object_key", "modified_at")
+    sightings = object_listing.withColumn("directory", directory_of("object_key"))
+    directories = (
+        join_lookup(entries, markers, _DIRECTORY, "left", keys_like=sightings)
+        .groupBy(_DIRECTORY)
+        .agg(
+            F.count_if(~marks).alias("object_count"),
+            F.max("marked_at").alias("marked_at"),
+            F.count_if(F.col("modified_at") > F.col("marked_at")).alias("newer_count"),
+        )
     )
-    directories = summarize(
-        join_lookup(entries, markers, _DIRECTORY, "left"),
-        _DIRECTORY,
-        object_count=f"count_if({is_data('object_key')})",
-        marked_at="max(marked_at)",
-        newer_count="count_if(modified_at > marked_at)",
+    state = (
+        F.when(F.isnull("marked_at"), "unmarked")
+        .when(F.col("object_count") == 0, "marker_only")
+        .when(F.col("newer_count") > 0, "changed")
+        .otherwise("complete")
     )
-    state = """CASE WHEN marked_at IS NULL THEN 'unmarked' WHEN object_count = 0 THEN 'marker_only'
-        WHEN newer_count > 0 THEN 'changed' ELSE 'complete' END"""
-    return derive(directories, state=state)
+    return directories.withColumn("state", state)
 
 
 def audit_success_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every directory of the store whether its success marker can be trusted."""
-    return marker_states(listed_keys(read_table(spark, data_dir, "object_listing")))
+    return marker_states(read_table(spark, data_dir, "object_listing"))
 
 
-def chunk_sequences(keys: DataFrame) -> DataFrame:
+def chunk_sequences(object_listing: DataFrame) -> DataFrame:
     """Gaps and repeats in each directory's chunk numbers, and whether names sort like numbers."""
-    chunks = keys.selectExpr(
-        *_DIRECTORY,
-        f"{name_of('object_key')} AS name",
-        f"{part_number(name_of('object_key'))} AS number",
-    ).where("number IS NOT NULL")
-    return summarize(
-        with_preceding(chunks, _DIRECTORY, ["name"], maxima={"highest_before": "number"}),
-        _DIRECTORY,
-        chunk_count="count(*)",
-        first_no="min(number)",
-        last_no="max(number)",
-        missing_count="max(number) - min(number) + 1 - count(DISTINCT number)",
-        repeated_count="count(*) - count(DISTINCT number)",
-        name_order_ok="count_if(number < highest_before) = 0",
+    chunks = (
+        listed_keys(object_listing)
+        .select(*_DIRECTORY, name_of("object_key").alias("name"))
+        .withColumn("number", part_number("name"))
+        .where("number IS NOT NULL")
+    )
+    first_no, last_no, numbers = F.min("number"), F.max("number"), F.count_distinct("number")
+    return (
+        with_preceding(chunks, _DIRECTORY, ["name"], maxima={"highest_before": "number"})
+        .groupBy(_DIRECTORY)
+        .agg(
+            F.count("*").alias("chunk_count"),
+            first_no.alias("first_no"),
+            last_no.alias("last_no"),
+            (last_no - first_no + 1 - numbers).alias("missing_count"),
+            (F.count("*") - numbers).alias("repeated_count"),
+            (F.count_if(F.col("number") < F.col("highest_before")) == 0).alias("name_order_ok"),
+        )
     )
 
 
 def audit_chunk_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the store's directories of numbered chunks that would join wrongly."""
-    return chunk_sequences(listed_keys(read_table(spark, data_dir, "object_listing")))
+    return chunk_sequences(read_table(spark, data_dir, "object_listing"))
 
 
 def leftover_staging(files: DataFrame, idle_hours: int = ABANDONED_AFTER_HOURS) -> DataFrame:
@@ -67,26 +77,24 @@ def leftover_staging(files: DataFrame, idle_hours: int = ABANDONED_AFTER_HOURS)
 
     The newest file of the whole listing stands for the present.
     """
-    staged = files.where(f"contains(file_path, '{STAGING_SUFFIX}/')")
-    folders = summarize(
-        derive(staged, dst_path=f"substring_index(file_path, '{STAGING_SUFFIX}/', 1)"),
-        ["dst_path"],
-        file_count="count(*)",
-        size_bytes="sum(size_bytes)",
-        newest_at="max(modified_at)",
+    ending = f"{STAGING_SUFFIX}/"
+    folders = materialize_if_large(
+        files.where(F.col("file_path").contains(ending))
+        .groupBy(F.substring_index("file_path", ending, 1).alias("dst_path"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.max("modified_at").alias("newest_at"),
+        )
     )
-    folders, tally = checkpoint_and_tally(folders, size=total_bytes(folders))
-    places = with_prefixes(files.select("file_path"), "file_path", "dst_path")
-    taken = join_lookup(places, folders.select("dst_path"), ["dst_path"], "left_semi", tally["size"])
-    committed = taken.selectExpr("dst_path", "true AS committed").distinct()
-    state = f"""CASE WHEN committed THEN 'committed'
-        WHEN {micros_between("newest_at", "now")} > {idle_hours * HOUR} THEN 'abandoned'
-        ELSE 'recent' END AS state"""
-    return (
-        folders.join(committed, "dst_path", "left")
-        .withColumn("now", files.selectExpr("max(modified_at)").scalar())
-        .selectExpr(*folders.columns, state)
+    now = files.select(F.max("modified_at")).scalar()
+    state = (
+        F.when(F.col("occupied"), "committed")
+        .when(micros_between("newest_at", now) > idle_hours * HOUR, "abandoned")
+        .otherwise("recent")
     )
+    flagged = flag_occupied(folders, "dst_path", files, "file_path")
+    return flagged.select(*folders.columns, state.alias("state"))
 
 
 def find_leftover_staging(spark: SparkSession, data_dir: str) -> DataFrame:

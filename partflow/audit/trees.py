@@ -2,36 +2,31 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from partflow.conventions import CLUSTER_SCHEME, MARKER
-from partflow.functions.names import directory_of, slash_count
-from partflow.operators.frames import derive, summarize
+from pyspark.sql import functions as F
+
+from partflow.functions.names import (
+    directory_of,
+    ends_like_marker,
+    on_cluster,
+    slash_count,
+    with_suffix,
+    without_suffix,
+)
 from partflow.operators.hashing import ordered_md5
-from partflow.operators.joins import join_lookup, with_prefixes
-from partflow.operators.tasks import batches_of, rows_of
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize, materialize_and_measure
+from partflow.operators.prefixes import with_prefixes
+from partflow.operators.tasks import map_rows
 from partflow.settings import TASK_ROWS
 from partflow.sources.stores import read_cluster
-from partflow.workspace import checkpoint, checkpoint_and_tally
 
 _DIRECTORIES = "directory STRING, digest STRING, entry_count BIGINT, file_count BIGINT, top BOOLEAN"
-_DIRECTORY_TYPES = pa.schema(
-    {
-        "directory": pa.string(),
-        "digest": pa.string(),
-        "entry_count": pa.int64(),
-        "file_count": pa.int64(),
-        "top": pa.bool_(),
-    }
-)
-# hdfs://HOST/ is the highest directory.
+# The slashes in hdfs://HOST/, which is the highest directory.
 _TOP_DEPTH = 3
 
 
@@ -44,31 +39,35 @@ def tree_digests(files: DataFrame) -> DataFrame:
     Trees are deep, but few directories are large. Every subtree that fits a task is finished in
     one sorted pass. Only the large directories above those are digested level by level.
     """
-    leaves = checkpoint(
-        files.where(f"url LIKE '{CLUSTER_SCHEME}%/%' AND NOT endswith(url, '{MARKER}')").selectExpr(
-            "url", f"{directory_of('url')} AS directory", "coalesce(md5, '-') AS digest"
+    counts = on_cluster("url") & (slash_count("url") >= _TOP_DEPTH) & ~ends_like_marker("url")
+    leaves = materialize(
+        files.where(counts).select(
+            directory_of("url").alias("directory"),
+            "url",
+            F.coalesce("md5", F.lit("-")).alias("digest"),
+            F.lit(1).alias("file_count"),
         )
     )
-    subtrees, tally = checkpoint_and_tally(_small_subtrees(leaves), deepest="max(large_depth)")
+    subtrees, measured = materialize_and_measure(_subtrees(leaves), deepest=F.max("large_depth"))
     leaves = join_lookup(leaves, subtrees.select("directory", "subtree"), ["directory"])
-    small = (
+    in_walk_order = (
         leaves.where("subtree IS NOT NULL")
+        .select("subtree", "url", "digest")
         .repartition("subtree")
         .sortWithinPartitions("subtree", "url")
-        .mapInArrow(_digest_subtrees, _DIRECTORIES)
     )
-    if not tally["deepest"]:
+    small = map_rows(in_walk_order, _digest_subtrees, _DIRECTORIES)
+    if not measured["deepest"]:
         return small.drop("top")
 
-    small = checkpoint(small)
-    own_files = leaves.where("subtree IS NULL").selectExpr("directory", "url", "digest", "1L")
-    entries = checkpoint(_as_entries(small.where("top")).union(own_files))
-    levels = [small.drop("top")]
-    below = entries.limit(0)
-    for depth in range(tally["deepest"], _TOP_DEPTH - 1, -1):
-        level = entries.where(f"{slash_count('directory')} = {depth}").union(below)
-        levels.append(checkpoint(_digest_large(level)))
-        below = _as_entries(levels[-1])
+    small = materialize(small)
+    loose_files = leaves.where("subtree IS NULL").drop("subtree")
+    entries = materialize(_as_entries(small.where("top")).unionByName(loose_files))
+    levels, from_below = [small.drop("top")], entries.limit(0)
+    for depth in range(measured["deepest"], _TOP_DEPTH - 1, -1):
+        level = entries.where(slash_count("directory") == depth).unionByName(from_below)
+        levels.append(materialize(_digest_large(level)))
+        from_below = _as_entries(levels[-1])
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -77,39 +76,50 @@ def directory_tree_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_digests(read_cluster(spark, data_dir).checksums())
 
 
-def _small_subtrees(leaves: DataFrame) -> DataFrame:
-    """For each directory with files, the highest directory at or above it that fits a task."""
-    own = summarize(leaves, ["directory"], files="count(*)")
+def _subtrees(leaves: DataFrame) -> DataFrame:
+    """For each directory with files: the highest ``subtree`` at or above it that fits a task.
+
+    Also gives the depth of the lowest directory above it that does not fit.
+    """
+    own = leaves.groupBy("directory").count()
     above = with_prefixes(own, "directory", "ancestor", _TOP_DEPTH).where("ancestor != directory")
-    large = summarize(above, ["ancestor"], beneath="sum(files)").where(
-        f"beneath > {TASK_ROWS.of(leaves.sparkSession)}"
-    )
-    return summarize(
-        join_lookup(above, large, ["ancestor"], "left"),
-        ["directory"],
-        subtree="min(IF(beneath IS NULL, ancestor || '/', NULL))",
-        large_depth=f"max(IF(beneath IS NULL, NULL, {slash_count('ancestor')} + 1))",
+    sizes = above.groupBy("ancestor").agg(F.sum("count").alias("beneath"))
+    large = sizes.where(F.col("beneath") > TASK_ROWS.of(leaves.sparkSession))
+    fits = F.isnull("beneath")
+    return (
+        join_lookup(above, large, ["ancestor"], "left")
+        .groupBy("directory")
+        .agg(
+            F.min(F.when(fits, with_suffix("ancestor", "/"))).alias("subtree"),
+            F.max(F.when(~fits, slash_count("ancestor") + 1)).alias("large_depth"),
+        )
     )
 
 
 def _as_entries(directories: DataFrame) -> DataFrame:
-    parent = directory_of("left(directory, length(directory) - 1)")
-    return directories.selectExpr(f"{parent} AS parent", "directory AS url", "digest", "file_count").withColumnRenamed("parent", "directory")
+    """Digested directories, as entries of the directories above them."""
+    entries = directories.selectExpr("directory AS url", "digest", "file_count")
+    return entries.withColumn("directory", directory_of(without_suffix("url", "/")))
 
 
 def _digest_large(entries: DataFrame) -> DataFrame:
-    line = "concat(substr(url, length(directory) + 1), chr(9), digest, chr(10))"
-    lines = entries.selectExpr("directory", "url", f"binary({line}) AS content")
-    counts = summarize(entries, ["directory"], entry_count="count(*)", file_count="sum(file_count)")
-    return ordered_md5(lines, "directory", ["url"]).withColumnRenamed("md5", "digest").join(counts, "directory")
+    name = F.substr("url", F.length("directory") + 1)
+    line = F.concat(name, F.lit("\t"), "digest", F.lit("\n"))
+    lines = entries.select("directory", name.alias("name"), line.cast("binary").alias("content"))
+    counts = entries.groupBy("directory").agg(
+        F.count("*").alias("entry_count"), F.sum("file_count").alias("file_count")
+    )
+    digests = ordered_md5(lines, "directory", ["name"]).withColumnRenamed("md5", "digest")
+    return digests.join(counts, "directory")
+
 
+class _OpenDirectory:
+    """A directory whose entries are still coming in."""
 
-@dataclass
-class _Directory:
-    url: str
-    entry_count: int = 0
-    file_count: int = 0
-    md5: Any = field(default_factory=partial(hashlib.md5, usedforsecurity=False))
+    def __init__(self, url: str) -> None:
+        self.url = url
+        self.entry_count = self.file_count = 0
+        self.md5 = hashlib.md5(usedforsecurity=False)
 
     def add(self, url: str, digest: str, file_count: int) -> None:
         self.md5.update(f"{url.removeprefix(self.url)}\t{digest}\n".encode())
@@ -117,15 +127,14 @@ class _Directory:
         self.file_count += file_count
 
 
-def _digest_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    subtrees = groupby(rows_of(batches), itemgetter("subtree"))
-    rows = (row for top, files in subtrees for row in _digest_subtree(top, files))
-    return batches_of(rows, _DIRECTORY_TYPES)
+def _digest_subtrees(files: Iterator[dict]) -> Iterator[tuple]:
+    for top, beneath in groupby(files, itemgetter("subtree")):
+        yield from _digest_subtree(top, beneath)
 
 
 def _digest_subtree(top: str, files: Iterable[dict]) -> Iterator[tuple]:
     """URL order is a depth-first walk, so only the directories above one file are ever open."""
-    trail = [_Directory(top)]
+    trail = [_OpenDirectory(top)]
 
     def close() -> tuple:
         done = trail.pop()
@@ -138,7 +147,7 @@ def _digest_subtree(top: str, files: Iterable[dict]) -> Iterator[tuple]:
         while not url.startswith(trail[-1].url):
             yield close()
         while (slash := url.find("/", len(trail[-1].url))) >= 0:
-            trail.append(_Directory(url[: slash + 1]))
+            trail.append(_OpenDirectory(url[: slash + 1]))
         trail[-1].add(url, file["digest"], 1)
     while trail:
         yield close()

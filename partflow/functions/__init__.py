@@ -1,5 +1 @@
-"""Scalar rules for names, sizes and digests.
-
-Each helper takes and returns Spark SQL text, so rules compose in ``selectExpr``, ``where`` and
-``spark.sql`` alike and run inside the JVM.
-"""
+"""Column functions for names, sizes, times and digests. All of them run inside the JVM."""

@@ -1,25 +1,43 @@
 """Content tags of chunks and of the objects that are put together from them."""
 
+from collections.abc import Callable
 
-def clean_tag(etag: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The MD5 of no bytes.
+EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
+
+
+def clean_tag(etag: Column | str) -> Column:
     """A tag without the quotes and upper case in which stores may report it."""
-    return f"""lower(replace({etag}, '"', ''))"""
+    return F.lower(F.replace(etag, F.lit('"')))
 
 
-def is_valid_tag(tag: str) -> str:
+def is_valid_tag(tag: Column | str) -> Column:
     """Whether a clean tag is a whole MD5 digest; false for null."""
-    return rf"coalesce({tag} RLIKE r'^[0-9a-f]{{32}}\z', false)"
+    return F.coalesce(F.rlike(tag, F.lit(r"^[0-9a-f]{32}\z")), F.lit(False))
 
 
-def chunked_etag(tags: str) -> str:
+def chunked_etag(tags: Column | str) -> Column:
     """The tag of an object uploaded in chunks, from the ordered array of the chunks' tags."""
-    return f"concat(md5(unhex(array_join({tags}, ''))), '-', size({tags}))"
+    return F.concat(F.md5(F.unhex(F.array_join(tags, ""))), F.lit("-"), F.size(tags))
+
+
+def byte_size(content: Column | str) -> Column:
+    """The length of a binary value, in 64 bits like all other sizes."""
+    return F.octet_length(content).cast("long")
+
+
+def byte_slice(content: Column, start: Column, length: Column) -> Column:
+    """At most ``length`` bytes from the offset ``start``, which counts from 0."""
+    return F.substring(content, (start + 1).cast("int"), length.cast("int"))
 
 
-def over_payload(content: str, expression: str) -> str:
-    """Evaluate an expression in which ``payload`` stands for the binary column ``content``.
+def over_payload(content: Column | str, expression: Callable[[Column], Column]) -> Column:
+    """Evaluate ``expression(content)``, for an expression that reads the value many times.
 
     Spark copies a binary column each time an expression reads it, which makes slicing a value
     into many ranges quadratic. A lambda variable is read without a copy.
     """
-    return f"transform(array({content}), payload -> {expression})[0]"
+    return F.transform(F.array(content), expression)[0]

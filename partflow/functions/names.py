@@ -1,95 +1,111 @@
 """URLs, keys and file names. All of them are exact text: nothing is trimmed or normalized."""
 
-from partflow.conventions import MARKER, PART_DIGITS, PART_PREFIX, STORE_SCHEME
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Prefixes of escaped path segments: the start of one, and the continuation of a long one.
-_ESCAPED = "~%"
-_CONTINUED = "~+"
-# A key can be an object and a directory at once. On disk, the object lies inside the directory.
-SELF_NAME = "~="
-_MAX_SEGMENT_BYTES = 255
+from partflow.conventions import CLUSTER_SCHEME, MARKER, PART_DIGITS, PART_PREFIX, STORE_SCHEME
 
 
-def name_of(path: str) -> str:
+def name_of(path: Column | str) -> Column:
     """The text after the last slash."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def directory_of(path: str) -> str:
+def directory_of(path: Column | str) -> Column:
     """The text through the last slash, or '' if there is none."""
-    return f"left({path}, length({path}) - length({name_of(path)}))"
+    return F.left(path, F.length(path) - F.length(name_of(path)))
 
 
-def slash_count(path: str) -> str:
-    """The number of slashes."""
-    return f"(octet_length({path}) - octet_length(replace({path}, '/', '')))"
+def leading_segments(path: Column | str, count: Column | str) -> Column:
+    """The text before the slash with this number, or all of it if there are fewer."""
+    return F.call_function("substring_index", path, F.lit("/"), count)
+
+
+def child_of(folder: Column | str, name: Column | str) -> Column:
+    """A folder and a name, joined by a slash."""
+    return F.concat(folder, F.lit("/"), name)
 
 
-def relative_to(path: str, folder: str) -> str:
+def relative_to(path: Column | str, folder: Column | str) -> Column:
     """The text that follows ``folder`` and a slash."""
-    return f"substr({path}, length({folder}) + 2)"
+    return F.substr(path, F.length(folder) + 2)
 
 
-def is_data(key: str) -> str:
-    """Whether a key is neither a success marker nor a directory placeholder."""
-    return f"(NOT endswith({key}, '{MARKER}') AND NOT endswith({key}, '/'))"
+def with_suffix(path: Column | str, suffix: str) -> Column:
+    """A path with a fixed text appended."""
+    return F.concat(path, F.lit(suffix))
 
 
-def is_hidden(name: str) -> str:
-    """Whether Hadoop input formats, and therefore uploads, skip a name."""
-    return f"(left({name}, 1) IN ('_', '.'))"
+def without_suffix(path: Column | str, suffix: str) -> Column:
+    """A path without the text in which it is known to end."""
+    return F.left(path, F.length(path) - len(suffix))
+
+
+def slash_count(path: Column | str) -> Column:
+    """The number of slashes."""
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
+
+
+def in_store(url: Column | str) -> Column:
+    """Whether a URL points into the object store."""
+    return F.startswith(url, F.lit(STORE_SCHEME))
+
+
+def on_cluster(url: Column | str) -> Column:
+    """Whether a URL points into a cluster file system."""
+    return F.startswith(url, F.lit(CLUSTER_SCHEME))
 
 
-def has_host_and_path(url: str) -> str:
+def has_host_and_path(url: Column | str) -> Column:
     """Whether a URL goes on after its scheme with a host, a slash and at least one character."""
-    return f"({url} RLIKE r'(?s)^[^/]+://[^/]+/.')"
+    return F.rlike(url, F.lit(r"(?s)^[^/]+://[^/]+/."))
 
 
-def direction_of(src_url: str) -> str:
+def direction_of(src_url: Column | str) -> Column:
     """'download' for a source in the object store, else 'upload'."""
-    return f"IF(startswith({src_url}, '{STORE_SCHEME}'), 'download', 'upload')"
+    return F.when(in_store(src_url), "download").otherwise("upload")
 
 
-def part_name(number: str) -> str:
+def is_marker(key: Column | str) -> Column:
+    """Whether a key is the success marker of its directory."""
+    return name_of(key) == MARKER
+
+
+def ends_like_marker(key: Column | str) -> Column:
+    """Whether a key ends as a marker does. Downloads skip these, 'load_SUCCESS' included."""
+    return F.endswith(key, F.lit(MARKER))
+
+
+def is_data(key: Column | str) -> Column:
+    """Whether a download copies a key: it is no marker and no placeholder for a directory."""
+    return ~(ends_like_marker(key) | F.endswith(key, F.lit("/")))
+
+
+def is_hidden(name: Column | str) -> Column:
+    """Whether Hadoop input formats, and therefore uploads, skip a name."""
+    return F.left(name, F.lit(1)).isin("_", ".")
+
+
+def part_name(number: Column) -> Column:
     """The name of a numbered chunk. Long numbers are never cut."""
-    digits = f"string({number})"
-    return f"concat('{PART_PREFIX}', repeat('0', {PART_DIGITS} - length({digits})), {digits})"
+    digits = number.cast("string")
+    zeros = F.repeat(F.lit("0"), PART_DIGITS - F.length(digits))
+    return F.concat(F.lit(PART_PREFIX), zeros, digits)
 
 
-def part_number(name: str) -> str:
+def part_number(name: Column | str) -> Column:
     """The number in a chunk's name, padded or not; null for any other name."""
-    digits = f"substr({name}, {len(PART_PREFIX) + 1})"
-    return rf"IF({name} RLIKE r'^{PART_PREFIX}[0-9]{{1,18}}\z', try_cast({digits} AS BIGINT), NULL)"
+    is_chunk = F.rlike(name, F.lit(rf"^{PART_PREFIX}[0-9]{{1,18}}\z"))
+    return F.when(is_chunk, F.substr(name, F.lit(len(PART_PREFIX) + 1)).try_cast("long"))
 
 
-def percent_decoded(text: str) -> str:
+def percent_decoded(text: Column | str) -> Column:
     """Decode %XX escapes as UTF-8 and keep '+'; null if an escape is malformed or not UTF-8."""
-    escapes = f"regexp_extract_all({text}, r'(?:%[0-9A-Fa-f]{{2}})++', 0)"
-    return f"""CASE
-        WHEN {text} RLIKE r'%(?![0-9A-Fa-f]{{2}})' THEN NULL
-        WHEN forall({escapes}, run -> is_valid_utf8(string(unhex(replace(run, '%', '')))))
-        THEN try_url_decode(replace({text}, '+', '%2B'))
-    END"""
-
-
-def to_disk_name(key: str) -> str:
-    """The relative path under which a key is stored in a file system.
-
-    It is the key itself, except for segments that no file system can hold or that would leave
-    the folder: '', '.', '..', overlong ones and those with a zero byte. These are spelled in hex.
-    """
-    unfit = f"""segment IN ('', '.', '..')
-        OR octet_length(segment) > {_MAX_SEGMENT_BYTES}
-        OR contains(segment, chr(0))
-        OR left(segment, 2) IN ('{_ESCAPED}', '{_CONTINUED}', '{SELF_NAME}')"""
-    escaped = f"'{_ESCAPED}' || regexp_replace(hex(segment), '(.{{200}})(?=.)', '$1/{_CONTINUED}')"
-    segments = f"transform(split({key}, '/'), segment -> IF({unfit}, {escaped}, segment))"
-    return f"array_join({segments}, '/')"
-
-
-def from_disk_name(path: str) -> str:
-    """The key that a relative path stands for: the inverse of :func:`to_disk_name`."""
-    whole = rf"regexp_replace(replace({path}, '/{_CONTINUED}', ''), r'/{SELF_NAME}\z', '')"
-    is_escaped = rf"segment RLIKE r'^{_ESCAPED}[0-9A-F]*\z'"
-    plain = f"IF({is_escaped}, string(unhex(substr(segment, 3))), segment)"
-    return f"array_join(transform(split({whole}, '/'), segment -> {plain}), '/')"
+
+    def is_utf8(escapes: Column) -> Column:
+        return F.is_valid_utf8(F.unhex(F.replace(escapes, F.lit("%"))).cast("string"))
+
+    malformed = F.rlike(text, F.lit("%(?![0-9A-Fa-f]{2})"))
+    runs = F.regexp_extract_all(text, F.lit("(?:%[0-9A-Fa-f]{2})++"), 0)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(~malformed & F.forall(runs, is_utf8), decoded)

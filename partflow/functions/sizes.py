@@ -1,60 +1,31 @@
-"""How files are cut into ranges. The arithmetic is exact and safe for any 64-bit size."""
+"""Arithmetic on sizes. It stays in whole numbers, so it is exact for any 64-bit size."""
 
-from typing import NamedTuple
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def ceil_div(amount: str | int, unit: str | int) -> str:
-    """``amount / unit`` rounded up, for an amount of zero or more."""
-    return f"(({amount}) DIV ({unit}) + IF(({amount}) % ({unit}) > 0, 1, 0))"
+def bigint(value: int | None) -> Column:
+    """A 64-bit constant."""
+    return F.lit(value).cast("long")
 
 
-def split_size(block_bytes: str, total_bytes: str) -> str:
-    """An upload's split size: the file's block size, but at most half of all that is uploaded."""
-    return f"greatest(1, least({block_bytes}, {total_bytes} DIV 2))"
-
-
-def split_count(size_bytes: str, step: str) -> str:
-    """The number of a file's splits. A rest of up to a tenth of a split joins the one before."""
-    own_split = f"IF({size_bytes} % {step} > {step} DIV 10, 1, 0)"
-    return f"greatest(least({size_bytes}, 1), {size_bytes} DIV {step} + {own_split})"
-
+def int_div(amount: Column, unit: Column | int) -> Column:
+    """``amount / unit`` without its fraction."""
+    return F.call_function("div", amount, F.lit(unit))
 
-class Cut(NamedTuple):
-    """``count`` consecutive ranges that cover a row's ``size_bytes``.
 
-    Ranges hold ``step`` bytes, except that the first is ``phase`` bytes shorter and the last
-    takes whatever remains.
-    """
+def ceil_div(amount: Column, unit: Column | int) -> Column:
+    """How many units it takes to hold an amount of zero or more."""
+    return int_div(amount, unit) + F.least(amount % unit, F.lit(1))
 
-    step: str
-    count: str
-    phase: str = "0"
 
-    @classmethod
-    def even(cls, step: str | int) -> "Cut":
-        """Full ranges and then the remainder, as downloads read an object."""
-        return cls(str(step), ceil_div("size_bytes", step))
-
-    @classmethod
-    def splits(cls, total_bytes: str) -> "Cut":
-        """Block-sized splits, as uploads read a file that is part of ``total_bytes``."""
-        step = split_size("block_bytes", total_bytes)
-        return cls(step, split_count("size_bytes", step))
-
-    @classmethod
-    def whole(cls) -> "Cut":
-        """One range."""
-        return cls("size_bytes", "1")
-
-    def keeping_empty(self) -> "Cut":
-        """The same cut, but an empty file gives one empty range instead of none."""
-        return self._replace(count=f"greatest(1, {self.count})")
+def split_size(block_bytes: Column, total_bytes: Column) -> Column:
+    """An upload's split size: the file's block size, but at most half of all that is uploaded."""
+    return F.greatest(F.lit(1), F.least(block_bytes, int_div(total_bytes, 2)))
 
-    def start(self, number: str) -> str:
-        """The offset of the range with this number."""
-        return f"greatest(0, ({number}) * ({self.step}) - ({self.phase}))"
 
-    def length(self, number: str) -> str:
-        """The size of the range with this number."""
-        end = f"IF({number} + 1 = {self.count}, size_bytes, {self.start(f'{number} + 1')})"
-        return f"({end} - {self.start(number)})"
+def split_count(size_bytes: Column, step: Column) -> Column:
+    """The number of a file's splits. A rest of up to a tenth of a split joins the one before."""
+    rest_is_split = size_bytes % step > int_div(step, 10)
+    count = int_div(size_bytes, step) + rest_is_split.cast("long")
+    return F.greatest(count, F.least(size_bytes, F.lit(1)))

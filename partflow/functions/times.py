@@ -1,21 +1,26 @@
 """Instants and durations, in whole microseconds so that the session's time zone plays no role."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from partflow.functions.sizes import int_div
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from ``start`` to ``end``."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` in seconds, with fractions."""
-    return f"({micros_between(start, end)} / {SECOND})"
+    return micros_between(start, end) / SECOND
 
 
-def period_of(micros: str, length: int) -> str:
+def period_of(micros: Column, length: int) -> Column:
     """The number of the period that holds an instant, counted from the UTC epoch."""
-    return f"(({micros} - pmod({micros}, {length})) DIV {length})"
+    return int_div(micros - F.pmod(micros, length), length)

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes
-from partflow.workspace import checkpoint, save_and_tally
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize, materialize_and_measure
 
 
 def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -19,22 +19,22 @@ def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     Returns ``node``, ``root`` and each weight summed over the path, both ends included. Each pass
     makes a node point to its parent's parent, which halves all remaining paths.
     """
-    paths = nodes.selectExpr("node", "parent", "node AS root", *weights)
+    paths = nodes.select("node", "parent", F.col("node").alias("root"), *weights)
     paths = paths.mapInArrow(partial(_follow_within_batches, weights=weights), paths.schema)
-    onward = f"struct(parent, root, {', '.join(weights)}) AS onward"
     while True:
-        paths, tally = save_and_tally(paths, unfinished="count(parent)", size=total_bytes(paths))
-        if not tally["unfinished"]:
+        paths, measured = materialize_and_measure(paths, unfinished=F.count("parent"))
+        if not measured["unfinished"]:
             return paths.drop("parent")
-        parents = paths.selectExpr("node AS parent", onward)
-        unfinished = paths.where("parent IS NOT NULL")
-        jumped = derive(
-            join_lookup(unfinished, parents, ["parent"], "inner", tally["size"]),
-            parent="onward.parent",
-            root="onward.root",
-            **{weight: f"{weight} + onward.{weight}" for weight in weights},
+        parents = paths.select(
+            F.col("node").alias("parent"), F.struct("parent", "root", *weights).alias("onward")
         )
-        paths = paths.where("parent IS NULL").unionByName(jumped.drop("onward"))
+        jumped = join_lookup(paths.where("parent IS NOT NULL"), parents, ["parent"]).select(
+            "node",
+            "onward.parent",
+            "onward.root",
+            *((F.col(weight) + F.col("onward")[weight]).alias(weight) for weight in weights),
+        )
+        paths = paths.where("parent IS NULL").unionByName(jumped)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,34 +43,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are themselves the smallest are left out. This is the alternating large-star and
     small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = edges.where("a != b").select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
+    )
     while True:
-        links = links.distinct().mapInArrow(_connect_within_batches, links.schema)
-        links, tally = save_and_tally(links, size=total_bytes(links))
+        links = materialize(links.distinct().mapInArrow(_connect_within_batches, links.schema))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "smallest")
-        links = _small_star(checkpoint(_large_star(links, tally["size"])), tally["size"])
+        links = _small_star(materialize(_large_star(links)))
 
 
-def _large_star(links: DataFrame, size: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the smallest neighbour of each of its parents."""
-    lowest = summarize(links, ["node"], lowest="min(parent)").withColumnRenamed("node", "parent")
-    joined = join_lookup(links, lowest, ["parent"], "left", size)
-    return joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
+    lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
+    joined = join_lookup(links, lowest, ["parent"], "left")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, size: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other parents, to its smallest parent."""
-    lowest = summarize(links, ["node"], lowest="min(parent)")
-    joined = join_lookup(links, lowest, ["node"], "inner", size)
-    return joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+    joined = join_lookup(links, _lowest_parents(links), ["node"])
+    other_end = F.coalesce(F.nullif("parent", "lowest"), "node")
+    return joined.select(other_end.alias("node"), F.col("lowest").alias("parent"))
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
-    ends = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (id, is_child, is_parent)")
-    roles = summarize(ends, ["id"], roles="sum(is_child) + max(is_parent)")
-    return roles.where("roles > 1").isEmpty()
+    ends = links.unpivot([], ["node", "parent"], "role", "id")
+    roles = ends.groupBy("id").agg(
+        F.count_if(F.col("role") == "node").alias("parents"), F.count("*").alias("links")
+    )
+    return roles.where("parents > 0 AND links > 1").isEmpty()
 
 
 def _follow_within_batches(
@@ -78,13 +85,13 @@ def _follow_within_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Shorten paths as far as one batch can see, before anything is shuffled."""
     for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns))
-        while (above := pc.index_in(columns["parent"], columns["node"])).null_count < len(above):
+        paths = dict(zip(batch.schema.names, batch.columns))
+        while (above := pc.index_in(paths["parent"], paths["node"])).null_count < len(above):
             for name in ("parent", "root"):
-                columns[name] = pc.if_else(above.is_valid(), columns[name].take(above), columns[name])
+                paths[name] = pc.if_else(above.is_valid(), paths[name].take(above), paths[name])
             for name in weights:
-                columns[name] = pc.add(columns[name], columns[name].take(above).fill_null(0))
-        yield pa.RecordBatch.from_pydict(columns)
+                paths[name] = pc.add(paths[name], paths[name].take(above).fill_null(0))
+        yield pa.RecordBatch.from_pydict(paths)
 
 
 def _connect_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,29 +1,18 @@
 """Joins that broadcast only what was measured to be small, and that split hot keys otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from partflow.functions.names import slash_count
-from partflow.operators.frames import derive, summarize
+from partflow.operators.materialize import is_small, materialize_and_measure
 from partflow.settings import BROADCAST_BYTES, TASK_ROWS
-from partflow.workspace import checkpoint_and_tally
 
-# Only the heaviest keys are split. Any other key holds under 1/10,000 of the rows.
+# Only the heaviest keys are split, which bounds the table of salts. Any other key holds under
+# 1/10,000 of the load, and is joined whole by one task.
 _SPLIT_KEYS = 10_000
-
-
-def total_bytes(rows: DataFrame) -> str:
-    """An SQL aggregate for the memory that ``rows`` take up."""
-
-    def width(field: StructField) -> str:
-        if isinstance(field.dataType, StringType | BinaryType):
-            return f"coalesce(octet_length({field.name}), 0)"
-        if isinstance(field.dataType, ArrayType):
-            return f"coalesce(40L * array_size({field.name}), 0)"
-        return "0"
-
-    return f"sum({16 * len(rows.schema)}L + {' + '.join(map(width, rows.schema))})"
+# Hot keys are found in a sample that has about this many rows for each task's worth of them.
+_SAMPLES_PER_TASK = 100
+_BYTES_PER_FIELD = 16
 
 
 def join_lookup(
@@ -31,53 +20,83 @@ def join_lookup(
     lookup: DataFrame,
     on: list[str],
     how: str = "inner",
-    lookup_bytes: int | None = None,
+    *,
+    keys_like: DataFrame | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` of any size (inner or left joins).
 
-    The lookup is measured first, unless the caller knows an upper bound ``lookup_bytes``. A small
-    one is broadcast, so that ``rows`` are not shuffled at all.
+    A lookup from small files is left to Spark. Any other is measured, and broadcast if it fits, so
+    that ``rows`` are not shuffled at all. If it does not fit, hot keys are salted.
+
+    Hot keys are found in a pass of their own. If ``rows`` are costly to compute, name a cheaper
+    table whose keys are about as frequent as ``keys_like``. If no key can be hot, say so with
+    ``hot_keys``.
     """
-    if lookup_bytes is None:
-        lookup, tally = checkpoint_and_tally(lookup, size=total_bytes(lookup))
-        lookup_bytes = tally["size"]
-    if lookup_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+    if is_small(lookup):
+        return rows.join(lookup, on, how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*on).distinct()
+    lookup, measured = materialize_and_measure(lookup, size=total_bytes(lookup))
+    if measured["size"] <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
-    return join_salted(rows, lookup, on, how, load=f"1 / {TASK_ROWS.of(rows.sparkSession)}")
+    if not hot_keys:
+        return rows.join(lookup.hint("merge"), on, how)
 
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
+    sample = (rows if keys_like is None else keys_like).select(*on).sample(fraction, seed=0)
+    loads = sample.groupBy(*on).agg((F.count("*") / (fraction * task_rows)).alias("load"))
+    return join_salted(rows, lookup, on, how, loads)
 
-def join_salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, load: str) -> DataFrame:
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, on: list[str], how: str, loads: DataFrame
+) -> DataFrame:
     """Shuffle-join, spreading each hot key of ``rows`` over as many tasks as its load calls for.
 
-    ``load`` is the share of one task that a row takes up. Only the partners of hot keys are
-    replicated; all other rows are shuffled once, as in a plain join.
+    ``loads`` has the keys and their ``load``, in tasks. Only the partners of hot keys are
+    replicated; all other rows are shuffled once, as in a plain join. A row's salt is a hash of the
+    row, so a task that is repeated sends it to the same place.
     """
-    loads = summarize(rows, on, _salts=f"ceil(sum({load}))").where("_salts > 1")
-    heaviest = loads.orderBy(F.desc("_salts")).limit(_SPLIT_KEYS)
-    hot, tally = checkpoint_and_tally(heaviest, keys="count(*)")
-    if not tally["keys"]:
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = loads.where("load > 1").orderBy(F.desc("load")).limit(_SPLIT_KEYS)
+    salts = heaviest.select(*on, F.least(F.ceil("load"), F.lit(most_salts)).alias("_salts"))
+    salts, measured = materialize_and_measure(salts, keys=F.count("*"))
+    if not measured["keys"]:
         return rows.join(other.hint("merge"), on, how)
-    hot = F.broadcast(hot)
-    spread = derive(
-        rows.join(hot, on, "left"),
-        _salt=f"IF(_salts IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}), _salts))",
-    )
-    replicated = derive(
-        other.join(hot, on, "left"), _salt="explode(sequence(0L, coalesce(_salts, 1) - 1))"
-    )
-    return (
-        spread.drop("_salts")
-        .join(replicated.drop("_salts").hint("merge"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def with_prefixes(rows: DataFrame, path: str, prefix: str, from_segments: int = 1) -> DataFrame:
-    """Repeat each row for every folder above ``path`` and for ``path`` itself, as ``prefix``.
-
-    This turns "lies at or below" into an equality, so it can be joined and grouped on.
-    Prefixes of fewer than ``from_segments`` segments are left out.
-    """
-    segments = f"{slash_count(path)} + 1"
-    depths = derive(rows, _depth=f"explode(sequence(least({from_segments}, {segments}), {segments}))")
-    return derive(depths, **{prefix: f"substring_index({path}, '/', _depth)"}).drop("_depth")
+
+    salts = F.broadcast(salts)
+    salt_count = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    spread = rows.join(salts, on, "left").withColumn("_salt", own_salt).drop("_salts")
+    replicated = other.join(salts, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    return spread.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's whole group, without gathering a large group in one task."""
+    if is_small(rows):
+        group = Window.partitionBy(*by)
+        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
+    totals = rows.groupBy(*by).agg(*(total.alias(name) for name, total in aggregates.items()))
+    return join_lookup(rows, totals, by).select(*rows.columns, *aggregates)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that ``rows`` take up, uncompressed."""
+    widths = (_width(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.sum(sum(widths))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """The bytes of one value. Arrays are counted by their first element."""
+    width = F.lit(_BYTES_PER_FIELD)
+    if isinstance(kind, StringType | BinaryType):
+        return width + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return width + F.zeroifnull(F.array_size(value)) * _width(F.get(value, 0), kind.elementType)
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), width)
+    return width

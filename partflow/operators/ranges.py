@@ -5,48 +5,97 @@ whose ``ranges`` array holds a bounded number of ranges of one file. That way a
 plan once per span, and not once per range.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
 
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, summarize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from partflow.functions.sizes import ceil_div, int_div, split_count, split_size
 
 RANGE_COLUMNS = ("range_no", "range_start", "range_bytes")
 RANGES_PER_SPAN = 1024
 
-_BOUND = Cut("_step", "_count", "_phase")
-_SPAN_NUMBERS = f"sequence(_first, least(_first + {RANGES_PER_SPAN}, _count) - 1)"
+_CUT_COLUMNS = ("_step", "_count", "_phase")
+
+
+@dataclass(frozen=True, eq=False)
+class Cut:
+    """``count`` consecutive ranges that cover a row's ``size_bytes``.
+
+    Ranges hold ``step`` bytes, except that the first is ``phase`` bytes shorter and the last
+    takes whatever remains.
+    """
+
+    step: Column | int
+    count: Column | int
+    phase: Column | int = 0
+
+    @classmethod
+    def even(cls, step: Column | int) -> "Cut":
+        """Full ranges and then the remainder, as downloads read an object."""
+        return cls(step, ceil_div(F.col("size_bytes"), step))
+
+    @classmethod
+    def splits(cls, block_bytes: Column, total_bytes: Column) -> "Cut":
+        """Block-sized splits, as uploads read a file that is part of ``total_bytes``."""
+        step = split_size(block_bytes, total_bytes)
+        return cls(step, split_count(F.col("size_bytes"), step))
+
+    @classmethod
+    def whole(cls) -> "Cut":
+        """One range."""
+        return cls(F.col("size_bytes"), 1)
+
+    def keeping_empty(self) -> "Cut":
+        """The same cut, but an empty file gives one empty range instead of none."""
+        return replace(self, count=F.greatest(F.lit(self.count), F.lit(1)))
+
+    def range_at(self, number: Column) -> list[Column]:
+        """The columns of the range with this number."""
+        start = F.greatest(number * self.step - self.phase, F.lit(0))
+        following = number + 1
+        end = F.when(following < self.count, following * self.step - self.phase)
+        length = F.coalesce(end, "size_bytes") - start
+        return [value.alias(name) for value, name in zip((number, start, length), RANGE_COLUMNS)]
 
 
 def cut_ranges(files: DataFrame, cut: Cut) -> DataFrame:
     """One row for each range of each file."""
-    numbered = derive(_span_heads(files, cut), range_no=f"explode({_SPAN_NUMBERS})")
-    ranges = derive(
-        numbered, range_start=_BOUND.start("range_no"), range_bytes=_BOUND.length("range_no")
-    )
-    return ranges.drop("_first", *_BOUND)
+    spans, stored_cut = _numbered_spans(files, cut)
+    numbered = spans.withColumn("_number", F.explode("_numbers"))
+    return numbered.select(*files.columns, *stored_cut.range_at(F.col("_number")))
 
 
 def cut_spans(files: DataFrame, cut: Cut) -> DataFrame:
     """All ranges of each file, packed into spans."""
-    fields = f"n AS range_no, {_BOUND.start('n')} AS range_start, {_BOUND.length('n')} AS range_bytes"
-    ranges = f"transform({_SPAN_NUMBERS}, n -> struct({fields}))"
-    return derive(_span_heads(files, cut), ranges=ranges).drop("_first", *_BOUND)
+    spans, stored_cut = _numbered_spans(files, cut)
+    ranges = F.transform("_numbers", lambda number: F.struct(stored_cut.range_at(number)))
+    return spans.select(*files.columns, ranges.alias("ranges"))
 
 
 def pack_spans(ranges: DataFrame) -> DataFrame:
     """Pack chosen ranges into spans. Ranges share a span only if their other columns agree."""
     others = [name for name in ranges.columns if name not in RANGE_COLUMNS]
-    return summarize(
-        derive(ranges, _span=f"range_no DIV {RANGES_PER_SPAN}"),
-        [*others, "_span"],
-        ranges=f"sort_array(collect_list(struct({', '.join(RANGE_COLUMNS)})))",
-    ).drop("_span")
-
-
-def _span_heads(files: DataFrame, cut: Cut) -> DataFrame:
-    """One row per span, so that no array grows with a file's size. Unreadable files give none."""
-    bound = derive(files, **{name: f"bigint({sql})" for name, sql in zip(_BOUND, cut)})
-    return derive(
-        bound.where("size_bytes IS NOT NULL AND _count > 0"),
-        _first=f"explode(sequence(0L, _count - 1, {RANGES_PER_SPAN}L))",
+    return (
+        ranges.groupBy(*others, int_div(F.col("range_no"), RANGES_PER_SPAN))
+        .agg(F.sort_array(F.collect_list(F.struct(*RANGE_COLUMNS))).alias("ranges"))
+        .select(*others, "ranges")
+    )
+
+
+def _numbered_spans(files: DataFrame, cut: Cut) -> tuple[DataFrame, Cut]:
+    """One row per span with its ``_numbers``, so that no array grows with a file's size.
+
+    The cut is computed once per file, into columns. Unreadable files give no span.
+    """
+    values = (F.lit(value).cast("long") for value in (cut.step, cut.count, cut.phase))
+    stored = Cut(*map(F.col, _CUT_COLUMNS))
+    last = stored.count - 1
+    first = F.col("_first")
+    spans = (
+        files.withColumns(dict(zip(_CUT_COLUMNS, values)))
+        .where("size_bytes IS NOT NULL AND _count > 0")
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(RANGES_PER_SPAN))))
+        .withColumn("_numbers", F.sequence(first, F.least(first + (RANGES_PER_SPAN - 1), last)))
     )
+    return spans, stored

@@ -2,15 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partflow.operators.frames import derive, summarize
-from partflow.settings import TASK_ROWS
-from partflow.workspace import checkpoint
+from partflow.operators.materialize import is_small, materialize_and_measure
 
-_Totals = Mapping[str, tuple[str, str]]
-_COMBINE = {"sum": "{} + coalesce({}, 0)", "max": "greatest({}, {})"}
+_Values = Mapping[str, Column | str]
 
 
 def with_preceding(
@@ -18,57 +15,71 @@ def with_preceding(
     by: Sequence[str],
     order: Sequence[str],
     *,
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
-    largest_group: int | None = None,
+    sums: _Values | None = None,
+    maxima: _Values | None = None,
+    totals: _Values | None = None,
 ) -> DataFrame:
-    """Add the sums and maxima of SQL expressions over the earlier rows of each row's group.
+    """Add ``sums`` and ``maxima`` over the earlier rows of each row's group, ``totals`` over all.
 
-    The first row of a group gets 0 as a sum and null as a maximum. ``{"n": "1"}`` numbers the
-    rows, and the maximum of an ``order`` column is its previous value. Group columns must not be
-    null, and ``order`` should tell a group's rows apart.
+    The first row of a group gets 0 as a sum and null as a maximum. The sum of ``lit(1)`` numbers
+    the rows, and the maximum of an ``order`` column is its previous value. Group columns must not
+    be null, and ``order`` should tell a group's rows apart.
 
-    A window would sort a whole group in one task. Instead the rows are range-partitioned into
-    slices of equal size, windows run within slices, and each slice adds what earlier slices hold
-    of its first group. A caller that knows the ``largest_group`` to be small gets a plain window.
+    A window would sort a whole group in one task, which only small inputs can afford. Others are
+    range-partitioned into slices of equal size. Windows then run within slices, and the groups
+    that straddle a bound get what their other slices hold from a small table.
     """
-    totals = {name: ("sum", sql) for name, sql in (sums or {}).items()}
-    totals |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
-    if largest_group is not None and largest_group <= TASK_ROWS.of(rows.sparkSession):
-        return _windowed(rows, by, order, totals)
+    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    if by and is_small(rows):
+        return rows.withColumns(_windows(by, order, sums, maxima, totals))
 
-    # Range bounds come from a sample. The checkpoint fixes them for both readers below.
-    sliced = checkpoint(derive(rows.repartitionByRange(*by, *order), _slice="spark_partition_id()"))
-    within = _windowed(sliced, ["_slice", *by], order, totals)
-    if sliced.rdd.getNumPartitions() <= 1:
+    # Range bounds come from a sample. Writing the slices fixes them for both readers below.
+    sliced, measured = materialize_and_measure(
+        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
+        last_slice=F.max("_slice"),
+    )
+    within = sliced.repartitionById(measured["last_slice"] + 1, "_slice").withColumns(
+        _windows(["_slice", *by], order, sums, maxima, totals)
+    )
+    if not measured["last_slice"]:
         return within.drop("_slice")
 
-    joined = within.join(F.broadcast(_carries(sliced, by, totals)), ["_slice", *by], "left")
-    combined = {
-        name: _COMBINE[kind].format(name, f"_carry_{name}") for name, (kind, _) in totals.items()
-    }
-    return derive(joined, **combined).select(*rows.columns, *totals)
+    carries = F.broadcast(_carries(sliced, by, sums, maxima, totals))
+    carried = F.col("_carried")
+    return within.join(carries, ["_slice", *by], "left").select(
+        *rows.columns,
+        *((F.col(name) + F.zeroifnull(carried[name])).alias(name) for name in sums),
+        *(F.greatest(name, carried[name]).alias(name) for name in maxima),
+        *(F.coalesce(carried[name], name).alias(name) for name in totals),
+    )
 
 
-def _carries(sliced: DataFrame, by: Sequence[str], totals: _Totals) -> DataFrame:
-    """Totals that slices inherit. Only one group can straddle a bound: one row a slice at most."""
-    subtotals = summarize(
-        sliced, ["_slice", *by], **{name: f"{kind}({sql})" for name, (kind, sql) in totals.items()}
-    )
-    carried = {f"_carry_{name}": (kind, name) for name, (kind, _) in totals.items()}
-    return (
-        _windowed(subtotals, by, ["_slice"], carried | {"_earlier": ("sum", "1")})
-        .where("_earlier > 0")
-        .select("_slice", *by, *carried)
+def _carries(
+    sliced: DataFrame, by: Sequence[str], sums: _Values, maxima: _Values, totals: _Values
+) -> DataFrame:
+    """The same windows over the slices' subtotals, for the groups that lie in several slices.
+
+    Only the first and the last group of a slice can, so there are at most two rows per slice.
+    """
+    subtotals = sliced.groupBy("_slice", *by).agg(
+        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
+    of_subtotals = ({name: name for name in values} for values in (sums, maxima, totals))
+    carried = (value.alias(name) for name, value in _windows(by, ["_slice"], *of_subtotals).items())
+    slices = F.count("*").over(Window.partitionBy(*by)).alias("_slices")
+    carries = subtotals.select("_slice", *by, F.struct(*carried).alias("_carried"), slices)
+    return carries.where("_slices > 1")
 
 
-def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: _Totals) -> DataFrame:
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    over = f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
-    columns = {
-        name: f"coalesce(sum({sql}) {over}, 0)" if kind == "sum" else f"max({sql}) {over}"
-        for name, (kind, sql) in totals.items()
-    }
-    return derive(rows, **columns)
+def _windows(
+    by: Sequence[str], order: Sequence[str], sums: _Values, maxima: _Values, totals: _Values
+) -> dict[str, Column]:
+    group = Window.partitionBy(*by).orderBy(*order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in sums.items()}
+        | {name: F.max(value).over(earlier) for name, value in maxima.items()}
+        | {name: F.sum(value).over(whole) for name, value in totals.items()}
+    )

@@ -2,30 +2,27 @@
 
 import math
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections import namedtuple
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice, pairwise
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from partflow.conventions import MIB
 from partflow.settings import TASK_BYTES, TASK_FILES
-from partflow.sources.files import FILE_ERRORS, Files
-
-_TYPES = {
-    int: (LongType(), pa.int64()),
-    str: (StringType(), pa.string()),
-    bytes: (BinaryType(), pa.binary()),
-}
-_ROWS_PER_BATCH = 10_000
+from partflow.sources.files import FILE_ERRORS, PERMANENT_ERRORS, Files
+
+# Gets the task's connections and a named tuple of input columns; returns the output columns.
+Action = Callable[[Files, Any], tuple | None]
+
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 32 * MIB
 _RETRY_PAUSES = (0.1, 1.0)
-_PERMANENT = (
-    FileExistsError,
-    FileNotFoundError,
-    IsADirectoryError,
-    NotADirectoryError,
-    PermissionError,
-)
 
 
 def task_count(spark: SparkSession, files: int, size_bytes: int = 0) -> int:
@@ -37,61 +34,64 @@ def task_count(spark: SparkSession, files: int, size_bytes: int = 0) -> int:
 
 def for_each_row(
     rows: DataFrame,
-    action: Callable[..., tuple],
-    arguments: Sequence[str],
-    returns: Mapping[str, type],
+    action: Action,
+    inputs: Sequence[str],
+    outputs: str,
+    output_bytes: str | None = None,
 ) -> DataFrame:
-    """Call ``action(files, *arguments)`` for each row and add what it returns as columns.
+    """Call ``action`` on the ``inputs`` of each row, and add its results as the DDL ``outputs``.
 
-    A task shares one :class:`Files` among its rows. An incoming ``content`` column is not passed
-    on. Spark may repeat a task, so actions must be idempotent.
+    An incoming ``content`` column is not passed on. If results are large, ``output_bytes`` names a
+    column with their size, so that only a few are held at a time. Spark may repeat a task, so
+    actions must be idempotent.
     """
-    kept = [field for field in rows.schema if field.name not in ("content", *returns)]
-    kept_names = [field.name for field in kept]
-    added = [StructField(name, _TYPES[kind][0]) for name, kind in returns.items()]
-    added_types = {name: _TYPES[kind][1] for name, kind in returns.items()}
+    added = StructType.fromDDL(outputs)
+    kept = StructType([f for f in rows.schema if f.name not in ("content", *added.names)])
+    added_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = Files()
-        for batch in batches:
-            inputs = zip(*(batch.column(name).to_pylist() for name in arguments))
-            results = [action(files, *values) for values in inputs]
-            output = batch.select(kept_names)
-            for index, (name, kind) in enumerate(added_types.items()):
-                output = output.append_column(name, pa.array([r[index] for r in results], kind))
+        files, row_type = Files(), namedtuple("Inputs", inputs)
+        for batch in _sliced(batches, output_bytes) if output_bytes else batches:
+            values = zip(*(batch.column(name).to_pylist() for name in inputs))
+            results = [action(files, row_type(*row)) for row in values]
+            output = batch.select(kept.names)
+            for index, field in enumerate(added_fields):
+                column = pa.array([result[index] for result in results], field.type)
+                output = output.append_column(field, column)
             yield output
 
-    return rows.mapInArrow(run, StructType(kept + added))
+    return rows.mapInArrow(run, StructType(kept.fields + added.fields))
 
 
 def try_each_row(
-    rows: DataFrame,
-    action: Callable[..., tuple | None],
-    arguments: Sequence[str],
-    returns: Mapping[str, type] | None = None,
+    rows: DataFrame, action: Action, inputs: Sequence[str], outputs: str | None = None
 ) -> DataFrame:
     """Like :func:`for_each_row`, but a file error fails only its row, in an ``error`` column."""
-    returns = dict(returns or {})
-    blanks = (None,) * len(returns)
+    outputs = f"{outputs}, error STRING" if outputs else "error STRING"
+    blanks = (None,) * (len(StructType.fromDDL(outputs)) - 1)
 
-    def guarded(files: Files, *values: object) -> tuple:
+    def guarded(files: Files, row: tuple) -> tuple:
         try:
-            return *(_with_retries(action, files, *values) or blanks), None
+            return *(_with_retries(action, files, row) or blanks), None
         except FILE_ERRORS as error:
             return *blanks, describe(error)
 
-    return for_each_row(rows, guarded, arguments, returns | {"error": str})
+    return for_each_row(rows, guarded, inputs, outputs)
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Stream a task's input row by row."""
-    return (row for batch in batches for row in batch.to_pylist())
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: StructType | str
+) -> DataFrame:
+    """Stream each task's rows through a generator, in Arrow batches of bounded size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row for batch in batches for row in batch.to_pylist())
+        while block := list(islice(results, _BATCH_ROWS)):
+            yield pa.record_batch([list(column) for column in zip(*block)], schema=fields)
 
-def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Stream a task's output in batches of bounded size."""
-    while block := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*block)], schema=schema)
+    return rows.mapInArrow(run, schema)
 
 
 def describe(error: Exception) -> str:
@@ -99,12 +99,20 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _with_retries(action: Callable[..., tuple | None], *arguments: object) -> tuple | None:
+def _sliced(batches: Iterator[pa.RecordBatch], weight: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slice_nos = np.cumsum(batch.column(weight).to_numpy()) // _BATCH_BYTES
+        starts = np.flatnonzero(np.diff(slice_nos, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _with_retries(action: Action, files: Files, row: tuple) -> tuple | None:
     for pause in _RETRY_PAUSES:
         try:
-            return action(*arguments)
-        except _PERMANENT:
+            return action(files, row)
+        except PERMANENT_ERRORS:
             raise
         except OSError:
             time.sleep(pause)
-    return action(*arguments)
+    return action(files, row)

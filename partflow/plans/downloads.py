@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from partflow.conventions import (
     DEFAULT_BLOCK_BYTES,
@@ -12,10 +13,8 @@ from partflow.conventions import (
     MIN_UPLOAD_CHUNK_BYTES,
 )
 from partflow.functions.names import part_name
-from partflow.functions.sizes import Cut, ceil_div
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup
-from partflow.operators.ranges import cut_ranges
+from partflow.functions.sizes import ceil_div, int_div
+from partflow.operators.ranges import Cut, cut_ranges
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_objects
 
@@ -49,14 +48,15 @@ def concat_layout(objects: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) ->
         ["object_key"],
         sums={"chunks_before": cut.count, "bytes_before": "size_bytes"},
     )
-    return derive(cut_ranges(placed, cut), chunk_no="chunks_before + range_no").selectExpr(
+    chunk_no = F.col("chunks_before") + F.col("range_no")
+    return cut_ranges(placed, cut).select(
         *_DIRECTORY,
-        "chunk_no",
+        chunk_no.alias("chunk_no"),
         "object_key",
         "range_start",
         "range_bytes",
-        "bytes_before + range_start AS dst_offset",
-        f"{part_name('chunk_no')} AS staged_name",
+        (F.col("bytes_before") + F.col("range_start")).alias("dst_offset"),
+        part_name(chunk_no).alias("staged_name"),
     )
 
 
@@ -67,12 +67,8 @@ def plan_concat_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_objects(objects: DataFrame) -> DataFrame:
     """Each object's position, and the bytes before it, in the order of bucket and key."""
-    return with_preceding(
-        objects.select(*_OBJECT),
-        [],
-        ["bucket", "object_key"],
-        sums={"object_no": "1", "bytes_before": "size_bytes"},
-    )
+    earlier = {"object_no": F.lit(1), "bytes_before": "size_bytes"}
+    return with_preceding(objects.select(_OBJECT), [], ["bucket", "object_key"], sums=earlier)
 
 
 def number_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +79,41 @@ def number_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def joinable_directories(objects: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Whether each directory can be joined, and which objects prevent it.
 
-    All objects but the last must be as large as the first, and fill whole blocks.
+    All objects but the last must be as large as the first, and fill whole blocks. So if the first
+    size is not whole blocks, every object offends. Otherwise those of the other sizes do, and the
+    first of them is the one with which the directory's second size appears.
     """
-    objects = objects.select(*_OBJECT, "directory")
-    ends = summarize(
-        objects, _DIRECTORY, first_size="min_by(size_bytes, object_key)", last_key="max(object_key)"
+    sizes = objects.groupBy(*_DIRECTORY, "size_bytes").agg(
+        F.count("*").alias("objects"),
+        F.min("object_key").alias("first_key"),
+        F.max("object_key").alias("last_key"),
     )
-    offends = f"object_key != last_key AND (size_bytes != first_size OR size_bytes % {block_bytes} != 0)"
-    verdicts = summarize(
-        derive(join_lookup(objects, ends, _DIRECTORY), offender=f"IF({offends}, object_key, NULL)"),
-        _DIRECTORY,
-        object_count="count(*)",
-        first_size="min(first_size)",
-        offender_count="count(offender)",
-        first_offender="min(offender)",
+    directories = sizes.groupBy(_DIRECTORY).agg(
+        F.sum("objects").alias("object_count"),
+        F.min("first_key").alias("first_key"),
+        F.min_by("size_bytes", "first_key").alias("first_size"),
+        F.min_by("objects", "first_key").alias("like_first"),
+        F.max_by("size_bytes", "last_key").alias("last_size"),
+    )
+    # Spark keeps only the first two rows of each directory in each task before it shuffles.
+    appearance = F.row_number().over(Window.partitionBy(_DIRECTORY).orderBy("first_key"))
+    seconds = sizes.withColumn("appearance", appearance).where("appearance = 2")
+    seconds = seconds.select(*_DIRECTORY, F.col("first_key").alias("first_other_key"))
+
+    object_count, first_size = F.col("object_count"), F.col("first_size")
+    fills_blocks = first_size % block_bytes == 0
+    last_differs = (F.col("last_size") != first_size).cast("int")
+    other_sizes = object_count - F.col("like_first") - last_differs
+    offenders = F.when(fills_blocks, other_sizes).otherwise(object_count - 1)
+    first_offender = F.when(fills_blocks, F.col("first_other_key")).otherwise(F.col("first_key"))
+    return directories.join(seconds, _DIRECTORY, "left").select(
+        *_DIRECTORY,
+        "object_count",
+        "first_size",
+        offenders.alias("offender_count"),
+        F.when(offenders > 0, first_offender).alias("first_offender"),
+        (offenders == 0).alias("joinable"),
     )
-    return derive(verdicts, joinable="offender_count = 0")
 
 
 def check_concat_precondition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,16 +123,17 @@ def check_concat_precondition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitting_chunk_sizes(objects: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """The smallest chunk size, in MiB and in whole blocks, that keeps within the chunk limit."""
-    default_chunks = ceil_div("size_bytes", DEFAULT_CHUNK_BYTES)
-    mebibytes = ceil_div("size_bytes", MAX_UPLOAD_CHUNKS * MIB)
-    blocks = ceil_div("size_bytes", MAX_UPLOAD_CHUNKS * block_bytes)
-    return objects.selectExpr(
+    size = F.col("size_bytes")
+    default_chunks = ceil_div(size, DEFAULT_CHUNK_BYTES)
+    mebibytes = ceil_div(size, MAX_UPLOAD_CHUNKS * MIB)
+    blocks = ceil_div(size, MAX_UPLOAD_CHUNKS * block_bytes)
+    return objects.select(
         "bucket",
         "object_key",
-        f"{default_chunks} AS default_chunks",
-        f"{default_chunks} <= {MAX_UPLOAD_CHUNKS} AS fits",
-        f"greatest({MIN_UPLOAD_CHUNK_BYTES // MIB}, {mebibytes}) AS min_chunk_mb",
-        f"greatest(1, {blocks}) * {block_bytes} AS aligned_chunk_bytes",
+        default_chunks.alias("default_chunks"),
+        (default_chunks <= MAX_UPLOAD_CHUNKS).alias("fits"),
+        F.greatest(mebibytes, F.lit(MIN_UPLOAD_CHUNK_BYTES // MIB)).alias("min_chunk_mb"),
+        (F.greatest(blocks, F.lit(1)) * block_bytes).alias("aligned_chunk_bytes"),
     )
 
 
@@ -126,17 +142,21 @@ def fit_chunk_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting_chunk_sizes(read_objects(spark, data_dir))
 
 
-def chunk_size_effects(objects: DataFrame, sizes_mb: Sequence[int] = CANDIDATE_CHUNK_MB) -> DataFrame:
+def chunk_size_effects(
+    objects: DataFrame, sizes_mb: Sequence[int] = CANDIDATE_CHUNK_MB
+) -> DataFrame:
     """For each bucket and chunk size: ranges, short ranges, and objects over the chunk limit."""
-    tried = derive(objects, chunk_mb=f"explode(array({', '.join(map(str, sizes_mb))}))")
-    chunk_bytes = f"(chunk_mb * {MIB}L)"
-    return summarize(
-        derive(tried, chunks=ceil_div("size_bytes", chunk_bytes)),
-        ["bucket", "chunk_mb"],
-        chunk_count="sum(chunks)",
-        short_chunks=f"count_if(size_bytes % {chunk_bytes} > 0)",
-        most_chunks="max(chunks)",
-        over_limit=f"count_if(chunks > {MAX_UPLOAD_CHUNKS})",
+    size, chunk_bytes = F.col("size_bytes"), F.col("chunk_mb").cast("long") * MIB
+    return (
+        objects.withColumn("chunk_mb", F.explode(F.lit(list(sizes_mb))))
+        .withColumn("chunks", ceil_div(size, chunk_bytes))
+        .groupBy("bucket", "chunk_mb")
+        .agg(
+            F.sum("chunks").alias("chunk_count"),
+            F.count_if(size % chunk_bytes > 0).alias("short_chunks"),
+            F.max("chunks").alias("most_chunks"),
+            F.count_if(F.col("chunks") > MAX_UPLOAD_CHUNKS).alias("over_limit"),
+        )
     )
 
 
@@ -147,15 +167,14 @@ def compare_chunk_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_object_batches(objects: DataFrame, batch_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
     """Runs of a bucket's small objects, in key order, that hold about ``batch_bytes`` each."""
-    small = objects.where(f"size_bytes < {batch_bytes}").select(*_OBJECT)
+    small = objects.where(F.col("size_bytes") < batch_bytes).select(_OBJECT)
     placed = with_preceding(small, ["bucket"], ["object_key"], sums={"bytes_before": "size_bytes"})
-    return summarize(
-        derive(placed, batch_no=f"bytes_before DIV {batch_bytes}"),
-        ["bucket", "batch_no"],
-        object_count="count(*)",
-        size_bytes="sum(size_bytes)",
-        first_key="min(object_key)",
-        last_key="max(object_key)",
+    batch_no = int_div(F.col("bytes_before"), batch_bytes)
+    return placed.groupBy("bucket", batch_no.alias("batch_no")).agg(
+        F.count("*").alias("object_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.min("object_key").alias("first_key"),
+        F.max("object_key").alias("last_key"),
     )
 
 
@@ -172,15 +191,21 @@ def worker_assignment(
     A bucket's objects are laid end to end and cut into equal shares, and a range goes to the share
     in which it starts. Each worker thus reads one contiguous stretch of keys.
     """
-    filled = objects.where("size_bytes > 0").select(*_OBJECT)
-    placed = with_preceding(filled, ["bucket"], ["object_key"], sums={"bytes_before": "size_bytes"})
-    shares = summarize(placed, ["bucket"], share=ceil_div("sum(size_bytes)", workers))
-    return cut_ranges(join_lookup(placed, shares, ["bucket"]), Cut.even(chunk_bytes)).selectExpr(
+    placed = with_preceding(
+        objects.where("size_bytes > 0").select(_OBJECT),
+        ["bucket"],
+        ["object_key"],
+        sums={"bytes_before": "size_bytes"},
+        totals={"bucket_bytes": "size_bytes"},
+    )
+    share = ceil_div(F.col("bucket_bytes"), workers)
+    worker_no = int_div(F.col("bytes_before") + F.col("range_start"), share)
+    return cut_ranges(placed, Cut.even(chunk_bytes)).select(
         "bucket",
         "object_key",
-        "range_no AS chunk_no",
+        F.col("range_no").alias("chunk_no"),
         "range_bytes",
-        "int((bytes_before + range_start) DIV share) AS worker_no",
+        worker_no.cast("int").alias("worker_no"),
     )
 
 

@@ -1,35 +1,44 @@
 """Compare the store's listing with the cluster's mirror of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partflow.conventions import MARKER
+from partflow.functions.names import child_of, ends_like_marker
 from partflow.sources.tables import read_objects, read_table
 
+MIRROR_ROOT = "/mirror/"
 
-def mirror_differences(objects: DataFrame, files: DataFrame, root: str = "/mirror/") -> DataFrame:
+
+def mirror_differences(objects: DataFrame, files: DataFrame, root: str = MIRROR_ROOT) -> DataFrame:
     """What has to happen so that ``root`` holds exactly the objects, as ``BUCKET/KEY``."""
-    wanted = objects.select(
-        F.concat(F.lit(root), F.expr("bucket || '/' || object_key")).alias("file_path"),
-        F.expr("size_bytes AS object_bytes"),
-        F.expr("modified_at AS object_at"),
-    )
-    present = (
-        files.where(F.col("file_path").startswith(root))
-        .where(f"NOT endswith(file_path, '{MARKER}')")
-        .selectExpr("file_path", "size_bytes AS file_bytes", "modified_at AS file_at")
-    )
-    action = """CASE WHEN file_bytes IS NULL THEN 'copy'
-        WHEN object_bytes IS NULL THEN 'remove'
-        WHEN object_bytes != file_bytes THEN 'resized'
-        WHEN object_at > file_at THEN 'outdated' END AS action"""
-    compared = wanted.join(present, "file_path", "full")
-    return compared.selectExpr("file_path", action, "object_bytes", "file_bytes").where(
-        "action IS NOT NULL"
-    )
+    work = _compare(objects, files, root).where("action IS NOT NULL")
+    return work.select("file_path", "action", "object_bytes", "file_bytes")
 
 
 def plan_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mirror's files that must be copied, copied again or removed."""
     files = read_table(spark, data_dir, "file_listing")
     return mirror_differences(read_objects(spark, data_dir), files)
+
+
+def _compare(objects: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Every object and mirror file, with the ``action`` that it needs or null if it is in sync."""
+    wanted = objects.withColumn("file_path", F.concat(F.lit(root), child_of("bucket", "object_key")))
+    present = files.where(F.col("file_path").startswith(root) & ~ends_like_marker("file_path"))
+    pairs = wanted.selectExpr(
+        "file_path", "etag", "size_bytes AS object_bytes", "modified_at AS object_at"
+    ).join(
+        present.selectExpr("file_path", "size_bytes AS file_bytes", "modified_at AS file_at"),
+        "file_path",
+        "full",
+    )
+    return pairs.withColumn("action", _action())
+
+
+def _action() -> Column:
+    return (
+        F.when(F.isnull("file_bytes"), "copy")
+        .when(F.isnull("object_bytes"), "remove")
+        .when(F.col("object_bytes") != F.col("file_bytes"), "resized")
+        .when(F.col("object_at") > F.col("file_at"), "outdated")
+    )

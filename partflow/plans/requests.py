@@ -1,28 +1,23 @@
 """Check transfer requests and take their URLs apart."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from partflow.conventions import (
-    CLUSTER_SCHEME,
-    DEFAULT_BLOCK_BYTES,
-    DEFAULT_CHUNK_BYTES,
-    STAGING_SUFFIX,
-    STORE_SCHEME,
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from partflow.conventions import DEFAULT_BLOCK_BYTES, DEFAULT_CHUNK_BYTES, STAGING_SUFFIX
+from partflow.functions.names import (
+    direction_of,
+    has_host_and_path,
+    in_store,
+    on_cluster,
+    percent_decoded,
+    with_suffix,
 )
-from partflow.functions.names import direction_of, has_host_and_path, percent_decoded
-from partflow.operators.frames import derive
+from partflow.operators.materialize import save_table
 from partflow.sources.tables import read_table
-from partflow.workspace import new_folder, save_table
+from partflow.workspace import output_folder
 
-_REASON = f"""CASE
-    WHEN coalesce(src_url, '') = '' OR coalesce(dst_url, '') = '' THEN 'no_url'
-    WHEN chunk_bytes <= 0 OR block_bytes <= 0 THEN 'bad_size'
-    WHEN try_mod(chunk_bytes, block_bytes) != 0 THEN 'not_multiple'
-    WHEN NOT (src_url LIKE '{STORE_SCHEME}%' AND dst_url LIKE '{CLUSTER_SCHEME}%'
-           OR src_url LIKE '{CLUSTER_SCHEME}%' AND dst_url LIKE '{STORE_SCHEME}%')
-        THEN 'bad_schemes'
-    WHEN NOT ({has_host_and_path("src_url")} AND {has_host_and_path("dst_url")}) THEN 'bad_path'
-END"""
+_DEFAULTS = {"chunk_bytes": DEFAULT_CHUNK_BYTES, "block_bytes": DEFAULT_BLOCK_BYTES, "concat": False}
+_PORT = r":([0-9]{1,5})\z"
 
 
 def check_requests(deliveries: DataFrame) -> DataFrame:
@@ -30,16 +25,13 @@ def check_requests(deliveries: DataFrame) -> DataFrame:
 
     ``reason`` says why a request is refused. Whether its source exists is not checked here.
     """
-    requests = deliveries.selectExpr(
-        "request_id",
-        "src_url",
-        "dst_url",
-        f"coalesce(chunk_bytes, {DEFAULT_CHUNK_BYTES}L) AS chunk_bytes",
-        f"coalesce(block_bytes, {DEFAULT_BLOCK_BYTES}L) AS block_bytes",
-        "coalesce(concat, false) AS concat",
-    ).distinct()
-    checked = derive(requests, reason=_REASON)
-    return derive(checked, direction=f"IF(reason IS NULL, {direction_of('src_url')}, NULL)")
+    return (
+        deliveries.select("request_id", "src_url", "dst_url", *_DEFAULTS)
+        .fillna(_DEFAULTS)
+        .distinct()
+        .withColumn("reason", _reason_to_refuse())
+        .withColumn("direction", F.when(F.isnull("reason"), direction_of("src_url")))
+    )
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,41 +39,63 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_requests(read_table(spark, data_dir, "transfer_requests"))
 
 
+def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted requests that read from the object store."""
+    return read_requests(spark, data_dir).where("direction = 'download'")
+
+
 def validate_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check all requests and store them under ``verdict=accepted`` or ``verdict=quarantine``."""
-    checked = derive(
-        read_requests(spark, data_dir), verdict="IF(reason IS NULL, 'accepted', 'quarantine')"
-    )
-    stored = save_table(checked, folder or new_folder(spark, "requests"), partition_by="verdict")
-    return stored.select("request_id", "chunk_bytes", "block_bytes", "concat", "reason", "direction")
+    verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantine")
+    checked = read_requests(spark, data_dir).withColumn("verdict", verdict)
+    stored = save_table(checked, output_folder(spark, "requests", folder), partition_by="verdict")
+    return stored.select("request_id", *_DEFAULTS, "reason", "direction")
 
 
 def url_parts(deliveries: DataFrame) -> DataFrame:
     """Scheme, host, port and decoded key of both URLs of each request.
 
     ``write_url`` is where a transfer writes first: a joined download starts in a staging folder.
+    Spark's ``parse_url`` is of no use here, because keys may hold spaces, '#' and '?'.
     """
-    sides = (
-        deliveries.select("request_id", "src_url", "dst_url", "concat")
+    urls = (
+        deliveries.selectExpr("request_id", "concat", "src_url AS src", "dst_url AS dst")
         .distinct()
-        .selectExpr("request_id", "concat", "stack(2, 'src', src_url, 'dst', dst_url) AS (side, url)")
+        .unpivot(["request_id", "concat"], ["src", "dst"], "side", "url")
+        .withColumn("scheme", _unless_empty(F.regexp_extract("url", "^([A-Za-z0-9]+)://", 1)))
+        .withColumn("halves", F.split(F.substr("url", F.length("scheme") + len("://") + 1), "/", 2))
+        .withColumns({"authority": F.get("halves", 0), "raw_key": F.get("halves", 1)})
     )
-    urls = derive(sides, scheme="nullif(regexp_extract(url, '^([A-Za-z0-9]+)://', 1), '')")
-    urls = derive(urls, pieces="split(substr(url, length(scheme) + 4), '/', 2)")
-    urls = derive(urls, authority="get(pieces, 0)", raw_key="get(pieces, 1)")
-    staged = f"concat AND url LIKE '{CLUSTER_SCHEME}%'"
-    return urls.selectExpr(
+    is_written = (F.col("side") == "dst") & F.isnotnull("scheme")
+    staging_url = F.when(F.col("concat") & on_cluster("url"), with_suffix("url", STAGING_SUFFIX))
+    return urls.select(
         "request_id",
         "side",
         "scheme",
-        r"nullif(regexp_replace(authority, r':[0-9]{1,5}\z', ''), '') AS host",
-        r"try_cast(regexp_extract(authority, r':([0-9]{1,5})\z', 1) AS INT) AS port",
-        f"{percent_decoded('raw_key')} AS path_key",
-        f"""IF(side = 'dst' AND scheme IS NOT NULL,
-               url || IF({staged}, '{STAGING_SUFFIX}', ''), NULL) AS write_url""",
+        _unless_empty(F.regexp_replace("authority", _PORT, "")).alias("host"),
+        F.regexp_extract("authority", _PORT, 1).try_cast("int").alias("port"),
+        percent_decoded("raw_key").alias("path_key"),
+        F.when(is_written, F.coalesce(staging_url, "url")).alias("write_url"),
     )
 
 
 def parse_transfer_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take apart the source and destination URL of every request."""
     return url_parts(read_table(spark, data_dir, "transfer_requests"))
+
+
+def _reason_to_refuse() -> Column:
+    lacks_url = F.isnull(_unless_empty("src_url")) | F.isnull(_unless_empty("dst_url"))
+    downloads = in_store("src_url") & on_cluster("dst_url")
+    uploads = on_cluster("src_url") & in_store("dst_url")
+    return (
+        F.when(lacks_url, "no_url")
+        .when(F.least("chunk_bytes", "block_bytes") <= 0, "bad_size")
+        .when(F.try_mod("chunk_bytes", "block_bytes") != 0, "not_multiple")
+        .when(~(downloads | uploads), "bad_schemes")
+        .when(~(has_host_and_path("src_url") & has_host_and_path("dst_url")), "bad_path")
+    )
+
+
+def _unless_empty(text: Column | str) -> Column:
+    return F.nullif(text, F.lit(""))

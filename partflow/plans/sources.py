@@ -1,53 +1,30 @@
 """Find out which objects or files a request's source URL stands for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.conventions import STAGING_SUFFIX, STORE_SCHEME
-from partflow.functions.names import is_data, is_hidden, part_name, relative_to
+from partflow.conventions import STAGING_SUFFIX
+from partflow.functions.names import child_of, in_store, is_data, is_hidden, part_name, with_suffix
 from partflow.functions.sizes import split_count, split_size
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, with_prefixes
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize_if_large
+from partflow.operators.prefixes import files_at
 from partflow.operators.running import with_preceding
-from partflow.plans.requests import read_requests
+from partflow.plans.requests import read_downloads
 from partflow.sources.stores import read_object_store
 
-# The shortest URL that a request may name, scheme://host/path, has four segments.
-_URL_SEGMENTS = 4
 
-
-def files_at(
-    listing: DataFrame, requests: DataFrame, location: str, requests_bytes: int | None = None
-) -> DataFrame:
-    """The listed files at or below each URL in the column ``location`` of ``requests``.
-
-    Adds that column, and ``name``: the rest of the file's URL, or null for the file at the URL
-    itself. A location is matched once, however many requests name it.
-    """
-    candidates = with_prefixes(listing, "url", location, _URL_SEGMENTS)
-    files = join_lookup(candidates, requests.select(location), [location], "left_semi", requests_bytes)
-    return derive(files, name=f"IF(url = {location}, NULL, {relative_to('url', location)})")
-
-
-def files_below(
-    listing: DataFrame, requests: DataFrame, location: str, requests_bytes: int | None = None
-) -> DataFrame:
-    """Like :func:`files_at`, without a file at the URL itself."""
-    return files_at(listing, requests, location, requests_bytes).where("name IS NOT NULL")
-
-
-def match_sources(
-    listing: DataFrame, requests: DataFrame, requests_bytes: int | None = None
-) -> DataFrame:
+def match_sources(listing: DataFrame, requests: DataFrame) -> DataFrame:
     """What a transfer from each ``src_url`` may read.
 
     A download takes the *members* below the URL, which are neither markers nor placeholders, and
     the object at the URL only if there are none. To an upload, the file at the URL and all that
     is not hidden below it are members.
     """
-    from_store = f"url LIKE '{STORE_SCHEME}%'"
-    files = files_at(listing, requests, "src_url", requests_bytes)
-    wanted = files.where(f"name IS NULL OR IF({from_store}, {is_data('url')}, NOT {is_hidden('name')})")
-    return derive(wanted, member=f"name IS NOT NULL OR NOT {from_store}")
+    at_url, from_store = F.isnull("name"), in_store("url")
+    is_copied = F.when(from_store, is_data("url")).otherwise(~is_hidden("name"))
+    files = files_at(listing, requests, "src_url").where(at_url | is_copied)
+    return files.withColumn("member", ~(at_url & from_store))
 
 
 def describe_sources(sources: DataFrame) -> DataFrame:
@@ -56,79 +33,101 @@ def describe_sources(sources: DataFrame) -> DataFrame:
     ``lead_bytes`` is the size that all members before the last share, and null if they differ.
     ``split_count`` is the number of chunks in which an upload would send the members.
     """
-    totals = summarize(
-        derive(sources, member_bytes="IF(member, size_bytes, NULL)"),
-        ["src_url"],
-        members="count_if(member)",
-        readable="count(member_bytes)",
-        total="coalesce(sum(member_bytes), 0)",
-        smallest="min(member_bytes)",
-        largest="max(member_bytes)",
-        largest_block="max_by(block_bytes, member_bytes)",
-        last="max_by(size_bytes, url)",
-        block_splits=f"sum({split_count('member_bytes', 'block_bytes')})",
-        nested="count_if(contains(name, '/')) > 0",
-        objects="count_if(NOT member)",
-        object_bytes="max(IF(member, NULL, size_bytes))",
+    is_member, size = F.col("member"), F.col("size_bytes")
+    sized = sources.withColumns(
+        {"member_bytes": F.when(is_member, size), "object_bytes": F.when(~is_member, size)}
     )
-    # Only the largest file can exceed half of the total, so only its splits can be under a block.
-    split_count_sql = f"""block_splits - {split_count("largest", "largest_block")}
-        + {split_count("largest", split_size("largest_block", "total"))}"""
-    # Sizes are all equal exactly if they sum to their number times their least or greatest.
-    lead_bytes = """CASE WHEN members = 1 THEN 0
-        WHEN total - last = try_multiply(members - 1, smallest) THEN smallest
-        WHEN total - last = try_multiply(members - 1, largest) THEN largest END"""
-    return totals.selectExpr(
+    totals = sized.groupBy("src_url").agg(
+        F.count_if("member").alias("members"),
+        F.count("member_bytes").alias("readable"),
+        F.zeroifnull(F.sum("member_bytes")).alias("total"),
+        F.min("member_bytes").alias("smallest"),
+        F.max("member_bytes").alias("largest"),
+        F.max_by("block_bytes", "member_bytes").alias("block_of_largest"),
+        F.max_by("size_bytes", "url").alias("last"),
+        F.sum(split_count(F.col("member_bytes"), F.col("block_bytes"))).alias("block_splits"),
+        F.bool_or(F.contains("name", F.lit("/"))).alias("nested"),
+        F.bool_or(~is_member).alias("has_object"),
+        F.max("object_bytes").alias("object_bytes"),
+    )
+    members = F.col("members")
+    has_members = members > 0
+
+    def of_members_or_object(of_members: Column, of_object: Column | int) -> Column:
+        return F.when(has_members, of_members).otherwise(of_object)
+
+    unreadable = members - F.col("readable"), F.isnull("object_bytes").cast("long")
+    return totals.select(
         "src_url",
-        "members > 0 AS has_members",
-        "members > 0 AND objects > 0 AS shadowed",
-        "greatest(members, objects) AS source_count",
-        "IF(members > 0, total, coalesce(object_bytes, 0)) AS source_bytes",
-        "IF(members > 0, members - readable, int(object_bytes IS NULL)) AS unreadable_count",
         "nested",
-        f"{lead_bytes} AS lead_bytes",
-        f"{split_count_sql} AS split_count",
+        has_members.alias("has_members"),
+        (has_members & F.col("has_object")).alias("shadowed"),
+        of_members_or_object(members, 1).alias("source_count"),
+        of_members_or_object(F.col("total"), F.zeroifnull("object_bytes")).alias("source_bytes"),
+        of_members_or_object(*unreadable).alias("unreadable_count"),
+        _lead_bytes().alias("lead_bytes"),
+        _upload_split_count().alias("split_count"),
     )
 
 
 def source_kinds(downloads: DataFrame, listing: DataFrame) -> DataFrame:
     """Whether each download's source is a directory, one object or missing, and its size."""
+    downloads = materialize_if_large(downloads.select("request_id", "src_url"))
     sources = describe_sources(match_sources(listing, downloads)).select(
-        "src_url", "has_members", "source_count", "source_bytes", "unreadable_count", "shadowed"
-    )
-    requests = downloads.select("request_id", "src_url")
-    return join_lookup(requests, sources, ["src_url"], "left").selectExpr(
-        "request_id",
-        "CASE has_members WHEN true THEN 'directory' WHEN false THEN 'object' ELSE 'missing' END kind",
-        "coalesce(source_count, 0) AS object_count",
-        "coalesce(source_bytes, 0) AS size_bytes",
-        "coalesce(unreadable_count, 0) AS unreadable_count",
-        "coalesce(shadowed, false) AS shadowed",
+        "src_url",
+        F.when(F.col("has_members"), "directory").otherwise("object").alias("kind"),
+        F.col("source_count").alias("object_count"),
+        F.col("source_bytes").alias("size_bytes"),
+        "unreadable_count",
+        "shadowed",
     )
+    classified = join_lookup(downloads, sources, ["src_url"], "left").drop("src_url")
+    return classified.fillna({"kind": "missing", "shadowed": False}).fillna(0)
 
 
 def classify_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every valid download what its source is and how much there is to move."""
-    downloads = read_requests(spark, data_dir).where("direction = 'download'")
-    return source_kinds(downloads, read_object_store(spark, data_dir).listing)
+    return source_kinds(read_downloads(spark, data_dir), read_object_store(spark, data_dir).listing)
 
 
 def member_targets(downloads: DataFrame, listing: DataFrame) -> DataFrame:
-    """The members of each directory download, numbered in key order, and where each is written."""
-    members = match_sources(listing, downloads).where("member").select("src_url", "name", "size_bytes")
-    numbered = with_preceding(members, ["src_url"], ["name"], sums={"member_no": "1"})
-    requests = downloads.select("request_id", "src_url", "dst_url", "concat")
-    staged = f"'{STAGING_SUFFIX}/' || {part_name('member_no')}"
-    return join_lookup(numbered, requests, ["src_url"]).selectExpr(
+    """The members of each directory download, numbered in key order, and where each is written.
+
+    A directory is numbered once, however many requests read it.
+    """
+    downloads = materialize_if_large(downloads.select("request_id", "src_url", "dst_url", "concat"))
+    members = match_sources(listing, downloads).where("member")
+    members = materialize_if_large(members.select("src_url", "name", "size_bytes"))
+    numbered = with_preceding(members, ["src_url"], ["name"], sums={"member_no": F.lit(1)})
+    staged = child_of(with_suffix("dst_url", STAGING_SUFFIX), part_name(F.col("member_no")))
+    return join_lookup(numbered, downloads, ["src_url"]).select(
         "request_id",
         "member_no",
-        "name AS relative_name",
+        F.col("name").alias("relative_name"),
         "size_bytes",
-        f"dst_url || IF(concat, {staged}, '/' || name) AS target_url",
+        F.when(F.col("concat"), staged).otherwise(child_of("dst_url", "name")).alias("target_url"),
     )
 
 
 def list_source_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of all directory downloads."""
-    downloads = read_requests(spark, data_dir).where("direction = 'download'")
-    return member_targets(downloads, read_object_store(spark, data_dir).listing)
+    """Dry run of all directory downloads: what each would read, and where it would write it."""
+    listing = read_object_store(spark, data_dir).listing
+    return member_targets(read_downloads(spark, data_dir), listing)
+
+
+def _lead_bytes() -> Column:
+    """Sizes are all equal exactly if they sum to their number times the least or greatest size."""
+    leaders = F.col("members") - 1
+    leaders_bytes = F.col("total") - F.col("last")
+    return (
+        F.when(leaders == 0, 0)
+        .when(leaders_bytes == F.try_multiply(leaders, "smallest"), F.col("smallest"))
+        .when(leaders_bytes == F.try_multiply(leaders, "largest"), F.col("largest"))
+    )
+
+
+def _upload_split_count() -> Column:
+    """Only the largest file can exceed half the total, so only its splits can be under a block."""
+    largest, block_bytes = F.col("largest"), F.col("block_of_largest")
+    of_others = F.col("block_splits") - split_count(largest, block_bytes)
+    return of_others + split_count(largest, split_size(block_bytes, F.col("total")))

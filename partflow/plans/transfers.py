@@ -12,47 +12,45 @@ a cluster file or folder   upload_to_chunk_objects     upload_to_object
 """
 
 from dataclasses import dataclass, replace
+from enum import StrEnum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from partflow.conventions import MAX_UPLOAD_CHUNKS
-from partflow.functions.sizes import Cut, ceil_div, split_count, split_size
-from partflow.operators.frames import derive
-from partflow.operators.joins import join_lookup, total_bytes
+from partflow.functions.sizes import ceil_div, split_count, split_size
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import (
+    materialize,
+    materialize_and_measure,
+    materialize_if_large,
+)
+from partflow.operators.prefixes import flag_occupied
+from partflow.operators.ranges import Cut, cut_spans
 from partflow.operators.running import with_preceding
-from partflow.plans.sources import describe_sources, files_at, match_sources
+from partflow.plans.sources import describe_sources, match_sources
 from partflow.settings import TASK_BYTES
-from partflow.workspace import checkpoint, checkpoint_and_tally
-
-# How each row of `TransferPlan.numbered_sources` is cut.
-SOURCE_CUT = Cut("step_bytes", "range_count")
-
-_JOB = """CASE
-    WHEN reason IS NOT NULL THEN NULL
-    WHEN direction = 'upload' THEN IF(concat, 'upload_to_object', 'upload_to_chunk_objects')
-    WHEN has_members THEN IF(concat, 'download_directory_to_file', 'download_directory')
-    ELSE IF(concat, 'download_object_to_file', 'download_object_to_chunks')
-END"""
-
-_STATUS = f"""CASE
-    WHEN reason IS NOT NULL THEN 'invalid'
-    WHEN source_count IS NULL THEN 'missing'
-    WHEN direction = 'upload' AND nested THEN 'nested'
-    WHEN unreadable_count > 0 THEN 'unreadable'
-    WHEN job = 'upload_to_object' AND split_count = 0 THEN 'empty'
-    WHEN job = 'upload_to_object' AND split_count > {MAX_UPLOAD_CHUNKS} THEN 'too_many'
-    WHEN job = 'download_directory_to_file' AND NOT try_mod(lead_bytes, block_bytes) <=> 0
-        THEN 'uneven'
-    WHEN direction = 'download' AND job != 'download_directory' AND occupied THEN 'exists'
-    ELSE 'ready'
-END"""
-
-_CHUNK_COUNT = f"""CASE
-    WHEN reason IS NOT NULL OR source_count IS NULL THEN NULL
-    WHEN direction = 'upload' THEN split_count
-    WHEN has_members THEN source_count
-    ELSE greatest(1, {ceil_div("source_bytes", "chunk_bytes")})
-END"""
+
+
+class Job(StrEnum):
+    """The six kinds of transfer."""
+
+    DOWNLOAD_OBJECT_TO_CHUNKS = auto()
+    DOWNLOAD_OBJECT_TO_FILE = auto()
+    DOWNLOAD_DIRECTORY = auto()
+    DOWNLOAD_DIRECTORY_TO_FILE = auto()
+    UPLOAD_TO_CHUNK_OBJECTS = auto()
+    UPLOAD_TO_OBJECT = auto()
+
+    @property
+    def direction(self) -> str:
+        """'download' or 'upload'."""
+        return self.partition("_")[0]
+
+    @property
+    def concat(self) -> bool:
+        """Whether the result is one file or object."""
+        return self.endswith(("_to_file", "_to_object"))
 
 
 @dataclass(frozen=True)
@@ -61,57 +59,61 @@ class TransferPlan:
 
     jobs: DataFrame
     sources: DataFrame
-    jobs_bytes: int
+    # What the ready jobs copy in all, and whether some write files into subfolders.
     ready_bytes: int
-    most_sources: int
     keeps_subfolders: bool
 
-    def where(self, condition: str) -> "TransferPlan":
+    @property
+    def ready(self) -> DataFrame:
+        """The jobs that can be carried out."""
+        return self.jobs.where("status = 'ready'")
+
+    def where(self, condition: Column) -> "TransferPlan":
         """The part of the plan whose jobs meet a condition."""
         return replace(self, jobs=self.jobs.where(condition))
 
-    def among(self, rows: DataFrame, column: str) -> "TransferPlan":
-        """The ready jobs whose value of ``column`` occurs in ``rows``, which came from the jobs."""
-        found = rows.select(column).distinct()
-        return replace(self, jobs=checkpoint(join_lookup(self.ready, found, [column], "left_semi", self.jobs_bytes)))
-
-    def only(self, job: str) -> "TransferPlan":
+    def only(self, job: Job) -> "TransferPlan":
         """The jobs of one kind, and the requests that are too broken to be of any."""
-        plan = self.where(f"job = '{job}' OR job IS NULL")
-        return plan if job == "download_directory" else replace(plan, keeps_subfolders=False)
+        plan = self.where((F.col("job") == job) | F.isnull("job"))
+        return plan if job == Job.DOWNLOAD_DIRECTORY else replace(plan, keeps_subfolders=False)
 
-    @property
-    def ready(self) -> DataFrame:
-        """The jobs that can be carried out."""
-        return self.jobs.where("status = 'ready'")
+    def joined_with(self, rows: DataFrame, column: str, how: str = "inner") -> "TransferPlan":
+        """The ready jobs whose value of ``column`` occurs in ``rows``, with what ``rows`` add."""
+        return replace(self, jobs=materialize(join_lookup(self.ready, rows, [column], how)))
 
     def source_files(self) -> DataFrame:
         """One row per ready job and file that it reads."""
         files = self.sources.withColumnRenamed("block_bytes", "src_block_bytes")
-        jobs = self.ready.drop("reason", "status")
-        matched = join_lookup(files, jobs, ["src_url"], "inner", self.jobs_bytes)
-        return matched.where("member OR job LIKE 'download_object%'")
+        matched = join_lookup(files, self.ready.drop("reason", "status"), ["src_url"])
+        return matched.where("member = has_members").drop("src_url", "has_members")
 
     def numbered_sources(self) -> DataFrame:
-        """:meth:`source_files` with their cut, and the chunks and bytes that come before each.
+        """:meth:`source_files` with how each is cut, and the chunks and bytes that come before it.
 
         A directory's member is one chunk, unless it is too large to leave to one task.
         """
-        task_bytes = TASK_BYTES.of(self.jobs.sparkSession)
-        step = f"""CASE
-            WHEN direction = 'upload' THEN {split_size("src_block_bytes", "source_bytes")}
-            WHEN member THEN chunk_bytes * {ceil_div(task_bytes, "chunk_bytes")}
-            ELSE chunk_bytes END"""
-        count = f"""IF(direction = 'upload', {split_count("size_bytes", "step_bytes")},
-            greatest(1, {ceil_div("size_bytes", "step_bytes")}))"""
-        files = derive(derive(self.source_files(), step_bytes=step), range_count=count)
-        return with_preceding(
-            files.drop("src_url", "src_block_bytes"),
-            ["request_id"],
-            ["url"],
-            sums={"chunks_before": "range_count", "bytes_before": "size_bytes"},
-            largest_group=self.most_sources,
+        size, step, chunk_bytes = F.col("size_bytes"), F.col("step_bytes"), F.col("chunk_bytes")
+        is_upload = F.col("direction") == "upload"
+        task_bytes = F.lit(TASK_BYTES.of(self.jobs.sparkSession))
+        step_bytes = (
+            F.when(is_upload, split_size(F.col("src_block_bytes"), F.col("source_bytes")))
+            .when(F.col("member"), chunk_bytes * ceil_div(task_bytes, chunk_bytes))
+            .otherwise(chunk_bytes)
         )
+        range_count = F.when(is_upload, split_count(size, step)).otherwise(_range_count(size, step))
+        files = (
+            self.source_files()
+            .withColumn("step_bytes", step_bytes)
+            .withColumn("range_count", range_count)
+            .drop("src_block_bytes", "member")
+        )
+        earlier = {"chunks_before": "range_count", "bytes_before": "size_bytes"}
+        return with_preceding(files, ["request_id"], ["url"], sums=earlier)
+
+
+def source_spans(numbered_sources: DataFrame) -> DataFrame:
+    """Cut rows of :meth:`TransferPlan.numbered_sources` as planned."""
+    return cut_spans(numbered_sources, Cut(F.col("step_bytes"), F.col("range_count")))
 
 
 def plan_transfers(
@@ -122,35 +124,80 @@ def plan_transfers(
     Downloads that would overwrite a file in ``cluster_listing`` get the status 'exists'. Only a
     directory download that keeps names may write over what is there.
     """
-    requests, tally = checkpoint_and_tally(requests, size=total_bytes(requests))
-    accepted = requests.where("reason IS NULL")
-    if cluster_listing is None:
-        requests = derive(requests, occupied="false")
-    else:
-        taken = files_at(cluster_listing.select("url"), accepted, "dst_url", tally["size"])
-        taken = taken.selectExpr("dst_url", "true AS occupied").distinct()
-        requests = join_lookup(requests, taken, ["dst_url"], "left", tally["size"])
-    return plan_matched(requests, match_sources(listing, accepted, tally["size"]))
+    requests = materialize_if_large(requests)
+    sources = match_sources(listing, requests.where("reason IS NULL"))
+    if cluster_listing is not None:
+        requests = flag_occupied(requests, "dst_url", cluster_listing, "url")
+    return plan_matched(requests, sources)
 
 
 def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
-    """Plan checked requests, with a column ``occupied``, whose sources are already matched."""
-    sources, tally = checkpoint_and_tally(sources, size=total_bytes(sources))
-    described = join_lookup(requests, describe_sources(sources), ["src_url"], "left", tally["size"])
-    jobs = derive(described, job=_JOB).selectExpr(
+    """Plan checked requests whose sources are already matched, and that may be ``occupied``."""
+    sources = materialize(sources)
+    occupied = F.col("occupied") if "occupied" in requests.columns else F.lit(False)
+    described = join_lookup(requests, describe_sources(sources), ["src_url"], "left")
+    jobs = described.withColumn("job", _job()).select(
         *(name for name in requests.columns if name != "occupied"),
         "job",
-        f"{_STATUS} AS status",
+        _status(occupied).alias("status"),
+        "has_members",
         "source_count",
         "source_bytes",
-        f"{_CHUNK_COUNT} AS chunk_count",
+        _chunk_count().alias("chunk_count"),
         "nested",
     )
-    jobs, tally = checkpoint_and_tally(
+    jobs, measured = materialize_and_measure(
         jobs,
-        jobs_bytes=total_bytes(jobs),
-        ready_bytes="sum(IF(status = 'ready', source_bytes, 0))",
-        most_sources="max(source_count)",
-        keeps_subfolders="count_if(job = 'download_directory' AND nested)",
+        ready_bytes=F.sum(F.when(F.col("status") == "ready", F.col("source_bytes"))),
+        with_subfolders=F.count_if((F.col("job") == Job.DOWNLOAD_DIRECTORY) & F.col("nested")),
+    )
+    keeps_subfolders = measured["with_subfolders"] > 0
+    return TransferPlan(jobs.drop("nested"), sources, measured["ready_bytes"], keeps_subfolders)
+
+
+def _job() -> Column:
+    def by_concat(joined: Job, apart: Job) -> Column:
+        return F.when(F.col("concat"), joined).otherwise(apart)
+
+    upload = by_concat(Job.UPLOAD_TO_OBJECT, Job.UPLOAD_TO_CHUNK_OBJECTS)
+    of_directory = by_concat(Job.DOWNLOAD_DIRECTORY_TO_FILE, Job.DOWNLOAD_DIRECTORY)
+    of_object = by_concat(Job.DOWNLOAD_OBJECT_TO_FILE, Job.DOWNLOAD_OBJECT_TO_CHUNKS)
+    return (
+        F.when(F.isnotnull("reason"), None)
+        .when(F.col("direction") == "upload", upload)
+        .when(F.col("has_members"), of_directory)
+        .otherwise(of_object)
+    )
+
+
+def _status(occupied: Column) -> Column:
+    """'ready', or the first reason why a job cannot be carried out."""
+    job, splits = F.col("job"), F.col("split_count")
+    is_upload = F.col("direction") == "upload"
+    is_multipart = job == Job.UPLOAD_TO_OBJECT
+    leads_fill_blocks = F.try_mod("lead_bytes", "block_bytes").eqNullSafe(0)
+    return (
+        F.when(F.isnotnull("reason"), "invalid")
+        .when(F.isnull("source_count"), "missing")
+        .when(is_upload & F.col("nested"), "nested")
+        .when(F.col("unreadable_count") > 0, "unreadable")
+        .when(is_multipart & (splits == 0), "empty")
+        .when(is_multipart & (splits > MAX_UPLOAD_CHUNKS), "too_many")
+        .when((job == Job.DOWNLOAD_DIRECTORY_TO_FILE) & ~leads_fill_blocks, "uneven")
+        .when(occupied & ~is_upload & (job != Job.DOWNLOAD_DIRECTORY), "exists")
+        .otherwise("ready")
     )
-    return TransferPlan(jobs.drop("nested"), sources, **tally)
+
+
+def _chunk_count() -> Column:
+    return (
+        F.when(F.isnotnull("reason") | F.isnull("source_count"), None)
+        .when(F.col("direction") == "upload", F.col("split_count"))
+        .when(F.col("has_members"), F.col("source_count"))
+        .otherwise(_range_count(F.col("source_bytes"), F.col("chunk_bytes")))
+    )
+
+
+def _range_count(size_bytes: Column, step: Column) -> Column:
+    """A download makes a file of an empty object too, from one empty range."""
+    return F.greatest(ceil_div(size_bytes, step), F.lit(1))

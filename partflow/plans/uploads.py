@@ -1,18 +1,15 @@
 """Plan and check uploads from the listing of the cluster. Each directory is one upload."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import MAX_UPLOAD_CHUNKS, MIN_UPLOAD_CHUNK_BYTES
 from partflow.functions.names import part_name
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup
-from partflow.operators.ranges import cut_ranges
+from partflow.operators.joins import with_group_totals
+from partflow.operators.ranges import Cut, cut_ranges
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_visible_files
 
-_SPLITS = Cut("step_bytes", "split_count")
-
 
 def upload_splits(files: DataFrame) -> DataFrame:
     """The splits of each directory's files, numbered from 1 and named as they are uploaded."""
@@ -22,13 +19,14 @@ def upload_splits(files: DataFrame) -> DataFrame:
         ["file_path"],
         sums={"chunks_before": "split_count"},
     )
-    return derive(cut_ranges(placed, _SPLITS), chunk_no="chunks_before + range_no + 1").selectExpr(
+    chunk_no = F.col("chunks_before") + F.col("range_no") + 1
+    return cut_ranges(placed, Cut(F.col("step_bytes"), F.col("split_count"))).select(
         "directory",
-        "chunk_no",
+        chunk_no.alias("chunk_no"),
         "file_path",
-        "range_start AS split_start",
-        "range_bytes AS split_bytes",
-        f"{part_name('chunk_no')} AS object_name",
+        F.col("range_start").alias("split_start"),
+        F.col("range_bytes").alias("split_bytes"),
+        part_name(chunk_no).alias("object_name"),
     )
 
 
@@ -42,24 +40,28 @@ def upload_verdicts(files: DataFrame) -> DataFrame:
 
     Splits are counted by formula, not listed: all of a file's but the last have the same size.
     """
-    last_is_small = f"{_SPLITS.length('split_count - 1')} < {MIN_UPLOAD_CHUNK_BYTES}"
-    counted = derive(
-        _with_splits(files),
-        small_last=f"int(split_count > 0 AND {last_is_small})",
-        small_others=f"IF(step_bytes < {MIN_UPLOAD_CHUNK_BYTES}, greatest(split_count - 1, 0), 0)",
+    step, has_splits = F.col("step_bytes"), F.col("split_count") > 0
+    full_splits = F.greatest(F.col("split_count") - 1, F.lit(0))
+    last_bytes = F.col("size_bytes") - full_splits * step
+    small_full = F.when(step < MIN_UPLOAD_CHUNK_BYTES, full_splits).otherwise(0)
+    small_last = (has_splits & (last_bytes < MIN_UPLOAD_CHUNK_BYTES)).cast("int")
+    exempt = F.zeroifnull(F.max_by(small_last, F.when(has_splits, F.col("file_path"))))
+    uploads = (
+        _with_splits(files)
+        .groupBy("directory")
+        .agg(
+            F.sum("size_bytes").alias("size_bytes"),
+            F.sum("split_count").alias("chunk_count"),
+            (F.sum(small_full + small_last) - exempt).alias("small_chunks"),
+        )
     )
-    exempt = "coalesce(max_by(small_last, IF(split_count > 0, file_path, NULL)), 0)"
-    uploads = summarize(
-        counted,
-        ["directory"],
-        size_bytes="sum(size_bytes)",
-        chunk_count="sum(split_count)",
-        small_chunks=f"sum(small_last + small_others) - {exempt}",
+    verdict = (
+        F.when(F.col("chunk_count") == 0, "empty")
+        .when(F.col("chunk_count") > MAX_UPLOAD_CHUNKS, "too_many")
+        .when(F.col("small_chunks") > 0, "too_small")
+        .otherwise("ok")
     )
-    verdict = f"""CASE WHEN chunk_count = 0 THEN 'empty'
-        WHEN chunk_count > {MAX_UPLOAD_CHUNKS} THEN 'too_many'
-        WHEN small_chunks > 0 THEN 'too_small' ELSE 'ok' END"""
-    return derive(uploads, verdict=verdict)
+    return uploads.withColumn("verdict", verdict)
 
 
 def check_upload_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +70,11 @@ def check_upload_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_splits(files: DataFrame) -> DataFrame:
-    totals = summarize(files, ["directory"], total_bytes="sum(size_bytes)")
-    cut = Cut.splits("total_bytes")
-    return join_lookup(files, totals, ["directory"]).selectExpr(
+    cut = Cut.splits(F.col("block_bytes"), F.col("total_bytes"))
+    return with_group_totals(files, ["directory"], total_bytes=F.sum("size_bytes")).select(
         "directory",
         "file_path",
         "size_bytes",
-        f"{cut.step} AS step_bytes",
-        f"{cut.count} AS split_count",
+        cut.step.alias("step_bytes"),
+        cut.count.alias("split_count"),
     )

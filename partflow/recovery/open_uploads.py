@@ -4,42 +4,40 @@ An upload is an ``(upload_id, dst_url)`` in the table of received chunks. To abo
 its rows out of the next version of that table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import ABANDONED_AFTER_HOURS, MAX_UPLOAD_CHUNKS
+from partflow.functions.digests import byte_size
+from partflow.functions.sizes import bigint
 from partflow.functions.times import HOUR
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes
-from partflow.operators.ranges import cut_spans
-from partflow.plans.transfers import SOURCE_CUT, TransferPlan
-from partflow.recovery.rebuild import end_to_end, rebuild
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize, materialize_and_measure, save_table
+from partflow.plans.transfers import Job, TransferPlan, source_spans
+from partflow.recovery.rebuild import Supply, end_to_end, from_held_copies, rebuild
 from partflow.sources.stores import Store, TableStore
 from partflow.sources.tables import read_table
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.engine import as_pieces, etags_of
 from partflow.transfer.modes import plan_one_kind
-from partflow.workspace import checkpoint, checkpoint_and_tally, new_folder, save_table
+from partflow.workspace import output_folder
 
 _UPLOAD = ["upload_id", "dst_url"]
-# These three columns settle a received chunk's bytes.
-_CHUNK_URL = "concat_ws('/', upload_id, chunk_no, unix_micros(uploaded_at))"
 
 
 def held_chunks(received: DataFrame) -> DataFrame:
     """The latest version of each chunk of each upload, without its bytes."""
-    latest = summarize(
-        derive(received, size="bigint(octet_length(content))", sha="sha2(content, 256)"),
-        [*_UPLOAD, "chunk_no"],
-        size_bytes="max_by(size, uploaded_at)",
-        sha256="max_by(sha, uploaded_at)",
-        uploaded_at="max(uploaded_at)",
+    latest = received.groupBy(*_UPLOAD, F.col("chunk_no").cast("long").alias("chunk_no")).agg(
+        F.max_by(byte_size("content"), "uploaded_at").alias("size_bytes"),
+        F.max_by(F.sha2("content", 256), "uploaded_at").alias("sha256"),
+        F.max("uploaded_at").alias("uploaded_at"),
     )
-    return derive(latest, url=_CHUNK_URL, src_path="string(NULL)", chunk_no="bigint(chunk_no)")
+    return latest.withColumns({"url": _chunk_url(), "src_path": F.lit(None).cast("string")})
 
 
 def chunk_store(received: DataFrame) -> Store:
     """The bytes of received chunks, under the ``url`` that :func:`held_chunks` gives them."""
-    return TableStore(received.selectExpr(f"{_CHUNK_URL} AS url", "content").dropDuplicates(["url"]))
+    return TableStore(received.select(_chunk_url().alias("url"), "content").dropDuplicates(["url"]))
 
 
 def continue_uploads(
@@ -55,83 +53,79 @@ def continue_uploads(
     chunks are 'sent'. All uploads to a finished URL are then closed: only the chunks of other
     URLs are written to ``remaining_folder``.
     """
-    bound = plan.jobs_bytes
-    relevant = join_lookup(received, plan.ready.select("dst_url"), ["dst_url"], "left_semi", bound)
-    newest = summarize(relevant, ["dst_url"], upload_id="max(upload_id)")
-    plan = plan.among(newest, "dst_url")
-    resumed = checkpoint(
-        join_lookup(plan.ready.select("request_id", "dst_url"), newest, ["dst_url"], "inner", bound)
+    newest = received.groupBy("dst_url").agg(F.max("upload_id").alias("upload_id"))
+    plan = plan.joined_with(newest, "dst_url")
+    resumed = plan.jobs.select("request_id", *_UPLOAD)
+    relevant = join_lookup(received, resumed, _UPLOAD, "left_semi")
+    held = join_lookup(held_chunks(relevant), resumed, _UPLOAD, keys_like=received).select(
+        "request_id", "upload_id", "chunk_no", F.struct("url", "src_path", "sha256").alias("held")
     )
-    held = join_lookup(held_chunks(relevant), resumed, _UPLOAD, "inner", bound).selectExpr(
-        "request_id", "chunk_no", "struct(url, sha256) AS held"
+    wanted = as_pieces(cluster.digest(source_spans(plan.numbered_sources()), "sha256"))
+    action = (
+        F.when(F.isnull("held"), "sent")
+        .when(F.isnull("sha256"), "dropped")
+        .when(F.col("held.sha256") == F.col("sha256"), "kept")
+        .otherwise("replaced")
     )
-    wanted = as_pieces(cluster.digest(cut_spans(plan.numbered_sources(), SOURCE_CUT), "sha256"))
-    action = """CASE WHEN held IS NULL THEN 'sent' WHEN sha256 IS NULL THEN 'dropped'
-        WHEN held.sha256 = sha256 THEN 'kept' ELSE 'replaced' END"""
-    chunks = checkpoint(derive(wanted.join(held, ["request_id", "chunk_no"], "full"), action=action))
-    kept = derive(chunks.where("action = 'kept'"), url="held.url", range_start="0L")
-    sent = chunks.where("action IN ('sent', 'replaced')")
-    _, objects = rebuild(destination, (chunk_store(relevant), kept), (cluster, sent))
-
-    still_open = join_lookup(received, resumed.select("dst_url"), ["dst_url"], "left_anti", bound)
-    save_table(still_open.select(*received.columns), remaining_folder)
-    results = resumed.join(objects, "request_id").selectExpr("request_id", "upload_id", "md5")
-    report = chunks.select("request_id", "chunk_no", "action", "range_bytes")
-    return join_lookup(report, results, ["request_id"], "inner", bound).selectExpr(
-        "request_id",
-        "chunk_no",
-        "upload_id",
-        "action",
-        "range_bytes AS size_bytes",
-        "md5 AS object_md5",
+    chunks = wanted.join(held, ["request_id", "upload_id", "chunk_no"], "full")
+    chunks = materialize(chunks.withColumn("action", action))
+    objects = rebuild(
+        destination,
+        Supply(chunk_store(relevant), from_held_copies(chunks.where("action = 'kept'"))),
+        Supply(cluster, chunks.where("action IN ('sent', 'replaced')")),
+    ).files
+
+    still_open = join_lookup(received, resumed, ["dst_url"], "left_anti")
+    save_table(still_open.select(received.columns), remaining_folder)
+    report = chunks.selectExpr(
+        "request_id", "chunk_no", "upload_id", "action", "range_bytes AS size_bytes"
     )
+    return join_lookup(report, objects.selectExpr("request_id", "md5 AS object_md5"), ["request_id"])
 
 
 def resume_upload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Restart every stopped upload into one object; reports on each planned or held chunk."""
     destination = stand_in(spark, "resume_upload", folder)
     return continue_uploads(
-        *plan_one_kind(spark, data_dir, "upload_to_object"),
+        *plan_one_kind(spark, data_dir, Job.UPLOAD_TO_OBJECT),
         read_table(spark, data_dir, "upload_chunks"),
         destination,
         f"{destination.folder}/upload_chunks",
     )
 
 
-def complete_uploads(received: DataFrame, destination: Destination, manifest_folder: str) -> DataFrame:
+def complete_uploads(
+    received: DataFrame, destination: Destination, manifest_folder: str
+) -> DataFrame:
     """Commit each upload whose chunks are numbered from 1 without holes, and abort the others.
 
     The chunk numbers and tags of the committed objects are written to ``manifest_folder``.
     """
-    held = checkpoint(held_chunks(received).drop("sha256", "uploaded_at"))
-    complete = f"min(chunk_no) = 1 AND max(chunk_no) = count(*) AND count(*) <= {MAX_UPLOAD_CHUNKS}"
-    uploads = summarize(
-        held,
-        _UPLOAD,
-        request_id="concat(upload_id, '-', md5(dst_url))",
-        chunk_count="count(*)",
-        size_bytes="sum(size_bytes)",
-        status=f"IF({complete}, 'done', 'aborted')",
+    held = materialize(held_chunks(received).drop("sha256", "uploaded_at"))
+    count = F.count("*")
+    is_whole = (F.min("chunk_no") == 1) & (F.max("chunk_no") == count) & (count <= MAX_UPLOAD_CHUNKS)
+    uploads = held.groupBy(_UPLOAD).agg(
+        count.alias("chunk_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.when(is_whole, "done").otherwise("aborted").alias("status"),
     )
-    uploads, tally = checkpoint_and_tally(uploads, size=total_bytes(uploads))
-    done = uploads.where("status = 'done'").selectExpr(
-        *_UPLOAD,
-        "request_id",
-        "bigint(NULL) AS block_bytes",
-        "size_bytes AS file_bytes",
-        "chunk_count AS file_pieces",
-    )
-    chunks = end_to_end(join_lookup(held, done, _UPLOAD, "inner", tally["size"]), MAX_UPLOAD_CHUNKS)
-    receipts, objects = rebuild(destination, (chunk_store(received), chunks))
+    request_id = F.concat_ws("-", "upload_id", F.md5("dst_url"))
+    uploads = materialize(uploads.withColumn("request_id", request_id))
+
+    done = uploads.where("status = 'done'").select(*_UPLOAD, "request_id")
+    chunks = end_to_end(join_lookup(held, done, _UPLOAD)).withColumn("block_bytes", bigint(None))
+    receipts, objects = rebuild(destination, Supply(chunk_store(received), chunks))
 
     tags = receipts.selectExpr("request_id", "chunk_no", "md5 AS etag")
-    manifests = join_lookup(tags, done, ["request_id"], "inner", tally["size"])
+    manifests = join_lookup(tags, done, ["request_id"])
     save_table(manifests.select(*_UPLOAD, "chunk_no", "etag"), manifest_folder)
     digests = objects.select("request_id", "md5").join(etags_of(receipts), "request_id")
     return uploads.join(digests, "request_id", "left").drop("request_id")
 
 
-def complete_open_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def complete_open_uploads(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Turn every open upload into an object, or abort it; reports on each upload."""
     destination = stand_in(spark, "complete_open_uploads", folder)
     received = read_table(spark, data_dir, "upload_chunks")
@@ -145,23 +139,29 @@ def abort_idle_uploads(
 
     The chunks of all other uploads are written to ``remaining_folder``.
     """
-    uploads = summarize(
-        held_chunks(received),
-        _UPLOAD,
-        last_upload_at="max(uploaded_at)",
-        chunk_count="count(*)",
-        freed_bytes="sum(size_bytes)",
-    )
-    uploads, tally = checkpoint_and_tally(
-        uploads, size=total_bytes(uploads), now="max(unix_micros(last_upload_at))"
+    uploads = (
+        held_chunks(received)
+        .groupBy(_UPLOAD)
+        .agg(
+            F.max("uploaded_at").alias("last_upload_at"),
+            F.count("*").alias("chunk_count"),
+            F.sum("size_bytes").alias("freed_bytes"),
+        )
     )
-    stale = uploads.where(f"unix_micros(last_upload_at) < {tally['now'] - idle_hours * HOUR}")
-    remaining = join_lookup(received, stale.select(*_UPLOAD), _UPLOAD, "left_anti", tally["size"])
-    save_table(remaining.select(*received.columns), remaining_folder)
+    last_upload = F.unix_micros("last_upload_at")
+    uploads, measured = materialize_and_measure(uploads, now=F.max(last_upload))
+    stale = uploads.where(last_upload < measured["now"] - idle_hours * HOUR)
+    remaining = join_lookup(received, stale, _UPLOAD, "left_anti")
+    save_table(remaining.select(received.columns), remaining_folder)
     return stale
 
 
 def abort_stale_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Abort the uploads that failed jobs left open a week ago, and report the space freed."""
     received = read_table(spark, data_dir, "upload_chunks")
-    return abort_idle_uploads(received, folder or new_folder(spark, "upload_chunks"))
+    return abort_idle_uploads(received, output_folder(spark, "upload_chunks", folder))
+
+
+def _chunk_url() -> Column:
+    """These three columns settle a received chunk's bytes."""
+    return F.concat_ws("/", "upload_id", "chunk_no", F.unix_micros("uploaded_at"))

@@ -1,11 +1,13 @@
 """Put files together from chunks that lie in more than one place."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partflow.functions.names import part_name
-from partflow.operators.frames import derive
+from partflow.functions.sizes import bigint
 from partflow.operators.ranges import pack_spans
 from partflow.operators.running import with_preceding
 from partflow.sources.stores import Store
@@ -13,40 +15,58 @@ from partflow.transfer.destinations import Destination
 from partflow.transfer.writer import Writer
 
 
-def rebuild(
-    destination: Destination, *supplies: tuple[Store, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Stage chunks, join each request's into the file ``dst_url``, and drop the staging folder.
+class Supply(NamedTuple):
+    """A store, and the chunks to take from it.
 
-    Each supply is a store and the chunks to take from it. A chunk says where it lies (``url``,
-    ``src_path``, ``range_start``, ``range_bytes``), where it goes (``request_id``, ``dst_url``,
-    ``chunk_no``, ``dst_offset``) and what it is part of (``file_bytes``, ``file_pieces``,
-    ``block_bytes``). Returns the chunks' receipts and the finished files.
+    A chunk says where it lies (``url``, ``src_path``, ``range_start``, ``range_bytes``), where it
+    goes (``request_id``, ``dst_url``, ``chunk_no``, ``dst_offset``) and what it is part of
+    (``file_bytes``, ``file_pieces``, ``block_bytes``).
     """
-    pieces = reduce(DataFrame.unionByName, (_hand_out(*supply) for supply in supplies))
+
+    store: Store
+    chunks: DataFrame
+
+
+class Rebuilt(NamedTuple):
+    """The receipts of all chunks, and the finished files."""
+
+    receipts: DataFrame
+    files: DataFrame
+
+
+def rebuild(destination: Destination, *supplies: Supply) -> Rebuilt:
+    """Stage chunks, join each request's into the file ``dst_url``, and drop the staging folder."""
+    pieces = reduce(DataFrame.unionByName, map(_as_pieces, supplies))
     writer = Writer(pieces.sparkSession, destination)
     receipts = writer.write(pieces)
     files = writer.join(receipts)
     writer.finish(receipts.select("request_id", "dst_url").distinct())
     writer.raise_on_failure()
-    return receipts, files
+    return Rebuilt(receipts, files)
 
 
-def end_to_end(chunk_files: DataFrame, most_chunks: int) -> DataFrame:
-    """Make whole files, in the order of their ``chunk_no``, the chunks of their request."""
+def end_to_end(chunk_files: DataFrame) -> DataFrame:
+    """Make whole files, in the order of their ``chunk_no``, the chunks of their request's file."""
     placed = with_preceding(
         chunk_files,
         ["request_id"],
         ["chunk_no"],
         sums={"dst_offset": "size_bytes"},
-        largest_group=most_chunks,
+        totals={"file_bytes": "size_bytes", "file_pieces": F.lit(1)},
+    )
+    return placed.withColumns({"range_start": bigint(0), "range_bytes": F.col("size_bytes")})
+
+
+def from_held_copies(chunks: DataFrame) -> DataFrame:
+    """Take chunks from the whole file that their struct ``held`` names, not from their source."""
+    return chunks.withColumns(
+        {"url": F.col("held.url"), "src_path": F.col("held.src_path"), "range_start": bigint(0)}
     )
-    return derive(placed, range_start="0L", range_bytes="size_bytes")
 
 
-def _hand_out(store: Store, chunks: DataFrame) -> DataFrame:
-    # `shift` is the same for all chunks from one file, which lets them share a span.
-    ranges = chunks.selectExpr(
+def _as_pieces(supply: Supply) -> DataFrame:
+    # The shift is the same for all chunks from one file, which lets them share a span.
+    ranges = supply.chunks.selectExpr(
         "request_id",
         "dst_url",
         "block_bytes",
@@ -55,13 +75,14 @@ def _hand_out(store: Store, chunks: DataFrame) -> DataFrame:
         "url",
         "src_path",
         "dst_offset - range_start AS shift",
-        "bigint(chunk_no) AS range_no",
+        "chunk_no AS range_no",
         "range_start",
         "range_bytes",
     )
-    return derive(
-        store.hand_out(pack_spans(ranges)),
-        chunk_no="range_no",
-        staged_name=part_name("range_no"),
-        dst_offset="range_start + shift",
+    return supply.store.distribute(pack_spans(ranges)).withColumns(
+        {
+            "chunk_no": F.col("range_no"),
+            "staged_name": part_name(F.col("range_no")),
+            "dst_offset": F.col("range_start") + F.col("shift"),
+        }
     )

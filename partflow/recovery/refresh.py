@@ -1,21 +1,24 @@
 """Bring a destination that already holds an older copy up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER, PART_PREFIX
-from partflow.functions.names import part_name
-from partflow.operators.frames import derive, summarize
+from partflow.functions.digests import EMPTY_MD5
+from partflow.functions.names import child_of, ends_like_marker, part_name
 from partflow.operators.joins import join_lookup
-from partflow.operators.ranges import cut_spans, pack_spans
-from partflow.plans.requests import read_requests
-from partflow.plans.sources import files_below
-from partflow.plans.transfers import SOURCE_CUT, TransferPlan, plan_transfers
+from partflow.operators.materialize import materialize
+from partflow.operators.prefixes import files_below
+from partflow.operators.ranges import RANGE_COLUMNS, pack_spans
+from partflow.plans.requests import read_downloads
+from partflow.plans.transfers import Job, TransferPlan, plan_transfers, source_spans
 from partflow.sources.stores import Store, read_cluster, read_object_store
 from partflow.transfer.destinations import Destination, StandIn, stand_in
 from partflow.transfer.engine import as_pieces
 from partflow.transfer.modes import plan_one_kind
 from partflow.transfer.writer import Writer, flag_folders
-from partflow.workspace import checkpoint, checkpoint_and_tally
+
+_ENTRY = ["request_id", "dst_url", "name"]
 
 
 def sync_directories(
@@ -25,41 +28,33 @@ def sync_directories(
 
     Files that belong to no member stay, and are counted as ``surplus``.
     """
-    plan = plan_transfers(downloads, store.checksums().drop("md5")).only("download_directory")
-    present = _already_there(plan, cluster).where(f"NOT endswith(name, '{MARKER}')")
-    present = checkpoint(present)
-    copies = present.selectExpr("request_id", "name", "struct(sha256) AS copy")
-    action = "CASE WHEN copy IS NULL THEN 'added' WHEN copy.sha256 = sha256 THEN 'unchanged' ELSE 'replaced' END"
-    members = plan.numbered_sources().join(copies, ["request_id", "name"], "left")
-    members = checkpoint(derive(members, action=action).drop("copy", "sha256"))
+    plan = plan_transfers(downloads, store.checksums().drop("md5")).only(Job.DOWNLOAD_DIRECTORY)
+    present = materialize(_already_there(plan, cluster).where(~ends_like_marker("name")))
+    copies = present.select(*_ENTRY, F.struct("sha256").alias("copy"))
+    action = (
+        F.when(F.isnull("copy"), "added")
+        .when(F.col("copy.sha256") == F.col("sha256"), "unchanged")
+        .otherwise("replaced")
+    )
+    members = plan.numbered_sources().join(copies, _ENTRY, "left").withColumn("action", action)
+    members = materialize(members.drop("copy", "sha256"))
 
     writer = Writer(downloads.sparkSession, destination)
-    names = members.select("request_id", "name").union(present.select("request_id", "name"))
+    names = members.select(_ENTRY).union(present.select(_ENTRY))
     if not destination.is_live:
         writer.restore(flag_folders(present, names), cluster)
     changed = flag_folders(members.where("action != 'unchanged'"), names)
-    writer.join(writer.write(as_pieces(store.hand_out(cut_spans(changed, SOURCE_CUT)))), digest=False)
-    writer.finish(plan.ready, marked="true")
+    receipts = writer.write(as_pieces(store.distribute(source_spans(changed))))
+    writer.join(receipts, digest=False)
+    writer.finish(plan.ready, marked=True)
     writer.raise_on_failure()
-
-    entries = members.select("request_id", "action", "size_bytes").union(
-        present.selectExpr("request_id", "'present'", "size_bytes")
-    )
-    return summarize(
-        entries,
-        ["request_id"],
-        added="count_if(action = 'added')",
-        replaced="count_if(action = 'replaced')",
-        unchanged="count_if(action = 'unchanged')",
-        surplus="count_if(action = 'present') - count_if(action IN ('replaced', 'unchanged'))",
-        copied_bytes="sum(IF(action IN ('added', 'replaced'), size_bytes, 0))",
-    )
+    return _sync_report(members, present)
 
 
 def sync_directory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring every directory download up to date; reports what each one had to copy."""
     return sync_directories(
-        read_requests(spark, data_dir).where("direction = 'download' AND NOT concat"),
+        read_downloads(spark, data_dir).where("NOT concat"),
         read_object_store(spark, data_dir),
         read_cluster(spark, data_dir),
         stand_in(spark, "sync_directory", folder),
@@ -77,47 +72,35 @@ def overwrite_chunk_uploads(
     The old objects are restored into ``destination`` and changed there. It must be a folder of
     this run's own, because the library deletes nothing else.
     """
-    old = checkpoint(_already_there(plan, store))
-    plan = plan.among(old, "request_id")
-    chunks = as_pieces(cluster.digest(cut_spans(plan.numbered_sources(), SOURCE_CUT), "sha256"))
-    new = chunks.selectExpr(
-        "request_id",
-        "dst_url",
-        "name",
-        "sha256",
-        "struct(url, src_path, chunk_no AS range_no, range_start, range_bytes) AS source",
-    ).union(plan.ready.selectExpr("request_id", "dst_url", f"'{MARKER}'", "sha2('', 256)", "NULL"))
-    action = rf"""CASE WHEN old IS NULL THEN 'added'
-        WHEN old.sha256 = sha256 THEN 'unchanged' WHEN sha256 IS NOT NULL THEN 'replaced'
-        WHEN name RLIKE r'^{PART_PREFIX}[0-9]+\z' THEN 'deleted' ELSE 'left' END"""
-    key = ["request_id", "dst_url", "name"]
-    entries = new.join(old.selectExpr(*key, "struct(url, src_path, size_bytes, sha256) AS old"), key, "full")
-    entries, tally = checkpoint_and_tally(flag_folders(derive(entries, action=action), old), count="count(*)")
+    old = materialize(_already_there(plan, store))
+    plan = plan.joined_with(old, "request_id", "left_semi")
+    entries = materialize(flag_folders(_old_and_new_objects(plan, cluster, old), old))
 
     writer = Writer(entries.sparkSession, destination)
-    restored = writer.restore(entries.selectExpr(*key, "is_folder", "old.*"), store)
-    writer.remove(restored.where(f"name = '{MARKER}'").select("request_id", "path"), tally["count"])
-    changed = entries.where("action IN ('added', 'replaced') AND source IS NOT NULL")
-    ranges = cluster.hand_out(pack_spans(changed.selectExpr("request_id", "dst_url", "is_folder", "source.*")))
-    written = writer.write(derive(ranges, name=part_name("range_no")))
-    stale = writer.locate(entries.where("action = 'deleted'"))
-    writer.remove(stale.select("request_id", "path"), tally["count"])
-    writer.finish(plan.ready, marked="true")
+    restored = writer.restore(entries.select(*_ENTRY, "is_folder", "action", "old.*"), store)
+    writer.remove(restored.where(F.col("name") == MARKER))
+    changed = entries.where("action IN ('added', 'replaced') AND chunk IS NOT NULL")
+    spans = pack_spans(changed.select("request_id", "dst_url", "is_folder", "chunk.*"))
+    written = writer.write(cluster.distribute(spans).withColumn("name", part_name(F.col("range_no"))))
+    writer.remove(restored.where("action = 'deleted'"))
+    writer.finish(plan.ready, marked=True)
     writer.raise_on_failure()
 
-    afterwards = f"""CASE WHEN name = '{MARKER}' THEN md5('')
-        WHEN action != 'deleted' THEN coalesce(new_md5, old_md5) END AS md5"""
+    afterwards = F.when(F.col("name") == MARKER, EMPTY_MD5).when(
+        F.col("action") != "deleted", F.coalesce("new_md5", "old_md5")
+    )
+    url = child_of("dst_url", "name")
     return (
-        entries.join(restored.selectExpr(*key, "md5 AS old_md5"), key, "left")
-        .join(written.selectExpr(*key, "md5 AS new_md5"), key, "left")
-        .selectExpr("request_id", "dst_url || '/' || name AS url", "action", afterwards)
+        entries.join(restored.selectExpr(*_ENTRY, "md5 AS old_md5"), _ENTRY, "left")
+        .join(written.selectExpr(*_ENTRY, "md5 AS new_md5"), _ENTRY, "left")
+        .select("request_id", url.alias("url"), "action", afterwards.alias("md5"))
     )
 
 
 def replace_chunk_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload over earlier uploads so that none of their chunks survives; reports on each object."""
     return overwrite_chunk_uploads(
-        *plan_one_kind(spark, data_dir, "upload_to_chunk_objects"),
+        *plan_one_kind(spark, data_dir, Job.UPLOAD_TO_CHUNK_OBJECTS),
         read_object_store(spark, data_dir),
         stand_in(spark, "replace_chunk_objects"),
     )
@@ -125,6 +108,38 @@ def replace_chunk_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _already_there(plan: TransferPlan, holder: Store) -> DataFrame:
     """For each ready job, the files that ``holder`` has below its destination."""
-    files = files_below(holder.checksums().drop("md5"), plan.ready, "dst_url", plan.jobs_bytes)
-    jobs = plan.ready.select("request_id", "dst_url")
-    return join_lookup(files, jobs, ["dst_url"], "inner", plan.jobs_bytes)
+    files = files_below(holder.checksums().drop("md5"), plan.ready, "dst_url")
+    return join_lookup(files, plan.ready.select("request_id", "dst_url"), ["dst_url"])
+
+
+def _sync_report(members: DataFrame, present: DataFrame) -> DataFrame:
+    action = F.col("action")
+    counts = members.groupBy("request_id").agg(
+        *(F.count_if(action == name).alias(name) for name in ("added", "replaced", "unchanged")),
+        F.sum(F.when(action != "unchanged", F.col("size_bytes")).otherwise(0)).alias("copied_bytes"),
+    )
+    surplus = F.zeroifnull("count") - F.col("replaced") - F.col("unchanged")
+    return counts.join(present.groupBy("request_id").count(), "request_id", "left").select(
+        "request_id", "added", "replaced", "unchanged", surplus.alias("surplus"), "copied_bytes"
+    )
+
+
+def _old_and_new_objects(plan: TransferPlan, cluster: Store, old: DataFrame) -> DataFrame:
+    """Each name below a destination, with its ``old`` object, its new ``chunk`` and the action."""
+    chunks = as_pieces(cluster.digest(source_spans(plan.numbered_sources()), "sha256"))
+    chunks = chunks.withColumn("range_no", F.col("chunk_no")).select(
+        *_ENTRY, "sha256", F.struct("url", "src_path", *RANGE_COLUMNS).alias("chunk")
+    )
+    markers = plan.ready.select(
+        "request_id", "dst_url", F.lit(MARKER).alias("name"), F.sha2(F.lit(""), 256).alias("sha256")
+    )
+    new = chunks.unionByName(markers, allowMissingColumns=True)
+    old = old.select(*_ENTRY, F.struct("url", "src_path", "size_bytes", "sha256").alias("old"))
+    action = (
+        F.when(F.isnull("old"), "added")
+        .when(F.col("old.sha256") == F.col("sha256"), "unchanged")
+        .when(F.isnotnull("sha256"), "replaced")
+        .when(F.col("name").rlike(rf"^{PART_PREFIX}[0-9]+\z"), "deleted")
+        .otherwise("left")
+    )
+    return new.join(old, _ENTRY, "full").withColumn("action", action)

@@ -1,18 +1,16 @@
 """Mend downloaded files by fetching only the ranges in which they differ from their source."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes
-from partflow.operators.ranges import cut_spans
-from partflow.plans.requests import read_requests
-from partflow.recovery.rebuild import rebuild
+from partflow.functions.digests import EMPTY_MD5
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize
+from partflow.operators.ranges import RANGE_COLUMNS, Cut, cut_spans
+from partflow.plans.requests import read_downloads
+from partflow.recovery.rebuild import Supply, rebuild
 from partflow.sources.stores import Store, read_cluster, read_object_store
 from partflow.transfer.destinations import Destination, stand_in
-from partflow.workspace import checkpoint, checkpoint_and_tally
-
-_CHUNKS = Cut.even("chunk_bytes")
 
 
 def repair_files(
@@ -23,41 +21,45 @@ def repair_files(
     A file with bad ranges or surplus bytes is built anew from its good ranges and fetched ones,
     and then renamed over the old one. An intact file is not written.
     """
-    jobs = _with_both_ends(downloads, store, cluster)
-    jobs, tally = checkpoint_and_tally(jobs, size=total_bytes(jobs))
-    ranges = checkpoint(_compare_ranges(jobs, store, cluster))
-    damage = summarize(
-        ranges,
-        ["request_id"],
-        chunk_count="count_if(range_bytes > 0)",
-        bad_chunks="count_if(bad)",
-        first_bad_chunk="min(IF(bad, range_no, NULL))",
-        fetched_bytes="sum(IF(bad, range_bytes, 0))",
-    )
-    report = checkpoint(
-        derive(jobs.join(damage, "request_id"), trimmed_bytes="greatest(0, old_bytes - size_bytes)")
+    jobs = materialize(_with_both_ends(downloads, store, cluster))
+    ranges = materialize(_compare_ranges(jobs, store, cluster))
+    is_bad, has_bytes = F.col("bad"), F.col("range_bytes") > 0
+    damage = ranges.groupBy("request_id").agg(
+        F.count_if(has_bytes).alias("chunk_count"),
+        F.count_if(is_bad).alias("bad_chunks"),
+        F.min(F.when(is_bad, F.col("range_no"))).alias("first_bad_chunk"),
+        F.sum(F.when(is_bad, F.col("range_bytes")).otherwise(0)).alias("fetched_bytes"),
     )
+    surplus = F.greatest(F.col("old_bytes") - F.col("size_bytes"), F.lit(0))
+    report = materialize(jobs.join(damage, "request_id").withColumn("trimmed_bytes", surplus))
 
     damaged = report.where("bad_chunks > 0 OR trimmed_bytes > 0")
-    chunks = derive(
-        join_lookup(ranges, damaged, ["request_id"], "inner", tally["size"]),
-        chunk_no="range_no",
-        dst_offset="range_start",
-        file_bytes="size_bytes",
-        file_pieces="greatest(1, chunk_count)",
-        reuse="NOT bad AND range_bytes > 0",
+    chunks = join_lookup(ranges, damaged, ["request_id"]).withColumns(
+        {
+            "chunk_no": F.col("range_no"),
+            "dst_offset": F.col("range_start"),
+            "file_bytes": F.col("size_bytes"),
+            "file_pieces": F.greatest("chunk_count", F.lit(1)),
+        }
     )
-    good = derive(chunks.where("reuse"), url="dst_url", src_path="old_path")
-    _, files = rebuild(destination, (cluster, good), (store, chunks.where("NOT reuse")))
-    return report.join(files.select("request_id", "md5"), "request_id", "left").selectExpr(
-        *damage.columns, "trimmed_bytes", "coalesce(md5, old_md5) AS md5"
+    is_reused = has_bytes & ~is_bad
+    in_old_file = {"url": F.col("dst_url"), "src_path": F.col("old_path")}
+    files = rebuild(
+        destination,
+        Supply(cluster, chunks.where(is_reused).withColumns(in_old_file)),
+        Supply(store, chunks.where(~is_reused)),
+    ).files
+    return report.join(files.select("request_id", "md5"), "request_id", "left").select(
+        *damage.columns, "trimmed_bytes", F.coalesce("md5", "old_md5").alias("md5")
     )
 
 
-def repair_damaged_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def repair_damaged_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Check and mend every file that a request downloaded from one object."""
     return repair_files(
-        read_requests(spark, data_dir).where("direction = 'download' AND concat"),
+        read_downloads(spark, data_dir).where("concat"),
         read_object_store(spark, data_dir),
         read_cluster(spark, data_dir),
         stand_in(spark, "repair_damaged_files", folder),
@@ -66,20 +68,20 @@ def repair_damaged_files(spark: SparkSession, data_dir: str, folder: str | None
 
 def _with_both_ends(downloads: DataFrame, store: Store, cluster: Store) -> DataFrame:
     """The downloads whose object can be read and whose file exists. An unreadable file is empty."""
-    wanted = downloads.selectExpr("request_id", "src_url AS url", "dst_url", "chunk_bytes", "block_bytes")
-    wanted, tally = checkpoint_and_tally(wanted, size=total_bytes(wanted))
+    wanted = downloads.selectExpr(
+        "request_id", "src_url AS url", "dst_url", "chunk_bytes", "block_bytes"
+    )
     objects = store.listing.where("size_bytes IS NOT NULL").drop("block_bytes")
-    files = cluster.checksums().selectExpr(
-        "url AS dst_url",
-        "src_path AS old_path",
-        "coalesce(size_bytes, 0) AS old_bytes",
-        "coalesce(md5, md5('')) AS old_md5",
+    files = cluster.checksums().fillna({"size_bytes": 0, "md5": EMPTY_MD5})
+    files = files.selectExpr(
+        "url AS dst_url", "src_path AS old_path", "size_bytes AS old_bytes", "md5 AS old_md5"
     )
-    sourced = join_lookup(objects, wanted, ["url"], "inner", tally["size"])
-    return join_lookup(files, sourced, ["dst_url"], "inner", 2 * tally["size"])
+    return join_lookup(join_lookup(wanted, objects, ["url"]), files, ["dst_url"], keys_like=wanted)
 
 
 def _compare_ranges(jobs: DataFrame, store: Store, cluster: Store) -> DataFrame:
+    """Each range of each source, and whether it is ``bad`` in the file. Only digests are moved."""
+    cut = Cut.even(F.col("chunk_bytes"))
     objects = jobs.select("request_id", "chunk_bytes", "url", "src_path", "size_bytes")
     files = jobs.selectExpr(
         "request_id",
@@ -88,14 +90,9 @@ def _compare_ranges(jobs: DataFrame, store: Store, cluster: Store) -> DataFrame:
         "old_path AS src_path",
         "least(old_bytes, size_bytes) AS size_bytes",
     )
-    wanted = store.digest(cut_spans(objects, _CHUNKS.keeping_empty()), "sha256")
-    found = cluster.digest(cut_spans(files, _CHUNKS), "sha256").selectExpr(
-        "request_id", "range_no", "sha256 AS found"
-    )
-    return wanted.join(found.hint("merge"), ["request_id", "range_no"], "left").selectExpr(
-        "request_id",
-        "range_no",
-        "range_start",
-        "range_bytes",
-        "range_bytes > 0 AND NOT sha256 <=> found AS bad",
-    )
+    wanted = store.digest(cut_spans(objects, cut.keeping_empty()), "sha256")
+    found = cluster.digest(cut_spans(files, cut), "sha256")
+    found = found.selectExpr("request_id", "range_no", "sha256 AS found")
+    is_bad = (F.col("range_bytes") > 0) & ~F.equal_null("sha256", "found")
+    compared = wanted.join(found, ["request_id", "range_no"], "left")
+    return compared.select("request_id", *RANGE_COLUMNS, is_bad.alias("bad"))

@@ -1,20 +1,19 @@
 """Finish downloads that stopped: while chunks were being staged, or just before the join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER, STAGING_SUFFIX
-from partflow.functions.names import directory_of, name_of, part_number
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes, with_prefixes
-from partflow.operators.ranges import cut_spans
-from partflow.plans.sources import files_below
-from partflow.plans.transfers import SOURCE_CUT, TransferPlan
-from partflow.recovery.rebuild import end_to_end, rebuild
+from partflow.functions.names import directory_of, name_of, part_number, with_suffix, without_suffix
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize
+from partflow.operators.prefixes import files_below, flag_occupied
+from partflow.plans.transfers import Job, TransferPlan, source_spans
+from partflow.recovery.rebuild import Supply, end_to_end, from_held_copies, rebuild
 from partflow.sources.stores import Store, read_cluster
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.engine import as_pieces
 from partflow.transfer.modes import plan_one_kind
-from partflow.workspace import checkpoint, checkpoint_and_tally
 
 
 def continue_downloads(
@@ -25,28 +24,35 @@ def continue_downloads(
     A staged chunk is 'kept' if it equals its range of the source; the other ranges are 'replaced'
     or 'fetched' from ``store``. The stopped try's folder is only read, so this is safe to repeat.
     """
-    folders = derive(plan.ready, staging_url=f"dst_url || '{STAGING_SUFFIX}'")
-    staged = checkpoint(
-        files_below(cluster.checksums(), folders, "staging_url", plan.jobs_bytes).selectExpr(
-            f"left(staging_url, length(staging_url) - {len(STAGING_SUFFIX)}) AS dst_url",
-            "name AS staged_name",
-            "struct(url, src_path, sha256) AS held",
+    folders = plan.ready.select(with_suffix("dst_url", STAGING_SUFFIX).alias("staging_url"))
+    staged = materialize(
+        files_below(cluster.checksums(), folders, "staging_url").select(
+            without_suffix("staging_url", STAGING_SUFFIX).alias("dst_url"),
+            F.col("name").alias("staged_name"),
+            F.struct("url", "src_path", "sha256").alias("held"),
         )
     )
-    spans = cut_spans(plan.among(staged, "dst_url").numbered_sources(), SOURCE_CUT)
-    wanted = as_pieces(store.digest(spans, "sha256"))
-    action = "CASE WHEN held IS NULL THEN 'fetched' WHEN held.sha256 = sha256 THEN 'kept' ELSE 'replaced' END"
-    chunks = checkpoint(derive(wanted.join(staged, ["dst_url", "staged_name"], "left"), action=action))
-    kept = derive(chunks.where("action = 'kept'"), url="held.url", src_path="held.src_path", range_start="0L")
-    _, files = rebuild(destination, (cluster, kept), (store, chunks.where("action != 'kept'")))
+    plan = plan.joined_with(staged, "dst_url", "left_semi")
+    wanted = as_pieces(store.digest(source_spans(plan.numbered_sources()), "sha256"))
+    action = (
+        F.when(F.isnull("held"), "fetched")
+        .when(F.col("held.sha256") == F.col("sha256"), "kept")
+        .otherwise("replaced")
+    )
+    chunks = wanted.join(staged, ["dst_url", "staged_name"], "left")
+    chunks = materialize(chunks.withColumn("action", action))
+    files = rebuild(
+        destination,
+        Supply(cluster, from_held_copies(chunks.where("action = 'kept'"))),
+        Supply(store, chunks.where("action != 'kept'")),
+    ).files
     report = chunks.selectExpr("request_id", "chunk_no", "range_bytes AS size_bytes", "action")
-    digests = files.selectExpr("request_id", "md5 AS file_md5")
-    return join_lookup(report, digests, ["request_id"], "inner", plan.jobs_bytes)
+    return join_lookup(report, files.selectExpr("request_id", "md5 AS file_md5"), ["request_id"])
 
 
 def resume_download(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Restart every stopped download of one object into one file; reports on each chunk."""
-    plan, store = plan_one_kind(spark, data_dir, "download_object_to_file")
+    plan, store = plan_one_kind(spark, data_dir, Job.DOWNLOAD_OBJECT_TO_FILE)
     destination = stand_in(spark, "resume_download", folder)
     return continue_downloads(plan, store, read_cluster(spark, data_dir), destination)
 
@@ -56,47 +62,46 @@ def commit_staging_folders(cluster: Store, destination: Destination) -> DataFram
 
     Other folders are left alone, with the status 'exists', 'unfinished', 'gap' or 'unreadable'.
     """
-    ending = f"{STAGING_SUFFIX}/"
-    entries = derive(cluster.listing, directory=directory_of("url"), name=name_of("url"))
-    entries = checkpoint(
-        derive(
-            entries.where(f"endswith(directory, '{ending}')"),
-            dst_url=f"left(directory, length(directory) - {len(ending)})",
-            chunk_no=part_number("name"),
-        ).drop("directory")
+    ending, directory = f"{STAGING_SUFFIX}/", directory_of("url")
+    entries = materialize(
+        cluster.listing.where(directory.endswith(ending)).withColumns(
+            {"dst_url": without_suffix(directory, ending), "chunk_no": part_number(name_of("url"))}
+        )
     )
-    folders = _judge_folders(entries, cluster.listing)
-    folders, tally = checkpoint_and_tally(folders, size=total_bytes(folders), most="max(chunk_count)")
-    done = folders.where("status = 'done'").selectExpr(
-        "dst_url", "md5(dst_url) AS request_id", "block_bytes", "file_bytes", "chunk_count AS file_pieces"
+    folders = materialize(_judge_folders(entries, cluster.listing))
+    done = folders.where("status = 'done'").select(
+        "dst_url", F.md5("dst_url").alias("request_id"), "block_bytes"
     )
-    chunks = entries.where("chunk_no IS NOT NULL").drop("name", "block_bytes")
-    chunks = join_lookup(chunks, done, ["dst_url"], "inner", tally["size"])
-    _, files = rebuild(destination, (cluster, end_to_end(chunks, tally["most"])))
+    chunks = entries.where("chunk_no IS NOT NULL").drop("block_bytes")
+    chunks = end_to_end(join_lookup(chunks, done, ["dst_url"]))
+    files = rebuild(destination, Supply(cluster, chunks)).files
     joined = files.selectExpr("url AS dst_url", "size_bytes", "md5")
-    return folders.select("dst_url", "chunk_count", "status").join(joined, "dst_url", "left")
+    return folders.drop("block_bytes").join(joined, "dst_url", "left")
 
 
-def commit_staged_chunks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def commit_staged_chunks(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Finish the downloads that stopped between staging and commit; reports on each folder."""
     destination = stand_in(spark, "commit_staged_chunks", folder)
     return commit_staging_folders(read_cluster(spark, data_dir), destination)
 
 
 def _judge_folders(entries: DataFrame, listing: DataFrame) -> DataFrame:
-    folders = summarize(
-        entries,
-        ["dst_url"],
-        chunk_count="count(chunk_no)",
-        gapless="count(DISTINCT chunk_no) = count(chunk_no) AND max(chunk_no) < count(chunk_no)",
-        marked=f"bool_or(name = '{MARKER}')",
-        unreadable="bool_or(chunk_no IS NOT NULL AND size_bytes IS NULL)",
-        file_bytes="sum(IF(chunk_no IS NULL, 0, size_bytes))",
-        block_bytes="max(block_bytes)",
-    ).where("chunk_count > 0")
-    places = with_prefixes(listing.select("url"), "url", "dst_url")
-    taken = join_lookup(places, entries.select("dst_url").distinct(), ["dst_url"], "left_semi")
-    status = """CASE WHEN taken THEN 'exists' WHEN NOT marked THEN 'unfinished'
-        WHEN NOT gapless THEN 'gap' WHEN unreadable THEN 'unreadable' ELSE 'done' END"""
-    flags = taken.selectExpr("dst_url", "true AS taken").distinct()
-    return derive(folders.join(flags, "dst_url", "left"), status=status)
+    count = F.count("chunk_no")
+    folders = entries.groupBy("dst_url").agg(
+        count.alias("chunk_count"),
+        ((F.count_distinct("chunk_no") == count) & (F.max("chunk_no") < count)).alias("gapless"),
+        F.bool_or(name_of("url") == MARKER).alias("marked"),
+        F.bool_or(F.isnotnull("chunk_no") & F.isnull("size_bytes")).alias("unreadable"),
+        F.max("block_bytes").alias("block_bytes"),
+    )
+    status = (
+        F.when(F.col("occupied"), "exists")
+        .when(~F.col("marked"), "unfinished")
+        .when(~F.col("gapless"), "gap")
+        .when(F.col("unreadable"), "unreadable")
+        .otherwise("done")
+    )
+    flagged = flag_occupied(folders.where("chunk_count > 0"), "dst_url", listing, "url")
+    return flagged.select("dst_url", "chunk_count", status.alias("status"), "block_bytes")

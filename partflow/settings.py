@@ -14,6 +14,7 @@ class Setting(NamedTuple):
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value that applies in this session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

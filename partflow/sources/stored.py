@@ -1,17 +1,20 @@
-"""A keyed Parquet table that batches update atomically, and at a cost that follows the batch."""
+"""A keyed Parquet table that batches update atomically, writing only the rows that change."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partflow.operators.frames import derive, summarize
 from partflow.operators.joins import join_lookup
-from partflow.sources.files import Files
-from partflow.workspace import new_token, qualify
+from partflow.operators.materialize import load_table
+from partflow.workspace import create_flag, list_names, new_token, qualify
 
 
 class _Commit(NamedTuple):
+    """One write: the 'changes' of a batch, or a 'snapshot' of the table after it."""
+
     batch: int
     kind: str
     token: str
@@ -45,13 +48,12 @@ class StoredTable:
         keys: list[str],
         snapshot_every: int = 16,
     ) -> None:
-        self.keys = keys
-        self.spark = spark
-        self._folder = qualify(spark, str(folder))
+        self._spark = spark
+        self._folder = qualify(spark, folder)
         self._schema = StructType.fromDDL(f"{schema}, _batch BIGINT")
-        self.columns = self._schema.names[:-1]
         self._snapshot_every = snapshot_every
-        self._files = Files()
+        self.keys = keys
+        self.columns = self._schema.names[:-1]
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch."""
@@ -67,9 +69,9 @@ class StoredTable:
         rows = self._current().drop("_batch")
         return rows.where("live").drop("live") if "live" in self.columns else rows
 
-    def lookup(self, wanted: DataFrame, wanted_bytes: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows, withdrawn or not, that match ``wanted`` on its (key) columns."""
-        return self._current(wanted, wanted_bytes).drop("_batch")
+        return self._current(wanted).drop("_batch")
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one committed batch wrote."""
@@ -77,43 +79,42 @@ class StoredTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A batch that is already in is ignored."""
-        if self.has(batch):
+        recent = self._recent_commits()
+        if recent and batch <= recent[-1].batch:
             return
-        self._write(derive(rows, _batch=f"{batch}L"), _Commit(batch, "changes", new_token()))
-        if len(self._recent_commits()) > self._snapshot_every:
+        self._write(rows.withColumn("_batch", F.lit(batch)), _Commit(batch, "changes", new_token()))
+        if len(recent) >= self._snapshot_every:
             self._write(self._current(), _Commit(batch, "snapshot", new_token()))
 
-    def _current(self, wanted: DataFrame | None = None, size: int | None = None) -> DataFrame:
+    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
         commits = self._recent_commits()
         rows = self._load(commits)
         if commits and wanted is not None:
-            rows = join_lookup(rows, wanted, wanted.columns, "left_semi", size)
+            by_whole_key = set(wanted.columns) == set(self.keys)
+            rows = join_lookup(rows, wanted, wanted.columns, "left_semi", hot_keys=not by_whole_key)
         if len(commits) > 1:
-            values = [name for name in self._schema.names if name not in self.keys]
-            rows = summarize(rows, self.keys, **{name: f"max_by({name}, _batch)" for name in values})
-        return rows.selectExpr(*self._schema.names)
+            values = (name for name in self._schema.names if name not in self.keys)
+            latest = (F.max_by(name, "_batch").alias(name) for name in values)
+            rows = rows.groupBy(self.keys).agg(*latest)
+        return rows.select(self._schema.names)
 
     def _commits(self) -> list[_Commit]:
-        names = self._files.children(f"{self._folder}/commits")
-        return sorted(_Commit.parse(name) for name, _ in names)
+        return sorted(map(_Commit.parse, list_names(self._spark, f"{self._folder}/commits")))
 
     def _recent_commits(self) -> list[_Commit]:
+        """The latest snapshot and all that followed it."""
         commits = self._commits()
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            nulls = dict.fromkeys(self._schema.names, "NULL")
-            return self._typed(derive(self.spark.range(0).limit(0), **nulls))
-        folders = [f"{self._folder}/data/{commit}" for commit in commits]
-        return self.spark.read.schema(self._schema).parquet(*folders)
+            return self._spark.createDataFrame(to_arrow_schema(self._schema).empty_table())
+        folders = (f"{self._folder}/data/{commit}" for commit in commits)
+        return load_table(self._spark, self._schema, *folders)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        self._typed(rows).write.parquet(f"{self._folder}/data/{commit}")
-        self._files.touch(f"{self._folder}/commits/{commit}")
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
+        rows.select(self._schema.names).to(self._schema).write.parquet(
+            f"{self._folder}/data/{commit}"
         )
+        create_flag(self._spark, f"{self._folder}/commits/{commit}")

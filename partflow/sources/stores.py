@@ -5,23 +5,26 @@ with a payload column and on real files.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partflow.conventions import CLUSTER_SCHEME, STORE_SCHEME
-from partflow.functions.digests import over_payload
-from partflow.operators.frames import derive
+from partflow.functions.digests import byte_size, byte_slice, over_payload
+from partflow.functions.names import in_store, on_cluster
+from partflow.functions.sizes import bigint
 from partflow.operators.joins import join_salted, total_bytes
-from partflow.operators.ranges import RANGE_COLUMNS
+from partflow.operators.materialize import materialize_and_measure
+from partflow.operators.ranges import RANGE_COLUMNS, Cut, cut_spans
 from partflow.operators.tasks import for_each_row, task_count
 from partflow.settings import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS
 from partflow.sources.tables import read_table
-from partflow.workspace import checkpoint_and_tally
 
-_DIGESTS = {"md5": "md5(content)", "sha256": "sha2(content, 256)"}
-_SPAN_BYTES = "aggregate(ranges, 0L, (total, r) -> total + r.range_bytes)"
+_DIGESTS = {"md5": F.md5, "sha256": partial(F.sha2, numBits=256)}
 _RANGE_ON_DISK = ["src_path", "range_start", "range_bytes"]
+# What one 64-bit hash takes up in a broadcast.
+_HASH_BYTES = 16
 
 
 class Store(ABC):
@@ -39,7 +42,7 @@ class Store(ABC):
         """The listing with each file's ``md5`` and ``sha256``."""
 
     @abstractmethod
-    def hand_out(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
+    def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
         """Spread ranges evenly over tasks, each with its ``content`` or a ``src_path`` to read."""
 
     @abstractmethod
@@ -47,48 +50,71 @@ class Store(ABC):
         """Ranges with their bytes as ``content``."""
 
     @abstractmethod
-    def digest(self, spans: DataFrame, algorithm: str) -> DataFrame:
-        """Ranges with their ``md5`` or ``sha256``, in a column of that name."""
+    def digest(self, spans: DataFrame, *algorithms: str) -> DataFrame:
+        """Ranges with their ``md5`` or ``sha256``, in columns of those names."""
+
+
+class _Demand(NamedTuple):
+    """Materialized spans, and how much they ask for."""
+
+    spans: DataFrame
+    span_count: int
+    range_count: int
+    plan_bytes: int
+    payload_bytes: int
 
 
 class TableStore(Store):
     """Files held in a table of ``url``, ``content`` and, optionally, ``block_bytes``."""
 
     def __init__(self, table: DataFrame) -> None:
-        blocks = "block_bytes" if "block_bytes" in table.columns else "bigint(NULL)"
-        self._table = table.selectExpr(
+        self._table = table.select(
             "url",
-            "bigint(octet_length(content)) AS size_bytes",
-            f"{blocks} AS block_bytes",
-            "string(NULL) AS src_path",
+            byte_size("content").alias("size_bytes"),
+            "block_bytes" if "block_bytes" in table.columns else bigint(None).alias("block_bytes"),
+            F.lit(None).cast("string").alias("src_path"),
             "content",
         )
         self.listing = self._table.drop("content")
 
     def checksums(self) -> DataFrame:
-        return derive(self._table, **_DIGESTS).drop("content")
+        return _digest_content(self._table, *_DIGESTS)
 
-    def hand_out(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
-        spans, tally = _measure(spans)
-        return _spread(self._slice(spans, tally), tally, tasks)
+    def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
+        demand = _measure(spans)
+        return _deal_out(self._slice(demand), demand, tasks)
 
     def fetch(self, spans: DataFrame) -> DataFrame:
-        return self._slice(*_measure(spans)).drop("_lane")
+        return self._slice(_measure(spans)).drop("_first_task")
+
+    def digest(self, spans: DataFrame, *algorithms: str) -> DataFrame:
+        return _digest_content(self.fetch(spans), *algorithms)
 
-    def digest(self, spans: DataFrame, algorithm: str) -> DataFrame:
-        return derive(self.fetch(spans), **{algorithm: _DIGESTS[algorithm]}).drop("content")
+    def _slice(self, demand: _Demand) -> DataFrame:
+        """Turn spans into ranges that carry their own ``content``."""
+
+        def with_content(payload: Column, part: Column) -> Column:
+            return part.withField("content", byte_slice(payload, part.range_start, part.range_bytes))
+
+        pieces = over_payload(
+            "content", lambda payload: F.transform("ranges", lambda r: with_content(payload, r))
+        )
+        others = [name for name in demand.spans.columns if name != "ranges"]
+        return self._join_payload(demand).select(*others, F.inline(pieces))
 
-    def _slice(self, spans: DataFrame, tally: dict[str, int]) -> DataFrame:
-        """Join the plan with the payload, which is never the side that is broadcast."""
-        spark = spans.sparkSession
+    def _join_payload(self, demand: _Demand) -> DataFrame:
+        """The payload is never broadcast, and is not shuffled if it can be seen to be unwanted."""
+        spans, spark = demand.spans, demand.spans.sparkSession
+        broadcast_bytes, task_bytes = BROADCAST_BYTES.of(spark), TASK_BYTES.of(spark)
         payload = self._table.select("url", "content")
-        task_bytes = TASK_BYTES.of(spark)
-        if tally["plan_bytes"] <= BROADCAST_BYTES.of(spark):
-            if tally["payload_bytes"] <= task_bytes:
-                return slice_content(payload.join(F.broadcast(spans), "url"))
-            payload = payload.join(F.broadcast(spans), "url", "left_semi")
-        load = f"{_SPAN_BYTES} / {task_bytes} + size(ranges) / {TASK_ROWS.of(spark)}"
-        return slice_content(join_salted(spans, payload, ["url"], "inner", load))
+        if demand.plan_bytes <= broadcast_bytes and demand.payload_bytes <= task_bytes:
+            return payload.join(F.broadcast(spans), "url")
+        if demand.span_count * _HASH_BYTES <= broadcast_bytes:
+            wanted = F.broadcast(spans.select(F.xxhash64("url").alias("url_hash")))
+            payload = payload.join(wanted, F.xxhash64("url") == wanted.url_hash, "left_semi")
+        load = F.sum(_span_bytes() / task_bytes + F.size("ranges") / TASK_ROWS.of(spark))
+        loads = spans.groupBy("url").agg(load.alias("load"))
+        return join_salted(spans, payload, ["url"], "inner", loads)
 
 
 class FileStore(Store):
@@ -98,44 +124,34 @@ class FileStore(Store):
         self.listing = listing.select("url", "size_bytes", "block_bytes", "src_path")
 
     def checksums(self) -> DataFrame:
-        whole = "array(struct(0L AS range_no, 0L AS range_start, size_bytes AS range_bytes))"
-        digested = self._digest(derive(self.listing, ranges=whole), *_DIGESTS)
-        return digested.drop(*RANGE_COLUMNS)
+        digested = self.digest(cut_spans(self.listing, Cut.whole()), *_DIGESTS)
+        unreadable = self.listing.where("size_bytes IS NULL")
+        return digested.drop(*RANGE_COLUMNS).unionByName(unreadable, allowMissingColumns=True)
 
-    def hand_out(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
-        spans, tally = _measure(spans)
-        ranges = spans.selectExpr("*", "inline(ranges)", "binary(NULL) AS content").drop("ranges")
-        return _spread(ranges, tally, tasks)
+    def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
+        demand = _measure(spans)
+        no_content = F.lit(None).cast("binary").alias("content")
+        ranges = demand.spans.select("*", F.inline("ranges"), no_content).drop("ranges")
+        return _deal_out(ranges, demand, tasks)
 
     def fetch(self, spans: DataFrame) -> DataFrame:
         return for_each_row(
-            self.hand_out(spans),
-            lambda files, *where: (b"".join(files.read(*where)),),
+            self.distribute(spans),
+            lambda files, where: (b"".join(files.read(*where)),),
             _RANGE_ON_DISK,
-            {"content": bytes},
+            "content BINARY",
+            output_bytes="range_bytes",
         )
 
-    def digest(self, spans: DataFrame, algorithm: str) -> DataFrame:
-        return self._digest(spans, algorithm)
-
-    def _digest(self, spans: DataFrame, *algorithms: str) -> DataFrame:
+    def digest(self, spans: DataFrame, *algorithms: str) -> DataFrame:
         return for_each_row(
-            self.hand_out(spans),
-            lambda files, *where: files.digest(*where, *algorithms),
+            self.distribute(spans),
+            lambda files, where: files.digest(*where, *algorithms),
             _RANGE_ON_DISK,
-            dict.fromkeys(algorithms, str),
+            ", ".join(f"{name} STRING" for name in algorithms),
         )
 
 
-def slice_content(spans: DataFrame) -> DataFrame:
-    """Turn spans that carry their file's ``content`` into ranges that carry their own."""
-    piece = "substring(payload, int(r.range_start + 1), int(r.range_bytes))"
-    fields = ", ".join(f"r.{name} AS {name}" for name in RANGE_COLUMNS)
-    pieces = over_payload("content", f"transform(ranges, r -> struct({fields}, {piece} AS content))")
-    others = [name for name in spans.columns if name not in ("ranges", "content")]
-    return spans.selectExpr(*others, f"inline({pieces})")
-
-
 def read_object_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The table ``store_objects`` as a store."""
     return TableStore(read_table(spark, data_dir, "store_objects"))
@@ -148,23 +164,33 @@ def read_cluster(spark: SparkSession, data_dir: str) -> TableStore:
 
 def read_both_stores(spark: SparkSession, data_dir: str) -> TableStore:
     """Objects and cluster files as one store, in which the scheme tells them apart."""
-    objects = read_table(spark, data_dir, "store_objects").where(f"url LIKE '{STORE_SCHEME}%'")
-    files = read_table(spark, data_dir, "cluster_files").where(f"url LIKE '{CLUSTER_SCHEME}%'")
+    objects = read_table(spark, data_dir, "store_objects").where(in_store("url"))
+    files = read_table(spark, data_dir, "cluster_files").where(on_cluster("url"))
     return TableStore(files.unionByName(objects, allowMissingColumns=True))
 
 
-def _measure(spans: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    identity = ", ".join(name for name in spans.columns if name != "ranges")
-    return checkpoint_and_tally(
-        derive(spans, _lane=f"bigint(hash({identity}))"),
+def _digest_content(rows: DataFrame, *algorithms: str) -> DataFrame:
+    return rows.withColumns({name: _DIGESTS[name]("content") for name in algorithms}).drop("content")
+
+
+def _span_bytes() -> Column:
+    return F.aggregate("ranges.range_bytes", bigint(0), lambda total, size: total + size)
+
+
+def _measure(spans: DataFrame) -> _Demand:
+    identity = F.hash(*(name for name in spans.columns if name != "ranges"))
+    spans, measured = materialize_and_measure(
+        spans.withColumn("_first_task", identity),
+        span_count=F.count("*"),
+        range_count=F.sum(F.size("ranges")),
         plan_bytes=total_bytes(spans),
-        payload_bytes=f"sum({_SPAN_BYTES})",
-        range_count="sum(size(ranges))",
+        payload_bytes=F.sum(_span_bytes()),
     )
+    return _Demand(spans, **measured)
 
 
-def _spread(ranges: DataFrame, tally: dict[str, int], tasks: int | None) -> DataFrame:
+def _deal_out(ranges: DataFrame, demand: _Demand, tasks: int | None) -> DataFrame:
     """Deal each file's ranges out to the tasks in turn, starting at a task of the file's own."""
-    tasks = tasks or task_count(ranges.sparkSession, tally["range_count"], tally["payload_bytes"])
-    turn = F.expr(f"int(pmod(_lane + range_no, {tasks}))")
-    return ranges.repartitionById(tasks, turn).drop("_lane")
+    tasks = tasks or task_count(ranges.sparkSession, demand.range_count, demand.payload_bytes)
+    turn = F.pmod(F.col("_first_task") + F.col("range_no"), tasks).cast("int")
+    return ranges.repartitionById(tasks, turn).drop("_first_task")

@@ -1,9 +1,11 @@
 """The input tables: their schemas, and the readings of them that many jobs share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.functions.names import directory_of, is_data, is_hidden, name_of
-from partflow.operators.frames import derive, summarize
+from partflow.operators.materialize import load_table
 
 SCHEMAS = {
     "transfer_requests": """request_id BIGINT, submitted_at TIMESTAMP, src_url STRING,
@@ -14,7 +16,8 @@ SCHEMAS = {
         content BINARY""",
     "object_listing": """bucket STRING, object_key STRING, size_bytes BIGINT,
         modified_at TIMESTAMP, etag STRING, listed_at TIMESTAMP""",
-    "file_listing": "file_path STRING, size_bytes BIGINT, block_bytes BIGINT, modified_at TIMESTAMP",
+    "file_listing": """file_path STRING, size_bytes BIGINT, block_bytes BIGINT,
+        modified_at TIMESTAMP""",
     "store_events": """event_id BIGINT, bucket STRING, object_key STRING, event_type STRING,
         size_bytes BIGINT, event_at TIMESTAMP, received_at TIMESTAMP""",
     "transfer_runs": """run_id BIGINT, src_url STRING, dst_url STRING, concat BOOLEAN,
@@ -34,20 +37,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return load_table(spark, SCHEMAS[name], table_path(data_dir, name))
+
+
+def literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A few rows from the caller, such as one request. Through Arrow, Spark knows their size."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def listed_keys(object_listing: DataFrame) -> DataFrame:
     """Every key of the store once, as it was last seen, with its ``directory``."""
-    latest = summarize(
-        object_listing,
-        ["bucket", "object_key"],
-        size_bytes="max_by(size_bytes, listed_at)",
-        modified_at="max_by(modified_at, listed_at)",
-        etag="max_by(etag, listed_at)",
-        listed_at="max(listed_at)",
+    latest = object_listing.groupBy("bucket", "object_key").agg(
+        *(F.max_by(name, "listed_at").alias(name) for name in ("size_bytes", "modified_at", "etag")),
+        F.max("listed_at").alias("listed_at"),
     )
-    return derive(latest, directory=directory_of("object_key"))
+    return latest.withColumn("directory", directory_of("object_key"))
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +62,5 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_visible_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed cluster files that an upload would read, each with its ``directory``."""
     files = read_table(spark, data_dir, "file_listing").drop("modified_at")
-    visible = files.where(f"NOT {is_hidden(name_of('file_path'))}")
-    return derive(visible, directory=directory_of("file_path"))
+    visible = files.where(~is_hidden(name_of("file_path")))
+    return visible.withColumn("directory", directory_of("file_path"))

@@ -1,14 +1,14 @@
 """Follow the object store's change notices, so that it need not be listed again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partflow.conventions import MARKER
-from partflow.functions.names import directory_of, is_data, name_of
-from partflow.operators.frames import derive, summarize
+from partflow.functions.names import directory_of, is_data, is_marker
 from partflow.sources.stored import StoredTable
 from partflow.sources.tables import listed_keys, read_table
-from partflow.streaming.feeds import job_folder, read_feed, start
+from partflow.streaming.feeds import read_feed, start
+from partflow.workspace import output_folder
 
 _KEY = ["bucket", "object_key"]
 _DIRECTORY = ["bucket", "directory"]
@@ -23,7 +23,7 @@ def catalog_table(spark: SparkSession, folder: str) -> StoredTable:
     and ``more_bytes`` say how a row's last change moved the totals of its directory.
     """
     schema = """bucket STRING, object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP,
-        origin STRING, known_at TIMESTAMP, event_id BIGINT, live BOOLEAN,
+        listed BOOLEAN, known_at TIMESTAMP, event_id BIGINT, live BOOLEAN,
         more_objects BIGINT, more_bytes BIGINT"""
     return StoredTable(spark, f"{folder}/catalog", schema, _KEY)
 
@@ -33,14 +33,15 @@ def track_catalog(
 ) -> StreamingQuery:
     """Load the listing into the catalog once, and then apply every batch of notices to it."""
     catalog = catalog_table(events.sparkSession, folder)
-    listed = derive(
-        listed_keys(object_listing),
-        origin="'listing'",
-        known_at="listed_at",
-        event_id="NULL",
-        live="true",
-        more_objects="1",
-        more_bytes="size_bytes",
+    listed = listed_keys(object_listing).withColumns(
+        {
+            "listed": F.lit(True),
+            "known_at": F.col("listed_at"),
+            "event_id": F.lit(None),
+            "live": F.lit(True),
+            "more_objects": F.lit(1),
+            "more_bytes": F.col("size_bytes"),
+        }
     )
     catalog.commit(_LISTING_BATCH, listed)
 
@@ -50,12 +51,15 @@ def track_catalog(
     return start(_as_entries(events), folder, handle, every)
 
 
-def stream_object_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_object_catalog(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Follow the notices until the stream has caught up, and return the keys that exist."""
-    folder = job_folder(spark, "object_catalog", folder)
+    folder = output_folder(spark, "object_catalog", folder)
     events = read_feed(spark, data_dir, "store_events", folder)
     track_catalog(read_table(spark, data_dir, "object_listing"), events, folder).awaitTermination()
-    return catalog_table(spark, folder).read().select(*_KEY, "size_bytes", "modified_at", "origin")
+    origin = F.when(F.col("listed"), "listing").otherwise("event").alias("origin")
+    return catalog_table(spark, folder).read().select(*_KEY, "size_bytes", "modified_at", origin)
 
 
 def ready_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -65,45 +69,29 @@ def ready_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/ready", schema, _DIRECTORY)
 
 
-def track_ready_directories(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_ready_directories(
+    events: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the directories that hold data and a marker, and whose data is no newer than that.
 
     A directory's totals move by its keys' changes, so a large one is never counted again.
     """
     catalog = catalog_table(events.sparkSession, folder)
     ready = ready_table(events.sparkSession, folder)
-    is_marker = f"{name_of('object_key')} = '{MARKER}'"
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         catalog.commit(batch_no, _applied_changes(catalog, batch))
-        changes = derive(catalog.changes(batch_no), marker=is_marker).selectExpr(
-            "bucket",
-            f"{directory_of('object_key')} AS directory",
-            "IF(marker AND live, known_at, NULL) AS marked_at",
-            "IF(marker, 0, more_objects) AS object_count",
-            "IF(marker, 0, more_bytes) AS size_bytes",
-            "IF(marker, NULL, known_at) AS changed_at",
-            "marker",
-        )
-        stored = derive(ready.lookup(changes.select(*_DIRECTORY).distinct()), marker="false")
-        directories = summarize(
-            changes.unionByName(stored.drop("live")),
-            _DIRECTORY,
-            marked_at="IF(bool_or(marker), max(IF(marker, marked_at, NULL)), max(marked_at))",
-            object_count="sum(object_count)",
-            size_bytes="sum(size_bytes)",
-            changed_at="max(changed_at)",
-        )
-        is_ready = "(object_count > 0 AND changed_at <= marked_at) IS TRUE"
-        ready.commit(batch_no, derive(directories, live=is_ready))
+        ready.commit(batch_no, _moved_directories(ready, catalog.changes(batch_no)))
 
-    relevant = events.where(f"{is_marker} OR {is_data('object_key')}")
+    relevant = events.where(is_marker("object_key") | is_data("object_key"))
     return start(_as_entries(relevant), folder, handle, every)
 
 
-def stream_ready_directories(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_ready_directories(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Follow the notices until the stream has caught up, and return what is ready to download."""
-    folder = job_folder(spark, "ready_directories", folder)
+    folder = output_folder(spark, "ready_directories", folder)
     events = read_feed(spark, data_dir, "store_events", folder)
     track_ready_directories(events, folder).awaitTermination()
     return ready_table(spark, folder).read().drop("changed_at")
@@ -114,7 +102,7 @@ def _as_entries(events: DataFrame) -> DataFrame:
         *_KEY,
         "size_bytes",
         "event_at AS modified_at",
-        "'event' AS origin",
+        "false AS listed",
         "event_at AS known_at",
         "event_id",
         "event_type = 'put' AS live",
@@ -123,15 +111,46 @@ def _as_entries(events: DataFrame) -> DataFrame:
 
 def _applied_changes(catalog: StoredTable, entries: DataFrame) -> DataFrame:
     """Each key's latest entry, if it is newer than the catalog's. At equal times a listing wins."""
-    stored = catalog.lookup(entries.select(*_KEY)).selectExpr(*entries.columns, "true AS stored")
-    held_bytes = "IF(live, coalesce(size_bytes, 0), 0)"
-    values = ", ".join(name for name in stored.columns if name not in _KEY)
-    keys = summarize(
-        stored.union(derive(entries, stored="false")),
-        _KEY,
-        latest=f"max_by(struct({values}), struct(known_at, origin = 'listing', event_id, stored))",
-        old_objects="count_if(stored AND live)",
-        old_bytes=f"sum(IF(stored, {held_bytes}, 0))",
+    stored = catalog.lookup(entries.select(_KEY)).select(*entries.columns, F.lit(True).alias("stored"))
+    by_precedence = F.struct(
+        "known_at", "listed", "event_id", "stored", "size_bytes", "modified_at", "live"
+    )
+    is_stored = F.col("stored")
+    objects = F.col("live").cast("int")
+    held_bytes = objects * F.zeroifnull("size_bytes")
+    return (
+        stored.unionByName(entries.withColumn("stored", F.lit(False)))
+        .groupBy(_KEY)
+        .agg(
+            F.max(by_precedence).alias("latest"),
+            F.sum(F.when(is_stored, objects).otherwise(0)).alias("old_objects"),
+            F.sum(F.when(is_stored, held_bytes).otherwise(0)).alias("old_bytes"),
+        )
+        .select(*_KEY, "latest.*", "old_objects", "old_bytes")
+        .where(~is_stored)
+        .withColumn("more_objects", objects - F.col("old_objects"))
+        .withColumn("more_bytes", held_bytes - F.col("old_bytes"))
+    )
+
+
+def _moved_directories(ready: StoredTable, changes: DataFrame) -> DataFrame:
+    """The new rows of the directories in which a batch changed keys."""
+    marker = is_marker("object_key")
+    moves = changes.groupBy("bucket", directory_of("object_key").alias("directory")).agg(
+        F.bool_or(marker).alias("marker_moved"),
+        F.max(F.when(marker & F.col("live"), F.col("known_at"))).alias("new_mark"),
+        F.sum(F.when(~marker, F.col("more_objects")).otherwise(0)).alias("more_objects"),
+        F.sum(F.when(~marker, F.col("more_bytes")).otherwise(0)).alias("more_bytes"),
+        F.max(F.when(~marker, F.col("known_at"))).alias("new_change"),
+    )
+    marked_at = F.when(F.col("marker_moved"), F.col("new_mark")).otherwise(F.col("marked_at"))
+    directories = moves.join(ready.lookup(moves.select(_DIRECTORY)), _DIRECTORY, "left").withColumns(
+        {
+            "marked_at": marked_at,
+            "object_count": F.zeroifnull("object_count") + F.col("more_objects"),
+            "size_bytes": F.zeroifnull("size_bytes") + F.col("more_bytes"),
+            "changed_at": F.greatest("changed_at", "new_change"),
+        }
     )
-    changed = keys.where("NOT latest.stored").selectExpr(*_KEY, "latest.*", "old_objects", "old_bytes")
-    return derive(changed, more_objects="int(live) - old_objects", more_bytes=f"{held_bytes} - old_bytes")
+    is_ready = (F.col("object_count") > 0) & (F.col("changed_at") <= F.col("marked_at"))
+    return directories.withColumn("live", is_ready.eqNullSafe(True))

@@ -1,14 +1,14 @@
 """Read input tables as streams, and run a stream into stored tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from partflow.sources.files import Files
 from partflow.sources.tables import SCHEMAS, read_table, table_path
-from partflow.workspace import new_folder, new_token, qualify
+from partflow.workspace import create_flag, list_names, new_token, temporary_scratch
 
 # The column that says when a row of each table came in.
 _ARRIVAL = {
@@ -17,26 +17,28 @@ _ARRIVAL = {
     "store_events": "received_at",
     "chunk_receipts": "logged_at",
 }
+# A long backlog is worked off in more batches, so that a stop loses little.
+_MOST_FILES_PER_BATCH = 20_000
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def job_folder(spark: SparkSession, label: str, folder: str | None) -> str:
-    """Where a stream keeps its progress and tables: ``folder``, or a new shared folder."""
-    return qualify(spark, str(folder)) if folder else new_folder(spark, label)
-
-
-def read_feed(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
+def read_feed(
+    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3
+) -> DataFrame:
     """Stream a table so that what it holds now arrives in about ``batches`` batches.
 
     A table that is a folder of files is watched where it is, and files added later arrive too.
-    A stream takes whole files, so a table with too few is first cut up, once, into ``folder``.
+    A stream takes whole files, so a table that is one file is first cut up, once, into ``folder``.
     """
-    source = qualify(spark, table_path(data_dir, name))
-    file_count = _count_data_files(source)
-    if file_count < batches:
-        source = _cut_up(read_table(spark, data_dir, name), _ARRIVAL[name], f"{folder}/feed", batches)
-        file_count = _count_data_files(source)
-    per_batch = max(1, math.ceil(file_count / batches))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(source)
+    source, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        source = _cut_up(table, _ARRIVAL[name], f"{folder}/feed", batches)
+        files = spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles()
+    per_batch = min(max(1, math.ceil(len(files) / batches)), _MOST_FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(source)
 
 
 def start(
@@ -45,32 +47,49 @@ def start(
     """Hand each batch to ``handle``, saving progress in ``folder``.
 
     With ``every``, such as '1 minute', the query runs until it is stopped. Without, it ends when
-    it has caught up.
+    it has caught up. A batch's intermediate results are removed as soon as it is done.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()
+
+
+def skip_batch(batch: DataFrame) -> None:
+    """Compute a replayed batch and drop it. Spark saves a stream's state only while it computes."""
+    batch.write.format("noop").mode("append").save()
 
 
-def _count_data_files(path: str) -> int:
-    files = Files()
-    if files.info(path).is_file:
-        return 1
-    return sum(not name.startswith(("_", ".")) for name, _ in files.children(path))
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Without a watermark, state outgrows the heap. So streams use RocksDB unless told otherwise."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 def _cut_up(table: DataFrame, arrival: str, folder: str, batches: int) -> str:
     """A restart must see the same files, so a finished copy is named in ``ready`` and reused."""
-    files = Files()
-    ready = [name for name, _ in files.children(f"{folder}/ready")]
-    if not ready:
-        ready = [new_token()]
-        file_count = batches * max(1, table.rdd.getNumPartitions())
-        table.repartitionByRange(file_count, arrival).write.parquet(f"{folder}/{ready[0]}")
-        files.touch(f"{folder}/ready/{ready[0]}")
-    return f"{folder}/{ready[0]}"
+    spark = table.sparkSession
+    if ready := list_names(spark, f"{folder}/ready"):
+        return f"{folder}/{ready[0]}"
+    token = new_token()
+    file_count = batches * max(1, table.rdd.getNumPartitions())
+    table.repartitionByRange(file_count, arrival).write.parquet(f"{folder}/{token}")
+    create_flag(spark, f"{folder}/ready/{token}")
+    return f"{folder}/{token}"

@@ -1,18 +1,21 @@
 """Watch running transfers through their workers' receipts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partflow.functions.times import SECOND, micros_between, period_of, seconds_between
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes
+from partflow.functions.times import SECOND, micros_between, period_of
+from partflow.operators.materialize import materialize
 from partflow.sources.stored import StoredTable
 from partflow.sources.tables import read_table
-from partflow.streaming.feeds import job_folder, read_feed, start
-from partflow.telemetry.receipts import ATTEMPT, CHUNK, IS_FAILURE
-from partflow.workspace import checkpoint, checkpoint_and_tally
+from partflow.streaming.feeds import read_feed, skip_batch, start
+from partflow.telemetry.receipts import ATTEMPT, CHUNK, is_failure, is_ok
+from partflow.workspace import output_folder
 
 STALL_SECONDS = 600
+WINDOW_LENGTH, WINDOW_STEP = "10 minutes", "5 minutes"
+
+_COUNTERS = ("done_chunks", "done_bytes", "failed_attempts")
 
 
 def progress_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -30,39 +33,15 @@ def track_progress(
     A late receipt can displace a chunk's winner, so the winners are stored too. A run's totals
     change by the difference, and its other chunks are never added up again.
     """
-    spark = receipts.sparkSession
-    progress = progress_table(spark, folder)
+    progress = progress_table(receipts.sparkSession, folder)
     schema = """run_id BIGINT, chunk_no BIGINT, attempt INT, range_bytes BIGINT,
         more_chunks BIGINT, more_bytes BIGINT"""
-    winners = StoredTable(spark, f"{folder}/winners", schema, CHUNK)
+    winners = StoredTable(receipts.sparkSession, f"{folder}/winners", schema, CHUNK)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        batch, tally = checkpoint_and_tally(batch, size=total_bytes(batch))
-        successes = batch.where("status = 'ok'").selectExpr(*ATTEMPT, "range_bytes", "false AS stored")
-        before = winners.lookup(successes.select(*CHUNK), tally["size"])
-        best_bytes = "min_by(range_bytes, attempt)"
-        contest = successes.union(before.selectExpr(*ATTEMPT, "range_bytes", "true"))
-        changed = summarize(
-            contest,
-            CHUNK,
-            attempt="min(attempt)",
-            range_bytes=best_bytes,
-            more_chunks="1 - count_if(stored)",
-            more_bytes=f"{best_bytes} - sum(IF(stored, range_bytes, 0))",
-        )
-        winners.commit(batch_no, changed)
-
-        parts = (
-            progress.lookup(batch.select("run_id").distinct(), tally["size"])
-            .drop("share_done")
-            .union(winners.changes(batch_no).selectExpr("run_id", "more_chunks", "more_bytes", "0", "NULL"))
-            .union(batch.selectExpr("run_id", "0", "0", f"int({IS_FAILURE})", "logged_at"))
-        )
-        sums = {name: f"sum({name})" for name in ("done_chunks", "done_bytes", "failed_attempts")}
-        totals = summarize(parts, ["run_id"], **sums, last_logged_at="max(last_logged_at)")
-        plans = runs.where("planned_chunks > 0").select("run_id", "planned_chunks")
-        shares = derive(totals.join(plans, "run_id", "left"), share_done="done_chunks / planned_chunks")
-        progress.commit(batch_no, shares)
+        batch = materialize(batch)
+        winners.commit(batch_no, _new_winners(winners, batch))
+        progress.commit(batch_no, _new_progress(progress, winners.changes(batch_no), batch, runs))
 
     news = receipts.select(*ATTEMPT, "status", "range_bytes", "logged_at").dropDuplicates(ATTEMPT)
     return start(news, folder, handle, every)
@@ -70,55 +49,57 @@ def track_progress(
 
 def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the receipts until the stream has caught up, and return how far each run has come."""
-    folder = job_folder(spark, "run_progress", folder)
+    folder = output_folder(spark, "run_progress", folder)
     receipts = read_feed(spark, data_dir, "chunk_receipts", folder)
-    track_progress(receipts, read_table(spark, data_dir, "transfer_runs"), folder).awaitTermination()
+    runs = read_table(spark, data_dir, "transfer_runs")
+    track_progress(receipts, runs, folder).awaitTermination()
     return progress_table(spark, folder).read()
 
 
 def window_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that :func:`track_throughput` keeps in ``folder``."""
-    schema = "window_start TIMESTAMP, node_type STRING, attempts BIGINT, failures BIGINT, ok_bytes BIGINT"
+    schema = """window_start TIMESTAMP, node_type STRING, attempts BIGINT, failures BIGINT,
+        ok_bytes BIGINT"""
     return StoredTable(spark, f"{folder}/windows", schema, ["window_start", "node_type"])
 
 
 def track_throughput(
     receipts: DataFrame, nodes: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count attempts, failures and bytes per node type in ten-minute windows, five minutes apart."""
+    """Count attempts, failures and bytes per node type in sliding windows of their end time."""
     table = window_table(receipts.sparkSession, folder)
-    ended = (
+    windows = (
         receipts.where("ended_at IS NOT NULL")
         .select(*ATTEMPT, "node_id", "status", "range_bytes", "ended_at")
         .dropDuplicates(ATTEMPT)
         .join(nodes.select("node_id", "node_type"), "node_id", "left")
-    )
-    windows = summarize(
-        derive(
-            ended,
-            window_start="window(ended_at, '10 minutes', '5 minutes').start",
-            node_type="coalesce(node_type, 'unknown')",
-        ),
-        table.keys,
-        attempts="count(*)",
-        failures=f"count_if({IS_FAILURE})",
-        ok_bytes="sum(IF(status = 'ok', range_bytes, 0))",
+        .fillna({"node_type": "unknown"})
+        .withColumn("window_start", F.window("ended_at", WINDOW_LENGTH, WINDOW_STEP)["start"])
+        .groupBy(table.keys)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(is_failure()).alias("failures"),
+            F.sum(F.when(is_ok(), F.col("range_bytes")).otherwise(0)).alias("ok_bytes"),
+        )
     )
 
     def handle(changed: DataFrame, batch_no: int) -> None:
         if table.has(batch_no):
-            # Spark saves its own state only when the batch is computed, even on a replay.
-            changed.count()
-        table.commit(batch_no, changed)
+            skip_batch(changed)
+        else:
+            table.commit(batch_no, changed)
 
     return start(windows, folder, handle, every)
 
 
-def stream_throughput_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_throughput_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Follow the receipts until the stream has caught up, and return the sliding windows."""
-    folder = job_folder(spark, "throughput_windows", folder)
+    folder = output_folder(spark, "throughput_windows", folder)
     receipts = read_feed(spark, data_dir, "chunk_receipts", folder)
-    track_throughput(receipts, read_table(spark, data_dir, "cluster_nodes"), folder).awaitTermination()
+    nodes = read_table(spark, data_dir, "cluster_nodes")
+    track_throughput(receipts, nodes, folder).awaitTermination()
     return window_table(spark, folder).read()
 
 
@@ -135,31 +116,14 @@ def track_stalls(
     """Keep the gaps of over ``stall_seconds`` between a run's finished chunks.
 
     Time is cut into slots of that length. No stall fits inside one, so a slot's first and last
-    instant are all that is stored, however many chunks a run has. A slot's row is live while a
-    stall follows it, and is withdrawn when a late receipt fills the gap.
+    instant are all that is stored, and a run has no more rows than its duration has slots, however
+    many chunks it copies. A slot's row is live while a stall follows it, and is withdrawn when a
+    late receipt fills the gap.
     """
     table = stall_table(receipts.sparkSession, folder)
-    limit = stall_seconds * SECOND
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        instants = derive(batch, slot=period_of("unix_micros(ended_at)", limit))
-        seen = summarize(instants, table.keys, first_at="min(ended_at)", stalled_at="max(ended_at)")
-        seen, tally = checkpoint_and_tally(seen, size=total_bytes(seen))
-        slots = summarize(
-            table.lookup(seen.select("run_id"), tally["size"]).unionByName(seen, allowMissingColumns=True),
-            table.keys,
-            first_at="min(first_at)",
-            stalled_at="max(stalled_at)",
-            was_resumed_at="max(resumed_at)",
-            touched="bool_or(live IS NULL)",
-        )
-        linked = derive(slots, resumed_at="lead(first_at) OVER (PARTITION BY run_id ORDER BY slot)")
-        changed = derive(
-            linked.where("touched OR NOT resumed_at <=> was_resumed_at"),
-            seconds=seconds_between("stalled_at", "resumed_at"),
-            live=f"({micros_between('stalled_at', 'resumed_at')} > {limit}) IS TRUE",
-        )
-        table.commit(batch_no, changed)
+        table.commit(batch_no, _changed_slots(table, batch, stall_seconds * SECOND))
 
     finished = receipts.where("status = 'ok' AND ended_at IS NOT NULL").select("run_id", "ended_at")
     return start(finished, folder, handle, every)
@@ -167,6 +131,76 @@ def track_stalls(
 
 def stream_run_stalls(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the receipts until the stream has caught up, and return the runs' stalls."""
-    folder = job_folder(spark, "run_stalls", folder)
+    folder = output_folder(spark, "run_stalls", folder)
     track_stalls(read_feed(spark, data_dir, "chunk_receipts", folder), folder).awaitTermination()
     return stall_table(spark, folder).read().select("run_id", "stalled_at", "resumed_at", "seconds")
+
+
+def _new_winners(winners: StoredTable, batch: DataFrame) -> DataFrame:
+    """The winners of the batch's chunks, and how much each adds to its run's totals."""
+    successes = batch.where(is_ok()).select(*ATTEMPT, "range_bytes")
+    stored = winners.lookup(successes.select(CHUNK)).withColumn("old_bytes", F.col("range_bytes"))
+    best_bytes = F.min_by("range_bytes", "attempt")
+    return (
+        stored.unionByName(successes, allowMissingColumns=True)
+        .groupBy(CHUNK)
+        .agg(
+            F.min("attempt").alias("attempt"),
+            best_bytes.alias("range_bytes"),
+            (1 - F.count("old_bytes")).alias("more_chunks"),
+            (best_bytes - F.zeroifnull(F.sum("old_bytes"))).alias("more_bytes"),
+        )
+    )
+
+
+def _new_progress(
+    progress: StoredTable, new_winners: DataFrame, batch: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """The stored rows of the batch's runs, plus what the batch brought."""
+    gains = new_winners.selectExpr("run_id", "more_chunks AS done_chunks", "more_bytes AS done_bytes")
+    reports = batch.select(
+        "run_id",
+        is_failure().cast("int").alias("failed_attempts"),
+        F.col("logged_at").alias("last_logged_at"),
+    )
+    totals = (
+        progress.lookup(batch.select("run_id").distinct())
+        .unionByName(gains, allowMissingColumns=True)
+        .unionByName(reports, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS),
+            F.max("last_logged_at").alias("last_logged_at"),
+        )
+    )
+    plans = runs.where("planned_chunks > 0").select("run_id", "planned_chunks")
+    share_done = F.col("done_chunks") / F.col("planned_chunks")
+    return totals.join(plans, "run_id", "left").withColumn("share_done", share_done)
+
+
+def _changed_slots(table: StoredTable, batch: DataFrame, slot_micros: int) -> DataFrame:
+    """The slots that the batch touches, and those whose following slot is now another."""
+    slot = period_of(F.unix_micros("ended_at"), slot_micros)
+    seen = materialize(
+        batch.groupBy("run_id", slot.alias("slot")).agg(
+            F.min("ended_at").alias("first_at"), F.max("ended_at").alias("stalled_at")
+        )
+    )
+    slots = (
+        table.lookup(seen.select("run_id"))
+        .unionByName(seen.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        .groupBy(table.keys)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("stalled_at").alias("stalled_at"),
+            F.max("resumed_at").alias("was_resumed_at"),
+            F.bool_or("touched").alias("touched"),
+        )
+    )
+    resumed_at = F.lead("first_at").over(Window.partitionBy("run_id").orderBy("slot"))
+    gap = micros_between("stalled_at", "resumed_at")
+    return (
+        slots.withColumn("resumed_at", resumed_at)
+        .where(F.col("touched") | ~F.equal_null("resumed_at", "was_resumed_at"))
+        .withColumns({"seconds": gap / SECOND, "live": (gap > slot_micros).eqNullSafe(True)})
+    )

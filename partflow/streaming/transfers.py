@@ -1,24 +1,30 @@
 """Move data continuously: serve a queue of requests, or upload each new file."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partflow.conventions import STAGING_SUFFIX, STORE_SCHEME
-from partflow.operators.frames import derive, summarize
+from partflow.operators.materialize import materialize
 from partflow.plans.requests import check_requests
-from partflow.plans.transfers import plan_matched, plan_transfers
+from partflow.plans.transfers import TransferPlan, plan_matched, plan_transfers
 from partflow.sources.stored import StoredTable
 from partflow.sources.stores import Store, TableStore, read_both_stores, read_cluster
-from partflow.streaming.feeds import job_folder, read_feed, start
+from partflow.streaming.feeds import read_feed, start
 from partflow.transfer.destinations import Destination, LiveStores, stand_in
 from partflow.transfer.engine import carry_out
-from partflow.transfer.modes import with_etags
 from partflow.transfer.queue import OUTCOME_SCHEMA
+from partflow.workspace import output_folder
+
+_STAGED_OR_HIDDEN = f"{re.escape(STAGING_SUFFIX)}/|/[_.]"
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> StoredTable:
     """The table that :func:`serve_requests` keeps in ``folder``."""
-    return StoredTable(spark, f"{folder}/outcomes", f"{OUTCOME_SCHEMA}, deliveries BIGINT", ["request_id"])
+    schema = f"{OUTCOME_SCHEMA}, deliveries BIGINT"
+    return StoredTable(spark, f"{folder}/outcomes", schema, ["request_id"])
 
 
 def serve_requests(
@@ -29,24 +35,29 @@ def serve_requests(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Carry out each request when it first arrives. Later deliveries are only counted."""
+    """Carry out each request when it first arrives. Later deliveries are only counted.
+
+    The sizes of the store's files are taken once, when the stream starts, and not for every batch.
+    """
     outcomes = request_outcomes(deliveries.sparkSession, folder)
+    listing = materialize(store.listing)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if outcomes.has(batch_no):
             return
-        arrivals = summarize(batch, ["request_id"], arrived="count(*)")
         known = outcomes.lookup(batch.select("request_id"))
-        new = check_requests(batch).join(known, "request_id", "left_anti")
-        transfer = carry_out(plan_transfers(new, store.listing, cluster_listing), store, destination)
-        served = derive(transfer.outcomes(), deliveries="0L").select(*outcomes.columns)
-        counted = known.union(served).join(arrivals, "request_id")
-        outcomes.commit(batch_no, derive(counted, deliveries="deliveries + arrived"))
+        new = materialize(check_requests(batch).join(known, "request_id", "left_anti"))
+        transfer = carry_out(plan_transfers(new, listing, cluster_listing), store, destination)
+        served = transfer.outcomes().withColumn("deliveries", F.lit(0)).select(outcomes.columns)
+        arrived = known.unionByName(served).join(batch.groupBy("request_id").count(), "request_id")
+        outcomes.commit(batch_no, arrived.withColumn("deliveries", F.expr("deliveries + count")))
 
     return start(deliveries, folder, handle, every)
 
 
-def stream_transfer_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_transfer_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Serve the queued requests as a stream until it has caught up, and return all outcomes."""
     destination = stand_in(spark, "served_requests", folder)
     serve_requests(
@@ -79,29 +90,38 @@ def upload_arrivals(
         if outcomes.has(batch_no):
             return
         store = TableStore(batch)
-        requests = batch.selectExpr(
-            "url AS request_id",
-            "url AS src_url",
-            f"'{STORE_SCHEME}' || regexp_replace(url, '^[A-Za-z0-9]+://', '') AS dst_url",
-            "block_bytes AS chunk_bytes",
-            "block_bytes",
-            "true AS concat",
-            "string(NULL) AS reason",
-            "'upload' AS direction",
-            "false AS occupied",
-        )
-        sources = derive(store.listing, src_url="url", name="string(NULL)", member="true")
-        transfer = carry_out(plan_matched(requests, sources), store, destination)
-        uploaded = with_etags(transfer.outcomes(), transfer)
-        outcomes.commit(batch_no, derive(uploaded, url="src_url", size_bytes="nullif(size_bytes, 0)"))
-
-    skipped = " OR ".join(f"contains(url, '{text}')" for text in (f"{STAGING_SUFFIX}/", "/_", "/."))
-    return start(files.where(f"NOT ({skipped})"), folder, handle, every)
-
-
-def stream_upload_new_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+        transfer = carry_out(_plan_each_alone(store), store, destination)
+        uploaded = transfer.with_etags(transfer.outcomes()).withColumnRenamed("src_url", "url")
+        outcomes.commit(batch_no, uploaded.withColumn("size_bytes", F.nullifzero("size_bytes")))
+
+    return start(files.where(~F.col("url").rlike(_STAGED_OR_HIDDEN)), folder, handle, every)
+
+
+def stream_upload_new_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Upload the cluster's files as a stream, into ``objects``, and return all outcomes."""
-    folder = job_folder(spark, "uploaded_files", folder)
+    folder = output_folder(spark, "uploaded_files", folder)
     files = read_feed(spark, data_dir, "cluster_files", folder)
-    upload_arrivals(files, LiveStores({STORE_SCHEME: f"{folder}/objects"}), folder).awaitTermination()
+    objects = LiveStores({STORE_SCHEME: f"{folder}/objects"})
+    upload_arrivals(files, objects, folder).awaitTermination()
     return upload_outcomes(spark, folder).read()
+
+
+def _plan_each_alone(store: Store) -> TransferPlan:
+    """Every file is a request of its own, named by its URL, and that request's only source."""
+    no_text = F.lit(None).cast("string")
+    requests = store.listing.select(
+        F.col("url").alias("request_id"),
+        F.col("url").alias("src_url"),
+        F.regexp_replace("url", "^([A-Za-z0-9]+://)?", STORE_SCHEME).alias("dst_url"),
+        F.col("block_bytes").alias("chunk_bytes"),
+        "block_bytes",
+        F.lit(True).alias("concat"),
+        no_text.alias("reason"),
+        F.lit("upload").alias("direction"),
+    )
+    sources = store.listing.withColumns(
+        {"src_url": F.col("url"), "name": no_text, "member": F.lit(True)}
+    )
+    return plan_matched(requests, sources)

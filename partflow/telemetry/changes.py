@@ -1,49 +1,55 @@
 """Downloads whose source changed while they ran.
 
 A busy source may have very many runs and very many changes, so runs and changes are never paired.
-They are merged into one timeline per source, and every figure is read off running totals.
+They are merged into one timeline per source, and every figure is read off running totals: what
+happened during a run is what came after its start, less what came after its end.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import STORE_SCHEME
-from partflow.functions.names import is_data
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, with_prefixes
+from partflow.functions.names import child_of, is_data
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize
+from partflow.operators.prefixes import with_prefixes
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
-from partflow.workspace import checkpoint, checkpoint_and_tally
 
-# At one instant, in descending time: a change counts for a run that starts then, not one that ends.
+# The kinds of entry, in their order at one instant when time runs backwards. So a change counts
+# for a run that starts at that instant, and not for one that ends.
 _CHANGE, _START, _END = 0, 1, 2
 _NEVER = 2**63 - 1
 
 
 def changes_in_flight(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The changes to objects at or below each run's source, from its start until its end."""
-    spans = runs.where("ended_at IS NULL OR ended_at > started_at").selectExpr(
+    spans = runs.where("ended_at IS NULL OR ended_at > started_at").select(
         "run_id",
         "src_url",
-        "unix_micros(started_at) AS started",
-        f"coalesce(unix_micros(ended_at), {_NEVER}) AS ended",
+        F.unix_micros("started_at").alias("started"),
+        F.coalesce(F.unix_micros("ended_at"), F.lit(_NEVER)).alias("ended"),
     )
-    changes, tally = checkpoint_and_tally(
-        _changes_by_source(spans, events), changes="count(*)", runs="max(run_count)"
+    changes = materialize(_changes_by_source(spans, events))
+    timeline = materialize(_timeline(join_lookup(spans, changes, ["src_url"], "left_semi"), changes))
+
+    sign = F.when(_is(_START), 1).otherwise(-1)
+    hits = (
+        timeline.where(~_is(_CHANGE))
+        .groupBy("id")
+        .agg(
+            F.sum(sign * F.col("later_changes")).alias("event_count"),
+            F.sum(sign * F.col("later_deletes")).alias("delete_count"),
+            F.timestamp_micros(-F.max("age_of_next_change")).alias("first_change_at"),
+        )
+        .where("event_count > 0")
     )
-    longest = tally["changes"] + 2 * tally["runs"]
-    spans = join_lookup(spans, changes.select("src_url").distinct(), ["src_url"], "left_semi")
-    timeline = checkpoint(_timeline(spans, changes, longest))
-
-    sign = f"IF(kind = {_START}, 1, -1)"
-    hits = summarize(
-        timeline.where(f"kind != {_CHANGE}"),
-        ["run_id"],
-        event_count=f"sum({sign} * later_changes)",
-        delete_count=f"sum({sign} * later_deletes)",
-        first_change_at="timestamp_micros(-max(next_change))",
-    ).where("event_count > 0")
-    return hits.join(_repeats(timeline, longest), "run_id").selectExpr(
-        "run_id", "event_count", "event_count - repeats AS object_count", "delete_count", "first_change_at"
+    return hits.join(_repeats(timeline), "id").selectExpr(
+        "id AS run_id",
+        "event_count",
+        "event_count - repeats AS object_count",
+        "delete_count",
+        "first_change_at",
     )
 
 
@@ -53,77 +59,87 @@ def find_sources_changed_in_flight(spark: SparkSession, data_dir: str) -> DataFr
     return changes_in_flight(runs, read_table(spark, data_dir, "store_events"))
 
 
+def _is(kind: int) -> Column:
+    return F.col("kind") == kind
+
+
 def _changes_by_source(spans: DataFrame, events: DataFrame) -> DataFrame:
     """Each change once for every source above it that was being read around that time."""
-    sources = summarize(spans, ["src_url"], run_count="count(*)", low="min(started)", high="max(ended)")
-    changes = events.where(is_data("object_key")).selectExpr(
-        "event_id AS id",
-        f"concat('{STORE_SCHEME}', bucket, '/', object_key) AS url",
-        "unix_micros(event_at) AS instant",
-        "int(event_type = 'delete') AS deletes",
+    sources = spans.groupBy("src_url").agg(
+        F.count("*").alias("run_count"), F.min("started").alias("low"), F.max("ended").alias("high")
+    )
+    changes = events.where(is_data("object_key")).select(
+        F.col("event_id").alias("id"),
+        F.concat(F.lit(STORE_SCHEME), child_of("bucket", "object_key")).alias("url"),
+        F.unix_micros("event_at").alias("instant"),
+        (F.col("event_type") == "delete").cast("int").alias("deletes"),
     )
     matched = join_lookup(with_prefixes(changes, "url", "src_url"), sources, ["src_url"])
     return matched.where("instant >= low AND instant < high").drop("low", "high").distinct()
 
 
-def _timeline(spans: DataFrame, changes: DataFrame, longest: int) -> DataFrame:
+def _timeline(spans: DataFrame, changes: DataFrame) -> DataFrame:
     """Starts, ends and changes of each source, latest first, with totals of what came later.
 
-    ``until`` is a run's end, or the time at which a changed object changes again.
+    ``age`` is an entry's instant, negated. ``id`` names its run or change. ``until`` is a run's
+    end, or the time at which a changed object changes again.
     """
     changes = with_preceding(
-        derive(changes, age="-instant"),
+        changes.withColumn("age", -F.col("instant")),
         ["src_url", "url"],
         ["age", "id"],
-        maxima={"again": "age"},
-        largest_group=longest,
-    ).selectExpr("src_url", "age", f"{_CHANGE} AS kind", "id", "deletes", "run_count", "-again AS until")
-    bounds = spans.selectExpr(
+        maxima={"age_of_next": "age"},
+    ).selectExpr("src_url", "age", "id", "deletes", "run_count", "-age_of_next AS until")
+    both_ends = F.stack(F.lit(2), F.lit(_START), -F.col("started"), F.lit(_END), -F.col("ended"))
+    bounds = spans.select(
         "src_url",
-        "run_id",
-        "run_id AS id",
-        "ended AS until",
-        f"stack(2, {_START}, -started, {_END}, -ended) AS (kind, age)",
+        F.col("run_id").alias("id"),
+        F.col("ended").alias("until"),
+        both_ends.alias("kind", "age"),
     )
     return with_preceding(
-        changes.unionByName(bounds, allowMissingColumns=True),
+        changes.withColumn("kind", F.lit(_CHANGE)).unionByName(bounds, allowMissingColumns=True),
         ["src_url"],
         ["age", "kind", "id"],
         sums={
-            "later_changes": f"int(kind = {_CHANGE})",
+            "later_changes": _is(_CHANGE).cast("int"),
             "later_deletes": "deletes",
-            "later_starts": f"int(kind = {_START})",
+            "later_starts": _is(_START).cast("int"),
         },
-        maxima={"next_change": f"IF(kind = {_CHANGE}, age, NULL)"},
-        largest_group=longest,
+        maxima={"age_of_next_change": F.when(_is(_CHANGE), F.col("age"))},
     )
 
 
-def _repeats(timeline: DataFrame, longest: int) -> DataFrame:
+def _repeats(timeline: DataFrame) -> DataFrame:
     """For each run, the changes within it whose object changes again before it ends.
 
-    Number a source's runs from 1, latest start first. A change with ``later_starts`` = k comes
-    after the start of run r exactly if k < r, that is, if k has 0 and r has 1 in the highest bit
-    in which they differ. That bit and the bits above it name the one cell in which the two meet.
+    That is a count over two conditions at once, on the start and on the end. Number a source's
+    runs from 1, latest start first. A change with ``later_starts`` = k comes after the start of
+    run r exactly if k < r, that is, if k has 0 and r has 1 in the highest bit in which they differ.
+    That bit and the bits above it name the one cell in which the two meet, as in a Fenwick tree.
     Within a cell, only the ends remain to be compared, which a running count does.
     """
-    rows = timeline.where(f"kind != {_END} AND until IS NOT NULL").selectExpr(
-        "src_url",
-        "run_id",
-        "id",
-        "until",
-        f"kind = {_CHANGE} AS is_change",
-        f"later_starts + int(kind = {_START}) AS number",
-        "explode(sequence(0, length(bin(coalesce(run_count, later_starts + 1))) - 1)) AS bit",
-    )
-    cells = derive(
-        rows.where("getbit(number, bit) = int(NOT is_change)"), above="shiftright(number, bit + 1)"
+    is_run, number, bit = F.col("is_run"), F.col("number"), F.col("bit")
+    bit_count = F.length(F.bin(F.coalesce("run_count", number)))
+    cells = (
+        timeline.where(~_is(_END) & F.isnotnull("until"))
+        .withColumn("is_run", _is(_START).cast("int"))
+        .withColumn("number", F.col("later_starts") + is_run)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), bit_count - 1)))
+        .where(F.getbit(number, bit) == is_run)
+        .select(
+            "src_url",
+            "bit",
+            F.call_function("shiftright", number, bit + 1).alias("bits_above"),
+            "until",
+            (1 - is_run).alias("is_change"),
+            "id",
+        )
     )
     counted = with_preceding(
         cells,
-        ["src_url", "bit", "above"],
+        ["src_url", "bit", "bits_above"],
         ["until", "is_change", "id"],
-        sums={"repeats": "int(is_change)"},
-        largest_group=longest,
+        sums={"repeats": "is_change"},
     )
-    return summarize(counted.where("NOT is_change"), ["run_id"], repeats="sum(repeats)")
+    return counted.where("is_change = 0").groupBy("id").agg(F.sum("repeats").alias("repeats"))

@@ -1,39 +1,46 @@
 """Slow chunk copies and unreliable workers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from partflow.functions.sizes import int_div
 from partflow.functions.times import SECOND, micros_between
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, total_bytes
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize_if_large
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import ATTEMPT, IS_FAILURE, each_once
-from partflow.workspace import checkpoint_and_tally
+from partflow.telemetry.receipts import ATTEMPT, each_once, is_failure
 
 
 def stragglers(receipts: DataFrame, factor: int = 3, least_copies: int = 10) -> DataFrame:
     """Successful copies that took over ``factor`` times the exact median of their run.
 
-    The median is read off a distributed ranking, so no task holds all durations of a run.
+    The median is read off a distributed ranking, so no task holds all durations of a run. It is
+    kept doubled, which makes it a whole number of microseconds.
     """
-    copies = each_once(
-        receipts.where("status = 'ok' AND ended_at > started_at"),
-        "node_id",
-        f"{micros_between('started_at', 'ended_at')} AS micros",
+    timed = receipts.where("status = 'ok' AND ended_at > started_at")
+    micros = micros_between("started_at", "ended_at")
+    copies = materialize_if_large(each_once(timed, "node_id", micros.alias("micros")))
+    ranked = with_preceding(
+        copies.drop("node_id"),
+        ["run_id"],
+        ["micros", "chunk_no", "attempt"],
+        sums={"rank": F.lit(1)},
+        totals={"copies": F.lit(1)},
     )
-    ranked = with_preceding(copies, ["run_id"], ["micros", "chunk_no", "attempt"], sums={"rank": "1"})
-    sizes = summarize(ranked, ["run_id"], copies="count(*)").where(f"copies >= {least_copies}")
-    sizes, tally = checkpoint_and_tally(sizes, size=total_bytes(sizes))
-    middles = join_lookup(ranked, sizes, ["run_id"], "inner", tally["size"]).where(
-        "rank IN ((copies - 1) DIV 2, copies DIV 2)"
+    count = F.col("copies")
+    in_the_middle = F.col("rank").between(int_div(count - 1, 2), int_div(count, 2))
+    medians = (
+        ranked.where(in_the_middle & (count >= least_copies))
+        .groupBy("run_id")
+        .agg((F.min("micros") + F.max("micros")).alias("twice_median"))
     )
-    medians = summarize(middles, ["run_id"], twice_median="min(micros) + max(micros)")
-    compared = join_lookup(ranked.drop("rank"), medians, ["run_id"], "inner", tally["size"])
-    return compared.where(f"2 * micros > {factor} * twice_median").selectExpr(
+    compared = join_lookup(copies, medians, ["run_id"])
+    return compared.where(2 * F.col("micros") > factor * F.col("twice_median")).select(
         *ATTEMPT,
         "node_id",
-        f"micros / {SECOND} AS seconds",
-        f"twice_median / {2 * SECOND} AS median_seconds",
+        (F.col("micros") / SECOND).alias("seconds"),
+        (F.col("twice_median") / (2 * SECOND)).alias("median_seconds"),
     )
 
 
@@ -44,31 +51,35 @@ def find_straggler_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rates(receipts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's share of failed attempts, that of its rack, and its most common error."""
-    first_line = "nullif(trim(lower(substring_index(error_text, chr(10), 1))), '')"
     attempts = each_once(
         receipts.where("node_id IS NOT NULL"),
         "node_id",
-        f"{IS_FAILURE} AS failed",
-        f"IF({IS_FAILURE}, {first_line}, NULL) AS error",
+        is_failure().alias("failed"),
+        F.when(is_failure(), error_kind()).alias("error"),
     )
-    errors = summarize(attempts, ["node_id", "error"], attempts="count(*)", failures="count_if(failed)")
-    tallies = summarize(
-        errors,
-        ["node_id"],
-        attempts="sum(attempts)",
-        failures="sum(failures)",
-        top_error="min(IF(error IS NULL, NULL, struct(-failures, error))).error",
+    errors = attempts.groupBy("node_id", "error").agg(
+        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
     )
-    rack = "OVER (PARTITION BY rack)"
-    rack_rate = f"try_divide(sum(failures) {rack}, sum(attempts) {rack})"
-    return nodes.join(tallies, "node_id", "left").selectExpr(
-        "node_id",
-        "rack",
-        "coalesce(attempts, 0) AS attempts",
-        "coalesce(failures, 0) AS failures",
-        "try_divide(failures, attempts) AS failure_rate",
-        f"IF(rack IS NULL, NULL, {rack_rate}) AS rack_failure_rate",
-        "top_error",
+    most_frequent_first = F.when(F.isnotnull("error"), F.struct(-F.col("failures"), "error"))
+    tallies = errors.groupBy("node_id").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        F.min(most_frequent_first)["error"].alias("top_error"),
+    )
+    rack = Window.partitionBy("rack")
+    rack_rate = F.try_divide(F.sum("failures").over(rack), F.sum("attempts").over(rack))
+    return (
+        nodes.join(tallies, "node_id", "left")
+        .fillna(0, ["attempts", "failures"])
+        .select(
+            "node_id",
+            "rack",
+            "attempts",
+            "failures",
+            F.try_divide("failures", "attempts").alias("failure_rate"),
+            F.when(F.isnotnull("rack"), rack_rate).alias("rack_failure_rate"),
+            "top_error",
+        )
     )
 
 
@@ -76,3 +87,9 @@ def node_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every worker's failures with those of its rack."""
     receipts = read_table(spark, data_dir, "chunk_receipts")
     return failure_rates(receipts, read_table(spark, data_dir, "cluster_nodes"))
+
+
+def error_kind() -> Column:
+    """The first line of a receipt's error, lower-cased and trimmed; null if nothing is left."""
+    first_line = F.substring_index("error_text", "\n", 1)
+    return F.nullif(F.trim(F.lower(first_line)), F.lit(""))

@@ -7,47 +7,59 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.conventions import DEFAULT_CHUNK_BYTES, MIB
 from partflow.functions.names import direction_of
 from partflow.functions.times import seconds_between
-from partflow.operators.frames import derive, literal_rows, summarize
 from partflow.operators.joins import join_lookup
-from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import ATTEMPT, IS_FAILURE, each_once, read_runs_and_receipts
-from partflow.workspace import checkpoint_and_tally, new_folder
+from partflow.operators.materialize import materialize_and_measure
+from partflow.sources.tables import literal_rows, read_table
+from partflow.telemetry.receipts import (
+    ATTEMPT,
+    each_once,
+    is_failure,
+    is_ok,
+    read_runs_and_receipts,
+    run_directions,
+)
+from partflow.workspace import output_folder
 
 # Models learn from what started before this instant, and predict what started later.
 TRAINING_ENDS = datetime(2025, 3, 22, tzinfo=UTC)
 
-_SECONDS = seconds_between("started_at", "ended_at")
-_CHUNK_MB = f"greatest(1, coalesce(chunk_mb, {DEFAULT_CHUNK_BYTES // MIB}))"
+# Imagined examples keep a model defined for any history: runs of about a minute, and even odds.
+_DURATION_PRIOR = [{"label": 3.0, "weight": 1e-3}, {"label": 5.0, "weight": 1e-3}]
+_FAILURE_PRIOR = [{"label": 0.0, "weight": 1.0}, {"label": 1.0, "weight": 1.0}]
+# The range of a duration's logarithm, which keeps forecasts positive and finite.
+_LOG_SECONDS = (-20, 40)
+_FAILURE_FEATURES = ["node", "rack", "node_type", "direction", "retry", "log_mib"]
 
 
 def chunk_time_lines(runs: DataFrame, receipts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The least-squares line of a copy's seconds on its MiB, per direction and node type."""
+    """The least-squares line of a copy's seconds on its MiB, per direction and node type.
+
+    Fewer than three different sizes give no line.
+    """
     copies = each_once(
         receipts.where("status = 'ok' AND range_bytes > 0 AND ended_at > started_at"),
         "node_id",
-        f"range_bytes / {MIB} AS x",
-        f"{_SECONDS} AS y",
+        (F.col("range_bytes") / MIB).alias("x"),
+        seconds_between("started_at", "ended_at").alias("y"),
     )
-    directions = runs.selectExpr("run_id", f"{direction_of('src_url')} AS direction")
-    samples = join_lookup(copies, directions, ["run_id"])
-    samples = join_lookup(samples, nodes.select("node_id", "node_type"), ["node_id"])
-    slope = "try_divide(covar_pop(x, y), var_pop(x))"
+    samples = _with_runs_and_nodes(copies, runs, receipts, nodes, "inner")
+    covariance = F.covar_pop("x", "y")
+    slope = F.try_divide(covariance, F.var_pop("x"))
     line = {
-        "latency_seconds": f"avg(y) - {slope} * avg(x)",
+        "latency_seconds": F.avg("y") - slope * F.avg("x"),
         "seconds_per_mib": slope,
-        "rmse": f"sqrt(greatest(0, var_pop(y) - {slope} * covar_pop(x, y)))",
+        "rmse": F.sqrt(F.greatest(F.var_pop("y") - slope * covariance, F.lit(0))),
     }
-    return summarize(
-        samples,
-        ["direction", "node_type"],
-        sample_count="count(*)",
-        **{name: f"IF(count(DISTINCT x) >= 3, {sql}, NULL)" for name, sql in line.items()},
+    is_defined = F.count_distinct("x") >= 3
+    return samples.groupBy("direction", "node_type").agg(
+        F.count("*").alias("sample_count"),
+        *(F.when(is_defined, value).alias(name) for name, value in line.items()),
     )
 
 
@@ -57,49 +69,33 @@ def fit_chunk_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_time_lines(*read_runs_and_receipts(spark, data_dir), nodes)
 
 
-def duration_forecast(runs: DataFrame, model_folder: str, cutoff: datetime = TRAINING_ENDS) -> DataFrame:
-    """Predict the seconds of runs from ``cutoff`` on, by a ridge regression on their logarithm.
-
-    A duration is a start-up time plus work over rate. Terms of the form log(1 + work / scale),
-    at several scales, let a linear model follow that bend.
-    """
-    chunks = f"greatest(1, coalesce(planned_chunks, ceil(source_bytes / {MIB} / {_CHUNK_MB})))"
-    loads = {
-        "node_mib": f"source_bytes / {MIB} / least(node_count, {chunks})",
-        "chunk_mib": f"source_bytes / {MIB} / {chunks}",
-        "node_chunks": f"{chunks} / node_count",
-    }
-    features = {
-        "route": f"concat_ws(' ', {direction_of('src_url')}, node_type)",
-        "mode": f"concat_ws(' ', {direction_of('src_url')}, concat)",
-        "log_nodes": "ln(node_count)",
-        **{
-            f"{name}_{scale}": f"ln(1 + {load} / {scale})"
-            for name, load in loads.items()
-            for scale in (4, 64, 1024)
-        },
-    }
-    sized = derive(
-        runs.where("source_bytes > 0 AND node_count > 0"),
-        actual_seconds=f"IF(outcome = 'ok' AND ended_at > started_at, {_SECONDS}, NULL)",
-        **features,
+def duration_forecast(
+    runs: DataFrame, model_folder: str, cutoff: datetime = TRAINING_ENDS
+) -> DataFrame:
+    """Predict the seconds of runs from ``cutoff`` on, by a ridge regression on their logarithm."""
+    features = _duration_features()
+    seconds = seconds_between("started_at", "ended_at")
+    actual = F.when((F.col("outcome") == "ok") & (seconds > 0), seconds)
+    sized = runs.where("source_bytes > 0 AND node_count > 0")
+    sized = sized.withColumns({**features, "actual_seconds": actual})
+    is_later = F.col("started_at") >= cutoff
+    examples = sized.where(~is_later & F.isnotnull("actual_seconds")).select(
+        *features, F.log("actual_seconds").alias("label"), F.lit(1.0).alias("weight")
     )
-    earlier = sized.where(F.col("started_at") < cutoff).where("actual_seconds IS NOT NULL")
-    examples = earlier.selectExpr(*features, "ln(actual_seconds) AS label", "1D AS weight")
-    # Without any example, these faint ones make the forecast about a minute.
-    prior = [{"label": 3.0, "weight": 1e-3}, {"label": 5.0, "weight": 1e-3}]
     learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-    model = _train(examples, prior, learner, 512, model_folder)
-    later = sized.where(F.col("started_at") >= cutoff)
-    return model.transform(later).selectExpr(
-        "run_id", "exp(least(greatest(prediction, -20), 40)) AS predicted_seconds", "actual_seconds"
-    )
+    model = _train(examples, _DURATION_PRIOR, learner, 512, model_folder)
+    least, most = map(F.lit, _LOG_SECONDS)
+    predicted = F.exp(F.least(F.greatest("prediction", least), most))
+    scored = model.transform(sized.where(is_later))
+    return scored.select("run_id", predicted.alias("predicted_seconds"), "actual_seconds")
 
 
-def predict_run_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def predict_run_duration(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Predict how long later runs take from what is known at their start; saves the model."""
     runs = read_table(spark, data_dir, "transfer_runs")
-    return duration_forecast(runs, folder or new_folder(spark, "duration_model"))
+    return duration_forecast(runs, output_folder(spark, "duration_model", folder))
 
 
 def failure_forecast(
@@ -115,48 +111,84 @@ def failure_forecast(
     optimizer cost the same however many receipts there are.
     """
     attempts = each_once(
-        receipts.where(f"status = 'ok' OR {IS_FAILURE}").withColumn("later", F.col("started_at") >= cutoff),
+        receipts.where(is_ok() | is_failure()),
         "node_id",
-        "later",
-        "status != 'ok' AS failed",
-        f"round(log2(1 + greatest(range_bytes, 0) / {MIB})) AS log_mib",
+        (F.col("started_at") >= cutoff).alias("later"),
+        is_failure().alias("failed"),
+        F.round(F.log2(1 + F.greatest("range_bytes", F.lit(0)) / MIB)).alias("log_mib"),
+    )
+    attempts = _with_runs_and_nodes(attempts, runs, receipts, nodes, "left").withColumns(
+        {
+            "node": F.col("node_id").cast("string"),
+            "retry": F.least("attempt", F.lit(3)).cast("string"),
+        }
     )
-    attempts = join_lookup(attempts, nodes.select("node_id", "rack", "node_type"), ["node_id"], "left")
-    directions = runs.selectExpr("run_id", f"{direction_of('src_url')} AS direction")
-    attempts = derive(
-        join_lookup(attempts, directions, ["run_id"], "left"),
-        node="string(node_id)",
-        retry="string(least(attempt, 3))",
+    examples, measured = materialize_and_measure(
+        attempts.where("NOT later")
+        .groupBy(*_FAILURE_FEATURES, F.col("failed").cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight")),
+        receipts=F.sum("weight"),
     )
-    features = ["node", "rack", "node_type", "direction", "retry", "log_mib"]
-    earlier = derive(attempts.where("NOT later"), label="double(failed)")
-    examples = summarize(earlier, [*features, "label"], weight="double(count(*))")
-    examples, tally = checkpoint_and_tally(examples, count="sum(weight)")
-    # One imagined success and one failure keep the model defined for any history.
-    prior = [{"label": 0.0, "weight": 1.0}, {"label": 1.0, "weight": 1.0}]
+    # Like a Gaussian prior on each weight, the penalty fades as the history grows.
+    penalty = 2 / (measured["receipts"] + 2)
     learner = LogisticRegression(
-        weightCol="weight", regParam=2 / (tally["count"] + 2), standardization=False, maxIter=25, tol=1e-4
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=25, tol=1e-4
     )
-    model = _train(examples, prior, learner, 2**15, model_folder)
-    scored = model.transform(attempts.where("later"))
-    return scored.select(*ATTEMPT, "failed", vector_to_array("probability")[1].alias("failure_risk"))
+    model = _train(examples, _FAILURE_PRIOR, learner, 2**15, model_folder)
+    risk = vector_to_array("probability")[1].alias("failure_risk")
+    return model.transform(attempts.where("later")).select(*ATTEMPT, "failed", risk)
 
 
-def predict_attempt_failure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def predict_attempt_failure(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Predict which later chunk copies fail, so that they can go elsewhere; saves the model."""
     return failure_forecast(
         *read_runs_and_receipts(spark, data_dir),
         read_table(spark, data_dir, "cluster_nodes"),
-        folder or new_folder(spark, "failure_model"),
+        output_folder(spark, "failure_model", folder),
     )
 
 
+def _with_runs_and_nodes(
+    attempts: DataFrame, runs: DataFrame, receipts: DataFrame, nodes: DataFrame, how: str
+) -> DataFrame:
+    directed = join_lookup(attempts, run_directions(runs), ["run_id"], how, keys_like=receipts)
+    return join_lookup(directed, nodes.drop("host"), ["node_id"], how, keys_like=receipts)
+
+
+def _duration_features() -> dict[str, Column]:
+    """A duration is a start-up time plus work over rate.
+
+    Terms of the form log(1 + work / scale), at several scales, let a linear model follow that bend.
+    """
+    mib, nodes, direction = F.col("source_bytes") / MIB, F.col("node_count"), direction_of("src_url")
+    chunk_mb = F.greatest(F.coalesce("chunk_mb", F.lit(DEFAULT_CHUNK_BYTES // MIB)), F.lit(1))
+    chunks = F.greatest(F.coalesce("planned_chunks", F.ceil(mib / chunk_mb)), F.lit(1))
+    loads = {
+        "node_mib": mib / F.least(nodes, chunks),
+        "chunk_mib": mib / chunks,
+        "node_chunks": chunks / nodes,
+    }
+    return {
+        "route": F.concat_ws(" ", direction, "node_type"),
+        "mode": F.concat_ws(" ", direction, "concat"),
+        "log_nodes": F.log(nodes),
+        **{
+            f"{name}_{scale}": F.log1p(load / scale)
+            for name, load in loads.items()
+            for scale in (4, 64, 1024)
+        },
+    }
+
+
 def _train(
     examples: DataFrame, prior: list[dict], learner: Estimator, slots: int, folder: str
 ) -> PipelineModel:
     """Fit ``learner`` on the hashed features, save the model, and return the saved one."""
     features = [name for name in examples.columns if name not in ("label", "weight")]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=slots)
-    examples = examples.unionByName(literal_rows(examples.sparkSession, prior), allowMissingColumns=True)
+    imagined = literal_rows(examples.sparkSession, prior)
+    examples = examples.unionByName(imagined, allowMissingColumns=True)
     Pipeline(stages=[hasher, learner]).fit(examples).save(folder)
     return PipelineModel.load(folder)

@@ -1,20 +1,19 @@
 """The ledger: a stored table with one row per chunk, on which commits and restarts rely."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.functions.digests import clean_tag
 from partflow.functions.times import DAY, period_of
-from partflow.operators.frames import summarize
 from partflow.sources.stored import StoredTable
 from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import CHUNK, each_once
-from partflow.workspace import new_folder
+from partflow.telemetry.receipts import CHUNK, each_once, is_ok
+from partflow.workspace import output_folder, temporary_scratch
 
 LEDGER_SCHEMA = """run_id BIGINT, chunk_no BIGINT, attempts BIGINT, done BOOLEAN, attempt INT,
     status STRING, range_bytes BIGINT, etag STRING, last_logged_at TIMESTAMP"""
 
-# A chunk's row shows its lowest 'ok' attempt or, if there is none, its highest attempt.
-_RANK = "IF(done, 4294967296L - attempt, attempt)"
+_SHOWN = ("attempt", "status", "range_bytes", "etag")
 
 
 def open_ledger(spark: SparkSession, folder: str) -> StoredTable:
@@ -28,23 +27,25 @@ def merge_days(ledger: StoredTable, receipts: DataFrame, batches: int = 3) -> No
     A commit is numbered by its last day. So no day is counted twice, a stopped merge goes on where
     it was, and a day's receipts must be complete when they are first passed in.
     """
-    merged_through = ledger.last_batch()
-    days = _logged_after(receipts, merged_through).selectExpr(
-        f"{period_of('unix_micros(logged_at)', DAY)} AS day"
-    )
-    first_day, last_day = days.selectExpr("min(day)", "max(day)").first()
+    if (merged_through := ledger.last_batch()) is not None:
+        receipts = receipts.where(~_logged_before(merged_through + 1))
+    day = period_of(F.unix_micros("logged_at"), DAY)
+    first_day, last_day = receipts.agg(F.min(day), F.max(day)).first()
     if first_day is None:
         return
     stride = (last_day - first_day) // batches + 1
     for start in range(first_day, last_day + 1, stride):
         end = min(start + stride - 1, last_day)
-        batch = _logged_after(receipts, start - 1).where(f"logged_at < {_midnight(end + 1)}")
-        ledger.commit(end, _merged_entries(ledger, batch))
+        batch = receipts.where(~_logged_before(start) & _logged_before(end + 1))
+        with temporary_scratch(receipts.sparkSession):
+            ledger.commit(end, _merged_entries(ledger, batch))
 
 
-def merge_receipt_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def merge_receipt_ledger(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Bring the ledger in ``folder``, or a new one, up to date with all receipts and return it."""
-    ledger = open_ledger(spark, folder or new_folder(spark, "ledger"))
+    ledger = open_ledger(spark, output_folder(spark, "ledger", folder))
     merge_days(ledger, read_table(spark, data_dir, "chunk_receipts"))
     return ledger.read()
 
@@ -53,27 +54,25 @@ def _merged_entries(ledger: StoredTable, batch: DataFrame) -> DataFrame:
     """Repeats of a receipt share its log time, hence its batch: attempts can simply be added."""
     entries = each_once(
         batch,
-        "1L AS attempts",
-        "status = 'ok' AS done",
         "status",
         "range_bytes",
-        f"{clean_tag('etag')} AS etag",
-        "logged_at AS last_logged_at",
-    )
-    shown = {name: f"max_by({name}, {_RANK})" for name in ("attempt", "status", "range_bytes", "etag")}
-    return summarize(
-        entries.unionByName(ledger.lookup(batch.select(*CHUNK))),
-        CHUNK,
-        attempts="sum(attempts)",
-        done="bool_or(done)",
-        last_logged_at="max(last_logged_at)",
-        **shown,
+        clean_tag("etag").alias("etag"),
+        F.col("logged_at").alias("last_logged_at"),
+    ).withColumns({"attempts": F.lit(1), "done": is_ok()})
+    # A chunk's row shows its lowest 'ok' attempt or, if there is none, its highest attempt.
+    attempt = F.col("attempt").cast("long")
+    precedence = F.when(F.col("done"), 2**32 - attempt).otherwise(attempt)
+    return (
+        entries.unionByName(ledger.lookup(batch.select(CHUNK)))
+        .groupBy(CHUNK)
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.bool_or("done").alias("done"),
+            F.max("last_logged_at").alias("last_logged_at"),
+            *(F.max_by(name, precedence).alias(name) for name in _SHOWN),
+        )
     )
 
 
-def _logged_after(receipts: DataFrame, day: int | None) -> DataFrame:
-    return receipts if day is None else receipts.where(f"logged_at >= {_midnight(day + 1)}")
-
-
-def _midnight(day: int) -> str:
-    return f"timestamp_micros({day * DAY}L)"
+def _logged_before(day: int) -> Column:
+    return F.col("logged_at") < F.timestamp_micros(F.lit(day * DAY))

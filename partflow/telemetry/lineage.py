@@ -1,14 +1,15 @@
 """Where copies came from, and which locations hold the same data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.conventions import STORE_SCHEME
-from partflow.operators.frames import summarize
+from partflow.functions.names import in_store
+from partflow.functions.sizes import bigint
 from partflow.operators.graphs import connected_components, follow_to_roots
-from partflow.operators.joins import join_lookup, total_bytes
+from partflow.operators.joins import join_lookup, with_group_totals
+from partflow.operators.materialize import materialize, materialize_if_large
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
-from partflow.workspace import checkpoint_and_tally
 
 
 def copy_lineage(runs: DataFrame) -> DataFrame:
@@ -17,31 +18,35 @@ def copy_lineage(runs: DataFrame) -> DataFrame:
     A run's parent is the last one to have written its source by the time it started. Reads and
     writes of a URL are merged into one timeline to find it, rather than paired.
     """
-    finished = runs.where("outcome = 'ok' AND ended_at > started_at")
-    uses = finished.selectExpr(
+    uses = runs.where("outcome = 'ok' AND ended_at > started_at").selectExpr(
         "run_id",
         "source_bytes",
         "stack(2, dst_url, ended_at, false, src_url, started_at, true) AS (url, instant, reads)",
     )
-    timeline = with_preceding(
-        uses,
-        ["url"],
-        ["instant", "reads", "run_id"],
-        maxima={"writer": "IF(reads, NULL, struct(instant, run_id, source_bytes))"},
+    write = F.when(~F.col("reads"), F.struct("instant", "run_id", "source_bytes"))
+    timeline = with_preceding(uses, ["url"], ["instant", "reads", "run_id"], maxima={"writer": write})
+    differs = F.isnotnull("writer") & ~F.equal_null("source_bytes", "writer.source_bytes")
+    links = materialize(
+        timeline.where("reads").select(
+            F.col("run_id").alias("node"),
+            F.col("writer.run_id").alias("parent"),
+            "url",
+            bigint(1).alias("hops"),
+            (F.isnull("source_bytes") | differs).cast("long").alias("size_changes"),
+        )
     )
-    size_changed = "source_bytes IS NULL OR writer IS NOT NULL AND NOT source_bytes <=> writer.source_bytes"
-    links = timeline.where("reads").selectExpr(
-        "run_id AS node", "writer.run_id AS parent", "url", "1L AS hops", f"bigint({size_changed}) AS changes"
-    )
-    links, tally = checkpoint_and_tally(links, size=total_bytes(links))
-    chains = follow_to_roots(links, ["hops", "changes"]).join(links.select("node", "parent"), "node")
+    chains = follow_to_roots(links, ["hops", "size_changes"])
     origins = links.where("parent IS NULL").selectExpr("node AS root", "url AS origin_url")
-    return join_lookup(chains, origins, ["root"], "inner", tally["size"]).selectExpr(
-        "node AS run_id",
-        "parent AS parent_run_id",
-        "origin_url",
-        "int(hops) AS hops",
-        "changes = 0 AS size_kept",
+    return (
+        join_lookup(chains, origins, ["root"])
+        .join(links.select("node", "parent"), "node")
+        .selectExpr(
+            "node AS run_id",
+            "parent AS parent_run_id",
+            "origin_url",
+            "int(hops) AS hops",
+            "size_changes = 0 AS size_kept",
+        )
     )
 
 
@@ -53,14 +58,16 @@ def trace_copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_sets(runs: DataFrame) -> DataFrame:
     """For each URL of a successful run, the set of URLs that such runs connect it with."""
     links = runs.where("outcome = 'ok'").selectExpr("src_url AS a", "dst_url AS b")
-    urls = links.selectExpr("explode(array(a, b)) AS url").selectExpr("url", "url AS set_url")
-    members = summarize(urls.union(connected_components(links)), ["url"], set_url="min(set_url)")
-    members, tally = checkpoint_and_tally(members, size=total_bytes(members))
-    sets = summarize(
-        members, ["set_url"], set_size="count(*)", store_copies=f"count_if(url LIKE '{STORE_SCHEME}%')"
+    urls = links.select(F.explode(F.array("a", "b")).alias("node"))
+    members = materialize_if_large(
+        urls.withColumn("smallest", F.col("node"))
+        .unionByName(connected_components(links))
+        .groupBy(F.col("node").alias("url"))
+        .agg(F.min("smallest").alias("set_url"))
+    )
+    return with_group_totals(
+        members, ["set_url"], set_size=F.count("*"), store_copies=F.count_if(in_store("url"))
     )
-    sized = join_lookup(members, sets, ["set_url"], "inner", tally["size"])
-    return sized.select("url", *sets.columns)
 
 
 def group_replica_sets(spark: SparkSession, data_dir: str) -> DataFrame:

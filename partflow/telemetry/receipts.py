@@ -3,48 +3,76 @@
 A chunk may be tried several times. Its *winner* is the 'ok' receipt with the lowest attempt.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partflow.conventions import CLUSTER_SCHEME, DEFAULT_CHUNK_BYTES, MAX_UPLOAD_CHUNKS, MIB
+from partflow.conventions import DEFAULT_CHUNK_BYTES, MAX_UPLOAD_CHUNKS, MIB
 from partflow.functions.digests import chunked_etag, clean_tag, is_valid_tag
-from partflow.operators.frames import derive, summarize
+from partflow.functions.names import direction_of, on_cluster
 from partflow.operators.joins import join_lookup
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
 
 CHUNK = ["run_id", "chunk_no"]
 ATTEMPT = [*CHUNK, "attempt"]
-IS_FAILURE = "status IN ('failed', 'lost')"
 
 
-def each_once(receipts: DataFrame, *columns: str) -> DataFrame:
-    """Every attempt once, with the given columns or SQL expressions."""
-    return receipts.selectExpr(*ATTEMPT, *columns).distinct()
+def is_ok() -> Column:
+    """Whether a receipt reports a chunk as copied."""
+    return F.col("status") == "ok"
+
+
+def is_failure() -> Column:
+    """Whether a receipt reports a fault. An attempt that was 'killed' was only not needed."""
+    return F.col("status").isin("failed", "lost")
+
+
+def each_once(receipts: DataFrame, *columns: Column | str) -> DataFrame:
+    """Every attempt once, however often it was delivered, with the given columns."""
+    return receipts.select(*ATTEMPT, *columns).distinct()
 
 
 def winners(receipts: DataFrame, *columns: str) -> DataFrame:
     """The given columns of every chunk's winner."""
-    values = {name: f"min_by({name}, attempt)" for name in columns}
-    return summarize(receipts.where("status = 'ok'"), CHUNK, **values)
+    values = (F.min_by(name, "attempt").alias(name) for name in columns)
+    return receipts.where(is_ok()).groupBy(CHUNK).agg(*values)
+
+
+def run_directions(runs: DataFrame) -> DataFrame:
+    """Each ``run_id`` with its ``direction``."""
+    return runs.select("run_id", direction_of("src_url").alias("direction"))
 
 
 def read_runs_and_receipts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The tables ``transfer_runs`` and ``chunk_receipts``."""
-    return read_table(spark, data_dir, "transfer_runs"), read_table(spark, data_dir, "chunk_receipts")
+    runs = read_table(spark, data_dir, "transfer_runs")
+    return runs, read_table(spark, data_dir, "chunk_receipts")
 
 
 def missing_stretches(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     """The stretches of planned chunks that runs which did not succeed have no 'ok' receipt for.
 
-    Stretches are the gaps between finished chunks, so the plan itself is never listed.
+    Stretches are the gaps between finished chunks, so the plan itself is never listed. The first
+    number past the plan counts as finished, which closes the last stretch.
     """
-    plans = runs.where("NOT outcome <=> 'ok' AND planned_chunks > 0").select("run_id", "planned_chunks")
-    finished = join_lookup(receipts.where("status = 'ok'").select(*CHUNK), plans, ["run_id"])
-    finished = finished.where("chunk_no >= 0 AND chunk_no < planned_chunks").select(*CHUNK).distinct()
-    # The first number past the plan counts as finished, which closes the last stretch.
-    posts = with_preceding(finished.union(plans), ["run_id"], ["chunk_no"], maxima={"before": "chunk_no"})
-    gaps = posts.selectExpr("run_id", "coalesce(before + 1, 0) AS first_chunk", "chunk_no - 1 AS last_chunk")
-    return derive(gaps, chunk_count="last_chunk - first_chunk + 1").where("chunk_count > 0")
+    unfinished = runs.where(~F.col("outcome").eqNullSafe("ok") & (F.col("planned_chunks") > 0))
+    ends = unfinished.selectExpr("run_id", "planned_chunks AS chunk_no", "1 AS is_end")
+    done = receipts.where(is_ok() & (F.col("chunk_no") >= 0)).select(CHUNK).distinct()
+    done = join_lookup(done, unfinished, ["run_id"], "left_semi", keys_like=receipts)
+    posts = with_preceding(
+        done.withColumn("is_end", F.lit(0)).unionByName(ends),
+        ["run_id"],
+        ["chunk_no", "is_end"],
+        sums={"ends_before": "is_end"},
+        maxima={"previous": "chunk_no"},
+    )
+    first_chunk, following = F.zeroifnull(F.col("previous") + 1), F.col("chunk_no")
+    return posts.where((F.col("ends_before") == 0) & (first_chunk < following)).select(
+        "run_id",
+        first_chunk.alias("first_chunk"),
+        (following - 1).alias("last_chunk"),
+        (following - first_chunk).alias("chunk_count"),
+    )
 
 
 def plan_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,28 +85,39 @@ def upload_manifests(runs: DataFrame, receipts: DataFrame) -> DataFrame:
 
     Only chunks within the store's limit can be part of a manifest, which bounds its length.
     """
-    uploads = runs.where(f"concat AND src_url LIKE '{CLUSTER_SCHEME}%'").select("run_id", "planned_chunks")
-    relevant = join_lookup(receipts.select(*ATTEMPT, "status", "etag"), uploads, ["run_id"], "left_semi")
-    listable = f"chunk_no >= 0 AND chunk_no < {MAX_UPLOAD_CHUNKS}"
-    chunks = summarize(
-        derive(winners(relevant, "etag"), tag=clean_tag("etag")),
-        ["run_id"],
-        chunk_count="count(*)",
-        gapless="min(chunk_no) = 0 AND max(chunk_no) = count(*) - 1",
-        tags_valid=f"bool_and({is_valid_tag('tag')})",
-        parts=f"sort_array(collect_list(IF({listable}, struct(chunk_no, tag), NULL)))",
+    uploads = runs.where(F.col("concat") & on_cluster("src_url")).select("run_id", "planned_chunks")
+    won = join_lookup(winners(receipts, "etag"), uploads, ["run_id"], "left_semi", keys_like=receipts)
+    count = F.count("*")
+    entry = F.when(F.col("chunk_no").between(0, MAX_UPLOAD_CHUNKS - 1), F.struct("chunk_no", "tag"))
+    chunks = (
+        won.withColumn("tag", clean_tag("etag"))
+        .groupBy("run_id")
+        .agg(
+            count.alias("chunk_count"),
+            ((F.min("chunk_no") == 0) & (F.max("chunk_no") == count - 1)).alias("gapless"),
+            F.bool_and(is_valid_tag("tag")).alias("tags_valid"),
+            F.sort_array(F.collect_list(entry)).alias("parts"),
+        )
     )
-    status = f"""CASE WHEN coalesce(planned_chunks, 0) <= 0 THEN 'unplanned'
-        WHEN planned_chunks > {MAX_UPLOAD_CHUNKS} THEN 'too_many'
-        WHEN (gapless AND chunk_count = planned_chunks) IS NOT TRUE THEN 'incomplete'
-        WHEN NOT tags_valid THEN 'bad_tag' ELSE 'ready' END"""
-    manifest = "array_join(transform(parts, part -> concat(part.chunk_no + 1, ':', part.tag)), ',')"
-    return derive(uploads.join(chunks.hint("merge"), "run_id", "left"), status=status).selectExpr(
+    planned = F.col("planned_chunks")
+    is_complete = F.col("gapless") & (F.col("chunk_count") == planned)
+    status = (
+        F.when(F.zeroifnull(planned) <= 0, "unplanned")
+        .when(planned > MAX_UPLOAD_CHUNKS, "too_many")
+        .when(~is_complete.eqNullSafe(True), "incomplete")
+        .when(~F.col("tags_valid"), "bad_tag")
+        .otherwise("ready")
+    )
+    is_ready = F.col("status") == "ready"
+    lines = F.transform("parts", lambda part: F.concat_ws(":", part.chunk_no + 1, part.tag))
+    # Spark cannot know how long the lists are, so it must not choose to broadcast them.
+    judged = uploads.join(chunks.hint("merge"), "run_id", "left").withColumn("status", status)
+    return judged.select(
         "run_id",
-        "coalesce(chunk_count, 0) AS chunk_count",
+        F.zeroifnull("chunk_count").alias("chunk_count"),
         "status",
-        f"IF(status = 'ready', {manifest}, NULL) AS manifest",
-        f"IF(status = 'ready', {chunked_etag('parts.tag')}, NULL) AS etag",
+        F.when(is_ready, F.array_join(lines, ",")).alias("manifest"),
+        F.when(is_ready, chunked_etag("parts.tag")).alias("etag"),
     )
 
 
@@ -89,26 +128,30 @@ def build_upload_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_coverage(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     """How much of each run's source its winners cover, miss, or copy twice or beyond its ends."""
-    sources = runs.where("source_bytes >= 0").selectExpr(
-        "run_id", "source_bytes", f"coalesce(chunk_mb * {MIB}L, {DEFAULT_CHUNK_BYTES}) AS chunk_bytes"
+    chunk_bytes = F.coalesce(F.col("chunk_mb").cast("long") * MIB, F.lit(DEFAULT_CHUNK_BYTES))
+    sources = runs.where("source_bytes >= 0").select(
+        "run_id", "source_bytes", chunk_bytes.alias("chunk_bytes")
     )
-    end = "coalesce(try_add(range_start, greatest(range_bytes, 0)), source_bytes)"
-    ranges = join_lookup(winners(receipts, "range_start", "range_bytes"), sources, ["run_id"]).selectExpr(
+    won = winners(receipts, "range_start", "range_bytes")
+    copied = F.greatest("range_bytes", F.lit(0))
+    ranges = join_lookup(won, sources, ["run_id"], keys_like=receipts).select(
         *CHUNK,
-        "greatest(range_start, 0) AS low",
-        f"least({end}, source_bytes) AS high",
-        "greatest(range_bytes, 0) AS copied",
-        "range_bytes <= 0 OR range_bytes > chunk_bytes AS bad",
+        F.greatest("range_start", F.lit(0)).alias("low"),
+        F.least(F.try_add("range_start", copied), "source_bytes").alias("high"),
+        copied.alias("copied"),
+        (~F.col("range_bytes").between(1, F.col("chunk_bytes"))).alias("bad"),
     )
     # In the order of their starts, a range adds what lies beyond the furthest end so far.
-    swept = with_preceding(ranges, ["run_id"], ["low", "chunk_no"], maxima={"reached": "high"})
-    totals = summarize(
-        swept,
-        ["run_id"],
-        chunk_count="count(*)",
-        covered_bytes="sum(greatest(high, low, reached) - greatest(low, reached))",
-        copied="sum(copied)",
-        bad_ranges="count_if(bad)",
+    added = F.greatest("high", "low", "reached") - F.greatest("low", "reached")
+    totals = (
+        with_preceding(ranges, ["run_id"], ["low", "chunk_no"], maxima={"reached": "high"})
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("chunk_count"),
+            F.sum(added).alias("covered_bytes"),
+            F.sum("copied").alias("copied"),
+            F.count_if("bad").alias("bad_ranges"),
+        )
     )
     return (
         sources.join(totals, "run_id", "left")
@@ -130,17 +173,23 @@ def audit_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_chunks(receipts: DataFrame) -> DataFrame:
-    """Chunks whose successful attempts report different, well-formed tags."""
-    tagged = each_once(receipts.where("status = 'ok'"), f"{clean_tag('etag')} AS tag")
-    versions = summarize(
-        tagged.where(is_valid_tag("tag")), [*CHUNK, "tag"], attempts="count(*)", attempt="min(attempt)"
+    """Chunks whose successful attempts report different, well-formed tags.
+
+    One aggregation finds those few chunks. Only their receipts are then looked at one by one.
+    """
+    tagged = receipts.where(is_ok()).select(*ATTEMPT, clean_tag("etag").alias("tag"))
+    tagged = tagged.where(is_valid_tag("tag"))
+    chunks = tagged.groupBy(CHUNK).agg(
+        F.min_by("tag", "attempt").alias("first_tag"), (F.min("tag") < F.max("tag")).alias("differ")
+    )
+    attempts = join_lookup(tagged, chunks.where("differ").drop("differ"), CHUNK).distinct()
+    contradiction = F.when(F.col("tag") != F.col("first_tag"), F.col("attempt"))
+    return attempts.groupBy(CHUNK).agg(
+        F.count("*").alias("ok_attempts"),
+        F.count_distinct("tag").alias("tag_count"),
+        F.min("first_tag").alias("first_tag"),
+        F.min(contradiction).alias("first_conflict_attempt"),
     )
-    conflicts = summarize(
-        versions, CHUNK, ok_attempts="sum(attempts)", tag_count="count(*)", first_tag="min_by(tag, attempt)"
-    ).where("tag_count > 1")
-    attempts = derive(receipts.where("status = 'ok'"), tag=clean_tag("etag")).select(*ATTEMPT, "tag")
-    rivals = join_lookup(attempts, conflicts, CHUNK).where(f"IF(tag = first_tag, false, {is_valid_tag('tag')})")
-    return summarize(rivals, conflicts.columns, first_conflict_attempt="min(attempt)")
 
 
 def find_conflicting_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,52 @@
 """How fast and how parallel transfers ran."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from partflow.conventions import MIB
 from partflow.functions.names import direction_of
-from partflow.functions.times import MINUTE, period_of, seconds_between
-from partflow.operators.frames import derive, summarize
+from partflow.functions.times import MINUTE, SECOND, period_of, seconds_between
 from partflow.operators.joins import join_lookup
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import CHUNK, each_once, read_runs_and_receipts
-
-_SECONDS = seconds_between("started_at", "ended_at")
+from partflow.telemetry.receipts import (
+    CHUNK,
+    each_once,
+    is_ok,
+    read_runs_and_receipts,
+    run_directions,
+)
 
 
 def run_rates(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each run's rate, overall and per node, and the attempts and bytes that were not needed."""
-    chunks = summarize(
-        each_once(receipts, "range_bytes", "status = 'ok' AS ok"),
-        CHUNK,
-        attempts="count(*)",
-        all_bytes="sum(range_bytes)",
-        won_bytes="min_by(range_bytes, IF(ok, attempt, NULL))",
+    chunks = (
+        each_once(receipts, "range_bytes", is_ok().alias("ok"))
+        .groupBy(CHUNK)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.sum("range_bytes").alias("all_bytes"),
+            F.min_by("range_bytes", F.when(F.col("ok"), F.col("attempt"))).alias("won_bytes"),
+        )
     )
-    work = summarize(
-        chunks,
-        ["run_id"],
-        copied_bytes="sum(won_bytes)",
-        spare_attempts="sum(attempts) - count(won_bytes)",
-        spare_bytes="sum(all_bytes - coalesce(won_bytes, 0))",
+    work = chunks.groupBy("run_id").agg(
+        F.sum("won_bytes").alias("copied_bytes"),
+        (F.sum("attempts") - F.count("won_bytes")).alias("spare_attempts"),
+        F.sum(F.col("all_bytes") - F.zeroifnull("won_bytes")).alias("spare_bytes"),
     )
-    totals = runs.join(work, "run_id", "left").selectExpr(
-        "run_id",
-        *(f"coalesce({name}, 0) AS {name}" for name in work.columns[1:]),
-        f"IF(ended_at > started_at, {_SECONDS}, NULL) AS seconds",
-        "IF(node_count > 0, node_count, NULL) AS nodes",
+    duration, nodes = seconds_between("started_at", "ended_at"), F.col("node_count")
+    seconds = F.when(duration > 0, duration)
+    rate = F.col("copied_bytes") / MIB / seconds
+    return (
+        runs.join(work, "run_id", "left")
+        .fillna(0, work.columns)
+        .select(
+            *work.columns,
+            seconds.alias("seconds"),
+            rate.alias("mib_per_s"),
+            (rate / F.when(nodes > 0, nodes)).alias("mib_per_s_per_node"),
+        )
     )
-    rate = f"copied_bytes / {MIB} / seconds"
-    return derive(totals, mib_per_s=rate, mib_per_s_per_node=f"{rate} / nodes").drop("nodes")
 
 
 def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +56,17 @@ def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_curves(runs: DataFrame) -> DataFrame:
     """The pooled rate of successful runs by cluster size, against the smallest such cluster."""
-    measured = runs.where(
-        """outcome = 'ok' AND node_type IS NOT NULL AND node_count > 0 AND source_bytes > 0
-        AND ended_at > started_at"""
-    )
-    sizes = summarize(
-        derive(measured, direction=direction_of("src_url")),
-        ["direction", "node_type", "node_count"],
-        run_count="count(*)",
-        mib_per_s=f"sum(source_bytes / {MIB}) / sum({_SECONDS})",
+    pooled = F.sum(F.col("source_bytes") / MIB) / F.sum(seconds_between("started_at", "ended_at"))
+    sizes = (
+        runs.where("outcome = 'ok' AND ended_at > started_at")
+        .where("node_type IS NOT NULL AND node_count > 0 AND source_bytes > 0")
+        .groupBy(direction_of("src_url").alias("direction"), "node_type", "node_count")
+        .agg(F.count("*").alias("run_count"), pooled.alias("mib_per_s"))
     )
-    curve = "OVER (PARTITION BY direction, node_type ORDER BY node_count)"
-    speedup = f"mib_per_s / first(mib_per_s) {curve}"
-    return derive(sizes, speedup=speedup, efficiency=f"{speedup} * first(node_count) {curve} / node_count")
+    curve = Window.partitionBy("direction", "node_type").orderBy("node_count")
+    speedup = F.col("mib_per_s") / F.first("mib_per_s").over(curve)
+    efficiency = speedup * F.first("node_count").over(curve) / F.col("node_count")
+    return sizes.withColumns({"speedup": speedup, "efficiency": efficiency})
 
 
 def scaling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,26 +75,27 @@ def scaling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrency(receipts: DataFrame) -> DataFrame:
-    """Each run's greatest number of attempts in flight, and its time with some and with none."""
+    """Each run's greatest number of attempts in flight, and its time with some and with none.
+
+    Every start is a step up and every end a step down; the running sum of steps is the level.
+    """
     flights = each_once(receipts.where("ended_at > started_at"), "started_at", "ended_at")
-    edges = flights.selectExpr(
-        "run_id", "stack(2, unix_micros(started_at), 1, unix_micros(ended_at), -1) AS (instant, step)"
+    steps = (
+        flights.selectExpr("run_id", "stack(2, started_at, 1, ended_at, -1) AS (time, step)")
+        .groupBy("run_id", F.unix_micros("time").alias("instant"))
+        .agg(F.sum("step").alias("step"))
     )
     levels = with_preceding(
-        summarize(edges, ["run_id", "instant"], step="sum(step)"),
-        ["run_id"],
-        ["instant"],
-        sums={"in_flight": "step"},
-        maxima={"since": "instant"},
+        steps, ["run_id"], ["instant"], sums={"in_flight": "step"}, maxima={"since": "instant"}
     )
-    busy = "sum(IF(in_flight > 0, instant - since, 0))"
-    return summarize(
-        levels,
-        ["run_id"],
-        peak="max(in_flight + step)",
-        peak_at="timestamp_micros(min(struct(-(in_flight + step), instant)).instant)",
-        busy_micros=busy,
-        idle_micros=f"max(instant) - min(instant) - {busy}",
+    level = F.col("in_flight") + F.col("step")
+    first_at_peak = F.min(F.struct(-level, "instant"))["instant"]
+    busy = F.sum(F.when(F.col("in_flight") > 0, F.col("instant") - F.col("since")).otherwise(0))
+    return levels.groupBy("run_id").agg(
+        F.max(level).alias("peak"),
+        F.timestamp_micros(first_at_peak).alias("peak_at"),
+        busy.alias("busy_micros"),
+        (F.max("instant") - F.min("instant") - busy).alias("idle_micros"),
     )
 
 
@@ -104,31 +112,36 @@ def bandwidth_by_minute(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     copies = each_once(
         receipts.where("status = 'ok' AND range_bytes > 0 AND ended_at > started_at"),
         "range_bytes",
-        "unix_micros(started_at) AS low",
-        "unix_micros(ended_at) AS high",
+        F.unix_micros("started_at").alias("low"),
+        F.unix_micros("ended_at").alias("high"),
     )
-    directions = runs.selectExpr("run_id", f"{direction_of('src_url')} AS direction")
-    flows = derive(
-        join_lookup(copies, directions, ["run_id"]),
-        pace="range_bytes / (high - low)",
-        first_minute=period_of("low", MINUTE),
-        last_minute=period_of("(high - 1)", MINUTE),
+    low, high, first, last = map(F.col, ("low", "high", "first_minute", "last_minute"))
+    pace = F.col("range_bytes") / (high - low)
+    stretches = (
+        join_lookup(copies, run_directions(runs), ["run_id"], keys_like=receipts)
+        .withColumn("first_minute", period_of(low, MINUTE))
+        .withColumn("last_minute", period_of(high - 1, MINUTE))
+        .groupBy("direction", first, last)
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum(pace * (F.least(high, (first + 1) * MINUTE) - low)).alias("first_bytes"),
+            F.sum(pace * (high - last * MINUTE)).alias("last_bytes"),
+            F.sum(pace * MINUTE).alias("full_bytes"),
+        )
     )
-    stretches = summarize(
-        flows,
-        ["direction", "first_minute", "last_minute"],
-        copies="count(*)",
-        first_bytes=f"sum(pace * (least(high, (first_minute + 1) * {MINUTE}) - low))",
-        last_bytes=f"sum(pace * (high - last_minute * {MINUTE}))",
-        full_bytes=f"sum(pace * {MINUTE})",
+    minute = F.col("minute")
+    share = (
+        F.when(minute == first, F.col("first_bytes"))
+        .when(minute == last, F.col("last_bytes"))
+        .otherwise(F.col("full_bytes"))
     )
-    minutes = derive(stretches, minute="explode(sequence(first_minute, last_minute))")
-    share = "CASE minute WHEN first_minute THEN first_bytes WHEN last_minute THEN last_bytes ELSE full_bytes END"
-    return summarize(
-        derive(minutes, minute_start=f"timestamp_micros(minute * {MINUTE})"),
-        ["direction", "minute_start"],
-        active_attempts="sum(copies)",
-        mib_per_s=f"sum({share}) / {MIB} / 60",
+    return (
+        stretches.withColumn("minute", F.explode(F.sequence(first, last)))
+        .groupBy("direction", F.timestamp_micros(minute * MINUTE).alias("minute_start"))
+        .agg(
+            F.sum("copies").alias("active_attempts"),
+            (F.sum(share) / MIB / (MINUTE / SECOND)).alias("mib_per_s"),
+        )
     )
 
 

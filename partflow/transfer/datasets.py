@@ -2,25 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partflow.functions.names import part_name, relative_to
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, literal_rows, summarize
-from partflow.operators.ranges import cut_spans
-from partflow.operators.tasks import for_each_row
+from partflow.functions.names import name_of, part_name
+from partflow.functions.sizes import bigint
+from partflow.operators.materialize import materialize
+from partflow.operators.ranges import Cut, cut_spans
+from partflow.operators.tasks import for_each_row, task_count
 from partflow.sources.files import Files
 from partflow.sources.stores import FileStore
 from partflow.sources.tables import table_path
 from partflow.sources.trees import list_trees
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.writer import TransferError, Writer
-from partflow.workspace import checkpoint, checkpoint_and_tally, qualify
+from partflow.workspace import escape_glob, qualify
 
 # Readers skip names that start with '.', and with '_' unless they name a partition.
-_SKIPPED = r"r'(^|/)(\.|_[^/=]*(/|\z))'"
+_SKIPPED = r"(^|/)(\.|_[^/=]*(/|\z))"
 
 
 def copy_tables(
@@ -31,44 +32,28 @@ def copy_tables(
     Every range of every copy is compared with its source. A table gets its success marker only if
     none differs. Returns what was moved, and the rows and distinct ids that each copy holds.
     """
-    roots = literal_rows(
-        spark, [{"root": name, "path": qualify(spark, path)} for name, path in tables.items()]
-    )
-    files, tally = checkpoint_and_tally(_data_files(roots), unreadable="count_if(size_bytes IS NULL)")
-    if tally["unreadable"]:
-        raise TransferError(f"{tally['unreadable']} paths of the tables cannot be listed")
+    files = _data_files(spark, {name: qualify(spark, path) for name, path in tables.items()})
+    listed = files.agg(
+        F.collect_set("request_id").alias("tables"),
+        F.count_if(F.isnull("size_bytes")).alias("unreadable"),
+        F.sum("size_bytes").alias("size_bytes"),
+    ).first()
+    if absent := sorted(tables.keys() - listed.tables):
+        raise FileNotFoundError(f"no data files for {', '.join(absent)}")
+    if listed.unreadable:
+        raise TransferError(f"{listed.unreadable} paths of the tables cannot be listed")
 
-    cut = Cut.even(range_bytes).keeping_empty()
-    pieces = derive(
-        FileStore(files).hand_out(cut_spans(files, cut)),
-        staged_name=f"md5(name) || '-' || {part_name('range_no')}",
-        dst_offset="range_start",
-        file_bytes="size_bytes",
-        file_pieces=cut.count,
-    )
     writer = Writer(spark, destination)
-    receipts = writer.write(pieces)
+    receipts = writer.write(_as_pieces(files, range_bytes))
     writer.join(receipts, digest=False)
-
-    arguments = ["src_path", "target", "range_start", "range_bytes"]
-    moved = summarize(
-        for_each_row(receipts, _differs, arguments, {"differs": int}),
-        ["request_id", "dst_url"],
-        files_differing="count(DISTINCT IF(differs = 1, name, NULL))",
-        file_count="count_if(range_no = 0)",
-        chunk_count="count(*)",
-        size_bytes="sum(range_bytes)",
-    )
-    report = writer.finish(checkpoint(moved), marked="files_differing = 0")
+    tasks = task_count(spark, listed.size_bytes // range_bytes, listed.size_bytes)
+    moved = materialize(_compare_with_sources(receipts.repartition(tasks, "path")))
+    writer.finish(moved, marked=F.col("files_differing") == 0)
     writer.raise_on_failure()
 
-    copies = dict(report.select("request_id", "dst_path").take(len(tables)))
-    if absent := sorted(tables.keys() - copies.keys()):
-        raise FileNotFoundError(f"no data files for {', '.join(absent)}")
-    contents = reduce(DataFrame.union, (_count_rows(spark, *copy) for copy in copies.items()))
-    return contents.join(report, "request_id").selectExpr(
-        "request_id AS table_name", "row_count", "distinct_ids", *moved.columns[2:]
-    )
+    copies = (_count_rows(spark, name, destination.path(name, name)) for name in tables)
+    report = reduce(DataFrame.union, copies).join(moved.drop("dst_url"), "request_id")
+    return report.withColumnRenamed("request_id", "table_name")
 
 
 def copy_dataset_files(
@@ -83,29 +68,56 @@ def copy_dataset_files(
     return copy_tables(spark, tables, stand_in(spark, "copy_dataset_files", folder), range_bytes)
 
 
-def _data_files(roots: DataFrame) -> DataFrame:
+def _data_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Each table is a request. A table that is one file becomes a folder that holds that file."""
-    files = list_trees(roots).join(F.broadcast(roots.selectExpr("root", "path AS base")), "root")
-    name = f"IF(path = base, substring_index(path, '/', -1), {relative_to('path', 'base')})"
-    return files.selectExpr(
-        "root AS request_id",
-        "substring_index(base, '/', -1) AS dst_url",
-        f"{name} AS name",
-        "path AS url",
-        "path AS src_path",
+    roots = spark.range(1).select(F.explode(F.lit(list(paths))).alias("root"))
+    files = list_trees(roots, paths.get).select(
+        F.col("root").alias("request_id"),
+        F.col("root").alias("dst_url"),
+        F.coalesce("name", name_of("src_path")).alias("name"),
+        F.col("src_path").alias("url"),
+        "src_path",
         "size_bytes",
-        "bigint(NULL) AS block_bytes",
-    ).where(f"NOT name RLIKE {_SKIPPED}")
+        bigint(None).alias("block_bytes"),
+    )
+    return files.where(~F.col("name").rlike(_SKIPPED))
 
 
-def _differs(files: Files, source: str, copy: str, start: int, length: int) -> tuple[int]:
-    if not files.info(copy).is_file:
-        return (1,)
-    return (int(files.digest(source, start, length, "sha256") != files.digest(copy, start, length, "sha256")),)
+def _as_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
+    cut = Cut.even(range_bytes).keeping_empty()
+    return FileStore(files).distribute(cut_spans(files, cut)).withColumns(
+        {
+            "staged_name": F.concat_ws("-", F.md5("name"), part_name(F.col("range_no"))),
+            "dst_offset": F.col("range_start"),
+            "file_bytes": F.col("size_bytes"),
+            "file_pieces": cut.count,
+        }
+    )
+
+
+def _compare_with_sources(receipts: DataFrame) -> DataFrame:
+    inputs = ["src_path", "target", "range_start", "range_bytes"]
+    compared = for_each_row(receipts, _differs, inputs, "differs BOOLEAN")
+    return compared.groupBy("request_id", "dst_url").agg(
+        F.count_distinct(F.when(F.col("differs"), F.col("name"))).alias("files_differing"),
+        F.count_if(F.col("range_no") == 0).alias("file_count"),
+        F.count("*").alias("chunk_count"),
+        F.sum("range_bytes").alias("size_bytes"),
+    )
+
+
+def _differs(files: Files, chunk: Any) -> tuple[bool]:
+    if not chunk.target or not files.info(chunk.target).is_file:
+        return (True,)
+    source, copy = (
+        files.digest(path, chunk.range_start, chunk.range_bytes, "sha256")
+        for path in (chunk.src_path, chunk.target)
+    )
+    return (source != copy,)
 
 
 def _count_rows(spark: SparkSession, name: str, path: str) -> DataFrame:
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(escape_glob(path))
     return table.agg(
         F.lit(name).alias("request_id"),
         F.count("*").alias("row_count"),

@@ -1,35 +1,42 @@
 """Where a request's destination URL, and its staging folder, lie on a file system."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from partflow.conventions import STAGING_SUFFIX
-from partflow.functions.names import name_of, to_disk_name
+from partflow.sources.mounts import MAX_NAME_BYTES, SELF_NAME, mounted_path, to_disk_name
 from partflow.workspace import new_folder, new_token, qualify
 
 
 class Destination(ABC):
-    """A way to turn URLs into paths. Staging paths always hold this run's random ``token``."""
+    """A way to turn URLs into paths. It travels to the tasks, which ask it row by row."""
 
+    # A random name, found in the path of every folder that this run may remove again.
     token: str
     # Whether what is already stored at a URL is found at its path, too.
     is_live: bool
 
     @abstractmethod
-    def path(self, url: str) -> Column:
-        """The path for the URL in the SQL expression ``url``."""
+    def path(self, request_id: int | str, url: str) -> str:
+        """The path at which a request's destination lies."""
 
-    def staging_suffix(self) -> str:
-        """What is appended to a destination to name its staging folder."""
-        return f".{self.token}{STAGING_SUFFIX}"
+    def target(self, request_id: int | str, url: str, name: str | None, is_folder: bool) -> str:
+        """The path of the file ``name`` below a destination, or of the destination itself."""
+        path = self.path(request_id, url)
+        if name is not None:
+            path = f"{path}/{to_disk_name(name)}"
+        return f"{path}/{SELF_NAME}" if is_folder else path
 
-    def place(self, requests: DataFrame) -> DataFrame:
-        """Add ``dst_path`` and ``staging`` to rows with a ``request_id`` and a ``dst_url``."""
-        staging = self.path(f"dst_url || '{self.staging_suffix()}'")
-        return requests.withColumns({"dst_path": self.path("dst_url"), "staging": staging})
+    def staging(self, request_id: int | str, url: str) -> str:
+        """The folder beside a destination in which its chunks wait. Its path holds the token."""
+        folder, _, name = self.path(request_id, url).rpartition("/")
+        suffix = STAGING_SUFFIX if self.token in folder else f".{self.token}{STAGING_SUFFIX}"
+        if len(f"{name}{suffix}".encode()) > MAX_NAME_BYTES:
+            name = hashlib.md5(name.encode(), usedforsecurity=False).hexdigest()
+        return f"{folder}/{name}{suffix}"
 
 
 class StandIn(Destination):
@@ -44,18 +51,14 @@ class StandIn(Destination):
         self.folder = folder
         self.token = token
 
-    def path(self, url: str) -> Column:
-        leaf = F.expr(f"'/' || request_id || '/' || {to_disk_name(name_of(url))}")
-        return F.concat(F.lit(self.folder), leaf)
-
-    def staging_suffix(self) -> str:
-        return STAGING_SUFFIX if self.token in self.folder else super().staging_suffix()
+    def path(self, request_id: int | str, url: str) -> str:
+        return f"{self.folder}/{request_id}/{to_disk_name(url.rpartition('/')[2])}"
 
 
 def stand_in(spark: SparkSession, label: str, folder: str | None = None) -> StandIn:
     """A stand-in in ``folder``, or in a new shared folder all of which belongs to this run."""
     token = new_token()
-    return StandIn(qualify(spark, str(folder)) if folder else new_folder(spark, label, token), token)
+    return StandIn(qualify(spark, folder) if folder else new_folder(spark, label, token), token)
 
 
 class LiveStores(Destination):
@@ -64,13 +67,12 @@ class LiveStores(Destination):
     is_live = True
 
     def __init__(self, mounts: Mapping[str, str] | None = None) -> None:
-        self.mounts = dict(mounts or {})
+        self.mounts = {prefix: str(folder) for prefix, folder in (mounts or {}).items()}
         self.token = new_token()
 
-    def path(self, url: str) -> Column:
-        location = path = F.expr(url)
-        for prefix in sorted(self.mounts, key=len):
-            rest = F.expr(to_disk_name(f"substr({url}, {len(prefix) + 1})"))
-            mounted = F.concat(F.lit(self.mounts[prefix].rstrip("/") + "/"), rest)
-            path = F.when(location.startswith(prefix), mounted).otherwise(path)
-        return path
+    def locate(self, url: str) -> str:
+        """The path of a URL, which is the same for all requests."""
+        return mounted_path(url, self.mounts)
+
+    def path(self, request_id: int | str, url: str) -> str:
+        return self.locate(url)

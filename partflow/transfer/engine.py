@@ -3,19 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER
-from partflow.functions.digests import chunked_etag
-from partflow.functions.names import part_name
-from partflow.operators.frames import derive, summarize
-from partflow.operators.ranges import cut_spans
-from partflow.plans.transfers import SOURCE_CUT, TransferPlan
+from partflow.functions.digests import EMPTY_MD5, chunked_etag
+from partflow.functions.names import part_name, with_suffix
+from partflow.plans.transfers import Job, TransferPlan, source_spans
 from partflow.sources.stores import Store
 from partflow.transfer.destinations import Destination
 from partflow.transfer.writer import Writer, flag_folders
 
-_KEEPS_NAMES = "job = 'download_directory'"
-
 
 @dataclass(frozen=True)
 class Transfer:
@@ -35,44 +32,48 @@ class Transfer:
 
         ``md5`` is that of a joined file, if the transfer was asked for digests.
         """
-        written = summarize(
-            self.files,
-            ["request_id"],
-            file_count="count(*)",
-            size_bytes="sum(size_bytes)",
-            md5="min(md5)",
+        written = self.files.groupBy("request_id").agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.min("md5").alias("md5"),
         )
-        attempted = derive(self.finished, status="IF(error IS NULL, 'done', 'failed')", reason="error")
-        refused = derive(self.plan.jobs.where("status != 'ready'"), reason="coalesce(reason, status)")
-        return (
-            attempted.join(written, "request_id", "left")
-            .unionByName(refused, allowMissingColumns=True)
-            .selectExpr(
-                "request_id",
-                "src_url",
-                "dst_url",
-                "job",
-                "status",
-                "reason",
-                "source_count",
-                "IF(status = 'done', chunk_count, NULL) AS chunk_count",
-                "IF(status = 'done', coalesce(file_count, 0), 0) AS file_count",
-                "IF(status = 'done', coalesce(size_bytes, 0), 0) AS size_bytes",
-                "IF(status = 'done' AND concat, md5, NULL) AS md5",
-                "dst_path",
-            )
+        status = F.when(F.isnull("error"), "done").otherwise("failed")
+        attempted = self.finished.withColumns({"status": status, "reason": F.col("error")})
+        refused = self.plan.jobs.where("status != 'ready'")
+        refused = refused.withColumn("reason", F.coalesce("reason", "status"))
+        requests = attempted.join(written, "request_id", "left")
+        is_done = F.col("status") == "done"
+        return requests.unionByName(refused, allowMissingColumns=True).select(
+            "request_id",
+            "src_url",
+            "dst_url",
+            "job",
+            "status",
+            "reason",
+            "source_count",
+            F.when(is_done, F.col("chunk_count")).alias("chunk_count"),
+            F.zeroifnull(F.when(is_done, F.col("file_count"))).alias("file_count"),
+            F.zeroifnull(F.when(is_done, F.col("size_bytes"))).alias("size_bytes"),
+            F.when(is_done & F.col("concat"), F.col("md5")).alias("md5"),
+            "dst_path",
         )
 
     def files_and_markers(self) -> DataFrame:
         """:attr:`files`, and the success markers that followed them."""
-        markers = self.finished.where("marker_path IS NOT NULL").selectExpr(
-            "request_id", f"dst_url || '/{MARKER}'", "marker_path", "0L", "md5('')"
+        markers = self.finished.where("marker_path IS NOT NULL").select(
+            "request_id",
+            with_suffix("dst_url", f"/{MARKER}").alias("url"),
+            F.col("marker_path").alias("path"),
+            F.lit(0).alias("size_bytes"),
+            F.lit(EMPTY_MD5).alias("md5"),
         )
-        return self.files.union(markers)
+        return self.files.unionByName(markers)
 
-    def etags(self) -> DataFrame:
-        """The ``etag`` of each object that was uploaded in chunks."""
-        return etags_of(self.receipts.where("job = 'upload_to_object'"))
+    def with_etags(self, outcomes: DataFrame) -> DataFrame:
+        """Add to outcomes the ``etag`` of each object that was committed from chunks."""
+        etags = etags_of(self.receipts.where(F.col("job") == Job.UPLOAD_TO_OBJECT))
+        tagged = outcomes.join(etags, "request_id", "left")
+        return tagged.withColumn("etag", F.when(F.col("status") == "done", F.col("etag")))
 
 
 def carry_out(
@@ -86,27 +87,33 @@ def carry_out(
     writer = Writer(plan.jobs.sparkSession, destination)
     sources = plan.numbered_sources()
     if plan.keeps_subfolders:
-        sources = flag_folders(sources, plan.source_files().where(_KEEPS_NAMES))
-    receipts = writer.write(as_pieces(store.hand_out(cut_spans(sources, SOURCE_CUT))))
+        sources = flag_folders(sources, plan.only(Job.DOWNLOAD_DIRECTORY).source_files())
+    receipts = writer.write(as_pieces(store.distribute(source_spans(sources))))
     files = writer.join(receipts, digest)
-    return Transfer(plan, receipts, files, writer.finish(plan.ready, marked="NOT concat"))
+    return Transfer(plan, receipts, files, writer.finish(plan.ready, marked=~F.col("concat")))
 
 
 def as_pieces(ranges: DataFrame) -> DataFrame:
     """Say where each range of a plan's numbered sources goes. Uploads count chunks from 1."""
-    numbered = derive(ranges, chunk_no="chunks_before + range_no + int(direction = 'upload')")
-    chunk = part_name("chunk_no")
-    return derive(
-        numbered,
-        name=f"CASE WHEN {_KEEPS_NAMES} THEN name WHEN NOT concat THEN {chunk} END",
-        staged_name=f"IF(concat OR {_KEEPS_NAMES} AND range_count > 1, {chunk}, NULL)",
-        dst_offset="IF(concat, bytes_before, 0) + range_start",
-        file_bytes="IF(concat, source_bytes, size_bytes)",
-        file_pieces="IF(concat, chunk_count, range_count)",
+    first_number = (F.col("direction") == "upload").cast("int")
+    chunk_no = first_number + F.col("chunks_before") + F.col("range_no")
+    chunk_name = part_name(chunk_no)
+    concat, keeps_names = F.col("concat"), F.col("job") == Job.DOWNLOAD_DIRECTORY
+    range_count = F.col("range_count")
+    return ranges.withColumns(
+        {
+            "chunk_no": chunk_no,
+            "name": F.when(keeps_names, F.col("name")).when(~concat, chunk_name),
+            "staged_name": F.when(concat | (keeps_names & (range_count > 1)), chunk_name),
+            "dst_offset": F.when(concat, F.col("bytes_before")).otherwise(0) + F.col("range_start"),
+            "file_bytes": F.when(concat, F.col("source_bytes")).otherwise(F.col("size_bytes")),
+            "file_pieces": F.when(concat, F.col("chunk_count")).otherwise(range_count),
+        }
     )
 
 
 def etags_of(receipts: DataFrame) -> DataFrame:
     """Each upload's ``etag`` from its receipts, whose number the store's chunk limit bounds."""
-    tags = summarize(receipts, ["request_id"], tags="sort_array(collect_list(struct(chunk_no, md5)))")
-    return tags.selectExpr("request_id", f"{chunked_etag('tags.md5')} AS etag")
+    chunks = F.sort_array(F.collect_list(F.struct("chunk_no", "md5")))
+    manifests = receipts.groupBy("request_id").agg(chunks.alias("chunks"))
+    return manifests.select("request_id", chunked_etag("chunks.md5").alias("etag"))

@@ -1,222 +1,148 @@
 """Join staged pieces into one file, in the way that suits its size and its file system.
 
-=============  ================================================================================
-``append``     One task streams the pieces in order. For small files, and as the last resort.
-``offsets``    All tasks write their pieces into the file at once. For POSIX file systems.
-``namenode``   HDFS links the pieces' blocks together; no byte is copied.
-``multipart``  The object store copies the pieces into one object; no byte leaves the store.
-=============  ================================================================================
-
-With each of them the file appears whole or not at all.
+==============================  ================================================================
+a large file on a POSIX system  All tasks write their pieces into it at once.
+a large file on HDFS            The name node links the pieces' blocks; no byte is copied.
+a large object in the store     The store copies the pieces into it; no byte leaves the store.
+any other file                  One task streams the pieces in order.
+==============================  ================================================================
+
+With each of them the file appears whole or not at all. Both join functions return each
+:class:`Target` with the ``size_bytes`` found at its path afterwards, with its ``md5`` if ``digest``
+asks for the file to be read back, and with an ``error`` if it failed.
 """
 
-import os
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby, islice
+import hashlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from partflow.conventions import MAX_UPLOAD_CHUNKS, MIN_UPLOAD_CHUNK_BYTES
-from partflow.operators.frames import derive, summarize
-from partflow.operators.tasks import batches_of, describe, rows_of, try_each_row
+from partflow.conventions import MAX_UPLOAD_CHUNKS
+from partflow.operators.tasks import describe, map_rows, try_each_row
 from partflow.settings import TASK_BYTES, TASK_FILES
 from partflow.sources.files import FILE_ERRORS, STORE_SCHEMES, Files, split_location
-from partflow.workspace import hadoop_path, new_token
+from partflow.transfer import store_joins
+from partflow.transfer.store_joins import Piece
 
-METHODS = ("append", "offsets", "namenode", "multipart")
-
-_COPY_THREADS = 16
-_PIECES_PER_CALL = 1000
-_JOINED_PATH = "concat(staging, '/_', md5(target), '.joined')"
-_RESULT = {"size_bytes": int, "md5": str}
+_FOUND = "size_bytes BIGINT, md5 STRING"
 
 
 class Target(NamedTuple):
     """A file to be joined. All its pieces carry these columns."""
 
-    request_id: Any
+    request_id: int | str
     target_url: str
     target: str
     staging: str
     block_bytes: int | None
     file_bytes: int
+    file_pieces: int
+    is_large: bool
 
 
-class Piece(NamedTuple):
-    """A staged file."""
-
-    path: str
-    size_bytes: int
+def is_large(spark: SparkSession) -> Column:
+    """Whether a piece's file is too much to leave to one task, which has other files to join."""
+    most_pieces = TASK_FILES.of(spark) // 10
+    too_much = (F.col("file_bytes") > TASK_BYTES.of(spark)) | (F.col("file_pieces") > most_pieces)
+    return too_much & (F.col("file_bytes") > 0)
 
 
-def choose_method(spark: SparkSession) -> str:
-    """SQL that names the way in which a piece's file is joined."""
-    scheme = "regexp_extract(target, '^([a-z0-9]+):', 1)"
-    small = f"file_bytes <= {TASK_BYTES.of(spark)} AND file_pieces <= {TASK_FILES.of(spark) // 10}"
-    return f"""CASE
-        WHEN file_bytes = 0 OR {small} THEN 'append'
-        WHEN {scheme} IN ('', 'file') THEN 'offsets'
-        WHEN {scheme} = 'hdfs' THEN 'namenode'
-        WHEN {scheme} IN {STORE_SCHEMES} AND file_pieces <= {MAX_UPLOAD_CHUNKS} THEN 'multipart'
-        ELSE 'append'
-    END"""
+def is_joined_at_offsets() -> Column:
+    """Whether a piece belongs to :func:`join_at_offsets` rather than :func:`join_in_order`."""
+    return F.col("is_large") & F.rlike("target", F.lit("^(file:|/)"))
 
 
-def join_pieces(pieces: DataFrame, method: str, tasks: int, digest: bool) -> DataFrame:
-    """Join pieces by their ``dst_offset``.
-
-    Returns each :class:`Target` with the ``size_bytes`` found at its path afterwards, with its
-    ``md5`` if ``digest`` asks for the file to be read back, and with an ``error`` if it failed.
-    """
-    pieces = pieces.select(*Target._fields, *Piece._fields, "dst_offset")
-    if method == "offsets":
-        return _publish(_write_at_offsets(derive(pieces, joined=_JOINED_PATH)), tasks, digest)
-    if method == "namenode":
-        return _publish(_concat_on_namenode(derive(pieces, joined=_JOINED_PATH)), tasks, digest)
-    join = copy_as_multipart if method == "multipart" else append_pieces
-    return _join_in_order(pieces, join, tasks, digest)
+def join_at_offsets(pieces: DataFrame, tasks: int, digest: bool) -> DataFrame:
+    """Write all pieces into their files in parallel, and then put each file into place."""
+    spread = pieces.select(*Target._fields, *Piece._fields).repartition(tasks, "path")
+    written = try_each_row(spread, _write_at_offset, ["target", "staging", *Piece._fields])
+    files = written.groupBy(*Target._fields).agg(F.min("error").alias("error"))
+    publish = partial(_publish, digest=digest)
+    inputs = ["target", "staging", "file_bytes", "error"]
+    return try_each_row(files.repartition(tasks, "target"), publish, inputs, _FOUND)
 
 
-def append_pieces(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
-    """Stream the pieces into the file."""
+def join_in_order(pieces: DataFrame, tasks: int, digest: bool) -> DataFrame:
+    """Stream the names of each file's pieces past one task, which has them joined."""
+    ordered = (
+        pieces.select(*Target._fields, *Piece._fields)
+        .repartition(tasks, "target")
+        .sortWithinPartitions("target", "dst_offset")
+    )
+    results = StructType.fromDDL(f"{_FOUND}, error STRING")
+    schema = StructType(ordered.schema.fields[: len(Target._fields)] + results.fields)
+    return map_rows(ordered, partial(_join_files, digest=digest), schema)
+
+
+def join_file(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
+    """Join one file from its pieces, which come in order."""
+    scheme = split_location(file.target)[0]
+    if file.is_large and scheme == "hdfs" and store_joins.hadoop_command():
+        return _join_on_name_node(files, file, pieces)
+    if file.is_large and scheme in STORE_SCHEMES and file.file_pieces <= MAX_UPLOAD_CHUNKS:
+        pieces = list(pieces)
+        if client := store_joins.store_client(pieces):
+            return store_joins.copy_as_multipart(client, file.target, pieces)
     blocks = (block for piece in pieces for block in files.read(piece.path, 0, piece.size_bytes))
     files.put(file.target, blocks, file.file_bytes, file.staging, file.block_bytes)
 
 
-def copy_as_multipart(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
-    """Let the store join the pieces. That takes boto3, and pieces of the store's least size."""
-    pieces = list(pieces)
-    try:
-        import boto3
-    except ImportError:
-        return append_pieces(files, file, pieces)
-    if any(piece.size_bytes < MIN_UPLOAD_CHUNK_BYTES for piece in pieces[:-1]):
-        return append_pieces(files, file, pieces)
-    return complete_multipart(boto3.client("s3"), file.target, pieces)
-
-
-def complete_multipart(client: Any, target: str, pieces: list[Piece]) -> None:
-    """Open an upload, copy each piece into it and commit it from the tags; abort on failure."""
-
-    def address(path: str) -> dict[str, str]:
-        _, bucket, key = split_location(path)
-        return {"Bucket": bucket, "Key": key[1:]}
-
-    def copy(number: int, piece: Piece) -> dict[str, Any]:
-        reply = client.upload_part_copy(**upload, PartNumber=number, CopySource=address(piece.path))
-        return {"PartNumber": number, "ETag": reply["CopyPartResult"]["ETag"]}
-
-    upload = address(target)
-    try:
-        upload["UploadId"] = client.create_multipart_upload(**upload)["UploadId"]
-        with ThreadPoolExecutor(_COPY_THREADS) as pool:
-            tags = list(pool.map(copy, range(1, len(pieces) + 1), pieces))
-        client.complete_multipart_upload(**upload, MultipartUpload={"Parts": tags})
-    except Exception as error:
-        if "UploadId" in upload:
-            client.abort_multipart_upload(**upload)
-        raise OSError(f"the upload to {target} was aborted: {error}") from error
-
-
-def concat_blocks(
-    spark: SparkSession, joined: str, paths: Iterator[str], block_bytes: int | None
-) -> None:
-    """Have a Hadoop file system join the files at ``paths`` into the new file ``joined``."""
-    system, target = hadoop_path(spark, joined)
-    gateway = spark.sparkContext._gateway
-    path_class = gateway.jvm.org.apache.hadoop.fs.Path
-    block_bytes = block_bytes or system.getDefaultBlockSize(target)
-    system.create(target, True, 4096, system.getDefaultReplication(target), block_bytes).close()
-    while some := list(islice(paths, _PIECES_PER_CALL)):
-        sources = gateway.new_array(path_class, len(some))
-        for index, path in enumerate(some):
-            sources[index] = path_class(path)
-        system.concat(target, sources)
-
-
-def _join_in_order(pieces: DataFrame, join: Callable, tasks: int, digest: bool) -> DataFrame:
-    """Hand each file's pieces to ``join`` as a stream of names."""
-    fields = pieces.selectExpr(
-        *Target._fields, "size_bytes", "string(NULL) AS md5", "string(NULL) AS error"
-    ).schema.toNullable()
-
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        files = Files()
-        for key, rows in groupby(rows_of(batches), itemgetter(*Target._fields)):
-            file = Target(*key)
-            try:
-                join(files, file, (Piece(row["path"], row["size_bytes"]) for row in rows))
-                yield *file, *_inspect(files, file.target, file.file_bytes, digest), None
-            except FILE_ERRORS as error:
-                yield *file, None, None, describe(error)
-
-    return (
-        pieces.repartition(tasks, "target")
-        .sortWithinPartitions("target", "dst_offset")
-        .mapInArrow(lambda batches: batches_of(outcomes(batches), to_arrow_schema(fields)), fields)
-    )
+def _join_files(rows: Iterator[dict], digest: bool) -> Iterator[tuple]:
+    files, piece_columns = Files(), itemgetter(*Piece._fields)
+    for key, pieces in groupby(rows, itemgetter(*Target._fields)):
+        file = Target(*key)
+        try:
+            join_file(files, file, (Piece(*piece_columns(piece)) for piece in pieces))
+            yield *file, *_inspect(files, file.target, file.file_bytes, digest), None
+        except FILE_ERRORS as error:
+            yield *file, None, None, describe(error)
+
 
+def _join_on_name_node(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
+    """A flag tells a repeated task that the pieces are gone because they were joined."""
+    joined = _joined_path(file)
+    if not files.info(f"{joined}.done").is_file:
+        store_joins.link_blocks(files, joined, pieces, file.block_bytes)
+        _inspect(files, joined, file.file_bytes)
+        files.touch(f"{joined}.done")
+    if files.info(joined).is_file:
+        files.move(joined, file.target)
 
-def _write_at_offsets(pieces: DataFrame) -> DataFrame:
-    def write(files: Files, path: str, size_bytes: int, joined: str, offset: int) -> None:
-        descriptor = os.open(files.resolve(joined)[1], os.O_WRONLY | os.O_CREAT, 0o666)
-        with open(descriptor, "wb") as sink:
-            sink.seek(offset)
-            sink.writelines(files.read(path, 0, size_bytes))
 
-    written = try_each_row(pieces, write, [*Piece._fields, "joined", "dst_offset"])
-    return summarize(written, [*Target._fields, "joined"], error="min(error)")
+def _write_at_offset(files: Files, piece: Any) -> None:
+    blocks = files.read(piece.path, 0, piece.size_bytes)
+    files.write_at(_joined_path(piece), piece.dst_offset, blocks)
 
 
-def _concat_on_namenode(pieces: DataFrame) -> DataFrame:
-    """Only the JVM can make this call, so the application's own process makes it.
+def _publish(files: Files, file: Any, digest: bool) -> tuple[int, str | None]:
+    """The file keeps its staged name too.
 
-    It sees names only, a partition at a time, and only those of files too large for one task.
+    So a late or repeated writer only repeats bytes that are already there, instead of starting a
+    new file with holes.
     """
-    ordered = pieces.where("size_bytes > 0").orderBy("joined", "dst_offset")
-    names = ordered.select("joined", "block_bytes", "path").toLocalIterator()
-    files = pieces.select(*Target._fields, "joined").distinct()
-    error = F.lit(None).cast("string")
-    for (joined, block_bytes), rows in groupby(names, itemgetter("joined", "block_bytes")):
-        try:
-            concat_blocks(pieces.sparkSession, joined, (row.path for row in rows), block_bytes)
-        except (Py4JJavaError, IllegalArgumentException) as cause:
-            error = F.when(F.col("joined") == joined, describe(cause)).otherwise(error)
-    return files.withColumn("error", error)
-
-
-def _publish(joined_files: DataFrame, tasks: int, digest: bool) -> DataFrame:
-    """Rename complete files into place, in a way that a repeated task can do again."""
-
-    def publish(files: Files, joined: str, target: str, size_bytes: int, error: str | None) -> tuple:
-        if error:
-            raise OSError(error)
-        if split_location(joined)[0] == "file":
-            # The file keeps its staged name too, so a late writer repeats bytes that are already
-            # there instead of starting a new file with holes.
-            _inspect(files, joined, size_bytes, digest=False)
-            link = f"{joined}{new_token()}"
-            os.link(files.resolve(joined)[1], files.resolve(link)[1])
-            files.move(link, target)
-        elif files.info(joined).is_file:
-            _inspect(files, joined, size_bytes, digest=False)
-            files.move(joined, target)
-        return _inspect(files, target, size_bytes, digest)
-
-    arguments = ["joined", "target", "file_bytes", "error"]
-    spread = joined_files.repartition(tasks, "target")
-    return try_each_row(spread, publish, arguments, _RESULT).drop("joined")
-
-
-def _inspect(files: Files, path: str, size_bytes: int, digest: bool) -> tuple[int, str | None]:
+    if file.error:
+        raise FileNotFoundError(f"a piece of {file.target} is missing: {file.error}")
+    joined = _joined_path(file)
+    _inspect(files, joined, file.file_bytes)
+    files.link(joined, file.target)
+    return _inspect(files, file.target, file.file_bytes, digest)
+
+
+def _joined_path(file: Any) -> str:
+    """Where a file grows until it is complete."""
+    name = hashlib.md5(file.target.encode(), usedforsecurity=False).hexdigest()
+    return f"{file.staging}/_{name}.joined"
+
+
+def _inspect(
+    files: Files, path: str, size_bytes: int, digest: bool = False
+) -> tuple[int, str | None]:
     found = files.info(path).size
     if found != size_bytes:
         raise OSError(f"{path} holds {found} bytes instead of {size_bytes}")

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.plans.requests import check_requests
 from partflow.plans.transfers import plan_transfers
@@ -11,6 +12,7 @@ from partflow.sources.stores import Store, read_both_stores, read_cluster
 from partflow.sources.tables import read_table
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.engine import carry_out
+from partflow.workspace import temporary_scratch
 
 OUTCOME_SCHEMA = """request_id BIGINT, src_url STRING, dst_url STRING, job STRING, status STRING,
     reason STRING, file_count BIGINT, size_bytes BIGINT, dst_path STRING"""
@@ -33,15 +35,18 @@ def work_off(
     """
     settled = outcomes.read().where("status != 'failed'").select("request_id")
     requests = check_requests(deliveries).join(settled, "request_id", "left_anti")
-    plan = plan_transfers(requests, store.listing, cluster_listing)
-    shares = max(1, math.ceil(plan.ready_bytes / commit_bytes))
-    first_batch = (outcomes.last_batch() or 0) + 1
-    for share in range(shares):
-        part = plan.where(f"pmod(xxhash64(request_id), {shares}) = {share}")
-        outcomes.commit(first_batch + share, carry_out(part, store, destination).outcomes())
-
-
-def run_transfer_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    with temporary_scratch(deliveries.sparkSession):
+        plan = plan_transfers(requests, store.listing, cluster_listing)
+        shares = max(1, math.ceil(plan.ready_bytes / commit_bytes))
+        first_batch = (outcomes.last_batch() or 0) + 1
+        for share in range(shares):
+            part = plan.where(F.pmod(F.xxhash64("request_id"), shares) == share)
+            outcomes.commit(first_batch + share, carry_out(part, store, destination).outcomes())
+
+
+def run_transfer_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Validate and carry out every request, and report its job, status and what it wrote.
 
     Run again with the same ``folder``, it goes on where it stopped.

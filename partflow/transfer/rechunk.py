@@ -3,21 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.functions.names import part_name
-from partflow.functions.sizes import Cut, ceil_div
-from partflow.operators.frames import derive, summarize
-from partflow.operators.ranges import cut_spans
-from partflow.plans.requests import read_requests
-from partflow.plans.transfers import plan_transfers
+from partflow.functions.sizes import ceil_div, int_div
+from partflow.operators.ranges import Cut, cut_spans
+from partflow.plans.requests import read_downloads
+from partflow.plans.transfers import Job, plan_transfers
 from partflow.sources.stores import Store, read_object_store
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.writer import Writer
 
-# A member is cut wherever a chunk ends inside it.
-_PHASE = "bytes_before % chunk_bytes"
-_AT_CHUNK_ENDS = Cut("chunk_bytes", ceil_div(f"{_PHASE} + size_bytes", "chunk_bytes"), _PHASE)
-
 
 def rechunk(downloads: DataFrame, store: Store, destination: Destination) -> DataFrame:
     """Cut each joined directory download's members, end to end, into files of ``chunk_bytes``.
@@ -25,35 +21,21 @@ def rechunk(downloads: DataFrame, store: Store, destination: Destination) -> Dat
     A chunk that lies within one member is written directly. One that spans members is staged
     piece by piece and joined, so no task ever gathers the bytes of a chunk.
     """
-    plan = plan_transfers(downloads, store.listing).only("download_directory_to_file")
-    plan = replace(plan, jobs=derive(plan.jobs, status="replace(status, 'uneven', 'ready')"))
-    spans = cut_spans(plan.numbered_sources().where("size_bytes > 0"), _AT_CHUNK_ENDS)
-    pieces = derive(
-        store.hand_out(spans),
-        chunk_no="(bytes_before + range_start) DIV chunk_bytes",
-        dst_offset="(bytes_before + range_start) % chunk_bytes",
-    )
-    pieces = derive(pieces, file_bytes="least(chunk_bytes, source_bytes - chunk_no * chunk_bytes)")
-    pieces = derive(
-        pieces,
-        name=part_name("chunk_no"),
-        staged_name="IF(range_bytes = file_bytes, NULL, concat_ws('-', chunk_no, dst_offset))",
-        file_pieces="least(source_count, file_bytes)",
-    )
+    plan = plan_transfers(downloads, store.listing).only(Job.DOWNLOAD_DIRECTORY_TO_FILE)
+    plan = replace(plan, jobs=plan.jobs.replace("uneven", "ready", subset="status"))
+    members = plan.numbered_sources().where("size_bytes > 0")
 
     writer = Writer(downloads.sparkSession, destination)
-    receipts = writer.write(pieces)
+    receipts = writer.write(_as_pieces(store.distribute(cut_spans(members, _at_chunk_ends()))))
     files = writer.join(receipts)
-    writer.finish(plan.ready, marked="true")
+    writer.finish(plan.ready, marked=True)
     writer.raise_on_failure()
 
-    origins = summarize(
-        receipts,
-        ["request_id", "target_url", "chunk_no"],
-        member_count="count(*)",
-        first_member="min(url)",
+    origins = receipts.groupBy("request_id", "target_url", "chunk_no").agg(
+        F.count("*").alias("member_count"), F.min("url").alias("first_member")
     )
-    return files.join(origins.withColumnRenamed("target_url", "url"), ["request_id", "url"]).select(
+    chunks = files.join(origins.withColumnRenamed("target_url", "url"), ["request_id", "url"])
+    return chunks.select(
         "request_id", "chunk_no", "size_bytes", "md5", "member_count", "first_member"
     )
 
@@ -61,7 +43,32 @@ def rechunk(downloads: DataFrame, store: Store, destination: Destination) -> Dat
 def rechunk_directory(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write block-aligned chunks for every request to join a directory; reports on each chunk."""
     return rechunk(
-        read_requests(spark, data_dir).where("direction = 'download' AND concat"),
+        read_downloads(spark, data_dir).where("concat"),
         read_object_store(spark, data_dir),
         stand_in(spark, "rechunk_directory", folder),
     )
+
+
+def _at_chunk_ends() -> Cut:
+    """A member is cut wherever a chunk ends inside it."""
+    chunk_bytes = F.col("chunk_bytes")
+    phase = F.col("bytes_before") % chunk_bytes
+    return Cut(chunk_bytes, ceil_div(phase + F.col("size_bytes"), chunk_bytes), phase)
+
+
+def _as_pieces(ranges: DataFrame) -> DataFrame:
+    chunk_bytes = F.col("chunk_bytes")
+    position = F.col("bytes_before") + F.col("range_start")
+    chunk_no, offset = int_div(position, chunk_bytes), position % chunk_bytes
+    file_bytes = F.least(chunk_bytes, F.col("source_bytes") - (position - offset))
+    return ranges.withColumns(
+        {
+            "chunk_no": chunk_no,
+            "name": part_name(chunk_no),
+            "staged_name": F.when(F.col("range_bytes") < file_bytes, position.cast("string")),
+            "dst_offset": offset,
+            "file_bytes": file_bytes,
+            # An upper bound is enough to choose how the chunk is joined.
+            "file_pieces": F.least("source_count", file_bytes),
+        }
+    )

@@ -1,0 +1,97 @@
+"""Let a store join staged pieces itself, so that their bytes do not pass through a task again."""
+
+import logging
+import os
+import shutil
+import subprocess
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
+
+from partflow.conventions import MIN_UPLOAD_CHUNK_BYTES
+from partflow.sources.files import Files, split_location
+from partflow.workspace import escape_glob
+
+_COPY_THREADS = 16
+_PIECES_PER_CALL = 500
+
+
+class Piece(NamedTuple):
+    """A staged file, and its offset in the joined one."""
+
+    path: str
+    size_bytes: int
+    dst_offset: int
+
+
+def hadoop_command() -> str | None:
+    """The Hadoop client of this machine. Arrow's HDFS support needs one to be installed anyway."""
+    home = os.environ.get("HADOOP_HOME")
+    return (home and shutil.which("hadoop", path=f"{home}/bin")) or shutil.which("hadoop")
+
+
+def link_blocks(files: Files, joined: str, pieces: Iterable[Piece], block_bytes: int | None) -> None:
+    """Have HDFS move the blocks of the pieces into the file ``joined``; no byte is copied.
+
+    Each call is atomic and uses its pieces up. A repeated task therefore sees from the size of
+    ``joined`` how far its predecessor came, and goes on from there.
+    """
+    joined_bytes = files.info(joined).size
+    if joined_bytes is None:
+        files.touch(joined, block_bytes)
+    waiting = (p.path for p in pieces if p.size_bytes and p.dst_offset >= (joined_bytes or 0))
+    for paths in _in_calls(waiting):
+        if len(paths) == 1:
+            files.move(paths[0], joined)
+            continue
+        command = [hadoop_command(), "fs", "-concat", *map(escape_glob, [joined, *paths])]
+        result = subprocess.run(command, capture_output=True, text=True, check=False)
+        if result.returncode:
+            raise OSError(f"cannot join {joined}: {result.stderr.strip()}")
+
+
+def store_client(pieces: list[Piece]) -> Any | None:
+    """A client that can join these pieces in the store. That takes boto3, and large pieces."""
+    if any(piece.size_bytes < MIN_UPLOAD_CHUNK_BYTES for piece in pieces[:-1]):
+        return None
+    try:
+        import boto3
+    except ImportError:
+        logging.getLogger(__name__).warning("without boto3, one task has to send each object")
+        return None
+    return boto3.client("s3")
+
+
+def copy_as_multipart(client: Any, target: str, pieces: list[Piece]) -> None:
+    """Open an upload, copy each piece into it and commit it from the tags; abort on failure."""
+
+    def address(path: str) -> dict[str, str]:
+        _, bucket, key = split_location(path)
+        return {"Bucket": bucket, "Key": key.removeprefix("/")}
+
+    def copy(number: int, piece: Piece) -> dict[str, Any]:
+        reply = client.upload_part_copy(**upload, PartNumber=number, CopySource=address(piece.path))
+        return {"PartNumber": number, "ETag": reply["CopyPartResult"]["ETag"]}
+
+    upload = address(target)
+    try:
+        upload["UploadId"] = client.create_multipart_upload(**upload)["UploadId"]
+        with ThreadPoolExecutor(_COPY_THREADS) as pool:
+            tags = list(pool.map(copy, range(1, len(pieces) + 1), pieces))
+        client.complete_multipart_upload(**upload, MultipartUpload={"Parts": tags})
+    except Exception as error:
+        if "UploadId" in upload:
+            client.abort_multipart_upload(**upload)
+        raise OSError(f"the upload to {target} was aborted: {error}") from error
+
+
+def _in_calls(paths: Iterable[str]) -> Iterator[list[str]]:
+    """Group paths into calls. The command wants two sources, so none is left over on its own."""
+    held: list[str] = []
+    for path in paths:
+        held.append(path)
+        if len(held) == _PIECES_PER_CALL + 2:
+            yield held[:-2]
+            held = held[-2:]
+    if held:
+        yield held

@@ -3,32 +3,34 @@
 import logging
 from collections import Counter
 from functools import partial, reduce
+from typing import Any
 
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER
-from partflow.functions.names import SELF_NAME, to_disk_name
-from partflow.functions.sizes import Cut
-from partflow.operators.frames import derive, summarize
-from partflow.operators.joins import join_lookup, with_prefixes
-from partflow.operators.ranges import cut_spans
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize_and_measure
+from partflow.operators.prefixes import with_prefixes
+from partflow.operators.ranges import Cut, cut_spans
 from partflow.operators.tasks import task_count, try_each_row
 from partflow.settings import TASK_FILES
 from partflow.sources.files import Files
+from partflow.sources.mounts import SELF_NAME
 from partflow.sources.stores import Store
+from partflow.transfer import joining
 from partflow.transfer.destinations import Destination
-from partflow.transfer.joining import METHODS, choose_method, join_pieces
-from partflow.workspace import checkpoint_and_tally
 
 _LOG = logging.getLogger(__name__)
 
-FILE_COLUMNS = ("request_id", "target_url AS url", "target AS path", "size_bytes", "md5")
-
-_OPTIONAL_COLUMNS = {
-    "block_bytes": "bigint(NULL)",
+_FILE_COLUMNS = ("request_id", "target_url AS url", "target AS path", "size_bytes", "md5")
+_PLACE = ["request_id", "dst_url", "name", "is_folder"]
+_SOURCE = ["content", "src_path", "range_start", "size_bytes"]
+# What a piece without these columns is taken to have.
+_PIECE_DEFAULTS = {
     "name": "string(NULL)",
     "is_folder": "false",
+    "block_bytes": "bigint(NULL)",
     "staged_name": "string(NULL)",
     "dst_offset": "0L",
     "file_bytes": "0L",
@@ -43,20 +45,20 @@ class TransferError(OSError):
 class Writer:
     """Writes the files of many requests at once, and keeps one request's failure to itself.
 
-    Every step is idempotent within its tasks and ends in a checkpoint of its receipts. A lost
+    Every step is idempotent within its tasks and ends in a stored table of its receipts. A lost
     executor therefore repeats part of the current step at most, and never an earlier one whose
     staged files may be gone.
     """
 
     def __init__(self, spark: SparkSession, destination: Destination) -> None:
-        self.destination = destination
         self._spark = spark
-        self._tally: Counter[str] = Counter()
-        self._staged: list[DataFrame] = []
+        self._destination = destination
+        self._counts: Counter[str] = Counter()
+        self._crowding: list[DataFrame] = []
         self._errors: list[DataFrame] = []
 
     def write(self, pieces: DataFrame) -> DataFrame:
-        """Write each range that a store handed out as a file, and return the receipts.
+        """Write each range that a store distributed as a file, and return the receipts.
 
         Besides ``request_id`` and ``dst_url``, a piece may have these columns:
 
@@ -66,38 +68,38 @@ class Writer:
         - ``block_bytes``: the block size, where the file system has one.
         - ``is_folder``: see :func:`flag_folders`.
 
-        A receipt adds ``path``, ``size_bytes``, ``md5`` and ``error``.
+        A receipt adds the piece's ``path``, ``size_bytes``, ``md5`` and ``error``, and its file's
+        ``target_url`` and ``target`` path.
         """
-        arguments = ["path", "staging", "block_bytes", "content", "src_path", "range_start", "size_bytes"]
-        placed = derive(self.locate(pieces), size_bytes="range_bytes")
-        receipts = derive(
-            try_each_row(placed, _write_piece, arguments, {"md5": str}),
-            method=f"IF(staged_name IS NULL, NULL, {choose_method(self._spark)})",
+        absent = [name for name in _PIECE_DEFAULTS if name not in pieces.columns]
+        filled = {name: F.expr(_PIECE_DEFAULTS[name]) for name in absent}
+        receipts = try_each_row(
+            pieces.withColumns(filled | {"size_bytes": F.col("range_bytes")}),
+            partial(_write_piece, destination=self._destination),
+            [*_PLACE, "staged_name", "block_bytes", *_SOURCE],
+            "staging STRING, target STRING, path STRING, md5 STRING",
+        ).withColumns(
+            {
+                "target_url": F.concat_ws("/", "dst_url", "name"),
+                "is_large": joining.is_large(self._spark),
+            }
         )
+        is_staged = F.isnotnull("staged_name")
+        # These may be too many for the one task that drops their request's staging folder.
+        crowds = is_staged & F.isnull("error") & (F.col("is_large") | F.isnotnull("name"))
         receipts = self._settle(
             receipts,
-            staged="count(method)",
-            staged_bytes="sum(IF(method IS NULL, 0, size_bytes))",
-            **{method: f"count_if(method = '{method}')" for method in METHODS},
+            staged=F.count("staged_name"),
+            staged_bytes=F.sum(F.when(is_staged, F.col("size_bytes"))),
+            at_offsets=F.count_if(is_staged & joining.is_joined_at_offsets()),
+            crowding=F.count_if(crowds),
         )
-        self._staged.append(receipts.where("method IS NOT NULL").select("request_id", "path"))
+        self._crowding.append(receipts.where(crowds).select("request_id", "path"))
         return receipts
 
     def restore(self, files: DataFrame, store: Store) -> DataFrame:
         """Put the ``files`` that a destination already holds into its stand-in, by ``name``."""
-        wanted = ("request_id", "dst_url", "name", "is_folder", "url", "src_path", "size_bytes")
-        return self.write(store.hand_out(cut_spans(files.select(*wanted), Cut.whole())))
-
-    def locate(self, pieces: DataFrame) -> DataFrame:
-        """Add where pieces belong: ``target_url`` and ``target`` for their file, and ``path``."""
-        absent = {k: sql for k, sql in _OPTIONAL_COLUMNS.items() if k not in pieces.columns}
-        below = f"'/' || {to_disk_name('name')} || IF(is_folder, '/{SELF_NAME}', '')"
-        files = derive(
-            self.destination.place(derive(pieces, **absent)),
-            target_url="concat_ws('/', dst_url, name)",
-            target=f"dst_path || coalesce({below}, '')",
-        )
-        return derive(files, path="coalesce(staging || '/' || staged_name, target)").drop("dst_path")
+        return self.write(store.distribute(cut_spans(files, Cut.whole())))
 
     def join(self, receipts: DataFrame, digest: bool = True) -> DataFrame:
         """Join the staged pieces of requests that have not failed, and return all finished files.
@@ -106,68 +108,76 @@ class Writer:
         a joined file takes one sequential read; without ``digest`` it is null.
         """
         receipts = self._without_failed(receipts)
-        files = receipts.where("method IS NULL").selectExpr(*FILE_COLUMNS)
-        tasks = task_count(self._spark, self._tally["staged"], self._tally["staged_bytes"])
-        joined = [
-            join_pieces(receipts.where(f"method = '{method}'"), method, tasks, digest)
-            for method in METHODS
-            if self._tally[method]
-        ]
+        whole_files = receipts.where("staged_name IS NULL").selectExpr(*_FILE_COLUMNS)
+        staged, at_offsets = receipts.where("staged_name IS NOT NULL"), joining.is_joined_at_offsets()
+        tasks = task_count(self._spark, self._counts["staged"], self._counts["staged_bytes"])
+        joined = []
+        if self._counts["at_offsets"]:
+            joined.append(joining.join_at_offsets(staged.where(at_offsets), tasks, digest))
+        if self._counts["staged"] > self._counts["at_offsets"]:
+            joined.append(joining.join_in_order(staged.where(~at_offsets), tasks, digest))
         if not joined:
-            return files
-        settled = self._settle(reduce(DataFrame.unionByName, joined).selectExpr(*FILE_COLUMNS, "error"))
-        return self._without_failed(files.union(settled.drop("error")))
-
-    def remove(self, files: DataFrame, count: int) -> DataFrame:
-        """Remove about ``count`` files, by ``path``, that this run wrote to a folder of its own."""
-        spread = files.repartition(task_count(self._spark, count), "path")
-        remove = partial(Files.remove_own, token=self.destination.token)
-        return self._settle(try_each_row(spread, remove, ["path"]))
+            return whole_files
+        results = reduce(DataFrame.unionByName, joined).selectExpr(*_FILE_COLUMNS, "error")
+        return self._without_failed(whole_files.union(self._settle(results).drop("error")))
+
+    def remove(self, receipts: DataFrame) -> None:
+        """Remove files that this writer wrote to a folder of the run's own."""
+        spread = receipts.select("request_id", "path").repartition(self._tasks(), "path")
+        token = self._destination.token
+        self._settle(
+            try_each_row(spread, lambda files, row: files.remove_own(row.path, token), ["path"])
+        )
 
-    def finish(self, requests: DataFrame, marked: str = "false") -> DataFrame:
-        """Drop each request's staging folder, then mark those that meet ``marked`` as complete.
+    def finish(self, requests: DataFrame, marked: Column | bool = False) -> DataFrame:
+        """Drop each request's staging folder, then write a success marker if it is ``marked``.
 
         A request that failed in any step is aborted: it loses its staged pieces and gets no marker.
         Returns the requests with ``dst_path``, ``marker_path`` and ``error``.
         """
-        if self._tally["staged"] > TASK_FILES.of(self._spark):
-            self.remove(reduce(DataFrame.union, self._staged), self._tally["staged"])
+        if self._counts["crowding"] > TASK_FILES.of(self._spark):
+            self.remove(reduce(DataFrame.union, self._crowding))
         if self._errors:
             requests = join_lookup(requests, self._failures(), ["request_id"], "left")
         else:
-            requests = derive(requests, error="string(NULL)")
-        tasks = task_count(self._spark, self._tally["rows"])
-        placed = self.destination.place(derive(requests, marked=marked).repartition(tasks, "request_id"))
-        seal = partial(_seal, token=self.destination.token)
+            requests = requests.withColumn("cause", F.lit(None).cast("string"))
         sealed = try_each_row(
-            placed.withColumnRenamed("error", "cause"),
-            seal,
-            ["dst_path", "staging", "marked", "cause"],
-            {"marker_path": str},
+            requests.withColumn("marked", F.lit(marked)).repartition(self._tasks(), "request_id"),
+            partial(_seal, destination=self._destination),
+            ["request_id", "dst_url", "marked", "cause"],
+            "dst_path STRING, marker_path STRING",
         )
-        return self._settle(derive(sealed, error="coalesce(cause, error)").drop("cause", "marked", "staging"))
+        first_error = F.coalesce("cause", "error")
+        return self._settle(sealed.withColumn("error", first_error).drop("cause", "marked"))
 
     def raise_on_failure(self) -> None:
         """For jobs whose report has no place for failures: raise if any request failed."""
         if self._errors:
-            count, example = self._failures().selectExpr("count(*)", "min(error)").first()
+            count, example = self._failures().agg(F.count("*"), F.min("cause")).first()
             raise TransferError(f"{count} request(s) failed, for example with {example}")
 
-    def _settle(self, rows: DataFrame, **tallies: str) -> DataFrame:
-        rows, tally = checkpoint_and_tally(rows, rows="count(*)", errors="count(error)", **tallies)
-        self._tally.update(tally)
-        if tally["errors"]:
-            _LOG.warning("%d of %d file operations failed", tally["errors"], tally["rows"])
+    def _settle(self, rows: DataFrame, **counts: Column) -> DataFrame:
+        """Run a step, store its results, and note the requests that failed in it."""
+        rows, measured = materialize_and_measure(
+            rows, operations=F.count("*"), errors=F.count("error"), **counts
+        )
+        self._counts.update(measured)
+        if measured["errors"]:
+            _LOG.warning("%(errors)d of %(operations)d file operations failed", measured)
             self._errors.append(rows.where("error IS NOT NULL").select("request_id", "error"))
         return rows
 
+    def _tasks(self) -> int:
+        return task_count(self._spark, self._counts["operations"])
+
     def _failures(self) -> DataFrame:
-        return summarize(reduce(DataFrame.union, self._errors), ["request_id"], error="min(error)")
+        errors = reduce(DataFrame.union, self._errors)
+        return errors.groupBy("request_id").agg(F.min("error").alias("cause"))
 
     def _without_failed(self, rows: DataFrame) -> DataFrame:
         if not self._errors:
             return rows
-        return join_lookup(rows, self._failures().drop("error"), ["request_id"], "left_anti")
+        return join_lookup(rows, self._failures(), ["request_id"], "left_anti")
 
 
 def flag_folders(files: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -175,35 +185,31 @@ def flag_folders(files: DataFrame, neighbours: DataFrame) -> DataFrame:
 
     An object store allows both 'a' and 'a/b'. A file system does not, so 'a' goes into its folder.
     """
-    nested = neighbours.where("contains(name, '/')").select("request_id", "name")
+    nested = neighbours.select("request_id", "name").where(F.col("name").contains("/"))
     above = with_prefixes(nested, "name", "folder").where("folder != name")
     folders = above.selectExpr("request_id", "folder AS name", "true AS is_folder").distinct()
-    flagged = join_lookup(files, folders, ["request_id", "name"], "left")
-    return derive(flagged, is_folder="is_folder IS TRUE")
-
-
-def _write_piece(
-    files: Files,
-    path: str,
-    staging: str,
-    block_bytes: int | None,
-    content: bytes | None,
-    src_path: str | None,
-    range_start: int,
-    size_bytes: int,
-) -> tuple[str]:
-    blocks = files.read(src_path, range_start, size_bytes) if content is None else [content]
-    return (files.put(path, blocks, size_bytes, staging, block_bytes),)
-
-
-def _seal(
-    files: Files, dst_path: str, staging: str, marked: bool, cause: str | None, token: str
-) -> tuple[str | None]:
-    files.remove_own(staging, token)
-    if cause or not marked:
-        return (None,)
+    return join_lookup(files, folders, ["request_id", "name"], "left", hot_keys=False)
+
+
+def _write_piece(files: Files, piece: Any, destination: Destination) -> tuple[str, ...]:
+    staging = destination.staging(piece.request_id, piece.dst_url)
+    target = destination.target(piece.request_id, piece.dst_url, piece.name, piece.is_folder)
+    path = target if piece.staged_name is None else f"{staging}/{piece.staged_name}"
+    if piece.content is None:
+        blocks = files.read(piece.src_path, piece.range_start, piece.size_bytes)
+    else:
+        blocks = [piece.content]
+    md5 = files.put(path, blocks, piece.size_bytes, staging, piece.block_bytes)
+    return staging, target, path, md5
+
+
+def _seal(files: Files, request: Any, destination: Destination) -> tuple[str, str | None]:
+    dst_path = destination.path(request.request_id, request.dst_url)
+    files.remove_own(destination.staging(request.request_id, request.dst_url), destination.token)
+    if request.cause or not request.marked:
+        return dst_path, None
     marker = f"{dst_path}/{MARKER}"
-    if files.info(marker).type == FileType.Directory:
+    if files.is_folder(marker):
         marker = f"{marker}/{SELF_NAME}"
     files.touch(marker)
-    return (marker,)
+    return dst_path, marker

@@ -1,29 +1,31 @@
-"""The shared folder in which jobs keep checkpoints, scratch files and their own tables."""
+"""The shared folder in which jobs keep intermediate results, stand-ins and their own tables."""
 
+import re
 import tempfile
 import uuid
-from typing import Any
-from urllib.parse import urlsplit
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``, as a full URL.
+    """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if current and (not named or urlsplit(named).path.rstrip("/") + "/" in current):
-        return current
-    if not named and not context.master.startswith("local"):
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="partflow-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="partflow-"))
     return context.getCheckpointDir()
 
 
@@ -34,50 +36,62 @@ def new_token() -> str:
 
 def new_folder(spark: SparkSession, label: str, token: str | None = None) -> str:
     """Name a folder in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/{label}-{token or new_token()}"
+    return qualify(spark, f"{shared_folder(spark)}/{label}-{token or new_token()}")
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Return the session's Hadoop file system for ``path``, and the path as a JVM object."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+def output_folder(spark: SparkSession, label: str, folder: str | None) -> str:
+    """Where a job keeps what it writes: the caller's ``folder``, or else a new shared one."""
+    return qualify(spark, folder) if folder else new_folder(spark, label)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Spell ``path`` out the way Spark reads it, so that Python tasks reach the same place."""
-    system, location = hadoop_path(spark, path)
-    return system.makeQualified(location).toString()
+def scratch_folder(spark: SparkSession) -> str:
+    """Name a new folder for an intermediate result."""
+    parent = _scratch_scope.get() or f"{shared_folder(spark)}/scratch"
+    return f"{parent}/{new_token()}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that are made within the block when it ends.
 
+    DataFrames built in the block may read those results, so they must not outlive it.
+    """
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        system, path = _hadoop_path(spark, folder)
+        system.delete(path, True)
 
-def checkpoint_and_tally(rows: DataFrame, /, **tallies: str) -> tuple[DataFrame, dict[str, int]]:
-    """Checkpoint ``rows`` and take SQL aggregates of them in the same pass; null reads as 0."""
-    observed, observation = _observed(rows, tallies)
-    return checkpoint(observed), observation.get
 
+def qualify(spark: SparkSession, location: str) -> str:
+    """Spell a path out the way Spark reads it, so that Python tasks reach the same place."""
+    system, path = _hadoop_path(spark, location)
+    return system.makeQualified(path).toString()
 
-def save_and_tally(rows: DataFrame, /, **tallies: str) -> tuple[DataFrame, dict[str, int]]:
-    """Like :func:`checkpoint_and_tally`, but through a table in the shared folder.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, which self-joins square.
-    """
-    observed, observation = _observed(rows, tallies)
-    return save_table(observed, new_folder(rows.sparkSession, "pass")), observation.get
+def escape_glob(location: str) -> str:
+    """Keep Hadoop from reading the characters of a path as wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def save_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return the stored table."""
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def list_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a small folder, a file's own name, or nothing if the path does not exist."""
+    system, path = _hadoop_path(spark, location)
+    if not system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
-def _observed(rows: DataFrame, tallies: dict[str, str]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    metrics = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in tallies.items()]
-    return rows.observe(observation, *metrics), observation
+def create_flag(spark: SparkSession, location: str) -> None:
+    """Write an empty file whose existence records that a step is complete."""
+    system, path = _hadoop_path(spark, location)
+    system.create(path, False).close()
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
