@@ -12,8 +12,9 @@ from partflow.functions.names import (
     with_suffix,
 )
 from partflow.functions.sizes import bigint, ceil_div
-from partflow.operators.materialize import materialize_and_measure
-from partflow.plans.downloads import byte_ranges
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import is_small, materialize_and_measure
+from partflow.operators.ranges import Cut, cut_ranges
 from partflow.sources.tables import read_objects, read_table
 
 PERCENTILES = (50, 90, 99)
@@ -21,6 +22,7 @@ PERCENTILES = (50, 90, 99)
 # Quantiles are off by at most 1/2000 of the ranks; distinct counts by about 0.8 % (one sigma).
 _QUANTILE_ACCURACY = 2000
 _SKETCH_LOG_SIZE = 14
+_TRIAL_SHARE = 0.02
 
 
 def prefix_usage(objects: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
@@ -53,16 +55,17 @@ def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_sample(objects: DataFrame, draws: int = 100) -> DataFrame:
     """The ranges of each bucket whose names have the smallest MD5: the same sample everywhere.
 
-    Spark keeps only the best ``draws`` of each task before it shuffles.
+    Spark keeps only the best ``draws`` of each task before it shuffles, but sorts them all to find
+    those. So for a large listing a trial draw comes first. No ticket of the real draw can be worse
+    than the last of a full draw from part of the objects, which rules out nearly all ranges.
     """
-    ticket = F.md5(F.concat_ws(":", child_of("bucket", "object_key"), "chunk_no"))
-    by_ticket = Window.partitionBy("bucket").orderBy(ticket, "object_key", "chunk_no")
-    return (
-        byte_ranges(objects)
-        .withColumn("draw_no", F.row_number().over(by_ticket))
-        .where(F.col("draw_no") <= draws)
-        .select("bucket", "draw_no", "object_key", "range_start", "range_bytes")
-    )
+    objects = objects.select("bucket", "object_key", "size_bytes")
+    if is_small(objects):
+        return _draw(_with_tickets(objects), draws).drop("ticket")
+    trial = _draw(_with_tickets(objects.sample(_TRIAL_SHARE, seed=0)), draws)
+    limits = trial.where(F.col("draw_no") == draws).selectExpr("bucket", "ticket AS worst")
+    candidates = _with_tickets(join_lookup(objects, limits, ["bucket"], "left"))
+    return _draw(candidates.where("worst IS NULL OR ticket <= worst"), draws).drop("ticket")
 
 
 def sample_ranges_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +126,16 @@ def busy_directories(events: DataFrame, percent: int = 1) -> DataFrame:
 def approx_busy_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the directories that change too often to be copied in one pass."""
     return busy_directories(read_table(spark, data_dir, "store_events"))
+
+
+def _with_tickets(objects: DataFrame) -> DataFrame:
+    ticket = F.md5(F.concat_ws(":", child_of("bucket", "object_key"), "range_no"))
+    return cut_ranges(objects, Cut.even(DEFAULT_CHUNK_BYTES)).withColumn("ticket", ticket)
+
+
+def _draw(ranges: DataFrame, draws: int) -> DataFrame:
+    by_ticket = Window.partitionBy("bucket").orderBy("ticket", "object_key", "range_no")
+    drawn = ranges.withColumn("draw_no", F.row_number().over(by_ticket))
+    return drawn.where(F.col("draw_no") <= draws).select(
+        "bucket", "draw_no", "object_key", "range_start", "range_bytes", "ticket"
+    )

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.names import (
@@ -19,7 +19,11 @@ from partflow.functions.names import (
 )
 from partflow.operators.hashing import ordered_md5
 from partflow.operators.joins import join_lookup
-from partflow.operators.materialize import materialize, materialize_and_measure
+from partflow.operators.materialize import (
+    materialize,
+    materialize_and_measure,
+    materialize_if_large,
+)
 from partflow.operators.prefixes import with_prefixes
 from partflow.operators.tasks import map_rows
 from partflow.settings import TASK_ROWS
@@ -76,6 +80,28 @@ def directory_tree_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_digests(read_cluster(spark, data_dir).checksums())
 
 
+def identical_directories(digests: DataFrame) -> DataFrame:
+    """Directories of :func:`tree_digests` whose tree also lies elsewhere, and the first such place.
+
+    Only the top of each repeated tree is reported, not all the directories within it.
+    """
+    digests = materialize(digests.drop("entry_count"))
+    matched = with_group_totals(digests, ["digest"], original=F.min("directory"))
+    repeats = materialize_if_large(matched.where("directory != original").drop("digest"))
+    nested = repeats.withColumn("parent", _parent_of("directory"))
+    tops = join_lookup(nested, repeats.selectExpr("directory AS parent"), ["parent"], "left_anti")
+    return tops.select("directory", "original", "file_count")
+
+
+def find_identical_directories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whole trees that the clusters hold more than once, and that need only one upload."""
+    return identical_directories(directory_tree_digests(spark, data_dir))
+
+
+def _parent_of(directory: str) -> Column:
+    return directory_of(without_suffix(directory, "/"))
+
+
 def _subtrees(leaves: DataFrame) -> DataFrame:
     """For each directory with files: the highest ``subtree`` at or above it that fits a task.
 
@@ -99,7 +125,7 @@ def _subtrees(leaves: DataFrame) -> DataFrame:
 def _as_entries(directories: DataFrame) -> DataFrame:
     """Digested directories, as entries of the directories above them."""
     entries = directories.selectExpr("directory AS url", "digest", "file_count")
-    return entries.withColumn("directory", directory_of(without_suffix("url", "/")))
+    return entries.withColumn("directory", _parent_of("url"))
 
 
 def _digest_large(entries: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from partflow.conventions import (
 )
 from partflow.functions.names import part_name
 from partflow.functions.sizes import ceil_div, int_div
+from partflow.operators.materialize import materialize_if_large
 from partflow.operators.ranges import Cut, cut_ranges
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_objects
@@ -83,10 +84,12 @@ def joinable_directories(objects: DataFrame, block_bytes: int = DEFAULT_BLOCK_BY
     size is not whole blocks, every object offends. Otherwise those of the other sizes do, and the
     first of them is the one with which the directory's second size appears.
     """
-    sizes = objects.groupBy(*_DIRECTORY, "size_bytes").agg(
-        F.count("*").alias("objects"),
-        F.min("object_key").alias("first_key"),
-        F.max("object_key").alias("last_key"),
+    sizes = materialize_if_large(
+        objects.groupBy(*_DIRECTORY, "size_bytes").agg(
+            F.count("*").alias("objects"),
+            F.min("object_key").alias("first_key"),
+            F.max("object_key").alias("last_key"),
+        )
     )
     directories = sizes.groupBy(_DIRECTORY).agg(
         F.sum("objects").alias("object_count"),

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.names import child_of, ends_like_marker
+from partflow.operators.joins import with_group_totals
+from partflow.operators.materialize import materialize_if_large
 from partflow.sources.tables import read_objects, read_table
 
 MIRROR_ROOT = "/mirror/"
 
+_CONTENT = ["object_bytes", "etag"]
+
 
 def mirror_differences(objects: DataFrame, files: DataFrame, root: str = MIRROR_ROOT) -> DataFrame:
     """What has to happen so that ``root`` holds exactly the objects, as ``BUCKET/KEY``."""
@@ -21,6 +25,32 @@ def plan_mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_differences(read_objects(spark, data_dir), files)
 
 
+def local_copies(objects: DataFrame, files: DataFrame, root: str = MIRROR_ROOT) -> DataFrame:
+    """Where each file that the mirror lacks can come from without being downloaded.
+
+    Objects of equal size and tag hold the same bytes. If one of them is already in sync, the
+    others are copied from it ``at_once``. Otherwise the first is downloaded, and the others are
+    copied from it afterwards.
+    """
+    tagged = materialize_if_large(
+        _compare(objects, files, root)
+        .where("object_bytes > 0 AND etag IS NOT NULL")
+        .select("file_path", *_CONTENT, F.isnotnull("action").alias("needed"))
+    )
+    matched = with_group_totals(tagged, _CONTENT, best=F.min(F.struct("needed", "file_path")))
+    return matched.where("needed AND file_path != best.file_path").selectExpr(
+        "file_path",
+        "best.file_path AS copy_from",
+        "object_bytes AS size_bytes",
+        "NOT best.needed AS at_once",
+    )
+
+
+def plan_mirror_local_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the mirror's missing files whose bytes need not cross the network again."""
+    return local_copies(read_objects(spark, data_dir), read_table(spark, data_dir, "file_listing"))
+
+
 def _compare(objects: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Every object and mirror file, with the ``action`` that it needs or null if it is in sync."""
     wanted = objects.withColumn("file_path", F.concat(F.lit(root), child_of("bucket", "object_key")))

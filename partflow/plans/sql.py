@@ -227,3 +227,15 @@ SELECT * FROM (
            o.size_bytes AS object_bytes, f.size_bytes AS file_bytes
     FROM wanted o FULL JOIN present f USING (file_path))
 WHERE action IS NOT NULL"""
+
+LOCAL_COPIES_SQL = f"""WITH {LISTING_TERMS},
+tagged AS (
+    SELECT '/mirror/' || bucket || '/' || object_key AS file_path, o.size_bytes, etag,
+           NOT EXISTS (
+               FROM file_listing f WHERE f.file_path = '/mirror/' || bucket || '/' || object_key
+                AND f.size_bytes = o.size_bytes AND f.modified_at >= o.modified_at) AS needed
+    FROM objects o WHERE size_bytes > 0 AND etag IS NOT NULL)
+SELECT file_path, first_value(file_path) OVER w AS copy_from, size_bytes,
+       NOT first_value(needed) OVER w AS at_once
+FROM tagged WINDOW w AS (PARTITION BY size_bytes, etag ORDER BY needed, file_path)
+QUALIFY needed AND file_path <> copy_from"""

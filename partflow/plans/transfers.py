@@ -68,6 +68,13 @@ class TransferPlan:
         """The jobs that can be carried out."""
         return self.jobs.where("status = 'ready'")
 
+    def preview(self) -> DataFrame:
+        """Each request's ``job`` and ``status``, and the files, chunks and bytes of ready ones."""
+        is_ready = F.col("status") == "ready"
+        work = ("source_count", "chunk_count", "source_bytes")
+        if_ready = (F.when(is_ready, F.col(name)).alias(name) for name in work)
+        return self.jobs.select("request_id", "job", "status", "reason", *if_ready)
+
     def where(self, condition: Column) -> "TransferPlan":
         """The part of the plan whose jobs meet a condition."""
         return replace(self, jobs=self.jobs.where(condition))

@@ -71,7 +71,7 @@ class TableStore(Store):
         self._table = table.select(
             "url",
             byte_size("content").alias("size_bytes"),
-            "block_bytes" if "block_bytes" in table.columns else bigint(None).alias("block_bytes"),
+            _block_bytes(table),
             F.lit(None).cast("string").alias("src_path"),
             "content",
         )
@@ -121,7 +121,7 @@ class FileStore(Store):
     """Real files. Tasks read them at an offset, so only plan rows are ever shuffled."""
 
     def __init__(self, listing: DataFrame) -> None:
-        self.listing = listing.select("url", "size_bytes", "block_bytes", "src_path")
+        self.listing = listing.select("url", "size_bytes", _block_bytes(listing), "src_path")
 
     def checksums(self) -> DataFrame:
         digested = self.digest(cut_spans(self.listing, Cut.whole()), *_DIGESTS)
@@ -169,6 +169,10 @@ def read_both_stores(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(files.unionByName(objects, allowMissingColumns=True))
 
 
+def _block_bytes(files: DataFrame) -> Column | str:
+    return "block_bytes" if "block_bytes" in files.columns else bigint(None).alias("block_bytes")
+
+
 def _digest_content(rows: DataFrame, *algorithms: str) -> DataFrame:
     return rows.withColumns({name: _DIGESTS[name]("content") for name in algorithms}).drop("content")
 

@@ -19,8 +19,14 @@ _ARRIVAL = {
 }
 # A long backlog is worked off in more batches, so that a stop loses little.
 _MOST_FILES_PER_BATCH = 20_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state outgrows the heap. So it is kept on disk, unless the session says else.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(
@@ -61,7 +67,7 @@ def start(
         .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _with_defaults(stream.sparkSession, _STATE_DEFAULTS):
         return writer.start()
 
 
@@ -71,16 +77,16 @@ def skip_batch(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark, state outgrows the heap. So streams use RocksDB unless told otherwise."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _cut_up(table: DataFrame, arrival: str, folder: str, batches: int) -> str:

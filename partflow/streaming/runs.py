@@ -43,8 +43,10 @@ def track_progress(
         winners.commit(batch_no, _new_winners(winners, batch))
         progress.commit(batch_no, _new_progress(progress, winners.changes(batch_no), batch, runs))
 
-    news = receipts.select(*ATTEMPT, "status", "range_bytes", "logged_at").dropDuplicates(ATTEMPT)
-    return start(news, folder, handle, every)
+    # Only failures are counted one by one, so only they need state to tell repeats from news.
+    reports = receipts.select(*ATTEMPT, "status", "range_bytes", "logged_at")
+    new_failures = reports.where(is_failure()).dropDuplicates(ATTEMPT)
+    return start(new_failures.union(reports.where(~is_failure())), folder, handle, every)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize_if_large
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import ATTEMPT, each_once, is_failure
+from partflow.telemetry.receipts import ATTEMPT, CHUNK, each_once, is_failure, is_ok
 
 
 def stragglers(receipts: DataFrame, factor: int = 3, least_copies: int = 10) -> DataFrame:
@@ -55,7 +55,7 @@ def failure_rates(receipts: DataFrame, nodes: DataFrame) -> DataFrame:
         receipts.where("node_id IS NOT NULL"),
         "node_id",
         is_failure().alias("failed"),
-        F.when(is_failure(), error_kind()).alias("error"),
+        F.when(is_failure(), _error_kind()).alias("error"),
     )
     errors = attempts.groupBy("node_id", "error").agg(
         F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
@@ -89,7 +89,34 @@ def node_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_rates(receipts, read_table(spark, data_dir, "cluster_nodes"))
 
 
-def error_kind() -> Column:
+def retry_results(receipts: DataFrame) -> DataFrame:
+    """Per kind of error: the failures, how many a later attempt made good, and the time lost."""
+    lost = F.greatest(micros_between("started_at", "ended_at"), F.lit(0))
+    failures = each_once(
+        receipts.where(is_failure()),
+        F.coalesce(_error_kind(), F.lit("unknown")).alias("error"),
+        lost.alias("lost_micros"),
+    )
+    successes = receipts.where(is_ok()).groupBy(CHUNK).agg(F.max("attempt").alias("last_success"))
+    successes = join_lookup(successes, failures, CHUNK, "left_semi", hot_keys=False)
+    return (
+        failures.join(successes, CHUNK, "left")
+        .groupBy("error")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_if(F.col("last_success") > F.col("attempt")).alias("recovered"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.sum(F.col("lost_micros") / SECOND).alias("lost_seconds"),
+        )
+    )
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show after which errors it pays to try a chunk again, and what each kind has cost."""
+    return retry_results(read_table(spark, data_dir, "chunk_receipts"))
+
+
+def _error_kind() -> Column:
     """The first line of a receipt's error, lower-cased and trimmed; null if nothing is left."""
     first_line = F.substring_index("error_text", "\n", 1)
     return F.nullif(F.trim(F.lower(first_line)), F.lit(""))

@@ -1,4 +1,4 @@
-"""Where copies came from, and which locations hold the same data."""
+"""Where copies came from, which locations hold the same data, and who else wrote to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +73,29 @@ def replica_sets(runs: DataFrame) -> DataFrame:
 def group_replica_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many copies of each data set the two stores have received."""
     return replica_sets(read_table(spark, data_dir, "transfer_runs"))
+
+
+def racing_runs(runs: DataFrame) -> DataFrame:
+    """Runs during which other runs wrote to the same URL, with the number of those.
+
+    A run overlaps all that start before it ends, less those that end before it starts. Both are
+    running counts on the URL's timeline, so runs are never paired. A run without an end goes on.
+    """
+    bounds = runs.where("ended_at IS NULL OR ended_at > started_at").selectExpr(
+        "run_id", "dst_url", "stack(2, started_at, 1, ended_at, 0) AS (instant, starts)"
+    )
+    starts = F.col("starts")
+    timeline = with_preceding(
+        bounds.withColumn("never", F.isnull("instant")),
+        ["dst_url"],
+        ["never", "instant", "starts", "run_id"],
+        sums={"started": starts, "ended": 1 - starts},
+    )
+    overlapping = F.when(starts == 1, -F.col("ended")).otherwise(F.col("started"))
+    counted = timeline.groupBy("run_id", "dst_url").agg((F.sum(overlapping) - 1).alias("rival_count"))
+    return counted.where("rival_count > 0")
+
+
+def find_racing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs whose destination may mix the chunks of several transfers."""
+    return racing_runs(read_table(spark, data_dir, "transfer_runs"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from partflow.conventions import DEFAULT_CHUNK_BYTES, MAX_UPLOAD_CHUNKS, MIB
 from partflow.functions.digests import chunked_etag, clean_tag, is_valid_tag
 from partflow.functions.names import direction_of, on_cluster
-from partflow.operators.joins import join_lookup
+from partflow.operators.joins import join_lookup, with_group_totals
+from partflow.operators.materialize import materialize_if_large
 from partflow.operators.running import with_preceding
 from partflow.sources.tables import read_table
 
@@ -175,21 +176,24 @@ def audit_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_chunks(receipts: DataFrame) -> DataFrame:
     """Chunks whose successful attempts report different, well-formed tags.
 
-    One aggregation finds those few chunks. Only their receipts are then looked at one by one.
+    Few chunks succeed twice. A pass over numbers alone finds them, and only their tags are compared.
     """
-    tagged = receipts.where(is_ok()).select(*ATTEMPT, clean_tag("etag").alias("tag"))
-    tagged = tagged.where(is_valid_tag("tag"))
-    chunks = tagged.groupBy(CHUNK).agg(
-        F.min_by("tag", "attempt").alias("first_tag"), (F.min("tag") < F.max("tag")).alias("differ")
+    successes = receipts.where(is_ok()).select(*ATTEMPT, "etag")
+    chunks = successes.groupBy(CHUNK).agg((F.min("attempt") < F.max("attempt")).alias("twice"))
+    suspects = join_lookup(successes, chunks.where("twice"), CHUNK, "left_semi")
+    versions = materialize_if_large(
+        suspects.groupBy(*CHUNK, clean_tag("etag").alias("tag")).agg(
+            F.count_distinct("attempt").alias("attempts"), F.min("attempt").alias("attempt")
+        )
     )
-    attempts = join_lookup(tagged, chunks.where("differ").drop("differ"), CHUNK).distinct()
-    contradiction = F.when(F.col("tag") != F.col("first_tag"), F.col("attempt"))
-    return attempts.groupBy(CHUNK).agg(
-        F.count("*").alias("ok_attempts"),
-        F.count_distinct("tag").alias("tag_count"),
-        F.min("first_tag").alias("first_tag"),
-        F.min(contradiction).alias("first_conflict_attempt"),
+    valid = with_group_totals(versions.where(is_valid_tag("tag")), CHUNK, lowest=F.min("attempt"))
+    judged = valid.groupBy(CHUNK).agg(
+        F.sum("attempts").alias("ok_attempts"),
+        F.count("*").alias("tag_count"),
+        F.min_by("tag", "attempt").alias("first_tag"),
+        F.min(F.nullif("attempt", "lowest")).alias("first_conflict_attempt"),
     )
+    return judged.where("tag_count > 1")
 
 
 def find_conflicting_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,25 @@ fits AS (
 SELECT direction, node_type, count(*) AS sample_count, a AS latency_seconds, b AS seconds_per_mib,
        sqrt(avg(pow(y - a - b * x, 2))) AS rmse
 FROM samples LEFT JOIN fits USING (direction, node_type) GROUP BY direction, node_type, a, b"""
+
+RETRY_RESULTS_SQL = """
+WITH failures AS (
+    SELECT DISTINCT *, EXISTS (
+               FROM chunk_receipts later
+               WHERE (later.run_id, later.chunk_no) = (r.run_id, r.chunk_no)
+                 AND later.attempt > r.attempt AND later.status = 'ok') AS made_good
+    FROM chunk_receipts r WHERE status IN ('failed', 'lost'))
+SELECT coalesce(nullif(trim(lower(split_part(error_text, chr(10), 1)), ' '), ''), 'unknown') error,
+       count(*) AS failures, count(*) FILTER (made_good) AS recovered,
+       count(DISTINCT run_id) AS run_count,
+       sum(greatest(epoch_us(ended_at) - epoch_us(started_at), 0) / 1e6) AS lost_seconds
+FROM failures GROUP BY ALL"""
+
+RACING_RUNS_SQL = """
+WITH spans AS (
+    SELECT run_id, dst_url, started_at, coalesce(ended_at, 'infinity') AS ends
+    FROM transfer_runs WHERE ended_at IS NULL OR ended_at > started_at)
+SELECT a.run_id, dst_url, count(*) AS rival_count
+FROM spans a JOIN spans b USING (dst_url)
+WHERE a.run_id <> b.run_id AND a.started_at < b.ends AND b.started_at < a.ends
+GROUP BY ALL"""

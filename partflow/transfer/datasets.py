@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.names import name_of, part_name
-from partflow.functions.sizes import bigint
 from partflow.operators.materialize import materialize
 from partflow.operators.ranges import Cut, cut_spans
 from partflow.operators.tasks import for_each_row, task_count
@@ -78,7 +77,6 @@ def _data_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         F.col("src_path").alias("url"),
         "src_path",
         "size_bytes",
-        bigint(None).alias("block_bytes"),
     )
     return files.where(~F.col("name").rlike(_SKIPPED))
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partflow.plans.requests import check_requests
+from partflow.plans.requests import check_requests, read_requests
 from partflow.plans.transfers import plan_transfers
 from partflow.sources.stored import StoredTable
 from partflow.sources.stores import Store, read_both_stores, read_cluster
@@ -61,3 +61,13 @@ def run_transfer_requests(
         outcomes,
     )
     return outcomes.read().select("request_id", "job", "status", "file_count", "size_bytes")
+
+
+def preview_transfer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the whole queue: each request's job, and what it would move or why it cannot."""
+    plan = plan_transfers(
+        read_requests(spark, data_dir),
+        read_both_stores(spark, data_dir).listing,
+        read_cluster(spark, data_dir).listing,
+    )
+    return plan.preview()

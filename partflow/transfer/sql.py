@@ -99,6 +99,24 @@ SELECT request_id, j.job, coalesce(j.status, 'invalid') AS status,
 FROM checked LEFT JOIN jobs j USING (request_id) LEFT JOIN done USING (request_id)
 LEFT JOIN counts USING (request_id)"""
 
+REQUEST_PREVIEW_SQL = f"""WITH {JOB_TERMS},
+reads AS (
+    SELECT request_id, count(*) AS n
+    FROM (SELECT request_id FROM members UNION ALL SELECT request_id FROM upload_sources)
+    GROUP BY ALL),
+cuts AS (
+    SELECT request_id, count(*) AS n
+    FROM (SELECT request_id FROM members UNION ALL SELECT request_id FROM object_chunks
+          UNION ALL SELECT request_id FROM sent_chunks)
+    GROUP BY ALL),
+ready AS (
+    SELECT request_id, coalesce(reads.n, 1) AS source_count, coalesce(cuts.n, 0) AS chunk_count,
+           size_bytes AS source_bytes
+    FROM done LEFT JOIN reads USING (request_id) LEFT JOIN cuts USING (request_id))
+SELECT request_id, job, coalesce(replace(status, 'done', 'ready'), 'invalid') AS status, reason,
+       source_count, chunk_count, source_bytes
+FROM checked LEFT JOIN jobs USING (request_id) LEFT JOIN ready USING (request_id)"""
+
 RECHUNKED_DIRECTORIES_SQL = f"""WITH {REQUEST_TERMS},
 placed AS (
     SELECT *, sum(size) OVER (PARTITION BY request_id ORDER BY url) AS ends_at FROM members

@@ -1,0 +1 @@
+"""Tests of the library. The environment variable TEST_DATA_DIR names the stored data sets."""
