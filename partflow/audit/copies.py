@@ -66,7 +66,8 @@ def chunked_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> D
     objects = store.listing.where("size_bytes IS NOT NULL").selectExpr(
         "url AS src_url", "src_path AS object_path", "size_bytes AS object_bytes"
     )
-    downloads = materialize(join_lookup(downloads.select("request_id", *_PAIR), objects, ["src_url"]))
+    downloads = downloads.select("request_id", *_PAIR)
+    downloads = materialize(join_lookup(downloads, objects, ["src_url"]))
     files = files_below(cluster.listing, downloads, "dst_url").fillna({"size_bytes": 0})
     files = materialize(files.withColumn("number", part_number("name")))
     folders = files.groupBy("dst_url").agg(
@@ -133,4 +134,5 @@ def _locate(wrong_chunks: Iterator[dict]) -> Iterator[tuple[str, str, int]]:
     for chunk in wrong_chunks:
         expected = np.frombuffer(chunk["content"], np.uint8)
         found = np.frombuffer(chunk["found"], np.uint8, len(expected))
-        yield chunk["url"], chunk["dst_url"], chunk["range_start"] + int(np.argmax(expected != found))
+        first_unequal = int(np.argmax(expected != found))
+        yield chunk["url"], chunk["dst_url"], chunk["range_start"] + first_unequal

@@ -19,7 +19,8 @@ def marker_states(object_listing: DataFrame) -> DataFrame:
     """Whether each directory is complete, unmarked, only a marker, or changed after its marker."""
     keys, marks = listed_keys(object_listing), is_marker("object_key")
     markers = keys.where(marks).selectExpr(*_DIRECTORY, "modified_at AS marked_at")
-    entries = keys.where(marks | is_data("object_key")).select(*_DIRECTORY, "object_key", "modified_at")
+    entries = keys.select(*_DIRECTORY, "object_key", "modified_at")
+    entries = entries.where(marks | is_data("object_key"))
     sightings = object_listing.withColumn("directory", directory_of("object_key"))
     directories = (
         join_lookup(entries, markers, _DIRECTORY, "left", keys_like=sightings)

@@ -54,7 +54,8 @@ FROM levels GROUP BY bucket, prefix, depth"""
 RANGE_SAMPLE_SQL = f"""WITH {LISTING_TERMS}
 SELECT bucket,
        row_number() OVER (PARTITION BY bucket ORDER BY
-           md5(bucket || '/' || object_key || ':' || chunk_no), object_key, chunk_no)::INT AS draw_no,
+           md5(bucket || '/' || object_key || ':' || chunk_no), object_key, chunk_no
+       )::INT AS draw_no,
        object_key, range_start, range_bytes
 FROM ranges QUALIFY draw_no <= 100"""
 
@@ -65,7 +66,8 @@ SELECT bucket, regexp_extract(object_key, '(?s)^.*/') AS directory,
 FROM store_events GROUP BY bucket, directory QUALIFY 100 * approx_events >= total_events"""
 
 RANGE_DIGESTS_SQL = """
-SELECT url, first_byte // 4096 AS chunk_no, first_byte, least(first_byte + 4096, size) - 1 last_byte,
+SELECT url, first_byte // 4096 AS chunk_no, first_byte,
+       least(first_byte + 4096, size) - 1 AS last_byte,
        md5(unhex(substr(body, 2 * first_byte + 1, 8192))) AS md5
 FROM (SELECT url, hex(content) AS body, octet_length(content) AS size,
              unnest(range(0, octet_length(content), 4096)) AS first_byte

@@ -31,8 +31,11 @@ def forwarded_credentials(environment: Mapping[str, str]) -> dict[str, str]:
 
     If the caller has none, each executor uses its own, such as those of its machine's role.
     """
-    found = {name: environment.get(name) or environment.get(old) for name, old in _CREDENTIALS.items()}
-    return {f"spark.executorEnv.{name}": value for name, value in found.items() if value}
+    return {
+        f"spark.executorEnv.{name}": value
+        for name, older_name in _CREDENTIALS.items()
+        if (value := environment.get(name) or environment.get(older_name))
+    }
 
 
 def _parser() -> argparse.ArgumentParser:

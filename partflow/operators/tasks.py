@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from partflow.conventions import MIB
 from partflow.settings import TASK_BYTES, TASK_FILES
-from partflow.sources.files import FILE_ERRORS, PERMANENT_ERRORS, Files
+from partflow.sources.files import FILE_ERRORS, Files, is_transient
 
 # Gets the task's connections and a named tuple of input columns; returns the output columns.
 Action = Callable[[Files, Any], tuple | None]
@@ -23,13 +23,16 @@ Action = Callable[[Files, Any], tuple | None]
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * MIB
 _RETRY_PAUSES = (0.1, 1.0)
+# Tasks stream their files, so beyond this it is cheaper to make them longer than to have more.
+_MOST_TASKS_PER_CORE = 32
 
 
 def task_count(spark: SparkSession, files: int, size_bytes: int = 0) -> int:
     """How many tasks should share this much file work: all cores, and more for a large job."""
     needed = math.ceil(size_bytes / TASK_BYTES.of(spark) + files / TASK_FILES.of(spark))
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(files, cores * math.ceil(needed / cores)))
+    tasks_per_core = min(math.ceil(needed / cores), _MOST_TASKS_PER_CORE)
+    return max(1, min(files, cores * tasks_per_core))
 
 
 def for_each_row(
@@ -111,8 +114,8 @@ def _with_retries(action: Action, files: Files, row: tuple) -> tuple | None:
     for pause in _RETRY_PAUSES:
         try:
             return action(files, row)
-        except PERMANENT_ERRORS:
-            raise
-        except OSError:
+        except FILE_ERRORS as error:
+            if not is_transient(error):
+                raise
             time.sleep(pause)
     return action(files, row)

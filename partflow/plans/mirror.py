@@ -53,16 +53,15 @@ def plan_mirror_local_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare(objects: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Every object and mirror file, with the ``action`` that it needs or null if it is in sync."""
-    wanted = objects.withColumn("file_path", F.concat(F.lit(root), child_of("bucket", "object_key")))
-    present = files.where(F.col("file_path").startswith(root) & ~ends_like_marker("file_path"))
-    pairs = wanted.selectExpr(
+    mirror_path = F.concat(F.lit(root), child_of("bucket", "object_key"))
+    wanted = objects.withColumn("file_path", mirror_path).selectExpr(
         "file_path", "etag", "size_bytes AS object_bytes", "modified_at AS object_at"
-    ).join(
-        present.selectExpr("file_path", "size_bytes AS file_bytes", "modified_at AS file_at"),
-        "file_path",
-        "full",
     )
-    return pairs.withColumn("action", _action())
+    in_mirror = F.col("file_path").startswith(root) & ~ends_like_marker("file_path")
+    present = files.where(in_mirror).selectExpr(
+        "file_path", "size_bytes AS file_bytes", "modified_at AS file_at"
+    )
+    return wanted.join(present, "file_path", "full").withColumn("action", _action())
 
 
 def _action() -> Column:

@@ -16,7 +16,11 @@ from partflow.operators.materialize import save_table
 from partflow.sources.tables import read_table
 from partflow.workspace import output_folder
 
-_DEFAULTS = {"chunk_bytes": DEFAULT_CHUNK_BYTES, "block_bytes": DEFAULT_BLOCK_BYTES, "concat": False}
+_DEFAULTS = {
+    "chunk_bytes": DEFAULT_CHUNK_BYTES,
+    "block_bytes": DEFAULT_BLOCK_BYTES,
+    "concat": False,
+}
 _PORT = r":([0-9]{1,5})\z"
 
 

@@ -128,7 +128,8 @@ directories AS (
     SELECT request_id, count(*) AS n, coalesce(sum(size), 0) AS bytes, count(*) - count(size) AS bad
     FROM members GROUP BY ALL)
 SELECT request_id,
-       CASE WHEN n > 0 THEN 'directory' WHEN o.url IS NOT NULL THEN 'object' ELSE 'missing' END kind,
+       CASE WHEN n > 0 THEN 'directory' WHEN o.url IS NOT NULL THEN 'object'
+            ELSE 'missing' END AS kind,
        coalesce(n, (o.url IS NOT NULL)::BIGINT) AS object_count,
        coalesce(bytes, octet_length(o.content), 0)::BIGINT AS size_bytes,
        coalesce(bad, (o.url IS NOT NULL AND o.content IS NULL)::BIGINT) AS unreadable_count,
@@ -160,7 +161,8 @@ JOINABLE_DIRECTORIES_SQL = f"""WITH {LISTING_TERMS},
 judged AS (
     SELECT *, first_value(size_bytes) OVER w AS first_size,
            lead(object_key) OVER w IS NOT NULL
-           AND (size_bytes <> first_value(size_bytes) OVER w OR size_bytes % 67108864 <> 0) AS offends
+           AND (size_bytes <> first_value(size_bytes) OVER w
+                OR size_bytes % 67108864 <> 0) AS offends
     FROM objects WINDOW w AS (PARTITION BY bucket, directory ORDER BY object_key))
 SELECT bucket, directory, count(*) AS object_count, first_size,
        count(*) FILTER (offends) AS offender_count,

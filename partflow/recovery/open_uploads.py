@@ -80,7 +80,8 @@ def continue_uploads(
     report = chunks.selectExpr(
         "request_id", "chunk_no", "upload_id", "action", "range_bytes AS size_bytes"
     )
-    return join_lookup(report, objects.selectExpr("request_id", "md5 AS object_md5"), ["request_id"])
+    digests = objects.selectExpr("request_id", "md5 AS object_md5")
+    return join_lookup(report, digests, ["request_id"])
 
 
 def resume_upload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -103,7 +104,8 @@ def complete_uploads(
     """
     held = materialize(held_chunks(received).drop("sha256", "uploaded_at"))
     count = F.count("*")
-    is_whole = (F.min("chunk_no") == 1) & (F.max("chunk_no") == count) & (count <= MAX_UPLOAD_CHUNKS)
+    gapless = (F.min("chunk_no") == 1) & (F.max("chunk_no") == count)
+    is_whole = gapless & (count <= MAX_UPLOAD_CHUNKS)
     uploads = held.groupBy(_UPLOAD).agg(
         count.alias("chunk_count"),
         F.sum("size_bytes").alias("size_bytes"),

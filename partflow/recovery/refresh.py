@@ -81,7 +81,8 @@ def overwrite_chunk_uploads(
     writer.remove(restored.where(F.col("name") == MARKER))
     changed = entries.where("action IN ('added', 'replaced') AND chunk IS NOT NULL")
     spans = pack_spans(changed.select("request_id", "dst_url", "is_folder", "chunk.*"))
-    written = writer.write(cluster.distribute(spans).withColumn("name", part_name(F.col("range_no"))))
+    chunk_name = part_name(F.col("range_no"))
+    written = writer.write(cluster.distribute(spans).withColumn("name", chunk_name))
     writer.remove(restored.where("action = 'deleted'"))
     writer.finish(plan.ready, marked=True)
     writer.raise_on_failure()
@@ -114,9 +115,10 @@ def _already_there(plan: TransferPlan, holder: Store) -> DataFrame:
 
 def _sync_report(members: DataFrame, present: DataFrame) -> DataFrame:
     action = F.col("action")
+    copied = F.when(action != "unchanged", F.col("size_bytes")).otherwise(0)
     counts = members.groupBy("request_id").agg(
         *(F.count_if(action == name).alias(name) for name in ("added", "replaced", "unchanged")),
-        F.sum(F.when(action != "unchanged", F.col("size_bytes")).otherwise(0)).alias("copied_bytes"),
+        F.sum(copied).alias("copied_bytes"),
     )
     surplus = F.zeroifnull("count") - F.col("replaced") - F.col("unchanged")
     return counts.join(present.groupBy("request_id").count(), "request_id", "left").select(

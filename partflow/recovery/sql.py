@@ -4,7 +4,8 @@ from partflow.transfer.sql import JOB_TERMS
 
 _HELD = """held AS (
     SELECT * FROM upload_chunks
-    QUALIFY row_number() OVER (PARTITION BY upload_id, dst_url, chunk_no ORDER BY uploaded_at DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY upload_id, dst_url, chunk_no ORDER BY uploaded_at DESC) = 1)
 """
 
 RESUMED_DOWNLOAD_CHUNKS_SQL = f"""WITH {JOB_TERMS}
@@ -15,7 +16,8 @@ SELECT request_id, chunk_no, octet_length(piece) AS size_bytes,
 FROM object_chunks c JOIN done USING (request_id)
 LEFT JOIN cluster_files f ON f.url = c.dst_url || printf('.parts/part-%05d', chunk_no)
 WHERE c.job = 'download_object_to_file' AND request_id IN (
-    SELECT request_id FROM downloads JOIN cluster_files ON starts_with(url, dst_url || '.parts/'))"""
+    SELECT request_id FROM downloads
+    JOIN cluster_files ON starts_with(url, dst_url || '.parts/'))"""
 
 RESUMED_UPLOAD_CHUNKS_SQL = f"""WITH {JOB_TERMS}, {_HELD},
 resumed AS (

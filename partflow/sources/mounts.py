@@ -1,7 +1,8 @@
 """Let folders serve URLs, for stores that are mounted on the workers or that are being tried out.
 
 A key is stored under its own text, except for segments that no file system can hold or that would
-leave the folder: '', '.', '..', overlong ones and those with a zero byte. These are spelled in hex.
+leave the folder: '', '.', '..', overlong ones, those with a zero byte and, on HDFS, those with a
+colon. These are spelled in hex.
 """
 
 import re
@@ -23,24 +24,26 @@ def mounted_path(url: str, mounts: Mapping[str, str]) -> str:
     prefix = max((prefix for prefix in mounts if url.startswith(prefix)), key=len, default=None)
     if prefix is None:
         return url
-    return f"{mounts[prefix].rstrip('/')}/{to_disk_name(url.removeprefix(prefix))}"
+    return path_below(mounts[prefix].rstrip("/"), url.removeprefix(prefix))
 
 
-def to_disk_name(key: str) -> str:
-    """The relative path under which a key is stored."""
-    return "/".join(map(_escape, key.split("/")))
+def path_below(folder: str, key: str) -> str:
+    """The path under which a key is stored in a folder."""
+    allows_colon = not folder.startswith("hdfs:")
+    return "/".join([folder, *(_escape(segment, allows_colon) for segment in key.split("/"))])
 
 
 def from_disk_name(path: str) -> str:
-    """The key that a relative path stands for: the inverse of :func:`to_disk_name`."""
+    """The key that a relative path stands for: the inverse of :func:`path_below`."""
     segments = path.replace(f"/{_CONTINUED}", "").removesuffix(f"/{SELF_NAME}").split("/")
     return "/".join(map(_unescape, segments))
 
 
-def _escape(segment: str) -> str:
+def _escape(segment: str, allows_colon: bool) -> str:
     raw = segment.encode()
     reserved = segment in ("", ".", "..") or segment.startswith((_ESCAPED, _CONTINUED, SELF_NAME))
-    if not reserved and len(raw) <= MAX_NAME_BYTES and b"\0" not in raw:
+    forbidden = "\0" in segment or (":" in segment and not allows_colon)
+    if not reserved and not forbidden and len(raw) <= MAX_NAME_BYTES:
         return segment
     digits = raw.hex()
     names = (digits[at : at + _DIGITS_PER_NAME] for at in range(0, len(digits), _DIGITS_PER_NAME))

@@ -95,7 +95,8 @@ class StoredTable:
         if len(commits) > 1:
             values = (name for name in self._schema.names if name not in self.keys)
             latest = (F.max_by(name, "_batch").alias(name) for name in values)
-            rows = rows.groupBy(self.keys).agg(*latest)
+            # A file holds each key once, so aggregating before the shuffle would save nothing.
+            rows = rows.repartition(*self.keys).groupBy(self.keys).agg(*latest)
         return rows.select(self._schema.names)
 
     def _commits(self) -> list[_Commit]:
@@ -114,7 +115,6 @@ class StoredTable:
         return load_table(self._spark, self._schema, *folders)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.select(self._schema.names).to(self._schema).write.parquet(
-            f"{self._folder}/data/{commit}"
-        )
+        typed = rows.select(self._schema.names).to(self._schema)
+        typed.write.parquet(f"{self._folder}/data/{commit}")
         create_flag(self._spark, f"{self._folder}/commits/{commit}")

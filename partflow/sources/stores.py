@@ -93,12 +93,15 @@ class TableStore(Store):
     def _slice(self, demand: _Demand) -> DataFrame:
         """Turn spans into ranges that carry their own ``content``."""
 
-        def with_content(payload: Column, part: Column) -> Column:
-            return part.withField("content", byte_slice(payload, part.range_start, part.range_bytes))
-
-        pieces = over_payload(
-            "content", lambda payload: F.transform("ranges", lambda r: with_content(payload, r))
-        )
+        def pieces_of(payload: Column) -> Column:
+            return F.transform(
+                "ranges",
+                lambda part: part.withField(
+                    "content", byte_slice(payload, part.range_start, part.range_bytes)
+                ),
+            )
+
+        pieces = over_payload("content", pieces_of)
         others = [name for name in demand.spans.columns if name != "ranges"]
         return self._join_payload(demand).select(*others, F.inline(pieces))
 
@@ -174,7 +177,8 @@ def _block_bytes(files: DataFrame) -> Column | str:
 
 
 def _digest_content(rows: DataFrame, *algorithms: str) -> DataFrame:
-    return rows.withColumns({name: _DIGESTS[name]("content") for name in algorithms}).drop("content")
+    digests = {name: _DIGESTS[name]("content") for name in algorithms}
+    return rows.withColumns(digests).drop("content")
 
 
 def _span_bytes() -> Column:

@@ -47,8 +47,9 @@ def literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def listed_keys(object_listing: DataFrame) -> DataFrame:
     """Every key of the store once, as it was last seen, with its ``directory``."""
+    facts = ("size_bytes", "modified_at", "etag")
     latest = object_listing.groupBy("bucket", "object_key").agg(
-        *(F.max_by(name, "listed_at").alias(name) for name in ("size_bytes", "modified_at", "etag")),
+        *(F.max_by(name, "listed_at").alias(name) for name in facts),
         F.max("listed_at").alias("listed_at"),
     )
     return latest.withColumn("directory", directory_of("object_key"))

@@ -111,7 +111,7 @@ def _as_entries(events: DataFrame) -> DataFrame:
 
 def _applied_changes(catalog: StoredTable, entries: DataFrame) -> DataFrame:
     """Each key's latest entry, if it is newer than the catalog's. At equal times a listing wins."""
-    stored = catalog.lookup(entries.select(_KEY)).select(*entries.columns, F.lit(True).alias("stored"))
+    stored = catalog.lookup(entries.select(_KEY)).select(entries.columns)
     by_precedence = F.struct(
         "known_at", "listed", "event_id", "stored", "size_bytes", "modified_at", "live"
     )
@@ -119,7 +119,8 @@ def _applied_changes(catalog: StoredTable, entries: DataFrame) -> DataFrame:
     objects = F.col("live").cast("int")
     held_bytes = objects * F.zeroifnull("size_bytes")
     return (
-        stored.unionByName(entries.withColumn("stored", F.lit(False)))
+        stored.withColumn("stored", F.lit(True))
+        .unionByName(entries.withColumn("stored", F.lit(False)))
         .groupBy(_KEY)
         .agg(
             F.max(by_precedence).alias("latest"),
@@ -144,7 +145,8 @@ def _moved_directories(ready: StoredTable, changes: DataFrame) -> DataFrame:
         F.max(F.when(~marker, F.col("known_at"))).alias("new_change"),
     )
     marked_at = F.when(F.col("marker_moved"), F.col("new_mark")).otherwise(F.col("marked_at"))
-    directories = moves.join(ready.lookup(moves.select(_DIRECTORY)), _DIRECTORY, "left").withColumns(
+    stored = ready.lookup(moves.select(_DIRECTORY))
+    directories = moves.join(stored, _DIRECTORY, "left").withColumns(
         {
             "marked_at": marked_at,
             "object_count": F.zeroifnull("object_count") + F.col("more_objects"),

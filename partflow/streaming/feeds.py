@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from partflow.operators.materialize import load_table
 from partflow.sources.tables import SCHEMAS, read_table, table_path
-from partflow.workspace import create_flag, list_names, new_token, temporary_scratch
+from partflow.workspace import create_flag, escape_glob, list_names, new_token, temporary_scratch
 
 # The column that says when a row of each table came in.
 _ARRIVAL = {
@@ -41,10 +42,10 @@ def read_feed(
     files = table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         source = _cut_up(table, _ARRIVAL[name], f"{folder}/feed", batches)
-        files = spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles()
+        files = load_table(spark, SCHEMAS[name], source).inputFiles()
     per_batch = min(max(1, math.ceil(len(files) / batches)), _MOST_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(source)
+    return reader.parquet(escape_glob(source))
 
 
 def start(

@@ -159,7 +159,9 @@ def _new_progress(
     progress: StoredTable, new_winners: DataFrame, batch: DataFrame, runs: DataFrame
 ) -> DataFrame:
     """The stored rows of the batch's runs, plus what the batch brought."""
-    gains = new_winners.selectExpr("run_id", "more_chunks AS done_chunks", "more_bytes AS done_bytes")
+    gains = new_winners.selectExpr(
+        "run_id", "more_chunks AS done_chunks", "more_bytes AS done_bytes"
+    )
     reports = batch.select(
         "run_id",
         is_failure().cast("int").alias("failed_attempts"),

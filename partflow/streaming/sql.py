@@ -21,7 +21,8 @@ WITH files AS (
     FROM cluster_files
     WHERE NOT (contains(url, '.parts/') OR contains(url, '/_') OR contains(url, '/.'))),
 cuts AS (
-    SELECT url, at_byte, CASE WHEN 10 * (size - at_byte) > 11 * step THEN step ELSE size END AS bytes
+    SELECT url, at_byte,
+           CASE WHEN 10 * (size - at_byte) > 11 * step THEN step ELSE size END AS bytes
     FROM (SELECT url, size, step, unnest(range(0, size, step)) AS at_byte FROM files)
     WHERE at_byte = 0 OR 10 * (size - at_byte + step) > 11 * step
     QUALIFY count(*) OVER (PARTITION BY url) <= 10000),
@@ -42,7 +43,8 @@ seen AS (
            max(logged_at) AS last_logged_at
     FROM receipts GROUP BY run_id)
 SELECT run_id, coalesce(chunks, 0) AS done_chunks, coalesce(bytes, 0)::BIGINT AS done_bytes,
-       failed_attempts, CASE WHEN planned_chunks > 0 THEN done_chunks / planned_chunks END share_done,
+       failed_attempts,
+       CASE WHEN planned_chunks > 0 THEN done_chunks / planned_chunks END AS share_done,
        last_logged_at
 FROM seen LEFT JOIN won USING (run_id) LEFT JOIN transfer_runs USING (run_id)"""
 

@@ -31,7 +31,8 @@ def changes_in_flight(runs: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros("ended_at"), F.lit(_NEVER)).alias("ended"),
     )
     changes = materialize(_changes_by_source(spans, events))
-    timeline = materialize(_timeline(join_lookup(spans, changes, ["src_url"], "left_semi"), changes))
+    at_risk = join_lookup(spans, changes, ["src_url"], "left_semi")
+    timeline = materialize(_timeline(at_risk, changes))
 
     sign = F.when(_is(_START), 1).otherwise(-1)
     hits = (

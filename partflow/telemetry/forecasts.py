@@ -162,7 +162,8 @@ def _duration_features() -> dict[str, Column]:
 
     Terms of the form log(1 + work / scale), at several scales, let a linear model follow that bend.
     """
-    mib, nodes, direction = F.col("source_bytes") / MIB, F.col("node_count"), direction_of("src_url")
+    mib, nodes = F.col("source_bytes") / MIB, F.col("node_count")
+    direction = direction_of("src_url")
     chunk_mb = F.greatest(F.coalesce("chunk_mb", F.lit(DEFAULT_CHUNK_BYTES // MIB)), F.lit(1))
     chunks = F.greatest(F.coalesce("planned_chunks", F.ceil(mib / chunk_mb)), F.lit(1))
     loads = {

@@ -24,7 +24,8 @@ def copy_lineage(runs: DataFrame) -> DataFrame:
         "stack(2, dst_url, ended_at, false, src_url, started_at, true) AS (url, instant, reads)",
     )
     write = F.when(~F.col("reads"), F.struct("instant", "run_id", "source_bytes"))
-    timeline = with_preceding(uses, ["url"], ["instant", "reads", "run_id"], maxima={"writer": write})
+    writes_first = ["instant", "reads", "run_id"]
+    timeline = with_preceding(uses, ["url"], writes_first, maxima={"writer": write})
     differs = F.isnotnull("writer") & ~F.equal_null("source_bytes", "writer.source_bytes")
     links = materialize(
         timeline.where("reads").select(
@@ -92,8 +93,8 @@ def racing_runs(runs: DataFrame) -> DataFrame:
         sums={"started": starts, "ended": 1 - starts},
     )
     overlapping = F.when(starts == 1, -F.col("ended")).otherwise(F.col("started"))
-    counted = timeline.groupBy("run_id", "dst_url").agg((F.sum(overlapping) - 1).alias("rival_count"))
-    return counted.where("rival_count > 0")
+    others = (F.sum(overlapping) - 1).alias("rival_count")
+    return timeline.groupBy("run_id", "dst_url").agg(others).where("rival_count > 0")
 
 
 def find_racing_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def upload_manifests(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     Only chunks within the store's limit can be part of a manifest, which bounds its length.
     """
     uploads = runs.where(F.col("concat") & on_cluster("src_url")).select("run_id", "planned_chunks")
-    won = join_lookup(winners(receipts, "etag"), uploads, ["run_id"], "left_semi", keys_like=receipts)
+    won = winners(receipts, "etag")
+    won = join_lookup(won, uploads, ["run_id"], "left_semi", keys_like=receipts)
     count = F.count("*")
     entry = F.when(F.col("chunk_no").between(0, MAX_UPLOAD_CHUNKS - 1), F.struct("chunk_no", "tag"))
     chunks = (
@@ -176,7 +177,7 @@ def audit_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_chunks(receipts: DataFrame) -> DataFrame:
     """Chunks whose successful attempts report different, well-formed tags.
 
-    Few chunks succeed twice. A pass over numbers alone finds them, and only their tags are compared.
+    Few chunks succeed twice. A pass over numbers finds them, and only their tags are compared.
     """
     successes = receipts.where(is_ok()).select(*ATTEMPT, "etag")
     chunks = successes.groupBy(CHUNK).agg((F.min("attempt") < F.max("attempt")).alias("twice"))

@@ -19,7 +19,8 @@ LEDGER_SQL = f"""WITH {RECEIPT_TERMS}
 SELECT run_id, chunk_no, count(*) OVER chunk AS attempts, status = 'ok' AS done, attempt, status,
        range_bytes, tag AS etag, max(logged_at) OVER chunk AS last_logged_at
 FROM receipts WINDOW chunk AS (PARTITION BY run_id, chunk_no)
-QUALIFY attempt = coalesce(min(attempt) FILTER (status = 'ok') OVER chunk, max(attempt) OVER chunk)"""
+QUALIFY attempt = coalesce(min(attempt) FILTER (status = 'ok') OVER chunk,
+                           max(attempt) OVER chunk)"""
 
 MISSING_STRETCHES_SQL = """
 WITH missing AS (
@@ -45,7 +46,8 @@ judged AS (
            string_agg(tag, '' ORDER BY chunk_no) AS tags
     FROM transfer_runs LEFT JOIN winners USING (run_id)
     WHERE concat AND starts_with(src_url, 'hdfs://') GROUP BY run_id, planned_chunks)
-SELECT run_id, chunk_count, verdict AS status, CASE WHEN verdict = 'ready' THEN entries END manifest,
+SELECT run_id, chunk_count, verdict AS status,
+       CASE WHEN verdict = 'ready' THEN entries END AS manifest,
        CASE WHEN verdict = 'ready' THEN md5(unhex(tags)) || '-' || chunk_count END AS etag
 FROM judged"""
 
@@ -60,7 +62,8 @@ depths AS (
 covers AS (SELECT run_id, sum(width) FILTER (depth > 0) AS covered FROM depths GROUP BY run_id)
 SELECT run_id, count(chunk_no) AS chunk_count, coalesce(max(covered), 0)::BIGINT AS covered_bytes,
        source_bytes - covered_bytes AS gap_bytes,
-       (coalesce(sum(range_bytes) FILTER (range_bytes > 0), 0) - covered_bytes)::BIGINT surplus_bytes,
+       (coalesce(sum(range_bytes) FILTER (range_bytes > 0), 0) - covered_bytes)::BIGINT
+           AS surplus_bytes,
        count(*) FILTER (range_bytes <= 0 OR range_bytes > coalesce(chunk_mb, 64)::BIGINT * 1048576)
        AS bad_ranges
 FROM transfer_runs LEFT JOIN winners USING (run_id) LEFT JOIN covers USING (run_id)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from partflow.conventions import STAGING_SUFFIX
-from partflow.sources.mounts import MAX_NAME_BYTES, SELF_NAME, mounted_path, to_disk_name
+from partflow.sources.mounts import MAX_NAME_BYTES, SELF_NAME, mounted_path, path_below
 from partflow.workspace import new_folder, new_token, qualify
 
 
@@ -27,7 +27,7 @@ class Destination(ABC):
         """The path of the file ``name`` below a destination, or of the destination itself."""
         path = self.path(request_id, url)
         if name is not None:
-            path = f"{path}/{to_disk_name(name)}"
+            path = path_below(path, name)
         return f"{path}/{SELF_NAME}" if is_folder else path
 
     def staging(self, request_id: int | str, url: str) -> str:
@@ -52,7 +52,7 @@ class StandIn(Destination):
         self.token = token
 
     def path(self, request_id: int | str, url: str) -> str:
-        return f"{self.folder}/{request_id}/{to_disk_name(url.rpartition('/')[2])}"
+        return path_below(f"{self.folder}/{request_id}", url.rpartition("/")[2])
 
 
 def stand_in(spark: SparkSession, label: str, folder: str | None = None) -> StandIn:

@@ -26,7 +26,13 @@ from pyspark.sql.types import StructType
 from partflow.conventions import MAX_UPLOAD_CHUNKS
 from partflow.operators.tasks import describe, map_rows, try_each_row
 from partflow.settings import TASK_BYTES, TASK_FILES
-from partflow.sources.files import FILE_ERRORS, STORE_SCHEMES, Files, split_location
+from partflow.sources.files import (
+    FILE_ERRORS,
+    STORE_SCHEMES,
+    Files,
+    IncompleteFileError,
+    split_location,
+)
 from partflow.transfer import store_joins
 from partflow.transfer.store_joins import Piece
 
@@ -84,13 +90,11 @@ def join_file(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
     """Join one file from its pieces, which come in order."""
     scheme = split_location(file.target)[0]
     if file.is_large and scheme == "hdfs" and store_joins.hadoop_command():
-        return _join_on_name_node(files, file, pieces)
-    if file.is_large and scheme in STORE_SCHEMES and file.file_pieces <= MAX_UPLOAD_CHUNKS:
-        pieces = list(pieces)
-        if client := store_joins.store_client(pieces):
-            return store_joins.copy_as_multipart(client, file.target, pieces)
-    blocks = (block for piece in pieces for block in files.read(piece.path, 0, piece.size_bytes))
-    files.put(file.target, blocks, file.file_bytes, file.staging, file.block_bytes)
+        _join_on_name_node(files, file, pieces)
+    elif file.is_large and scheme in STORE_SCHEMES and file.file_pieces <= MAX_UPLOAD_CHUNKS:
+        _join_in_store(files, file, list(pieces))
+    else:
+        _append(files, file, pieces)
 
 
 def _join_files(rows: Iterator[dict], digest: bool) -> Iterator[tuple]:
@@ -104,6 +108,18 @@ def _join_files(rows: Iterator[dict], digest: bool) -> Iterator[tuple]:
             yield *file, None, None, describe(error)
 
 
+def _append(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
+    blocks = (block for piece in pieces for block in files.read(piece.path, 0, piece.size_bytes))
+    files.put(file.target, blocks, file.file_bytes, file.staging, file.block_bytes)
+
+
+def _join_in_store(files: Files, file: Target, pieces: list[Piece]) -> None:
+    if client := store_joins.store_client(pieces):
+        store_joins.copy_as_multipart(client, file.target, pieces)
+    else:
+        _append(files, file, pieces)
+
+
 def _join_on_name_node(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
     """A flag tells a repeated task that the pieces are gone because they were joined."""
     joined = _joined_path(file)
@@ -127,7 +143,7 @@ def _publish(files: Files, file: Any, digest: bool) -> tuple[int, str | None]:
     new file with holes.
     """
     if file.error:
-        raise FileNotFoundError(f"a piece of {file.target} is missing: {file.error}")
+        raise IncompleteFileError(f"a piece of {file.target} is missing: {file.error}")
     joined = _joined_path(file)
     _inspect(files, joined, file.file_bytes)
     files.link(joined, file.target)
@@ -145,5 +161,5 @@ def _inspect(
 ) -> tuple[int, str | None]:
     found = files.info(path).size
     if found != size_bytes:
-        raise OSError(f"{path} holds {found} bytes instead of {size_bytes}")
+        raise IncompleteFileError(f"{path} holds {found} bytes instead of {size_bytes}")
     return found, files.digest(path, 0, found, "md5")[0] if digest else None

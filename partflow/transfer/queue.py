@@ -1,7 +1,5 @@
 """Work off a queue of requests of any kind, and remember what became of each."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,10 @@ from partflow.workspace import temporary_scratch
 OUTCOME_SCHEMA = """request_id BIGINT, src_url STRING, dst_url STRING, job STRING, status STRING,
     reason STRING, file_count BIGINT, size_bytes BIGINT, dst_path STRING"""
 
-# Outcomes are committed after about this much was copied, so a stop loses no more work than that.
-COMMIT_BYTES = 4 * 2**40
+# A queue of more than this is worked off in shares, whose outcomes are committed one by one, so
+# that a stop loses less. Each share scans the store again, so there are only ever a few.
+SHARE_BYTES = 2**40
+_MOST_SHARES = 4
 
 
 def work_off(
@@ -27,7 +27,7 @@ def work_off(
     cluster_listing: DataFrame,
     destination: Destination,
     outcomes: StoredTable,
-    commit_bytes: int = COMMIT_BYTES,
+    share_bytes: int = SHARE_BYTES,
 ) -> None:
     """Carry out the requests that have no outcome yet, or that failed, and record theirs.
 
@@ -37,7 +37,7 @@ def work_off(
     requests = check_requests(deliveries).join(settled, "request_id", "left_anti")
     with temporary_scratch(deliveries.sparkSession):
         plan = plan_transfers(requests, store.listing, cluster_listing)
-        shares = max(1, math.ceil(plan.ready_bytes / commit_bytes))
+        shares = min(plan.ready_bytes // share_bytes + 1, _MOST_SHARES)
         first_batch = (outcomes.last_batch() or 0) + 1
         for share in range(shares):
             part = plan.where(F.pmod(F.xxhash64("request_id"), shares) == share)

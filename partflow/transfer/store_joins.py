@@ -30,7 +30,9 @@ def hadoop_command() -> str | None:
     return (home and shutil.which("hadoop", path=f"{home}/bin")) or shutil.which("hadoop")
 
 
-def link_blocks(files: Files, joined: str, pieces: Iterable[Piece], block_bytes: int | None) -> None:
+def link_blocks(
+    files: Files, joined: str, pieces: Iterable[Piece], block_bytes: int | None
+) -> None:
     """Have HDFS move the blocks of the pieces into the file ``joined``; no byte is copied.
 
     Each call is atomic and uses its pieces up. A repeated task therefore sees from the size of

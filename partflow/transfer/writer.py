@@ -109,7 +109,8 @@ class Writer:
         """
         receipts = self._without_failed(receipts)
         whole_files = receipts.where("staged_name IS NULL").selectExpr(*_FILE_COLUMNS)
-        staged, at_offsets = receipts.where("staged_name IS NOT NULL"), joining.is_joined_at_offsets()
+        staged = receipts.where("staged_name IS NOT NULL")
+        at_offsets = joining.is_joined_at_offsets()
         tasks = task_count(self._spark, self._counts["staged"], self._counts["staged_bytes"])
         joined = []
         if self._counts["at_offsets"]:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,8 +46,8 @@ def output_folder(spark: SparkSession, label: str, folder: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder for an intermediate result."""
-    parent = _scratch_scope.get() or f"{shared_folder(spark)}/scratch"
+    """Name a new folder for an intermediate result, which lasts until the application ends."""
+    parent = _scratch_scope.get() or _application_scratch(spark)
     return f"{parent}/{new_token()}"
 
 
@@ -91,6 +92,16 @@ def create_flag(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def _application_scratch(spark: SparkSession) -> str:
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        _application_folders[key] = folder = new_folder(spark, "scratch")
+        system, path = _hadoop_path(spark, folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+    return _application_folders[key]
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(location))

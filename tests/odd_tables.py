@@ -10,7 +10,9 @@ from pathlib import Path
 from partflow.conventions import MIB
 from tests.building import at, md5, noise, write_tables
 
-ODD_NAMES = ["A", "a", "a b", "a-2", "x%20y", "p+q#r?*[1]", "\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
+# Composed and decomposed accents, and two characters that UTF-8 and UTF-16 order differently.
+_UNICODE_NAMES = ["\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
+ODD_NAMES = ["A", "a", "a b", "a-2", "x%20y", "p+q#r?*[1]", *_UNICODE_NAMES]
 ODD_KEYS = [*ODD_NAMES, "_hidden", "_success", "a/deep/er", "gap//key", "../up", "n" * 300, "l\nf"]
 
 _ONE, _FILE = noise(1000, "one"), noise(1000, "file")
@@ -160,7 +162,7 @@ def _requests(draw: random.Random) -> list[tuple]:
     asks = []
     for concat in (True, False):
         asks += [(store + key, f"{cluster}new/{key}", 256, 64, concat) for key in objects.split()]
-        asks += [(cluster + path, f"{store}new/{path}", None, None, concat) for path in files.split()]
+        asks += [(cluster + key, f"{store}new/{key}", None, None, concat) for key in files.split()]
     for (key, concat), paths in earlier_copies.items():
         asks += [(store + key, cluster + path, 256, 128, concat) for path in paths.split()]
     asks += [
@@ -205,7 +207,7 @@ def _upload_chunks() -> list[tuple]:
 def _listed_keys(draw: random.Random) -> list[tuple[str, str]]:
     directories = ["", "d/", "d-2/", "d/e/", "D/", "d//", "\u00e9/", "p/", "q/", "r/"]
     numbered = ["part-9", "part-10", "part-010", "part-99999", "part-100000", "part-1x"]
-    names = ["", "_SUCCESS", "_SUCCESS", "x_SUCCESS", *numbered, *ODD_NAMES[-4:]]
+    names = ["", "_SUCCESS", "_SUCCESS", "x_SUCCESS", *numbered, *_UNICODE_NAMES]
     keys = {(draw.choice("bB"), draw.choice(directories) + draw.choice(names)) for _ in range(90)}
     return sorted(keys | {("b", f"wide/part-{number:05d}") for number in range(40)})
 
@@ -220,7 +222,8 @@ def _object_listing(draw: random.Random, keys: list[tuple[str, str]]) -> list[tu
         for key in keys
         for listed in draw.sample(range(6), draw.randint(1, 2))
     ]
-    sizes = {"fits": 10_000 * _CHUNK, "over": 10_000 * _CHUNK + 1, "j/1": _CHUNK, "j/2": _CHUNK, "j/3": 9}
+    sizes = {"fits": 10_000 * _CHUNK, "over": 10_000 * _CHUNK + 1}
+    sizes |= {"joinable/1": _CHUNK, "joinable/2": _CHUNK, "joinable/3": 9}
     return drawn + [("huge", key, size, at(0), None, at(0)) for key, size in sizes.items()]
 
 
@@ -249,7 +252,8 @@ def _events(draw: random.Random, keys: list[tuple[str, str]]) -> list[tuple]:
 
 
 def _runs(draw: random.Random) -> list[tuple]:
-    urls = ["s3://b", "s3://b/d", "s3://b/d/busy", "s3://B/d-2", *(f"hdfs://c/{n}" for n in range(9))]
+    urls = ["s3://b", "s3://b/d", "s3://b/d/busy", "s3://B/d-2"]
+    urls += [f"hdfs://c/{number}" for number in range(9)]
 
     def run(run_id: int) -> tuple:
         start = draw.randrange(8)
@@ -270,7 +274,8 @@ def _runs(draw: random.Random) -> list[tuple]:
 
 def _receipts(draw: random.Random) -> list[tuple]:
     tag = md5(b"chunk")
-    tags = [tag, tag, tag.upper(), f'"{tag}"', md5(b"other"), md5(b"third"), tag[:20], f"{tag}\n", None]
+    tags = [tag, tag, tag.upper(), f'"{tag}"', md5(b"other"), md5(b"third")]
+    tags += [tag[:20], f"{tag}\n", None]
     errors = [None, "", " Timeout \nat line 1", "timeout", "Disk full", "\nno first line"]
     attempts = {(draw.randrange(63), draw.randrange(-1, 3), draw.randrange(3)) for _ in range(250)}
     attempts |= {(7, draw.randrange(14), draw.randrange(12)) for _ in range(150)}
@@ -287,5 +292,6 @@ def _receipts(draw: random.Random) -> list[tuple]:
             at(draw.randrange(5) * 24 * _HOUR - draw.randrange(2)),
         )
 
-    whole = [(100, n, 0, 1, 25 * n, 25, "ok", tags[2 + n], None, at(0), at(1), at(1)) for n in (0, 1)]
+    times = at(0), at(1), at(1)
+    whole = [(100, n, 0, 1, 25 * n, 25, "ok", tags[2 + n], None, *times) for n in (0, 1)]
     return [*map(receipt, sorted(attempts)), *whole]

@@ -28,14 +28,15 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
         session = as_if_large(spark) if data == "odd" else spark.newSession()
         return JOBS[job](session, str(folders[data])).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["stored", "odd"])
-@pytest.mark.parametrize("job", EXPECTED)
+@pytest.mark.parametrize("job", EXPECTED_SQL)
 def test_job_matches_sql(job, data, results, folders):
     expected = run_sql(EXPECTED_SQL[job], folders[data])
     assert_same_rows(results[job, data].result(), expected)

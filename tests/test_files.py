@@ -13,7 +13,7 @@ from pyarrow import fs
 from partflow.conventions import MIN_UPLOAD_CHUNK_BYTES
 from partflow.sources import files as files_module
 from partflow.sources.files import Files, split_location
-from partflow.sources.mounts import MAX_NAME_BYTES, from_disk_name, mounted_path, to_disk_name
+from partflow.sources.mounts import MAX_NAME_BYTES, from_disk_name, mounted_path, path_below
 from partflow.transfer import store_joins
 from partflow.transfer.destinations import LiveStores
 from partflow.transfer.joining import Target, join_file
@@ -32,7 +32,8 @@ for source in sources:
     source.unlink()
 """
 
-SEGMENTS = st.text(max_size=5) | st.sampled_from(["", ".", "..", "~%", "~+61", "~=", "é" * 400])
+UNFIT_SEGMENTS = ["", ".", "..", ":", "~%", "~+61", "~=", "é" * 400]
+SEGMENTS = st.text(max_size=5) | st.sampled_from(UNFIT_SEGMENTS)
 
 
 class FakeStoreClient:
@@ -87,11 +88,11 @@ def staged(root, scheme, contents):
 @settings(database=None, deadline=None)
 @given(st.lists(SEGMENTS, min_size=1, max_size=4).map("/".join))
 def test_any_key_has_a_safe_name_on_disk(key):
-    name = to_disk_name(key)
+    name = path_below("hdfs://h", key).removeprefix("hdfs://h/")
     assert from_disk_name(name) == key
     for segment in name.split("/"):
         assert segment not in ("", ".", "..")
-        assert "\0" not in segment and len(segment.encode()) <= MAX_NAME_BYTES
+        assert not {"\0", ":"} & set(segment) and len(segment.encode()) <= MAX_NAME_BYTES
 
 
 def test_the_longest_mount_wins():

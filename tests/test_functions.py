@@ -84,4 +84,5 @@ def test_spans_stay_bounded_however_large_the_file(spark):
     spans = sorted(row.ranges for row in cut_spans(file, Cut.even(1)).collect())
     assert [len(span) for span in spans] == [RANGES_PER_SPAN, RANGES_PER_SPAN, 5]
     assert [tuple(part) for span in spans for part in span] == [(n, n, 1) for n in range(size)]
-    assert sorted(row.ranges for row in pack_spans(cut_ranges(file, Cut.even(1))).collect()) == spans
+    packed = pack_spans(cut_ranges(file, Cut.even(1)))
+    assert sorted(row.ranges for row in packed.collect()) == spans

@@ -103,7 +103,8 @@ def test_measuring_no_rows_gives_zeros(spark):
 def test_chains_are_followed_to_their_roots(tiny_batches):
     order = random.Random(2).sample(range(40), 40)
     parents = dict(zip(order, [None, *order])) | {n: order[5] for n in range(40, 50)} | {50: None}
-    nodes = frame(tiny_batches, "node INT, parent INT, hops BIGINT", [(*p, 1) for p in parents.items()])
+    links = [(node, parent, 1) for node, parent in parents.items()]
+    nodes = frame(tiny_batches, "node INT, parent INT, hops BIGINT", links)
 
     def climb(node):
         return [node] if parents[node] is None else [node, *climb(parents[node])]

@@ -32,7 +32,7 @@ def live(spark, root: Path, files: dict[str, bytes]):
 
 
 def downloads(spark, source: str, targets: list[str], concat: bool):
-    rows = [(n, at(0), source, f"hdfs://c/{name}", 100, 50, concat) for n, name in enumerate(targets)]
+    rows = [(n, at(0), source, f"hdfs://c/{to}", 100, 50, concat) for n, to in enumerate(targets)]
     return check_requests(frame(spark, "transfer_requests", rows))
 
 
@@ -50,7 +50,8 @@ def test_a_sync_writes_only_what_changed_and_a_second_one_nothing(spark, tmp_pat
     assert sync_directories(requests, files, files, stores).collect() == [(0, 1, 1, 1, 1, 5)]
     wanted = {"same": b"1", "changed": b"22", "sub/new": b"333", "surplus": b"4", "_SUCCESS": b""}
     assert read_tree(tmp_path / "c/d") == wanted
-    assert dict(before.items() & write_times(tmp_path / "c/d").items()).keys() == {"same", "surplus"}
+    after = write_times(tmp_path / "c/d")
+    assert {name for name in before if before[name] == after[name]} == {"same", "surplus"}
 
     stores, files = live(spark, tmp_path, {})
     assert sync_directories(requests, files, files, stores).collect() == [(0, 0, 0, 3, 1, 0)]
@@ -82,7 +83,8 @@ def test_a_stopped_download_is_finished_from_its_good_chunks(spark, tmp_path):
 
 
 def test_only_finished_staging_folders_are_committed(spark, tmp_path):
-    staged = {f"c/done.parts/part-{n}": bytes([n]) for n in range(11)} | {"c/done.parts/_SUCCESS": b""}
+    staged = {f"c/done.parts/part-{n}": bytes([n]) for n in range(11)}
+    staged["c/done.parts/_SUCCESS"] = b""
     others = {"c/open.parts/part-0": b"x", "c/there.parts/part-0": b"x", "c/there": b"keep me"}
     stores, files = live(spark, tmp_path, staged | others)
     commit_staging_folders(files, stores)
@@ -113,13 +115,15 @@ def test_completed_uploads_get_an_object_and_a_manifest(spark, odd_dir, tmp_path
     complete_open_uploads(spark, odd_dir, tmp_path)
     files = {k: v for k, v in read_tree(tmp_path).items() if not k.startswith("manifests")}
     chunks = [noise(number) for number in range(1, 12)]
-    assert {Path(k).name: v for k, v in files.items()} == {"whole": b"".join(chunks), "elsewhere": b""}
+    objects = {Path(name).name: content for name, content in files.items()}
+    assert objects == {"whole": b"".join(chunks), "elsewhere": b""}
     manifest = spark.read.parquet(f"{tmp_path}/manifests").where("upload_id = 4")
     assert sorted(row[2:] for row in manifest.collect()) == list(enumerate(map(md5, chunks), 1))
 
 
 def test_aborting_again_finds_nothing_stale(spark, odd_dir, tmp_path):
-    assert {row.upload_id for row in abort_stale_uploads(spark, odd_dir, tmp_path / "1").collect()} == {1, 3}
+    aborted = abort_stale_uploads(spark, odd_dir, tmp_path / "1")
+    assert {row.upload_id for row in aborted.collect()} == {1, 3}
     remaining = spark.read.parquet(f"{tmp_path}/1")
     assert {row.upload_id for row in remaining.collect()} == {2, 4}
     assert abort_idle_uploads(remaining, tmp_path / "2").isEmpty()

@@ -1,4 +1,4 @@
-"""What transfers leave on disk: when all goes well, when tasks die, and when files are in the way."""
+"""What transfers leave on disk: when all goes well, tasks die, or files are in the way."""
 
 import json
 from pathlib import Path
@@ -73,8 +73,9 @@ ALL_SIX = [
     ("hdfs://c/dir", "s3://b/chunks", False),
     ("hdfs://c/dir", "s3://b/object", True),
 ]
+BIG_AS_CHUNKS = {f"cluster/c/chunks/part-{n:05d}": BIG[128 * n : 128 * (n + 1)] for n in range(8)}
 ALL_SIX_WRITE = {
-    **{f"cluster/c/chunks/part-{n:05d}": BIG[128 * n : 128 * (n + 1)] for n in range(8)},
+    **BIG_AS_CHUNKS,
     "cluster/c/chunks/_SUCCESS": b"",
     "cluster/c/file": BIG,
     "cluster/c/copy/0 a": noise(128),
@@ -139,7 +140,7 @@ def test_a_source_that_shrinks_aborts_only_its_own_requests(any_spark, root):
     write_tree(root, shrunk)
 
     assert statuses(carry_out(plan, sources, stores).outcomes()) == ["failed"] * 3 + ["done"]
-    whole_chunks = {f"cluster/c/chunks/part-{n:05d}": BIG[128 * n : 128 * (n + 1)] for n in range(7)}
+    whole_chunks = dict(list(BIG_AS_CHUNKS.items())[:-1])
     assert added(root) == shrunk | whole_chunks | {"store/b/older": b"older", "cluster/c/fine": BIG}
 
 
@@ -188,10 +189,8 @@ def test_a_rerun_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
 def test_sizes_are_given_in_mib(spark, root, chunk_mb, block_mb, chunks):
     content = noise(5 * MIB)
     write_tree(root, {"store/b/five": content})
-    sizes = {"chunk_mb": chunk_mb, "block_mb": block_mb}
-    outcome = transfer(
-        spark, "s3://b/five", "hdfs://c/five", concat=True, mounts=mounts(root), digest=True, **sizes
-    )
+    options = {"chunk_mb": chunk_mb, "block_mb": block_mb, "concat": True, "digest": True}
+    outcome = transfer(spark, "s3://b/five", "hdfs://c/five", mounts=mounts(root), **options)
     assert (outcome.status, outcome.chunk_count, outcome.md5) == ("done", chunks, md5(content))
     assert (root / "cluster/c/five").read_bytes() == content
 

@@ -20,8 +20,10 @@ def test_an_exported_tree_lists_as_the_same_files(any_spark, tmp_path):
     table = frame(any_spark, "url STRING, content BINARY", [*rows, ("unreadable", None)])
     export_tree(TableStore(table), tmp_path / "tree")
 
-    listing = save_listing(list_folder(any_spark, tmp_path / "tree"), tmp_path / "listing").collect()
-    assert sorted((row.url, row.size_bytes) for row in listing) == sorted((k, len(v)) for k, v in rows)
+    found = list_folder(any_spark, tmp_path / "tree")
+    listing = save_listing(found, tmp_path / "listing").collect()
+    sizes = sorted((key, len(content)) for key, content in rows)
+    assert sorted((row.url, row.size_bytes) for row in listing) == sizes
     assert {row.file_name for row in listing if row.hidden} == {"_hidden", "_success", "_x"}
     assert {path.name for path in tmp_path.iterdir()} == {"tree", "listing"}
 
@@ -65,9 +67,9 @@ def test_copied_tables_read_like_their_sources(spark, data_root, tmp_path):
 
 def test_a_partitioned_table_is_copied_byte_for_byte(large_spark, tmp_path):
     source = tmp_path / "in/t.parquet"
-    rows = frame(large_spark, "id INT, _part STRING", [(1, "a b"), (1, "a b"), (None, "c/d"), (2, None)])
-    rows.write.parquet(str(source), partitionBy="_part")
-    data = {name: content for name, content in read_tree(source).items() if name.endswith("parquet")}
+    rows = [(1, "a b"), (1, "a b"), (None, "c/d"), (2, None)]
+    frame(large_spark, "id INT, _part STRING", rows).write.parquet(str(source), partitionBy="_part")
+    data = {name: body for name, body in read_tree(source).items() if name.endswith("parquet")}
 
     report = copy_dataset_files(large_spark, source.parent, tmp_path / "out", ["t"], 64).first()
     assert report[:5] == ("t", 4, 2, 0, len(data))

@@ -51,11 +51,10 @@ def test_batches_insert_replace_and_withdraw_rows(spark, tmp_path):
     table.commit(3, frame(spark, SCHEMA, [(4, "replayed", True)]))
 
     assert sorted(table.read().collect()) == [(1, None), (3, "c"), (4, "d")]
-    assert table.lookup(frame(spark, "key INT", [(2,), (2,), (9,)])).collect() == [(2, "gone", False)]
-    assert {path.split("/")[-2].split(".")[1] for path in table.read().inputFiles()} == {
-        "snapshot",
-        "changes",
-    }
+    wanted = frame(spark, "key INT", [(2,), (2,), (9,)])
+    assert table.lookup(wanted).collect() == [(2, "gone", False)]
+    folders_read = {path.split("/")[-2].rpartition(".")[0] for path in table.read().inputFiles()}
+    assert folders_read == {"2.snapshot", "3.changes"}
 
 
 def test_a_batch_that_fails_halfway_is_not_seen(spark, tmp_path):
