@@ -65,8 +65,12 @@ def is_joined_at_offsets() -> Column:
 
 
 def join_at_offsets(pieces: DataFrame, tasks: int, digest: bool) -> DataFrame:
-    """Write all pieces into their files in parallel, and then put each file into place."""
-    spread = pieces.select(*Target._fields, *Piece._fields).repartition(tasks, "path")
+    """Write all pieces into their files in parallel, and then put each file into place.
+
+    A task gets adjacent pieces, which suits file systems that lock a file by regions.
+    """
+    pieces = pieces.select(*Target._fields, *Piece._fields)
+    spread = pieces.repartitionByRange(tasks, "target", "dst_offset")
     written = try_each_row(spread, _write_at_offset, ["target", "staging", *Piece._fields])
     files = written.groupBy(*Target._fields).agg(F.min("error").alias("error"))
     publish = partial(_publish, digest=digest)

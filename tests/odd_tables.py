@@ -160,9 +160,9 @@ def _requests(draw: random.Random) -> list[tuple]:
         ("spoiled", False): "copy",
     }
     asks = []
-    for concat in (True, False):
-        asks += [(store + key, f"{cluster}new/{key}", 256, 64, concat) for key in objects.split()]
-        asks += [(cluster + key, f"{store}new/{key}", None, None, concat) for key in files.split()]
+    for concat, to in ((True, "new/"), (False, "apart/")):
+        asks += [(store + key, cluster + to + key, 256, 64, concat) for key in objects.split()]
+        asks += [(cluster + key, store + to + key, None, None, concat) for key in files.split()]
     for (key, concat), paths in earlier_copies.items():
         asks += [(store + key, cluster + path, 256, 128, concat) for path in paths.split()]
     asks += [
@@ -170,8 +170,9 @@ def _requests(draw: random.Random) -> list[tuple]:
         (f"{cluster}void", f"{store}old", None, None, False),
         (f"{cluster}file", f"{store}open", None, None, True),
         ("hdfs://other/many", f"{store}many", None, None, True),
-        (f"{store}one", f"{cluster}new", 2**62, 2**33, True),
-        (f"{store}one", f"{cluster}new/one.parts/x", None, None, None),
+        (f"{store}one", f"{cluster}x", 2**62, 2**33, True),
+        (f"{store}one", f"{cluster}x", None, None, False),
+        (f"{store}one", f"{cluster}x.parts/y/z", None, None, None),
         (f"{store}one", f"{cluster}{'long' * 63}", 512, 512, True),
         (f"{store}one", f"{cluster}slash/", 512, 512, False),
         (None, f"{cluster}x", 1, 1, True),
