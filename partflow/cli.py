@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from partflow.conventions import DEFAULT_BLOCK_BYTES, DEFAULT_CHUNK_BYTES, MIB
 from partflow.jobs import JOBS, JOBS_BY_TOPIC
 from partflow.transfer.live import transfer
+from partflow.workspace import qualify
 
 # The variables from which the store's client reads credentials, and older names for them.
 _CREDENTIALS = {
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument(
         "-p",
         "--chunk-mb",
+        "--s3-part-size",
         type=int,
         default=DEFAULT_CHUNK_BYTES // MIB,
         help="MiB in each range of a download (default: %(default)s)",
@@ -57,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument(
         "-b",
         "--block-mb",
+        "--hdfs-block-size",
         type=int,
         default=DEFAULT_BLOCK_BYTES // MIB,
         help="MiB in each block on the cluster; must divide the chunk size (default: %(default)s)",
@@ -84,14 +87,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _transfer(options: argparse.Namespace) -> int:
+    spark = _session("transfer")
     outcome = transfer(
-        _session("transfer"),
+        spark,
         options.src_url,
         options.dst_url,
         concat=options.concat,
         chunk_mb=options.chunk_mb,
         block_mb=options.block_mb,
-        mounts={prefix: os.path.abspath(folder) for prefix, folder in options.mount},
+        mounts={prefix: qualify(spark, folder) for prefix, folder in options.mount},
         digest=options.digest,
         dry_run=options.dry_run,
     )

@@ -69,14 +69,24 @@ def for_each_row(
 def try_each_row(
     rows: DataFrame, action: Action, inputs: Sequence[str], outputs: str | None = None
 ) -> DataFrame:
-    """Like :func:`for_each_row`, but a file error fails only its row, in an ``error`` column."""
+    """Like :func:`for_each_row`, but a file error fails only its row, in an ``error`` column.
+
+    Transient errors are tried again after a pause. If that does not help, the task gives up on all
+    its other rows with the same first input, so an unreachable store costs it only one wait.
+    """
     outputs = f"{outputs}, error STRING" if outputs else "error STRING"
     blanks = (None,) * (len(StructType.fromDDL(outputs)) - 1)
+    # Each task gets a copy of its own.
+    given_up: dict[Any, str] = {}
 
     def guarded(files: Files, row: tuple) -> tuple:
+        if row[0] in given_up:
+            return *blanks, given_up[row[0]]
         try:
             return *(_with_retries(action, files, row) or blanks), None
         except FILE_ERRORS as error:
+            if is_transient(error):
+                given_up[row[0]] = describe(error)
             return *blanks, describe(error)
 
     return for_each_row(rows, guarded, inputs, outputs)

@@ -132,15 +132,14 @@ def plan_transfers(
     directory download that keeps names may write over what is there.
     """
     requests = materialize_if_large(requests)
-    sources = match_sources(listing, requests.where("reason IS NULL"))
+    sources = materialize(match_sources(listing, requests.where("reason IS NULL")))
     if cluster_listing is not None:
         requests = flag_occupied(requests, "dst_url", cluster_listing, "url")
     return plan_matched(requests, sources)
 
 
 def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
-    """Plan checked requests whose sources are already matched, and that may be ``occupied``."""
-    sources = materialize(sources)
+    """Plan checked requests, which may be ``occupied``, on matched and materialized sources."""
     occupied = F.col("occupied") if "occupied" in requests.columns else F.lit(False)
     described = join_lookup(requests, describe_sources(sources), ["src_url"], "left")
     jobs = described.withColumn("job", _job()).select(

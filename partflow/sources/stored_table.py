@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import load_table
-from partflow.workspace import create_flag, list_names, new_token, qualify
+from partflow.workspace import create_flag, list_names, new_token, qualify, remove_own
 
 
 class _Commit(NamedTuple):
@@ -34,7 +34,8 @@ class StoredTable:
     A batch writes only the rows that it changes, to a new folder under ``data``, and then names
     that folder in ``commits``. Readers see named folders only, so never half a batch, and take
     each key from its latest batch. Every ``snapshot_every`` batches the table is written out in
-    full, which bounds the work of a reader. There must be one writer at a time.
+    full, which bounds the work of a reader. The writer then removes what it wrote itself before
+    the previous snapshot. There must be one writer at a time.
 
     A row whose ``live`` column is false is withdrawn: :meth:`read` hides it, but later batches
     still find it through :meth:`lookup`.
@@ -52,6 +53,7 @@ class StoredTable:
         self._folder = qualify(spark, folder)
         self._schema = StructType.fromDDL(f"{schema}, _batch BIGINT")
         self._snapshot_every = snapshot_every
+        self._own_commits: list[_Commit] = []
         self.keys = keys
         self.columns = self._schema.names[:-1]
 
@@ -85,6 +87,7 @@ class StoredTable:
         self._write(rows.withColumn("_batch", F.lit(batch)), _Commit(batch, "changes", new_token()))
         if len(recent) >= self._snapshot_every:
             self._write(self._current(), _Commit(batch, "snapshot", new_token()))
+            self._remove_own_before(recent[0])
 
     def _current(self, wanted: DataFrame | None = None) -> DataFrame:
         commits = self._recent_commits()
@@ -118,3 +121,10 @@ class StoredTable:
         typed = rows.select(self._schema.names).to(self._schema)
         typed.write.parquet(f"{self._folder}/data/{commit}")
         create_flag(self._spark, f"{self._folder}/commits/{commit}")
+        self._own_commits.append(commit)
+
+    def _remove_own_before(self, oldest_kept: _Commit) -> None:
+        while self._own_commits[0] < oldest_kept:
+            commit = self._own_commits.pop(0)
+            for part in ("commits", "data"):
+                remove_own(self._spark, f"{self._folder}/{part}/{commit}", commit.token)

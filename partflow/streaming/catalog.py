@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partflow.functions.names import directory_of, is_data, is_marker
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.tables import listed_keys, read_table
 from partflow.streaming.feeds import read_feed, start
 from partflow.workspace import output_folder

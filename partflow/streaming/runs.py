@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partflow.functions.times import SECOND, micros_between, period_of
 from partflow.operators.materialize import materialize
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.tables import read_table
 from partflow.streaming.feeds import read_feed, skip_batch, start
 from partflow.telemetry.receipts import ATTEMPT, CHUNK, is_failure, is_ok

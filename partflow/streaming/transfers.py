@@ -10,7 +10,7 @@ from partflow.conventions import STAGING_SUFFIX, STORE_SCHEME
 from partflow.operators.materialize import materialize
 from partflow.plans.requests import check_requests
 from partflow.plans.transfers import TransferPlan, plan_matched, plan_transfers
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.stores import Store, TableStore, read_both_stores, read_cluster
 from partflow.streaming.feeds import read_feed, start
 from partflow.transfer.destinations import Destination, LiveStores, stand_in
@@ -111,7 +111,9 @@ def stream_upload_new_files(
 def _plan_each_alone(store: Store) -> TransferPlan:
     """Every file is a request of its own, named by its URL, and that request's only source."""
     no_text = F.lit(None).cast("string")
-    requests = store.listing.select(
+    as_source = {"src_url": F.col("url"), "name": no_text, "member": F.lit(True)}
+    sources = materialize(store.listing.withColumns(as_source))
+    requests = sources.select(
         F.col("url").alias("request_id"),
         F.col("url").alias("src_url"),
         F.regexp_replace("url", "^([A-Za-z0-9]+://)?", STORE_SCHEME).alias("dst_url"),
@@ -121,7 +123,4 @@ def _plan_each_alone(store: Store) -> TransferPlan:
         no_text.alias("reason"),
         F.lit("upload").alias("direction"),
     )
-    sources = store.listing.withColumns(
-        {"src_url": F.col("url"), "name": no_text, "member": F.lit(True)}
-    )
     return plan_matched(requests, sources)

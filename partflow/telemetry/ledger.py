@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partflow.functions.digests import clean_tag
 from partflow.functions.times import DAY, period_of
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.tables import read_table
 from partflow.telemetry.receipts import CHUNK, each_once, is_ok
 from partflow.workspace import output_folder, temporary_scratch

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partflow.plans.requests import check_requests, read_requests
 from partflow.plans.transfers import plan_transfers
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.stores import Store, read_both_stores, read_cluster
 from partflow.sources.tables import read_table
 from partflow.transfer.destinations import Destination, stand_in

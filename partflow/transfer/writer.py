@@ -125,10 +125,8 @@ class Writer:
     def remove(self, receipts: DataFrame) -> None:
         """Remove files that this writer wrote to a folder of the run's own."""
         spread = receipts.select("request_id", "path").repartition(self._tasks(), "path")
-        token = self._destination.token
-        self._settle(
-            try_each_row(spread, lambda files, row: files.remove_own(row.path, token), ["path"])
-        )
+        remove = partial(_remove_file, destination=self._destination)
+        self._settle(try_each_row(spread, remove, spread.columns))
 
     def finish(self, requests: DataFrame, marked: Column | bool = False) -> DataFrame:
         """Drop each request's staging folder, then write a success marker if it is ``marked``.
@@ -204,6 +202,10 @@ def _write_piece(files: Files, piece: Any, destination: Destination) -> tuple[st
     return staging, target, path, md5
 
 
+def _remove_file(files: Files, receipt: Any, destination: Destination) -> None:
+    files.remove_own(receipt.path, destination.token)
+
+
 def _seal(files: Files, request: Any, destination: Destination) -> tuple[str, str | None]:
     dst_path = destination.path(request.request_id, request.dst_url)
     files.remove_own(destination.staging(request.request_id, request.dst_url), destination.token)

@@ -57,14 +57,27 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built in the block may read those results, so they must not outlive it.
     """
-    folder = new_folder(spark, "scratch")
+    token = new_token()
+    folder = new_folder(spark, "scratch", token)
     outer = _scratch_scope.set(folder)
     try:
         yield
     finally:
         _scratch_scope.reset(outer)
-        system, path = _hadoop_path(spark, folder)
-        system.delete(path, True)
+        remove_own(spark, folder, token)
+
+
+def require_own(location: str, token: str) -> None:
+    """Guard a deletion. A run names what it makes after a random token, and deletes only that."""
+    if not token or token not in location:
+        raise ValueError(f"refusing to remove {location}: this run did not make it")
+
+
+def remove_own(spark: SparkSession, location: str, token: str) -> None:
+    """Remove a file or folder that this run made and named after ``token``."""
+    require_own(location, token)
+    system, path = _hadoop_path(spark, location)
+    system.delete(path, True)
 
 
 def qualify(spark: SparkSession, location: str) -> str:

@@ -16,7 +16,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 # Tiny inputs spend their time on planning and compiling, which these settings shorten.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -1,4 +1,4 @@
-"""The reference SQL of each job that has one."""
+"""The SQL that states what each job must return, where SQL can."""
 
 from partflow.audit import sql as audit
 from partflow.plans import sql as plans

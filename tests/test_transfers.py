@@ -1,6 +1,7 @@
 """What transfers leave on disk: when all goes well, tasks die, or files are in the way."""
 
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,14 @@ from partflow import cli
 from partflow.conventions import MIB
 from partflow.operators.ranges import Cut, cut_spans
 from partflow.plans.requests import check_requests
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.stores import TableStore
-from partflow.transfer.destinations import LiveStores
+from partflow.transfer.destinations import LiveStores, stand_in
 from partflow.transfer.engine import carry_out
 from partflow.transfer.live import plan_live, transfer, transfer_all
 from partflow.transfer.modes import download_object_to_chunks
-from partflow.transfer.queue import run_transfer_requests
+from partflow.transfer.queue import OUTCOME_SCHEMA, run_transfer_requests, work_off
+from partflow.transfer.round_trip import HOPS, verify_round_trip
 from tests.building import at, frame, md5, noise, read_tree, write_tables, write_tree
 
 BIG = noise(1000)
@@ -144,6 +147,36 @@ def test_a_source_that_shrinks_aborts_only_its_own_requests(any_spark, root):
     assert added(root) == shrunk | whole_chunks | {"store/b/older": b"older", "cluster/c/fine": BIG}
 
 
+def test_a_store_that_never_answers_is_given_up_on(spark, root):
+    class Unreachable(LiveStores):
+        def target(self, request_id, url, name, is_folder):
+            if url.startswith("hdfs://down/"):
+                (root / f"tries/{uuid.uuid4()}").mkdir(parents=True)
+                raise TimeoutError("made to fail")
+            return super().target(request_id, url, name, is_folder)
+
+    stores = Unreachable(mounts(root))
+    asks = ("s3://b/big", "hdfs://down/f", True), ("s3://b/big", "hdfs://c/f", True)
+    result = carry_out(*plan_live(check_requests(requests(spark, *asks)), stores), stores)
+    assert statuses(result.outcomes()) == ["failed", "done"]
+    assert len(list((root / "tries").iterdir())) == 3 * spark.sparkContext.defaultParallelism
+    assert added(root) == {"cluster/c/f": BIG}
+
+
+def test_no_byte_changes_on_a_round_trip_at_any_pair_of_sizes(spark, tmp_path):
+    sizes = [(256, 256), (256, 128), (128, 128), (192, 96)]
+    content = noise(640)
+    data_dir = write_tables(
+        tmp_path,
+        store_objects=[("s3://b/o", at(0), content)],
+        transfer_requests=[
+            (n, at(0), "s3://b/o", "hdfs://c/f", *pair, True) for n, pair in enumerate(sizes)
+        ],
+    )
+    hops = verify_round_trip(spark, data_dir).collect()
+    assert [hop.md5 for hop in hops] == [md5(content)] * len(sizes) * len(HOPS)
+
+
 def test_a_member_too_large_for_a_task_is_copied_in_ranges(large_spark, root):
     member = noise(400_000)
     write_tree(root, {"store/b/heavy/member": member})
@@ -185,6 +218,16 @@ def test_a_rerun_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
     assert (out / "1/f").stat().st_mtime_ns == first_write
 
 
+def test_a_long_queue_commits_its_outcomes_in_shares(spark, tmp_path):
+    store = TableStore(frame(spark, "url STRING, content BINARY", [("s3://b/big", BIG)]))
+    deliveries = requests(spark, *[("s3://b/big", "hdfs://c/f", True)] * 6)
+    outcomes = StoredTable(spark, tmp_path / "outcomes", OUTCOME_SCHEMA, ["request_id"])
+    destination = stand_in(spark, "shares", tmp_path / "out")
+    work_off(deliveries, store, store.listing, destination, outcomes, share_bytes=4000)
+    assert 0 < outcomes.changes(1).count() < 6
+    assert statuses(outcomes.read()) == ["done"] * 6
+
+
 @pytest.mark.parametrize(("chunk_mb", "block_mb", "chunks"), [(2, 1, 3), (4096, 2048, 1)])
 def test_sizes_are_given_in_mib(spark, root, chunk_mb, block_mb, chunks):
     content = noise(5 * MIB)

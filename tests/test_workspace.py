@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partflow.operators.materialize import materialize
-from partflow.sources.stored import StoredTable
+from partflow.sources.stored_table import StoredTable
 from partflow.workspace import CHECKPOINT_SETTING, list_names, shared_folder, temporary_scratch
 from tests.building import frame
 
@@ -66,3 +66,16 @@ def test_a_batch_that_fails_halfway_is_not_seen(spark, tmp_path):
         table.commit(1, rows.withColumn("value", spoiled))
     assert table.last_batch() == 0
     assert [row.value for row in table.read().collect()] == ["old"] * 4
+
+
+def test_a_writer_removes_its_own_superseded_commits_only(spark, tmp_path):
+    def row(number):
+        return frame(spark, SCHEMA, [(number % 3, str(number), True)])
+
+    StoredTable(spark, tmp_path, SCHEMA, ["key"]).commit(0, row(0))
+    table = StoredTable(spark, tmp_path, SCHEMA, ["key"], snapshot_every=2)
+    for number in range(1, 5):
+        table.commit(number, row(number))
+    assert sorted(table.read().collect()) == [(0, "3"), (1, "4"), (2, "2")]
+    kept = sorted(folder.stem for folder in (tmp_path / "data").iterdir())
+    assert kept == ["0.changes", "2.snapshot", "3.changes", "4.changes", "4.snapshot"]
