@@ -43,9 +43,9 @@ def tree_digests(files: DataFrame) -> DataFrame:
     Trees are deep, but few directories are large. Every subtree that fits a task is finished in
     one sorted pass. Only the large directories above those are digested level by level.
     """
-    counts = on_cluster("url") & (slash_count("url") >= _TOP_DEPTH) & ~ends_like_marker("url")
+    is_leaf = on_cluster("url") & (slash_count("url") >= _TOP_DEPTH) & ~ends_like_marker("url")
     leaves = materialize(
-        files.where(counts).select(
+        files.where(is_leaf).select(
             directory_of("url").alias("directory"),
             "url",
             F.coalesce("md5", F.lit("-")).alias("digest"),

@@ -1,8 +1,10 @@
 """Joins that broadcast only what was measured to be small, and that split hot keys otherwise."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from partflow.operators.materialize import is_small, materialize_and_measure
 from partflow.settings import BROADCAST_BYTES, TASK_ROWS
@@ -86,17 +88,20 @@ def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` take up, uncompressed."""
-    widths = (_width(F.col(field.name), field.dataType) for field in rows.schema)
-    return F.sum(sum(widths))
-
-
-def _width(value: Column, kind: DataType) -> Column:
-    """The bytes of one value. Arrays are counted by their first element."""
-    width = F.lit(_BYTES_PER_FIELD)
-    if isinstance(kind, StringType | BinaryType):
-        return width + F.zeroifnull(F.octet_length(value))
-    if isinstance(kind, ArrayType):
-        return width + F.zeroifnull(F.array_size(value)) * _width(F.get(value, 0), kind.elementType)
-    if isinstance(kind, StructType):
-        return sum((_width(value[field.name], field.dataType) for field in kind), width)
-    return width
+    return F.sum(_row_bytes(F.col, rows.schema))
+
+
+def _row_bytes(column_named: Callable[[str], Column], schema: StructType) -> Column:
+    """The bytes of one row or struct. An array is counted by its first element."""
+    size = F.lit(_BYTES_PER_FIELD * len(schema))
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(column_named(field.name)))
+        elif isinstance(field.dataType, StructType):
+            size += _row_bytes(column_named(field.name).getField, field.dataType)
+        elif isinstance(field.dataType, ArrayType):
+            array = column_named(field.name)
+            element = StructType().add("first", field.dataType.elementType)
+            element_bytes = _row_bytes({"first": F.get(array, 0)}.get, element)
+            size += F.zeroifnull(F.array_size(array)) * element_bytes
+    return size

@@ -125,11 +125,16 @@ class FileStore(Store):
 
     def __init__(self, listing: DataFrame) -> None:
         self.listing = listing.select("url", "size_bytes", _block_bytes(listing), "src_path")
+        self._checksums: DataFrame | None = None
 
     def checksums(self) -> DataFrame:
-        digested = self.digest(cut_spans(self.listing, Cut.whole()), *_DIGESTS)
-        unreadable = self.listing.where("size_bytes IS NULL")
-        return digested.drop(*RANGE_COLUMNS).unionByName(unreadable, allowMissingColumns=True)
+        """This reads every file, so it is done only once."""
+        if self._checksums is None:
+            digested = self.digest(cut_spans(self.listing, Cut.whole()), *_DIGESTS)
+            unreadable = self.listing.where("size_bytes IS NULL")
+            files = digested.drop(*RANGE_COLUMNS).unionByName(unreadable, allowMissingColumns=True)
+            self._checksums = materialize(files)
+        return self._checksums
 
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
         demand = _measure(spans)

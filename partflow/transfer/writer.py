@@ -1,6 +1,7 @@
 """The three steps by which every job puts files in place: write, join, finish."""
 
 import logging
+import zlib
 from collections import Counter
 from functools import partial, reduce
 from typing import Any
@@ -26,6 +27,8 @@ _LOG = logging.getLogger(__name__)
 _FILE_COLUMNS = ("request_id", "target_url AS url", "target AS path", "size_bytes", "md5")
 _PLACE = ["request_id", "dst_url", "name", "is_folder"]
 _SOURCE = ["content", "src_path", "range_start", "size_bytes"]
+# A request that joins many files spreads their pieces, so that no folder has to hold them all.
+_STAGING_SUBFOLDERS = 1024
 # What a piece without these columns is taken to have.
 _PIECE_DEFAULTS = {
     "name": "string(NULL)",
@@ -193,6 +196,8 @@ def flag_folders(files: DataFrame, neighbours: DataFrame) -> DataFrame:
 def _write_piece(files: Files, piece: Any, destination: Destination) -> tuple[str, ...]:
     staging = destination.staging(piece.request_id, piece.dst_url)
     target = destination.target(piece.request_id, piece.dst_url, piece.name, piece.is_folder)
+    if piece.staged_name is not None and piece.name is not None:
+        staging = f"{staging}/{zlib.crc32(piece.name.encode()) % _STAGING_SUBFOLDERS}"
     path = target if piece.staged_name is None else f"{staging}/{piece.staged_name}"
     if piece.content is None:
         blocks = files.read(piece.src_path, piece.range_start, piece.size_bytes)

@@ -165,6 +165,8 @@ def _requests(draw: random.Random) -> list[tuple]:
         asks += [(cluster + key, store + to + key, None, None, concat) for key in files.split()]
     for (key, concat), paths in earlier_copies.items():
         asks += [(store + key, cluster + path, 256, 128, concat) for path in paths.split()]
+    for chunk, block in ((256, 256), (256, 128), (128, 128), (192, 96)):
+        asks.append((f"{store}one", f"{cluster}sized/{chunk}-{block}", chunk, block, True))
     asks += [
         (f"{cluster}file", f"{store}old", None, None, None),
         (f"{cluster}void", f"{store}old", None, None, False),

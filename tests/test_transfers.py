@@ -19,7 +19,6 @@ from partflow.transfer.engine import carry_out
 from partflow.transfer.live import plan_live, transfer, transfer_all
 from partflow.transfer.modes import download_object_to_chunks
 from partflow.transfer.queue import OUTCOME_SCHEMA, run_transfer_requests, work_off
-from partflow.transfer.round_trip import HOPS, verify_round_trip
 from tests.building import at, frame, md5, noise, read_tree, write_tables, write_tree
 
 BIG = noise(1000)
@@ -163,20 +162,6 @@ def test_a_store_that_never_answers_is_given_up_on(spark, root):
     assert added(root) == {"cluster/c/f": BIG}
 
 
-def test_no_byte_changes_on_a_round_trip_at_any_pair_of_sizes(spark, tmp_path):
-    sizes = [(256, 256), (256, 128), (128, 128), (192, 96)]
-    content = noise(640)
-    data_dir = write_tables(
-        tmp_path,
-        store_objects=[("s3://b/o", at(0), content)],
-        transfer_requests=[
-            (n, at(0), "s3://b/o", "hdfs://c/f", *pair, True) for n, pair in enumerate(sizes)
-        ],
-    )
-    hops = verify_round_trip(spark, data_dir).collect()
-    assert [hop.md5 for hop in hops] == [md5(content)] * len(sizes) * len(HOPS)
-
-
 def test_a_member_too_large_for_a_task_is_copied_in_ranges(large_spark, root):
     member = noise(400_000)
     write_tree(root, {"store/b/heavy/member": member})
