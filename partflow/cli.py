@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from partflow.conventions import DEFAULT_BLOCK_BYTES, DEFAULT_CHUNK_BYTES, MIB
 from partflow.jobs import JOBS, JOBS_BY_TOPIC
+from partflow.session import session_builder
 from partflow.transfer.live import transfer
 from partflow.workspace import qualify
 
@@ -125,5 +126,5 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _session(label: str) -> SparkSession:
-    settings = {"spark.ui.enabled": "false", **forwarded_credentials(os.environ)}
-    return SparkSession.builder.appName(f"partflow {label}").config(map=settings).getOrCreate()
+    credentials = forwarded_credentials(os.environ)
+    return session_builder(f"partflow {label}").config(map=credentials).getOrCreate()

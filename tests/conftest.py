@@ -9,32 +9,25 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from partflow.session import session_builder
 from tests.odd_tables import write_odd_tables
 from tests.sessions import as_if_large
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-# Tiny inputs spend their time on planning and compiling, which these settings shorten.
-QUICK_START = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that tries a failed task once more."""
     session = (
-        SparkSession.builder.master("local[*,2]")
-        .config("spark.ui.enabled", "false")
+        session_builder("tests")
+        .master("local[*,2]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
