@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from partflow.operators.materialize import is_small, materialize_and_measure
 from partflow.settings import BROADCAST_BYTES, TASK_ROWS
@@ -15,6 +15,7 @@ _SPLIT_KEYS = 10_000
 # Hot keys are found in a sample that has about this many rows for each task's worth of them.
 _SAMPLES_PER_TASK = 100
 _BYTES_PER_FIELD = 16
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, StructType)
 
 
 def join_lookup(
@@ -88,20 +89,21 @@ def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` take up, uncompressed."""
-    return F.sum(_row_bytes(F.col, rows.schema))
-
-
-def _row_bytes(column_named: Callable[[str], Column], schema: StructType) -> Column:
-    """The bytes of one row or struct. An array is counted by its first element."""
-    size = F.lit(_BYTES_PER_FIELD * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(column_named(field.name)))
-        elif isinstance(field.dataType, StructType):
-            size += _row_bytes(column_named(field.name).getField, field.dataType)
-        elif isinstance(field.dataType, ArrayType):
-            array = column_named(field.name)
-            element = StructType().add("first", field.dataType.elementType)
-            element_bytes = _row_bytes({"first": F.get(array, 0)}.get, element)
-            size += F.zeroifnull(F.array_size(array)) * element_bytes
-    return size
+    return F.sum(_fields_bytes(F.col, rows.schema))
+
+
+def _fields_bytes(field_named: Callable[[str], Column], schema: StructType) -> Column:
+    varying = (field for field in schema if isinstance(field.dataType, _VARYING_TYPES))
+    fixed = F.lit(_BYTES_PER_FIELD * len(schema))
+    return sum((_value_bytes(field_named(field.name), field.dataType) for field in varying), fixed)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """An array is counted by its first element."""
+    if isinstance(kind, StructType):
+        return _fields_bytes(value.getField, kind)
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.array_size(value)) * _value_bytes(F.get(value, 0), kind.elementType)
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value))
+    return F.lit(_BYTES_PER_FIELD)

@@ -158,7 +158,7 @@ SELECT bucket, object_key, size_bytes, row_number() OVER w - 1 AS object_no,
 FROM objects WINDOW w AS (ORDER BY bucket, object_key)"""
 
 JOINABLE_DIRECTORIES_SQL = f"""WITH {LISTING_TERMS},
-judged AS (
+assessed AS (
     SELECT *, first_value(size_bytes) OVER w AS first_size,
            lead(object_key) OVER w IS NOT NULL
            AND (size_bytes <> first_value(size_bytes) OVER w
@@ -167,7 +167,7 @@ judged AS (
 SELECT bucket, directory, count(*) AS object_count, first_size,
        count(*) FILTER (offends) AS offender_count,
        min(object_key) FILTER (offends) AS first_offender, NOT bool_or(offends) AS joinable
-FROM judged GROUP BY bucket, directory, first_size"""
+FROM assessed GROUP BY bucket, directory, first_size"""
 
 FITTING_CHUNK_SIZES_SQL = f"""WITH {LISTING_TERMS}
 SELECT bucket, object_key, (size_bytes + 67108863) // 67108864 AS default_chunks,

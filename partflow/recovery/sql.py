@@ -40,7 +40,7 @@ folders AS (
            list_sort(list(p.n::BIGINT)) AS numbers,
            unhex(string_agg(hex(content), '' ORDER BY p.n::BIGINT)) AS joined
     FROM chunks GROUP BY p.dst),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN EXISTS (FROM cluster_files WHERE starts_with(url || '/', dst_url || '/')) THEN 'exists'
         WHEN dst_url || '.parts/_SUCCESS' NOT IN (SELECT url FROM cluster_files) THEN 'unfinished'
@@ -50,7 +50,7 @@ judged AS (
 SELECT dst_url, chunk_count, status,
        CASE WHEN status = 'done' THEN octet_length(joined) END AS size_bytes,
        CASE WHEN status = 'done' THEN md5(joined) END AS md5
-FROM judged"""
+FROM assessed"""
 
 COMPLETED_UPLOADS_SQL = f"""WITH {_HELD},
 uploads AS (

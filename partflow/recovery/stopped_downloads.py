@@ -68,7 +68,7 @@ def commit_staging_folders(cluster: Store, destination: Destination) -> DataFram
             {"dst_url": without_suffix(directory, ending), "chunk_no": part_number(name_of("url"))}
         )
     )
-    folders = materialize(_judge_folders(entries, cluster.listing))
+    folders = materialize(_folder_statuses(entries, cluster.listing))
     done = folders.where("status = 'done'").select(
         "dst_url", F.md5("dst_url").alias("request_id"), "block_bytes"
     )
@@ -87,7 +87,7 @@ def commit_staged_chunks(
     return commit_staging_folders(read_cluster(spark, data_dir), destination)
 
 
-def _judge_folders(entries: DataFrame, listing: DataFrame) -> DataFrame:
+def _folder_statuses(entries: DataFrame, listing: DataFrame) -> DataFrame:
     count = F.count("chunk_no")
     folders = entries.groupBy("dst_url").agg(
         count.alias("chunk_count"),

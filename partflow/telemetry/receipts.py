@@ -113,8 +113,8 @@ def upload_manifests(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     is_ready = F.col("status") == "ready"
     lines = F.transform("parts", lambda part: F.concat_ws(":", part.chunk_no + 1, part.tag))
     # Spark cannot know how long the lists are, so it must not choose to broadcast them.
-    judged = uploads.join(chunks.hint("merge"), "run_id", "left").withColumn("status", status)
-    return judged.select(
+    assessed = uploads.join(chunks.hint("merge"), "run_id", "left").withColumn("status", status)
+    return assessed.select(
         "run_id",
         F.zeroifnull("chunk_count").alias("chunk_count"),
         "status",
@@ -188,13 +188,13 @@ def conflicting_chunks(receipts: DataFrame) -> DataFrame:
         )
     )
     valid = with_group_totals(versions.where(is_valid_tag("tag")), CHUNK, lowest=F.min("attempt"))
-    judged = valid.groupBy(CHUNK).agg(
+    assessed = valid.groupBy(CHUNK).agg(
         F.sum("attempts").alias("ok_attempts"),
         F.count("*").alias("tag_count"),
         F.min_by("tag", "attempt").alias("first_tag"),
         F.min(F.nullif("attempt", "lowest")).alias("first_conflict_attempt"),
     )
-    return judged.where("tag_count > 1")
+    return assessed.where("tag_count > 1")
 
 
 def find_conflicting_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ FROM (SELECT *, chunk_no - row_number() OVER (PARTITION BY run_id ORDER BY chunk
 GROUP BY run_id, stretch"""
 
 UPLOAD_MANIFESTS_SQL = f"""WITH {RECEIPT_TERMS},
-judged AS (
+assessed AS (
     SELECT run_id, count(chunk_no) AS chunk_count,
            CASE WHEN planned_chunks IS NULL OR planned_chunks <= 0 THEN 'unplanned'
                 WHEN planned_chunks > 10000 THEN 'too_many'
@@ -49,7 +49,7 @@ judged AS (
 SELECT run_id, chunk_count, verdict AS status,
        CASE WHEN verdict = 'ready' THEN entries END AS manifest,
        CASE WHEN verdict = 'ready' THEN md5(unhex(tags)) || '-' || chunk_count END AS etag
-FROM judged"""
+FROM assessed"""
 
 RANGE_COVERAGE_SQL = f"""WITH {RECEIPT_TERMS},
 edges AS (
