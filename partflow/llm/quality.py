@@ -119,8 +119,8 @@ def _train(
 class _Features:
     """The hashed features of some texts. Those of a word are computed once for all its uses.
 
-    Case is kept, and n-grams include the blanks around a word. All pairs of a word with itself are
-    one feature, so that stuttering is recognised whatever the word.
+    Case is kept, and n-grams include the blanks around a word. A word that repeats the one before
+    it has only one feature, the same for all words, so that stuttering is recognised in new ones.
     """
 
     def __init__(self, texts: pa.Array, embedding: Embedding) -> None:
@@ -143,19 +143,22 @@ class _Features:
         current = whole[self._places]
         previous = np.roll(current, 1)
         previous[self._words.bounds[:-1][self._words.counts > 0]] = 0
-        self._pairs = self._buckets(mix(previous, current) * (previous != current))
+        self._is_new = previous != current
+        self._pairs = self._buckets(mix(previous, current) * self._is_new)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of ``values`` over its features."""
         sums = sum(sums_within(values[features], bounds) for features, bounds in self._of_words)
         counts = sum(np.diff(bounds) for _, bounds in self._of_words)
-        sums = sums_within(sums[self._places] + values[self._pairs], self._words.bounds)
-        return sums / np.maximum(sums_within(counts[self._places] + 1, self._words.bounds), 1)
+        bounds = self._words.bounds
+        sums = sums_within(sums[self._places] * self._is_new + values[self._pairs], bounds)
+        return sums / np.maximum(sums_within(counts[self._places] * self._is_new + 1, bounds), 1)
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its different features and the share that each has in its mean."""
         for start, end in zip(self._words.bounds, self._words.bounds[1:]):
-            words, found = self._places[start:end], [self._pairs[start:end]]
+            words = self._places[start:end][self._is_new[start:end]]
+            found = [self._pairs[start:end]]
             for features, bounds in self._of_words:
                 found.append(features[ranges_of(bounds[words], bounds[words + 1] - bounds[words])])
             features, counts = np.unique(np.concatenate(found), return_counts=True)
