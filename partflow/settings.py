@@ -25,3 +25,5 @@ TASK_ROWS = Setting("spark.partflow.taskRows", 50_000)
 # How much payload, and how many files, one task that touches files should get.
 TASK_BYTES = Setting("spark.partflow.taskBytes", 256 * MIB)
 TASK_FILES = Setting("spark.partflow.taskFiles", 10_000)
+# How many rows of a stored table share a range, which is the least that a lookup reads.
+RANGE_ROWS = Setting("spark.partflow.rangeRows", 1_000_000)

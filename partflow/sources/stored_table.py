@@ -2,30 +2,37 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import load_table
+from partflow.settings import RANGE_ROWS
 from partflow.workspace import create_flag, list_names, new_token, qualify, remove_own
 
+_MOST_RANGE_BITS = 14
+
 
 class _Commit(NamedTuple):
-    """One write: the 'changes' of a batch, or a 'snapshot' of the table after it."""
+    """One write: the 'changes' of a batch, or those from version ``first`` on, 'merged'."""
 
-    batch: int
+    version: int
     kind: str
+    first: int
+    batch: int
+    rows: int
+    range_bits: int
     token: str
 
     @classmethod
     def parse(cls, name: str) -> "_Commit":
-        batch, kind, token = name.split(".")
-        return cls(int(batch), kind, token)
+        version, kind, *numbers, token = name.split(".")
+        return cls(int(version), kind, *map(int, numbers), token)
 
     def __str__(self) -> str:
-        return f"{self.batch}.{self.kind}.{self.token}"
+        return ".".join(map(str, self))
 
 
 class StoredTable:
@@ -33,9 +40,12 @@ class StoredTable:
 
     A batch writes only the rows that it changes, to a new folder under ``data``, and then names
     that folder in ``commits``. Readers see named folders only, so never half a batch, and take
-    each key from its latest batch. Every ``snapshot_every`` batches the table is written out in
-    full, which bounds the work of a reader. The writer then removes what it wrote itself before
-    the previous snapshot. There must be one writer at a time.
+    each key from its latest version. A large commit is stored by ranges of the hash of the columns
+    ``located_by`` (all keys by default), and a lookup reads only the ranges that it needs.
+
+    Beyond ``most_commits``, the newest are merged, as far back as they are of a like size. So a
+    large table is rewritten only when much of it has changed. The writer then removes those of its
+    own commits that the merge before had replaced. There must be one writer at a time.
 
     A row whose ``live`` column is false is withdrawn: :meth:`read` hides it, but later batches
     still find it through :meth:`lookup`.
@@ -47,13 +57,15 @@ class StoredTable:
         folder: str,
         schema: str,
         keys: list[str],
-        snapshot_every: int = 16,
+        located_by: list[str] | None = None,
+        most_commits: int = 16,
     ) -> None:
         self._spark = spark
-        self._folder = qualify(spark, folder)
-        self._schema = StructType.fromDDL(f"{schema}, _batch BIGINT")
-        self._snapshot_every = snapshot_every
-        self._own_commits: list[_Commit] = []
+        self._schema = StructType.fromDDL(f"{schema}, _version BIGINT")
+        self._located_by = located_by or keys
+        self._most_commits = most_commits
+        self._own_commits: set[_Commit] = set()
+        self.folder = qualify(spark, folder)
         self.keys = keys
         self.columns = self._schema.names[:-1]
 
@@ -61,6 +73,10 @@ class StoredTable:
         """The number of the latest committed batch."""
         return max((commit.batch for commit in self._commits()), default=None)
 
+    def next_batch(self) -> int:
+        """A number that no committed batch has."""
+        return (self.last_batch() or 0) + 1
+
     def has(self, batch: int) -> bool:
         """Whether this batch, or a later one, is committed."""
         last = self.last_batch()
@@ -68,63 +84,108 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._current().drop("_batch")
+        commits = self._live_commits()
+        rows = self._latest(self._load(commits), commits).drop("_version")
         return rows.where("live").drop("live") if "live" in self.columns else rows
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows, withdrawn or not, that match ``wanted`` on its (key) columns."""
-        return self._current(wanted).drop("_batch")
+        commits = self._live_commits()
+        rows = self._load(commits, wanted)
+        if commits:
+            by_whole_key = set(wanted.columns) == set(self.keys)
+            rows = join_lookup(rows, wanted, wanted.columns, "left_semi", hot_keys=not by_whole_key)
+        return self._latest(rows, commits).drop("_version")
 
     def changes(self, batch: int) -> DataFrame:
-        """The rows that one committed batch wrote."""
-        return self._load([c for c in self._commits() if (c.batch, c.kind) == (batch, "changes")])
+        """The rows that one of the latest batches wrote."""
+        commits = [c for c in self._commits() if (c.batch, c.kind) == (batch, "changes")]
+        return self._latest(self._load(commits), commits)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A batch that is already in is ignored."""
-        recent = self._recent_commits()
-        if recent and batch <= recent[-1].batch:
+        if not self.has(batch):
+            self._add(batch, rows)
+
+    def amend(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows`` after the latest batch, without using up a batch number."""
+        self._add(self.last_batch(), rows)
+
+    def _add(self, batch: int, rows: DataFrame) -> None:
+        commits = self._live_commits()
+        version = commits[-1].version + 1 if commits else 0
+        rows = rows.withColumn("_version", F.lit(version))
+        commits.append(self._write(rows, version, "changes", version, batch))
+        if len(commits) <= self._most_commits:
             return
-        self._write(rows.withColumn("_batch", F.lit(batch)), _Commit(batch, "changes", new_token()))
-        if len(recent) >= self._snapshot_every:
-            self._write(self._current(), _Commit(batch, "snapshot", new_token()))
-            self._remove_own_before(recent[0])
-
-    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
-        commits = self._recent_commits()
-        rows = self._load(commits)
-        if commits and wanted is not None:
-            by_whole_key = set(wanted.columns) == set(self.keys)
-            rows = join_lookup(rows, wanted, wanted.columns, "left_semi", hot_keys=not by_whole_key)
+        older, newest = commits[:-2], commits[-2:]
+        while older and older[-1].rows <= 2 * sum(commit.rows for commit in newest):
+            newest.insert(0, older.pop())
+        merged = self._latest(self._load(newest), newest)
+        commits.append(self._write(merged, version, "merged", newest[0].first, batch))
+        for commit in self._own_commits - set(commits):
+            remove_own(self._spark, f"{self.folder}/commits/{commit}", commit.token)
+            remove_own(self._spark, self._data(commit.token), commit.token)
+            self._own_commits.remove(commit)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, first: int, batch: int) -> _Commit:
+        """The number of rows is known only once they are written. Many are then laid out anew."""
+        token, counted = new_token(), Observation()
+        typed = rows.select(self._schema.names).to(self._schema)
+        typed.observe(counted, F.count("*").alias("rows")).write.parquet(self._data(token))
+        count = counted.get["rows"]
+        range_bits = min((count // RANGE_ROWS.of(self._spark)).bit_length(), _MOST_RANGE_BITS)
+        if range_bits:
+            draft, token = token, new_token()
+            written = load_table(self._spark, self._schema, self._data(draft))
+            ranged = written.withColumn("range", self._range(range_bits)).hint("rebalance", "range")
+            ranged.write.parquet(self._data(token), partitionBy="range")
+            remove_own(self._spark, self._data(draft), draft)
+        commit = _Commit(version, kind, first, batch, count, range_bits, token)
+        create_flag(self._spark, f"{self.folder}/commits/{commit}")
+        self._own_commits.add(commit)
+        return commit
+
+    def _load(self, commits: list[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """All rows of the commits, or at least those in the ranges of ``wanted``."""
+        finest = max((commit.range_bits for commit in commits), default=0)
+        touched = range(2**finest)
+        if finest and wanted is not None:
+            touched = [row[0] for row in wanted.select(self._range(finest)).distinct().collect()]
+        folders = []
+        for commit in commits:
+            folder = self._data(commit.token)
+            if commit.range_bits:
+                names = {f"range={number >> finest - commit.range_bits}" for number in touched}
+                folders += [f"{folder}/{n}" for n in list_names(self._spark, folder) if n in names]
+            else:
+                folders.append(folder)
+        if not folders:
+            return self._spark.createDataFrame(to_arrow_schema(self._schema).empty_table())
+        return load_table(self._spark, self._schema, *folders)
+
+    def _latest(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
         if len(commits) > 1:
             values = (name for name in self._schema.names if name not in self.keys)
-            latest = (F.max_by(name, "_batch").alias(name) for name in values)
+            latest = (F.max_by(name, "_version").alias(name) for name in values)
             # A file holds each key once, so aggregating before the shuffle would save nothing.
             rows = rows.repartition(*self.keys).groupBy(self.keys).agg(*latest)
         return rows.select(self._schema.names)
 
-    def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.parse, list_names(self._spark, f"{self._folder}/commits")))
-
-    def _recent_commits(self) -> list[_Commit]:
-        """The latest snapshot and all that followed it."""
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+    def _range(self, bits: int) -> Column:
+        columns = (F.col(name).cast(self._schema[name].dataType) for name in self._located_by)
+        return F.shiftrightunsigned(F.xxhash64(*columns), 64 - bits)
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            return self._spark.createDataFrame(to_arrow_schema(self._schema).empty_table())
-        folders = (f"{self._folder}/data/{commit}" for commit in commits)
-        return load_table(self._spark, self._schema, *folders)
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        typed = rows.select(self._schema.names).to(self._schema)
-        typed.write.parquet(f"{self._folder}/data/{commit}")
-        create_flag(self._spark, f"{self._folder}/commits/{commit}")
-        self._own_commits.append(commit)
-
-    def _remove_own_before(self, oldest_kept: _Commit) -> None:
-        while self._own_commits[0] < oldest_kept:
-            commit = self._own_commits.pop(0)
-            for part in ("commits", "data"):
-                remove_own(self._spark, f"{self._folder}/{part}/{commit}", commit.token)
+    def _commits(self) -> list[_Commit]:
+        return sorted(map(_Commit.parse, list_names(self._spark, f"{self.folder}/commits")))
+
+    def _live_commits(self) -> list[_Commit]:
+        """The commits that no merge has replaced, oldest first."""
+        live: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not live or commit.version < live[0].first:
+                live.insert(0, commit)
+        return live
+
+    def _data(self, token: str) -> str:
+        return f"{self.folder}/data/{token}"

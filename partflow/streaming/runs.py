@@ -109,7 +109,7 @@ def stall_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that :func:`track_stalls` keeps in ``folder``."""
     schema = """run_id BIGINT, slot BIGINT, first_at TIMESTAMP, stalled_at TIMESTAMP,
         resumed_at TIMESTAMP, seconds DOUBLE, live BOOLEAN"""
-    return StoredTable(spark, f"{folder}/stalls", schema, ["run_id", "slot"])
+    return StoredTable(spark, f"{folder}/stalls", schema, ["run_id", "slot"], located_by=["run_id"])
 
 
 def track_stalls(

@@ -1,16 +1,18 @@
 """The ledger: a stored table with one row per chunk, on which commits and restarts rely."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.digests import clean_tag
 from partflow.functions.times import DAY, period_of
 from partflow.sources.stored_table import StoredTable
 from partflow.sources.tables import read_table
-from partflow.telemetry.receipts import CHUNK, each_once, is_ok
-from partflow.workspace import output_folder, temporary_scratch
+from partflow.telemetry.receipts import CHUNK, is_ok
+from partflow.workspace import create_flag, list_names, output_folder, temporary_scratch
 
-LEDGER_SCHEMA = """run_id BIGINT, chunk_no BIGINT, attempts BIGINT, done BOOLEAN, attempt INT,
+LEDGER_SCHEMA = """run_id BIGINT, chunk_no BIGINT, attempts ARRAY<INT>, done BOOLEAN, attempt INT,
     status STRING, range_bytes BIGINT, etag STRING, last_logged_at TIMESTAMP"""
 
 _SHOWN = ("attempt", "status", "range_bytes", "etag")
@@ -21,24 +23,34 @@ def open_ledger(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, LEDGER_SCHEMA, CHUNK)
 
 
+def read_ledger(ledger: StoredTable) -> DataFrame:
+    """Every chunk with the number of its ``attempts``, and its winning or else its last one."""
+    return ledger.read().withColumn("attempts", F.size("attempts").cast("long"))
+
+
 def merge_days(ledger: StoredTable, receipts: DataFrame, batches: int = 3) -> None:
-    """Merge the UTC days of ``receipts`` that the ledger lacks, in up to ``batches`` commits.
+    """Merge ``receipts`` by UTC days, in up to ``batches`` commits.
 
-    A commit is numbered by its last day. So no day is counted twice, a stopped merge goes on where
-    it was, and a day's receipts must be complete when they are first passed in.
+    The ledger keeps each chunk's set of attempts, so receipts may come in any split, late or more
+    than once. A day is skipped only if its receipts have the same checksum as some that were merged
+    before. That way a stopped merge goes on where it was, and a day that grew is merged again.
     """
-    if (merged_through := ledger.last_batch()) is not None:
-        receipts = receipts.where(~_logged_before(merged_through + 1))
+    spark, merged = receipts.sparkSession, f"{ledger.folder}/merged"
     day = period_of(F.unix_micros("logged_at"), DAY)
-    first_day, last_day = receipts.agg(F.min(day), F.max(day)).first()
-    if first_day is None:
-        return
-    stride = (last_day - first_day) // batches + 1
-    for start in range(first_day, last_day + 1, stride):
-        end = min(start + stride - 1, last_day)
-        batch = receipts.where(~_logged_before(start) & _logged_before(end + 1))
-        with temporary_scratch(receipts.sparkSession):
-            ledger.commit(end, _merged_entries(ledger, batch))
+    checksum = F.sum(F.xxhash64(*CHUNK, "attempt").cast("decimal(38)"))
+    known = set(list_names(spark, merged))
+    days = sorted(receipts.groupBy(day).agg(checksum).collect())
+    days = [(number, name) for number, total in days if (name := f"{number}.{total}") not in known]
+    stride = max(1, math.ceil(len(days) / batches))
+    for start in range(0, len(days), stride):
+        numbers, names = zip(*days[start : start + stride])
+        # The bounds reach the scan, which the test of the day cannot.
+        first, last = (F.timestamp_micros(F.lit(n * DAY)) for n in (numbers[0], numbers[-1] + 1))
+        batch = receipts.where(F.col("logged_at").between(first, last) & day.isin(*numbers))
+        with temporary_scratch(spark):
+            ledger.commit(ledger.next_batch(), _merged_entries(ledger, batch))
+        for name in names:
+            create_flag(spark, f"{merged}/{name}")
 
 
 def merge_receipt_ledger(
@@ -47,32 +59,30 @@ def merge_receipt_ledger(
     """Bring the ledger in ``folder``, or a new one, up to date with all receipts and return it."""
     ledger = open_ledger(spark, output_folder(spark, "ledger", folder))
     merge_days(ledger, read_table(spark, data_dir, "chunk_receipts"))
-    return ledger.read()
+    return read_ledger(ledger)
 
 
 def _merged_entries(ledger: StoredTable, batch: DataFrame) -> DataFrame:
-    """Repeats of a receipt share its log time, hence its batch: attempts can simply be added."""
-    entries = each_once(
-        batch,
-        "status",
-        "range_bytes",
-        clean_tag("etag").alias("etag"),
-        F.col("logged_at").alias("last_logged_at"),
-    ).withColumns({"attempts": F.lit(1), "done": is_ok()})
+    """None of these aggregates changes when it sees a receipt again."""
+    entries = batch.withColumns(
+        {
+            "attempts": F.array("attempt"),
+            "done": is_ok(),
+            "etag": clean_tag("etag"),
+            "last_logged_at": F.col("logged_at"),
+        }
+    )
     # A chunk's row shows its lowest 'ok' attempt or, if there is none, its highest attempt.
     attempt = F.col("attempt").cast("long")
     precedence = F.when(F.col("done"), 2**32 - attempt).otherwise(attempt)
     return (
-        entries.unionByName(ledger.lookup(batch.select(CHUNK)))
+        entries.select(ledger.columns)
+        .unionByName(ledger.lookup(batch.select(CHUNK)))
         .groupBy(CHUNK)
         .agg(
-            F.sum("attempts").alias("attempts"),
+            F.array_distinct(F.flatten(F.collect_set("attempts"))).alias("attempts"),
             F.bool_or("done").alias("done"),
             F.max("last_logged_at").alias("last_logged_at"),
             *(F.max_by(name, precedence).alias(name) for name in _SHOWN),
         )
     )
-
-
-def _logged_before(day: int) -> Column:
-    return F.col("logged_at") < F.timestamp_micros(F.lit(day * DAY))

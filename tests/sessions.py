@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from partflow.settings import BROADCAST_BYTES, TASK_BYTES, TASK_FILES, TASK_ROWS
+from partflow.settings import BROADCAST_BYTES, RANGE_ROWS, TASK_BYTES, TASK_FILES, TASK_ROWS
 
 
 def with_settings(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
@@ -14,7 +14,7 @@ def with_settings(spark: SparkSession, settings: dict[str, object]) -> SparkSess
 
 
 def as_if_large(spark: SparkSession) -> SparkSession:
-    """Nothing is broadcast, a handful of rows make a key hot, and a few pieces a file large."""
+    """Nothing is broadcast, a handful of rows make a key hot, and a few more a table large."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -22,5 +22,6 @@ def as_if_large(spark: SparkSession) -> SparkSession:
         TASK_ROWS.key: 4,
         TASK_BYTES.key: 50_000,
         TASK_FILES.key: 50,
+        RANGE_ROWS.key: 40,
     }
     return with_settings(spark, settings)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from partflow.operators.materialize import materialize
+from partflow.settings import RANGE_ROWS
 from partflow.sources.stored_table import StoredTable
 from partflow.workspace import CHECKPOINT_SETTING, list_names, shared_folder, temporary_scratch
 from tests.building import frame
+from tests.sessions import with_settings
 
 SCHEMA = "key INT, value STRING, live BOOLEAN"
 
@@ -38,7 +40,7 @@ def test_temporary_scratch_removes_only_what_was_made_within(spark):
 
 
 def test_batches_insert_replace_and_withdraw_rows(spark, tmp_path):
-    table = StoredTable(spark, tmp_path / "odd [1]*", SCHEMA, ["key"], snapshot_every=2)
+    table = StoredTable(spark, tmp_path / "odd [1]*", SCHEMA, ["key"], most_commits=2)
     assert table.read().isEmpty()
     batches = [
         [(1, "a", True), (2, "b", True), (3, "c", True)],
@@ -53,8 +55,21 @@ def test_batches_insert_replace_and_withdraw_rows(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, None), (3, "c"), (4, "d")]
     wanted = frame(spark, "key INT", [(2,), (2,), (9,)])
     assert table.lookup(wanted).collect() == [(2, "gone", False)]
-    folders_read = {path.split("/")[-2].rpartition(".")[0] for path in table.read().inputFiles()}
-    assert folders_read == {"2.snapshot", "3.changes"}
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_small_batches_read_little_of_a_large_table_and_do_not_rewrite_it(spark, tmp_path):
+    session = with_settings(spark, {RANGE_ROWS.key: 100})
+    table = StoredTable(session, tmp_path, SCHEMA, ["key"], most_commits=2)
+    table.commit(0, session.range(3000).selectExpr("id AS key", "'old' AS value", "true AS live"))
+    large = set(table.read().inputFiles())
+    for number in (1, 2, 3):
+        table.commit(number, frame(session, SCHEMA, [(number, "new", True)]))
+
+    found = table.lookup(frame(session, "key BIGINT", [(2,), (77,)]))
+    assert sorted(found.collect()) == [(2, "new", True), (77, "old", True)]
+    assert len(large & set(found.inputFiles())) <= len(large) / 16
+    assert large <= set(table.read().inputFiles()) and table.read().count() == 3000
 
 
 def test_a_batch_that_fails_halfway_is_not_seen(spark, tmp_path):
@@ -73,9 +88,10 @@ def test_a_writer_removes_its_own_superseded_commits_only(spark, tmp_path):
         return frame(spark, SCHEMA, [(number % 3, str(number), True)])
 
     StoredTable(spark, tmp_path, SCHEMA, ["key"]).commit(0, row(0))
-    table = StoredTable(spark, tmp_path, SCHEMA, ["key"], snapshot_every=2)
+    table = StoredTable(spark, tmp_path, SCHEMA, ["key"], most_commits=2)
     for number in range(1, 5):
         table.commit(number, row(number))
     assert sorted(table.read().collect()) == [(0, "3"), (1, "4"), (2, "2")]
-    kept = sorted(folder.stem for folder in (tmp_path / "data").iterdir())
-    assert kept == ["0.changes", "2.snapshot", "3.changes", "4.changes", "4.snapshot"]
+    kept = sorted(".".join(flag.name.split(".")[:2]) for flag in tmp_path.glob("commits/[0-9]*"))
+    assert kept == ["0.changes", "2.merged", "3.changes", "4.changes", "4.merged"]
+    assert len(list((tmp_path / "data").iterdir())) == len(kept)
