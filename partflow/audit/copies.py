@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER
 from partflow.functions.digests import EMPTY_MD5
-from partflow.functions.names import ends_like_marker, part_number
-from partflow.operators.hashing import ordered_md5
+from partflow.functions.names import (
+    directory_of,
+    ends_like_marker,
+    name_of,
+    part_number,
+    without_suffix,
+)
+from partflow.operators.hashing import streamed_md5
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize, materialize_if_large
 from partflow.operators.prefixes import files_below
@@ -26,20 +32,23 @@ _PAIR = ["src_url", "dst_url"]
 def directory_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> DataFrame:
     """Whether each file of a directory that was downloaded is intact, corrupt, missing or extra.
 
-    Bytes are compared by SHA-256, which is taken where they lie.
+    Bytes are compared by SHA-256, which is taken where they lie, and only of these files.
     """
     downloads = materialize_if_large(downloads.select("request_id", *_PAIR))
-    members = materialize(match_sources(store.checksums(), downloads).where("member"))
-    files = materialize(files_below(cluster.checksums(), downloads, "dst_url"))
+    members = materialize(match_sources(store.listing.select("url"), downloads).where("member"))
+    files = materialize(files_below(cluster.listing.select("url"), downloads, "dst_url"))
     downloads = join_lookup(downloads, members, ["src_url"], "left_semi")
     downloads = materialize_if_large(join_lookup(downloads, files, ["dst_url"], "left_semi"))
 
-    def per_request(side: DataFrame, location: str, label: str) -> DataFrame:
-        digests = side.select(location, "name", F.struct("md5", "sha256").alias(label))
-        return join_lookup(digests, downloads, [location]).drop(*_PAIR)
+    def per_request(side: DataFrame, holder: Store, location: str, label: str) -> DataFrame:
+        compared = materialize(join_lookup(side, downloads, [location]).drop(*_PAIR))
+        digests = F.struct("md5", "sha256").alias(label)
+        digested = holder.with_checksums(compared, "md5", "sha256")
+        return digested.select("request_id", "name", digests)
 
-    copies = per_request(files.where(~ends_like_marker("url")), "dst_url", "dst")
-    pairs = per_request(members, "src_url", "src").join(copies, ["request_id", "name"], "full")
+    copies = per_request(files.where(~ends_like_marker("url")), cluster, "dst_url", "dst")
+    sources = per_request(members, store, "src_url", "src")
+    pairs = sources.join(copies, ["request_id", "name"], "full")
     same_bytes = F.col("src.sha256") == F.col("dst.sha256")
     status = (
         F.when(F.isnull("dst"), "missing")
@@ -61,7 +70,8 @@ def verify_directory_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunked_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> DataFrame:
     """Whether each folder of chunks still joins to its source, and else the first wrong byte.
 
-    Nothing is joined to find that byte: each chunk is compared with the source at its own offset.
+    Each chunk is compared by digest with the source at its own offset, and only the first that
+    differs is fetched. The MD5 of the whole makes one task read each folder, after one shuffle.
     """
     objects = store.listing.where("size_bytes IS NOT NULL").selectExpr(
         "url AS src_url", "src_path AS object_path", "size_bytes AS object_bytes"
@@ -82,10 +92,14 @@ def chunked_copy_states(downloads: DataFrame, store: Store, cluster: Store) -> D
         ["number", "url"],
         sums={"position": F.lit(1), "dst_offset": "size_bytes"},
     ).select("dst_url", "position", "dst_offset", "url", "src_path", "size_bytes")
-    copied = materialize(cluster.fetch(cut_spans(chunks, Cut.whole())))
-    digests = ordered_md5(copied.select("dst_url", "position", "content"), "dst_url", ["position"])
+    chunks = materialize(chunks)
+    in_folders = cluster.contents(chunks.select("url")).withColumns(
+        {"dst_url": without_suffix(directory_of("url"), "/"), "number": part_number(name_of("url"))}
+    )
+    digests = streamed_md5(in_folders.where("number IS NOT NULL"), ["dst_url"], ["number", "url"])
     folders = folders.where("chunk_count > 0").join(digests, "dst_url", "left")
-    differences = _first_differences(downloads.drop("request_id").distinct(), copied, store)
+    pairs = downloads.drop("request_id").distinct()
+    differences = _first_differences(pairs, chunks, store, cluster)
 
     report = join_lookup(join_lookup(downloads, folders, ["dst_url"]), differences, _PAIR, "left")
     sizes_differ = F.col("joined_bytes") != F.col("object_bytes")
@@ -111,28 +125,38 @@ def _read_folder_downloads(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return downloads, read_object_store(spark, data_dir), read_cluster(spark, data_dir)
 
 
-def _first_differences(pairs: DataFrame, copied: DataFrame, store: Store) -> DataFrame:
+def _first_differences(
+    pairs: DataFrame, chunks: DataFrame, store: Store, cluster: Store
+) -> DataFrame:
     """The lowest offset that both a source and its copy have, and at which they differ."""
-    places = copied.select("dst_url", "position", "dst_offset", "size_bytes")
-    overlaps = join_lookup(places, pairs, ["dst_url"]).selectExpr(
-        "dst_url",
-        "src_url AS url",
-        "object_path AS src_path",
-        "position AS range_no",
-        "dst_offset AS range_start",
-        "least(size_bytes, object_bytes - dst_offset) AS range_bytes",
-    )
-    expected = store.fetch(pack_spans(overlaps.where("range_bytes > 0")))
-    found = copied.selectExpr("dst_url", "position AS range_no", "content AS found")
-    compared = expected.join(found.hint("merge"), ["dst_url", "range_no"])
-    wrong = compared.where(~F.startswith("found", "content"))
-    offsets = map_rows(wrong, _locate, "src_url STRING, dst_url STRING, difference BIGINT")
-    return offsets.groupBy(_PAIR).agg(F.min("difference").alias("difference"))
+    shared = F.least("size_bytes", F.col("object_bytes") - F.col("dst_offset"))
+    overlaps = join_lookup(chunks, pairs, ["dst_url"]).withColumn("size_bytes", shared)
+    overlaps = materialize(overlaps.where("size_bytes > 0"))
+    place = [*_PAIR, "dst_offset"]
+
+    def in_source(rows: DataFrame) -> DataFrame:
+        source = ("src_url AS url", "object_path AS src_path")
+        span = ("position AS range_no", "dst_offset AS range_start", "size_bytes AS range_bytes")
+        return pack_spans(rows.selectExpr(*_PAIR, *source, *span))
+
+    def in_copy(rows: DataFrame) -> DataFrame:
+        return cut_spans(rows.select(*place, "url", "src_path", "size_bytes"), Cut.whole())
+
+    def side_by_side(expected: DataFrame, found: DataFrame, column: str) -> DataFrame:
+        expected = expected.selectExpr(*_PAIR, "range_start AS dst_offset", f"{column} AS expected")
+        return expected.join(found.selectExpr(*place, f"{column} AS found").hint("merge"), place)
+
+    sides = (store, in_source(overlaps)), (cluster, in_copy(overlaps))
+    digests = (holder.digest(spans, "sha256") for holder, spans in sides)
+    wrong = side_by_side(*digests, "sha256").where("expected != found")
+    first = wrong.groupBy(_PAIR).agg(F.min("dst_offset").alias("dst_offset"))
+    first = materialize(overlaps.join(first, place))
+    compared = side_by_side(store.fetch(in_source(first)), cluster.fetch(in_copy(first)), "content")
+    return map_rows(compared, _locate, "src_url STRING, dst_url STRING, difference BIGINT")
 
 
 def _locate(wrong_chunks: Iterator[dict]) -> Iterator[tuple[str, str, int]]:
     for chunk in wrong_chunks:
-        expected = np.frombuffer(chunk["content"], np.uint8)
-        found = np.frombuffer(chunk["found"], np.uint8, len(expected))
+        expected, found = (np.frombuffer(chunk[side], np.uint8) for side in ("expected", "found"))
         first_unequal = int(np.argmax(expected != found))
-        yield chunk["url"], chunk["dst_url"], chunk["range_start"] + first_unequal
+        yield chunk["src_url"], chunk["dst_url"], chunk["dst_offset"] + first_unequal

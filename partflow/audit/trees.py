@@ -77,7 +77,7 @@ def tree_digests(files: DataFrame) -> DataFrame:
 
 def directory_tree_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every directory on the clusters one digest of everything beneath it."""
-    return tree_digests(read_cluster(spark, data_dir).checksums())
+    return tree_digests(read_cluster(spark, data_dir).checksums(None, "md5"))
 
 
 def identical_directories(digests: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 import argparse
 import inspect
 import json
-import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +13,6 @@ from partflow.session import session_builder
 from partflow.transfer.live import transfer
 from partflow.workspace import qualify
 
-# The variables from which the store's client reads credentials, and older names for them.
-_CREDENTIALS = {
-    "AWS_ACCESS_KEY_ID": "AWS_ACCESS_KEY",
-    "AWS_SECRET_ACCESS_KEY": "AWS_SECRET_KEY",
-    "AWS_SESSION_TOKEN": "AWS_SECURITY_TOKEN",
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code: 0 on success, 1 if a transfer was not done."""
@@ -28,18 +20,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return options.command(options)
 
 
-def forwarded_credentials(environment: Mapping[str, str]) -> dict[str, str]:
-    """Spark settings that hand the caller's credentials on to the executors.
-
-    If the caller has none, each executor uses its own, such as those of its machine's role.
-    """
-    return {
-        f"spark.executorEnv.{name}": value
-        for name, older_name in _CREDENTIALS.items()
-        if (value := environment.get(name) or environment.get(older_name))
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -73,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("PREFIX", "FOLDER"),
         help="let a folder serve the URLs that start with a prefix",
     )
+    one.add_argument("--wildcards", action="store_true", help="an upload's source is a pattern")
     one.add_argument("--digest", action="store_true", help="read a joined file back for its MD5")
     one.add_argument("--dry-run", action="store_true", help="only say what would be moved")
 
@@ -97,6 +78,7 @@ def _transfer(options: argparse.Namespace) -> int:
         chunk_mb=options.chunk_mb,
         block_mb=options.block_mb,
         mounts={prefix: qualify(spark, folder) for prefix, folder in options.mount},
+        wildcards=options.wildcards,
         digest=options.digest,
         dry_run=options.dry_run,
     )
@@ -126,5 +108,4 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _session(label: str) -> SparkSession:
-    credentials = forwarded_credentials(os.environ)
-    return session_builder(f"partflow {label}").config(map=credentials).getOrCreate()
+    return session_builder(f"partflow {label}").getOrCreate()

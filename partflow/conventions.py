@@ -19,6 +19,7 @@ DEFAULT_BLOCK_BYTES = 64 * MIB
 # The object store's limits on one chunked upload; its last chunk may be smaller.
 MAX_UPLOAD_CHUNKS = 10_000
 MIN_UPLOAD_CHUNK_BYTES = 5 * MIB
+MAX_UPLOAD_CHUNK_BYTES = 5 * 1024 * MIB
 
 # Open uploads and staging folders that were idle for longer count as abandoned.
 ABANDONED_AFTER_HOURS = 168

@@ -15,6 +15,7 @@ _SPLIT_KEYS = 10_000
 # Hot keys are found in a sample that has about this many rows for each task's worth of them.
 _SAMPLES_PER_TASK = 100
 _BYTES_PER_FIELD = 16
+_LEAST_SCREEN_WORDS = 1024
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, StructType)
 
 
@@ -78,6 +79,23 @@ def join_salted(
     return spread.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def screen(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Without a shuffle, drop nearly all ``rows`` that match no row of ``keys`` on its columns.
+
+    The keys go into a Bloom filter with one 64-bit word each, or as many words as may be broadcast.
+    """
+    most_words = BROADCAST_BYTES.of(rows.sparkSession) // (2 * _BYTES_PER_FIELD)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, max(_LEAST_SCREEN_WORDS, min(key_count, most_words))).alias("_word")
+    # A shift takes the six lowest bits of its distance.
+    places = (F.hash(hashed, F.lit(salt)) for salt in range(2))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    matches = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(words, matches, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's whole group, without gathering a large group in one task."""
     if is_small(rows):

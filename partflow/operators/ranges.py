@@ -35,6 +35,12 @@ class Cut:
         """Full ranges and then the remainder, as downloads read an object."""
         return cls(step, ceil_div(F.col("size_bytes"), step))
 
+    @classmethod
+    def aligned(cls, step: Column, bytes_before: Column) -> "Cut":
+        """Ranges that end at every ``step`` of a sequence in which others come before the file."""
+        phase = bytes_before % step
+        return cls(step, ceil_div(phase + F.col("size_bytes"), step), phase)
+
     @classmethod
     def splits(cls, block_bytes: Column, total_bytes: Column) -> "Cut":
         """Block-sized splits, as uploads read a file that is part of ``total_bytes``."""

@@ -1,6 +1,7 @@
 """Run file operations inside Spark tasks, one for each row of a plan."""
 
 import math
+import re
 import time
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
@@ -9,6 +10,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,11 +73,13 @@ def try_each_row(
 ) -> DataFrame:
     """Like :func:`for_each_row`, but a file error fails only its row, in an ``error`` column.
 
-    Transient errors are tried again after a pause. If that does not help, the task gives up on all
-    its other rows with the same first input, so an unreachable store costs it only one wait.
+    Transient errors are tried again after a pause, and then fail the task, so that Spark repeats it
+    on another node. Only the task's last attempt gives up, and then on all its other rows with the
+    same first input, so that an unreachable store costs it only one wait.
     """
     outputs = f"{outputs}, error STRING" if outputs else "error STRING"
     blanks = (None,) * (len(StructType.fromDDL(outputs)) - 1)
+    last_attempt = _attempts_per_task(rows.sparkSession) - 1
     # Each task gets a copy of its own.
     given_up: dict[Any, str] = {}
 
@@ -86,6 +90,8 @@ def try_each_row(
             return *(_with_retries(action, files, row) or blanks), None
         except FILE_ERRORS as error:
             if is_transient(error):
+                if TaskContext.get().attemptNumber() < last_attempt:
+                    raise
                 given_up[row[0]] = describe(error)
             return *blanks, describe(error)
 
@@ -112,6 +118,14 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def _attempts_per_task(spark: SparkSession) -> int:
+    """A local session takes this from its master, as in local[8,3], and ignores the setting."""
+    context = spark.sparkContext
+    if local := re.fullmatch(r"local(?:\[[^,]*(?:,(.*))?\])?", context.master):
+        return int(local[1] or 1)
+    return int(context.getConf().get("spark.task.maxFailures", "4"))
+
+
 def _sliced(batches: Iterator[pa.RecordBatch], weight: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slice_nos = np.cumsum(batch.column(weight).to_numpy()) // _BATCH_BYTES

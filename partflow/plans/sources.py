@@ -60,6 +60,7 @@ def describe_sources(sources: DataFrame) -> DataFrame:
     return totals.select(
         "src_url",
         "nested",
+        "largest",
         has_members.alias("has_members"),
         (has_members & F.col("has_object")).alias("shadowed"),
         of_members_or_object(members, 1).alias("source_count"),

@@ -14,7 +14,7 @@ a cluster file or folder   upload_to_chunk_objects     upload_to_object
 from dataclasses import dataclass, replace
 from enum import StrEnum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.conventions import MAX_UPLOAD_CHUNKS
@@ -95,17 +95,16 @@ class TransferPlan:
         return matched.where("member = has_members").drop("src_url", "has_members")
 
     def numbered_sources(self) -> DataFrame:
-        """:meth:`source_files` with how each is cut, and the chunks and bytes that come before it.
+        """:meth:`source_files` with how each is cut, and the files, chunks and bytes before it.
 
         A directory's member is one chunk, unless it is too large to leave to one task.
         """
-        size, step, chunk_bytes = F.col("size_bytes"), F.col("step_bytes"), F.col("chunk_bytes")
+        size, step = F.col("size_bytes"), F.col("step_bytes")
         is_upload = F.col("direction") == "upload"
-        task_bytes = F.lit(TASK_BYTES.of(self.jobs.sparkSession))
         step_bytes = (
             F.when(is_upload, split_size(F.col("src_block_bytes"), F.col("source_bytes")))
-            .when(F.col("member"), chunk_bytes * ceil_div(task_bytes, chunk_bytes))
-            .otherwise(chunk_bytes)
+            .when(F.col("member"), _member_step(self.jobs.sparkSession))
+            .otherwise(F.col("chunk_bytes"))
         )
         range_count = F.when(is_upload, split_count(size, step)).otherwise(_range_count(size, step))
         files = (
@@ -114,7 +113,11 @@ class TransferPlan:
             .withColumn("range_count", range_count)
             .drop("src_block_bytes", "member")
         )
-        earlier = {"chunks_before": "range_count", "bytes_before": "size_bytes"}
+        earlier = {
+            "files_before": F.lit(1),
+            "chunks_before": "range_count",
+            "bytes_before": "size_bytes",
+        }
         return with_preceding(files, ["request_id"], ["url"], sums=earlier)
 
 
@@ -139,26 +142,78 @@ def plan_transfers(
 
 
 def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
-    """Plan checked requests, which may be ``occupied``, on matched and materialized sources."""
+    """Plan checked requests on matched and materialized sources.
+
+    The requests may be flagged as ``occupied``, and may have a :func:`hindrance`.
+    """
     occupied = F.col("occupied") if "occupied" in requests.columns else F.lit(False)
+    status, reason = _status(occupied), F.col("reason")
+    if "hindrance" in requests.columns:
+        status = F.coalesce(F.when(F.isnull(reason), F.col("hindrance.status")), status)
+        reason = F.coalesce(reason, "hindrance.reason")
     described = join_lookup(requests, describe_sources(sources), ["src_url"], "left")
     jobs = described.withColumn("job", _job()).select(
-        *(name for name in requests.columns if name != "occupied"),
+        *(name for name in requests.columns if name not in ("occupied", "hindrance", "reason")),
         "job",
-        _status(occupied).alias("status"),
+        status.alias("status"),
+        reason.alias("reason"),
         "has_members",
         "source_count",
         "source_bytes",
         _chunk_count().alias("chunk_count"),
         "nested",
+        "largest",
     )
     jobs, measured = materialize_and_measure(
         jobs,
         ready_bytes=F.sum(F.when(F.col("status") == "ready", F.col("source_bytes"))),
         with_subfolders=F.count_if((F.col("job") == Job.DOWNLOAD_DIRECTORY) & F.col("nested")),
+        largest_member=F.max(F.when(F.col("direction") == "download", F.col("largest"))),
     )
-    keeps_subfolders = measured["with_subfolders"] > 0
-    return TransferPlan(jobs.drop("nested"), sources, measured["ready_bytes"], keeps_subfolders)
+    jobs, keeps_subfolders = jobs.drop("nested", "largest"), measured["with_subfolders"] > 0
+    plan = TransferPlan(jobs, sources, measured["ready_bytes"], keeps_subfolders)
+    cuts_members = measured["largest_member"] > TASK_BYTES.of(jobs.sparkSession)
+    return _counting_member_ranges(plan) if cuts_members else plan
+
+
+def plan_each_alone(
+    files: DataFrame, direction: str, dst_url: Column, concat: bool
+) -> TransferPlan:
+    """Make every listed file a request of its own, named by its URL and cut at its block size."""
+    no_text = F.lit(None).cast("string")
+    as_source = {"src_url": F.col("url"), "name": no_text, "member": F.lit(direction == "upload")}
+    sources = materialize(files.withColumns(as_source))
+    requests = sources.select(
+        F.col("url").alias("request_id"),
+        "src_url",
+        dst_url.alias("dst_url"),
+        F.col("block_bytes").alias("chunk_bytes"),
+        "block_bytes",
+        F.lit(concat).alias("concat"),
+        no_text.alias("reason"),
+        F.lit(direction).alias("direction"),
+    )
+    return plan_matched(requests, sources)
+
+
+def hindrance(status: str, reason: Column) -> Column:
+    """Where there is a ``reason``: that a valid request cannot run, and the status that it gets."""
+    found = F.struct(F.lit(status).alias("status"), reason.alias("reason"))
+    return F.when(F.isnotnull(reason), found).alias("hindrance")
+
+
+def _counting_member_ranges(plan: TransferPlan) -> TransferPlan:
+    """A member that is too large for one task counts as the ranges in which it is copied."""
+    members = plan.source_files().where("member AND direction = 'download'")
+    ranges = F.sum(_range_count(F.col("size_bytes"), _member_step(members.sparkSession)))
+    counted = members.groupBy("request_id").agg(ranges.alias("ranges"))
+    jobs = plan.jobs.join(counted, "request_id", "left")
+    jobs = jobs.withColumn("chunk_count", F.coalesce("ranges", "chunk_count")).drop("ranges")
+    return replace(plan, jobs=materialize(jobs))
+
+
+def _member_step(spark: SparkSession) -> Column:
+    return F.col("chunk_bytes") * ceil_div(F.lit(TASK_BYTES.of(spark)), F.col("chunk_bytes"))
 
 
 def _job() -> Column:

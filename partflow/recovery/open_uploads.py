@@ -37,7 +37,7 @@ def held_chunks(received: DataFrame) -> DataFrame:
 
 def chunk_store(received: DataFrame) -> Store:
     """The bytes of received chunks, under the ``url`` that :func:`held_chunks` gives them."""
-    return TableStore(received.select(_chunk_url().alias("url"), "content").dropDuplicates(["url"]))
+    return TableStore(received.select(_chunk_url().alias("url"), "content"), has_repeats=True)
 
 
 def continue_uploads(

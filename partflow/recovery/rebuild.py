@@ -1,6 +1,5 @@
-"""Put files together from chunks that lie in more than one place."""
+"""Put files together from chunks that the destination holds and chunks that it still needs."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ class Supply(NamedTuple):
 
     A chunk says where it lies (``url``, ``src_path``, ``range_start``, ``range_bytes``), where it
     goes (``request_id``, ``dst_url``, ``chunk_no``, ``dst_offset``) and what it is part of
-    (``file_bytes``, ``file_pieces``, ``block_bytes``).
+    (``file_bytes``, ``block_bytes``).
     """
 
     store: Store
@@ -34,13 +33,22 @@ class Rebuilt(NamedTuple):
     files: DataFrame
 
 
-def rebuild(destination: Destination, *supplies: Supply) -> Rebuilt:
-    """Stage chunks, join each request's into the file ``dst_url``, and drop the staging folder."""
-    pieces = reduce(DataFrame.unionByName, map(_as_pieces, supplies))
-    writer = Writer(pieces.sparkSession, destination)
-    receipts = writer.write(pieces)
-    files = writer.join(receipts)
-    writer.finish(receipts.select("request_id", "dst_url").distinct())
+def rebuild(
+    destination: Destination, held: Supply, missing: Supply | None = None, resumable: bool = False
+) -> Rebuilt:
+    """Write the ``missing`` chunks, and join each request's with the ``held`` ones at ``dst_url``.
+
+    Held chunks that are real files are joined from where they lie; those in a table are first laid
+    into the stand-in. If ``resumable``, chunks wait in the staging folder, so that another stop
+    loses none of them.
+    """
+    pieces = _as_pieces(held).withColumn("held", F.lit(True))
+    if missing:
+        pieces = pieces.unionByName(_as_pieces(missing).withColumn("held", F.lit(False)))
+    with Writer(pieces.sparkSession, destination) as writer:
+        receipts = writer.write(pieces.withColumn("resumable", F.lit(resumable)))
+        files = writer.join(receipts)
+        writer.finish(receipts.select("request_id", "dst_url").distinct())
     writer.raise_on_failure()
     return Rebuilt(receipts, files)
 
@@ -52,7 +60,7 @@ def end_to_end(chunk_files: DataFrame) -> DataFrame:
         ["request_id"],
         ["chunk_no"],
         sums={"dst_offset": "size_bytes"},
-        totals={"file_bytes": "size_bytes", "file_pieces": F.lit(1)},
+        totals={"file_bytes": "size_bytes"},
     )
     return placed.withColumns({"range_start": bigint(0), "range_bytes": F.col("size_bytes")})
 
@@ -71,7 +79,6 @@ def _as_pieces(supply: Supply) -> DataFrame:
         "dst_url",
         "block_bytes",
         "file_bytes",
-        "file_pieces",
         "url",
         "src_path",
         "dst_offset - range_start AS shift",

@@ -28,7 +28,7 @@ def sync_directories(
 
     Files that belong to no member stay, and are counted as ``surplus``.
     """
-    plan = plan_transfers(downloads, store.checksums().drop("md5")).only(Job.DOWNLOAD_DIRECTORY)
+    plan = plan_transfers(downloads, store.listing).only(Job.DOWNLOAD_DIRECTORY)
     present = materialize(_already_there(plan, cluster).where(~ends_like_marker("name")))
     copies = present.select(*_ENTRY, F.struct("sha256").alias("copy"))
     action = (
@@ -36,8 +36,10 @@ def sync_directories(
         .when(F.col("copy.sha256") == F.col("sha256"), "unchanged")
         .otherwise("replaced")
     )
-    members = plan.numbered_sources().join(copies, _ENTRY, "left").withColumn("action", action)
-    members = materialize(members.drop("copy", "sha256"))
+    members = materialize(plan.numbered_sources().join(copies, _ENTRY, "left"))
+    digests = store.checksums(members.where("copy IS NOT NULL").select("url"), "sha256")
+    members = join_lookup(members, digests.select("url", "sha256"), ["url"], "left")
+    members = materialize(members.withColumn("action", action).drop("copy", "sha256"))
 
     writer = Writer(downloads.sparkSession, destination)
     names = members.select(_ENTRY).union(present.select(_ENTRY))
@@ -69,8 +71,8 @@ def overwrite_chunk_uploads(
     The old marker goes first and the new one comes last, so a reader never takes a mix of both
     uploads for complete. In between, changed chunks are written and stale ones deleted.
 
-    The old objects are restored into ``destination`` and changed there. It must be a folder of
-    this run's own, because the library deletes nothing else.
+    The old objects are restored into ``destination`` and changed there. It cannot be a live store,
+    because the library deletes only what it wrote in the same run.
     """
     old = materialize(_already_there(plan, store))
     plan = plan.joined_with(old, "request_id", "left_semi")
@@ -109,7 +111,8 @@ def replace_chunk_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _already_there(plan: TransferPlan, holder: Store) -> DataFrame:
     """For each ready job, the files that ``holder`` has below its destination."""
-    files = files_below(holder.checksums().drop("md5"), plan.ready, "dst_url")
+    files = materialize(files_below(holder.listing, plan.ready, "dst_url"))
+    files = holder.with_checksums(files, "sha256")
     return join_lookup(files, plan.ready.select("request_id", "dst_url"), ["dst_url"])
 
 

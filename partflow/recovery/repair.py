@@ -72,8 +72,8 @@ def _with_both_ends(downloads: DataFrame, store: Store, cluster: Store) -> DataF
         "request_id", "src_url AS url", "dst_url", "chunk_bytes", "block_bytes"
     )
     objects = store.listing.where("size_bytes IS NOT NULL").drop("block_bytes")
-    files = cluster.checksums().fillna({"size_bytes": 0, "md5": EMPTY_MD5})
-    files = files.selectExpr(
+    files = cluster.checksums(wanted.selectExpr("dst_url AS url"), "md5")
+    files = files.fillna({"size_bytes": 0, "md5": EMPTY_MD5}).selectExpr(
         "url AS dst_url", "src_path AS old_path", "size_bytes AS old_bytes", "md5 AS old_md5"
     )
     return join_lookup(join_lookup(wanted, objects, ["url"]), files, ["dst_url"], keys_like=wanted)

@@ -22,11 +22,13 @@ def continue_downloads(
     """Finish the plan's joined downloads for which ``cluster`` holds a staging folder.
 
     A staged chunk is 'kept' if it equals its range of the source; the other ranges are 'replaced'
-    or 'fetched' from ``store``. The stopped try's folder is only read, so this is safe to repeat.
+    or 'fetched' from ``store`` into the same folder, so this is safe to stop and repeat. Once the
+    file is in place, all that this run wrote there is removed. Real files of the stopped try stay.
     """
     folders = plan.ready.select(with_suffix("dst_url", STAGING_SUFFIX).alias("staging_url"))
+    staged = materialize(files_below(cluster.listing, folders, "staging_url"))
     staged = materialize(
-        files_below(cluster.checksums(), folders, "staging_url").select(
+        cluster.with_checksums(staged, "sha256").select(
             without_suffix("staging_url", STAGING_SUFFIX).alias("dst_url"),
             F.col("name").alias("staged_name"),
             F.struct("url", "src_path", "sha256").alias("held"),
@@ -45,6 +47,7 @@ def continue_downloads(
         destination,
         Supply(cluster, from_held_copies(chunks.where("action = 'kept'"))),
         Supply(store, chunks.where("action != 'kept'")),
+        resumable=True,
     ).files
     report = chunks.selectExpr("request_id", "chunk_no", "range_bytes AS size_bytes", "action")
     return join_lookup(report, files.selectExpr("request_id", "md5 AS file_md5"), ["request_id"])
@@ -61,6 +64,8 @@ def commit_staging_folders(cluster: Store, destination: Destination) -> DataFram
     """Join each staging folder that is marked as finished and has every chunk from 0 on.
 
     Other folders are left alone, with the status 'exists', 'unfinished', 'gap' or 'unreadable'.
+    A stand-in's staging folder is dropped once its file is in place. A real one is only read, since
+    this run did not make it.
     """
     ending, directory = f"{STAGING_SUFFIX}/", directory_of("url")
     entries = materialize(
@@ -74,7 +79,7 @@ def commit_staging_folders(cluster: Store, destination: Destination) -> DataFram
     )
     chunks = entries.where("chunk_no IS NOT NULL").drop("block_bytes")
     chunks = end_to_end(join_lookup(chunks, done, ["dst_url"]))
-    files = rebuild(destination, Supply(cluster, chunks)).files
+    files = rebuild(destination, Supply(cluster, chunks), resumable=True).files
     joined = files.selectExpr("url AS dst_url", "size_bytes", "md5")
     return folders.drop("block_bytes").join(joined, "dst_url", "left")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partflow.functions.digests import byte_size, byte_slice, over_payload
 from partflow.functions.names import in_store, on_cluster
 from partflow.functions.sizes import bigint
-from partflow.operators.joins import join_salted, total_bytes
+from partflow.operators.joins import join_lookup, join_salted, screen, total_bytes
 from partflow.operators.materialize import materialize, materialize_and_measure
 from partflow.operators.ranges import RANGE_COLUMNS, Cut, cut_spans
 from partflow.operators.tasks import for_each_row, task_count
@@ -23,8 +23,6 @@ from partflow.sources.tables import read_table
 
 _DIGESTS = {"md5": F.md5, "sha256": partial(F.sha2, numBits=256)}
 _RANGE_ON_DISK = ["src_path", "range_start", "range_bytes"]
-# What one 64-bit hash takes up in a broadcast.
-_HASH_BYTES = 16
 
 
 class Store(ABC):
@@ -38,8 +36,20 @@ class Store(ABC):
     listing: DataFrame
 
     @abstractmethod
-    def checksums(self) -> DataFrame:
-        """The listing with each file's ``md5`` and ``sha256``."""
+    def checksums(self, urls: DataFrame | None, *algorithms: str) -> DataFrame:
+        """The listing with each file's ``md5`` or ``sha256``.
+
+        Given a column of ``urls``, hardly any other file is digested or returned.
+        """
+
+    @abstractmethod
+    def contents(self, urls: DataFrame) -> DataFrame:
+        """``url`` and whole ``content`` of these files if readable, and of a few others."""
+
+    def with_checksums(self, files: DataFrame, *algorithms: str) -> DataFrame:
+        """Add digests to rows that have a ``url``. The rows are read more than once."""
+        digests = self.checksums(files.select("url"), *algorithms).select("url", *algorithms)
+        return join_lookup(files, digests, ["url"], "left")
 
     @abstractmethod
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -65,9 +75,14 @@ class _Demand(NamedTuple):
 
 
 class TableStore(Store):
-    """Files held in a table of ``url``, ``content`` and, optionally, ``block_bytes``."""
+    """Files held in a table of ``url``, ``content`` and, optionally, ``block_bytes``.
+
+    The payload is never broadcast. Unwanted rows are dropped at the scan, and the bytes of the
+    others cross one shuffle at most, which also drops repeated rows if the table ``has_repeats``.
+    """
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, has_repeats: bool = False) -> None:
+        self._has_repeats = has_repeats
         self._table = table.select(
             "url",
             byte_size("content").alias("size_bytes"),
@@ -77,47 +92,53 @@ class TableStore(Store):
         )
         self.listing = self._table.drop("content")
 
-    def checksums(self) -> DataFrame:
-        return _digest_content(self._table, *_DIGESTS)
+    def checksums(self, urls: DataFrame | None, *algorithms: str) -> DataFrame:
+        rows = self._table if urls is None else self._wanted(urls, urls.count())
+        return _digest_content(rows, *algorithms)
+
+    def contents(self, urls: DataFrame) -> DataFrame:
+        return self._wanted(urls, urls.count()).select("url", "content").dropna()
 
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
         demand = _measure(spans)
-        return _deal_out(self._slice(demand), demand, tasks)
+        if self._is_sliced_at_scan(demand):
+            return _deal_out(self._slice_at_scan(demand), demand, tasks)
+        return self._slice_after_shuffle(demand)
 
     def fetch(self, spans: DataFrame) -> DataFrame:
-        return self._slice(_measure(spans)).drop("_first_task")
+        demand = _measure(spans)
+        if self._is_sliced_at_scan(demand):
+            return self._slice_at_scan(demand).drop("_first_task")
+        return self._slice_after_shuffle(demand)
 
     def digest(self, spans: DataFrame, *algorithms: str) -> DataFrame:
         return _digest_content(self.fetch(spans), *algorithms)
 
-    def _slice(self, demand: _Demand) -> DataFrame:
-        """Turn spans into ranges that carry their own ``content``."""
-
-        def pieces_of(payload: Column) -> Column:
-            return F.transform(
-                "ranges",
-                lambda part: part.withField(
-                    "content", byte_slice(payload, part.range_start, part.range_bytes)
-                ),
-            )
-
-        pieces = over_payload("content", pieces_of)
-        others = [name for name in demand.spans.columns if name != "ranges"]
-        return self._join_payload(demand).select(*others, F.inline(pieces))
-
-    def _join_payload(self, demand: _Demand) -> DataFrame:
-        """The payload is never broadcast, and is not shuffled if it can be seen to be unwanted."""
-        spans, spark = demand.spans, demand.spans.sparkSession
-        broadcast_bytes, task_bytes = BROADCAST_BYTES.of(spark), TASK_BYTES.of(spark)
-        payload = self._table.select("url", "content")
-        if demand.plan_bytes <= broadcast_bytes and demand.payload_bytes <= task_bytes:
-            return payload.join(F.broadcast(spans), "url")
-        if demand.span_count * _HASH_BYTES <= broadcast_bytes:
-            wanted = F.broadcast(spans.select(F.xxhash64("url").alias("url_hash")))
-            payload = payload.join(wanted, F.xxhash64("url") == wanted.url_hash, "left_semi")
-        load = F.sum(_span_bytes() / task_bytes + F.size("ranges") / TASK_ROWS.of(spark))
-        loads = spans.groupBy("url").agg(load.alias("load"))
-        return join_salted(spans, payload, ["url"], "inner", loads)
+    def _is_sliced_at_scan(self, demand: _Demand) -> bool:
+        """Whether the plan fits a broadcast, and asks no more of one file than a task can slice."""
+        spark = demand.spans.sparkSession
+        if self._has_repeats or demand.plan_bytes > BROADCAST_BYTES.of(spark):
+            return False
+        is_light = demand.payload_bytes <= TASK_BYTES.of(spark)
+        return is_light or _loads(demand.spans).where("load > 1 AND spans > 1").isEmpty()
+
+    def _slice_at_scan(self, demand: _Demand) -> DataFrame:
+        return _slice(self._table.select("url", "content").join(F.broadcast(demand.spans), "url"))
+
+    def _slice_after_shuffle(self, demand: _Demand) -> DataFrame:
+        """The join spreads the spans over the tasks, those of a much wanted file by salting.
+
+        Rows that were shuffled to drop their repeats are joined where they landed.
+        """
+        spans = demand.spans.drop("_first_task")
+        payload = self._wanted(spans.select("url"), demand.span_count).select("url", "content")
+        if self._has_repeats:
+            return _slice(spans.join(payload.hint("merge"), "url"))
+        return _slice(join_salted(spans, payload, ["url"], "inner", _loads(spans)))
+
+    def _wanted(self, urls: DataFrame, count: int) -> DataFrame:
+        rows = screen(self._table, urls, count)
+        return rows.repartition("url").dropDuplicates(["url"]) if self._has_repeats else rows
 
 
 class FileStore(Store):
@@ -125,16 +146,15 @@ class FileStore(Store):
 
     def __init__(self, listing: DataFrame) -> None:
         self.listing = listing.select("url", "size_bytes", _block_bytes(listing), "src_path")
-        self._checksums: DataFrame | None = None
 
-    def checksums(self) -> DataFrame:
-        """This reads every file, so it is done only once."""
-        if self._checksums is None:
-            digested = self.digest(cut_spans(self.listing, Cut.whole()), *_DIGESTS)
-            unreadable = self.listing.where("size_bytes IS NULL")
-            files = digested.drop(*RANGE_COLUMNS).unionByName(unreadable, allowMissingColumns=True)
-            self._checksums = materialize(files)
-        return self._checksums
+    def checksums(self, urls: DataFrame | None, *algorithms: str) -> DataFrame:
+        files = self.listing if urls is None else self._wanted(urls)
+        digested = materialize(self.digest(cut_spans(files, Cut.whole()), *algorithms))
+        unreadable = files.where("size_bytes IS NULL")
+        return digested.drop(*RANGE_COLUMNS).unionByName(unreadable, allowMissingColumns=True)
+
+    def contents(self, urls: DataFrame) -> DataFrame:
+        return self.fetch(cut_spans(self._wanted(urls), Cut.whole())).select("url", "content")
 
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
         demand = _measure(spans)
@@ -159,6 +179,9 @@ class FileStore(Store):
             ", ".join(f"{name} STRING" for name in algorithms),
         )
 
+    def _wanted(self, urls: DataFrame) -> DataFrame:
+        return join_lookup(self.listing, urls, ["url"], "left_semi", hot_keys=False)
+
 
 def read_object_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The table ``store_objects`` as a store."""
@@ -186,6 +209,28 @@ def _digest_content(rows: DataFrame, *algorithms: str) -> DataFrame:
     return rows.withColumns(digests).drop("content")
 
 
+def _slice(spans: DataFrame) -> DataFrame:
+    """Turn spans with their file's ``content`` into ranges that carry their own."""
+
+    def pieces_of(payload: Column) -> Column:
+        return F.transform(
+            "ranges",
+            lambda part: part.withField(
+                "content", byte_slice(payload, part.range_start, part.range_bytes)
+            ),
+        )
+
+    others = [name for name in spans.columns if name not in ("ranges", "content")]
+    return spans.select(*others, F.inline(over_payload("content", pieces_of)))
+
+
+def _loads(spans: DataFrame) -> DataFrame:
+    """How many tasks the ``spans`` of each file are worth."""
+    spark = spans.sparkSession
+    load = F.sum(_span_bytes() / TASK_BYTES.of(spark) + F.size("ranges") / TASK_ROWS.of(spark))
+    return spans.groupBy("url").agg(load.alias("load"), F.count("*").alias("spans"))
+
+
 def _span_bytes() -> Column:
     return F.aggregate("ranges.range_bytes", bigint(0), lambda total, size: total + size)
 

@@ -1,22 +1,26 @@
 """Move data continuously: serve a queue of requests, or upload each new file."""
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partflow.conventions import STAGING_SUFFIX, STORE_SCHEME
+from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize
 from partflow.plans.requests import check_requests
-from partflow.plans.transfers import TransferPlan, plan_matched, plan_transfers
+from partflow.plans.transfers import plan_each_alone, plan_transfers
 from partflow.sources.stored_table import StoredTable
 from partflow.sources.stores import Store, TableStore, read_both_stores, read_cluster
 from partflow.streaming.feeds import read_feed, start
 from partflow.transfer.destinations import Destination, LiveStores, stand_in
 from partflow.transfer.engine import carry_out
 from partflow.transfer.queue import OUTCOME_SCHEMA
-from partflow.workspace import output_folder
+from partflow.transfer.restarts import restartable
+from partflow.workspace import output_folder, temporary_scratch
 
 _STAGED_OR_HIDDEN = f"{re.escape(STAGING_SUFFIX)}/|/[_.]"
 
@@ -37,20 +41,24 @@ def serve_requests(
 ) -> StreamingQuery:
     """Carry out each request when it first arrives. Later deliveries are only counted.
 
-    The sizes of the store's files are taken once, when the stream starts, and not for every batch.
+    Both listings are taken once, when the stream starts, and not for every batch.
     """
     outcomes = request_outcomes(deliveries.sparkSession, folder)
     listing = materialize(store.listing)
+    cluster_listing = materialize(cluster_listing.select("url"))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if outcomes.has(batch_no):
             return
         known = outcomes.lookup(batch.select("request_id"))
         new = materialize(check_requests(batch).join(known, "request_id", "left_anti"))
-        transfer = carry_out(plan_transfers(new, listing, cluster_listing), store, destination)
-        served = transfer.outcomes().withColumn("deliveries", F.lit(0)).select(outcomes.columns)
-        arrived = known.unionByName(served).join(batch.groupBy("request_id").count(), "request_id")
-        outcomes.commit(batch_no, arrived.withColumn("deliveries", F.expr("deliveries + count")))
+        plan = plan_transfers(new, listing, cluster_listing)
+        with restartable(batch.sparkSession, folder, batch_no) as since_ns:
+            served = carry_out(plan, store, destination, since_ns=since_ns).outcomes()
+            served = served.withColumn("deliveries", F.lit(0)).select(outcomes.columns)
+            arrived = known.union(served).join(batch.groupBy("request_id").count(), "request_id")
+            counted = arrived.withColumn("deliveries", F.expr("deliveries + count"))
+            outcomes.commit(batch_no, counted)
 
     return start(deliveries, folder, handle, every)
 
@@ -82,18 +90,45 @@ def upload_arrivals(
 ) -> StreamingQuery:
     """Upload each file of the stream as one object, whose key is its URL without the scheme.
 
-    Hidden files and those in staging folders are skipped.
+    Hidden files and those in staging folders are skipped. A file whose upload fails is kept, with
+    its bytes, in the table ``waiting``. It is tried again with every batch and at every start.
     """
-    outcomes = upload_outcomes(files.sparkSession, folder)
+    spark = files.sparkSession
+    outcomes = upload_outcomes(spark, folder)
+    schema = "url STRING, block_bytes BIGINT, content BINARY, live BOOLEAN"
+    waiting = StoredTable(spark, f"{folder}/waiting", schema, ["url"])
+    object_url = F.regexp_replace("url", "^([A-Za-z0-9]+://)?", STORE_SCHEME)
+
+    def upload(arrivals: DataFrame, step: int | str, record: Callable[[DataFrame], None]) -> None:
+        """A file starts to wait before its outcome is recorded, and stops only afterwards."""
+        store = TableStore(arrivals)
+        plan = plan_each_alone(store.listing, "upload", object_url, concat=True)
+        with restartable(spark, folder, step) as since_ns:
+            transfer = carry_out(plan, store, destination, since_ns=since_ns)
+            failed = transfer.finished.where("error IS NOT NULL").selectExpr("src_url AS url")
+            if not failed.isEmpty():
+                kept = join_lookup(arrivals, failed, ["url"], "left_semi", hot_keys=False)
+                waiting.commit(waiting.next_batch(), kept.withColumn("live", F.lit(True)))
+            uploaded = transfer.with_etags(transfer.outcomes()).withColumnRenamed("src_url", "url")
+            record(uploaded.withColumn("size_bytes", F.nullifzero("size_bytes")))
+
+    def retry() -> None:
+        if None in (outcomes.last_batch(), waiting.last_batch()) or waiting.read().isEmpty():
+            return
+        again = materialize(waiting.read())
+        upload(again, f"retry-{outcomes.last_batch()}", outcomes.amend)
+        settled = outcomes.lookup(again.select("url")).where("status != 'failed'")
+        withdrawn = {"block_bytes": F.lit(None), "content": F.lit(None), "live": F.lit(False)}
+        waiting.commit(waiting.next_batch(), settled.withColumns(withdrawn))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         if outcomes.has(batch_no):
             return
-        store = TableStore(batch)
-        transfer = carry_out(_plan_each_alone(store), store, destination)
-        uploaded = transfer.with_etags(transfer.outcomes()).withColumnRenamed("src_url", "url")
-        outcomes.commit(batch_no, uploaded.withColumn("size_bytes", F.nullifzero("size_bytes")))
+        retry()
+        upload(batch, batch_no, partial(outcomes.commit, batch_no))
 
+    with temporary_scratch(spark):
+        retry()
     return start(files.where(~F.col("url").rlike(_STAGED_OR_HIDDEN)), folder, handle, every)
 
 
@@ -106,21 +141,3 @@ def stream_upload_new_files(
     objects = LiveStores({STORE_SCHEME: f"{folder}/objects"})
     upload_arrivals(files, objects, folder).awaitTermination()
     return upload_outcomes(spark, folder).read()
-
-
-def _plan_each_alone(store: Store) -> TransferPlan:
-    """Every file is a request of its own, named by its URL, and that request's only source."""
-    no_text = F.lit(None).cast("string")
-    as_source = {"src_url": F.col("url"), "name": no_text, "member": F.lit(True)}
-    sources = materialize(store.listing.withColumns(as_source))
-    requests = sources.select(
-        F.col("url").alias("request_id"),
-        F.col("url").alias("src_url"),
-        F.regexp_replace("url", "^([A-Za-z0-9]+://)?", STORE_SCHEME).alias("dst_url"),
-        F.col("block_bytes").alias("chunk_bytes"),
-        "block_bytes",
-        F.lit(True).alias("concat"),
-        no_text.alias("reason"),
-        F.lit("upload").alias("direction"),
-    )
-    return plan_matched(requests, sources)

@@ -88,7 +88,6 @@ def _as_pieces(files: DataFrame, range_bytes: int) -> DataFrame:
             "staged_name": F.concat_ws("-", F.md5("name"), part_name(F.col("range_no"))),
             "dst_offset": F.col("range_start"),
             "file_bytes": F.col("size_bytes"),
-            "file_pieces": cut.count,
         }
     )
 

@@ -1,28 +1,38 @@
-"""Where a request's destination URL, and its staging folder, lie on a file system."""
+"""Where a request's destination URL, and the folders that go with it, lie on a file system."""
 
 import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from partflow.conventions import STAGING_SUFFIX
+from partflow.conventions import STAGING_SUFFIX, STORE_SCHEME
+from partflow.sources.files import is_in_store
 from partflow.sources.mounts import MAX_NAME_BYTES, SELF_NAME, mounted_path, path_below
-from partflow.workspace import new_folder, new_token, qualify
+from partflow.sources.object_store import ObjectStore
+from partflow.workspace import new_token, output_folder
 
 
 class Destination(ABC):
     """A way to turn URLs into paths. It travels to the tasks, which ask it row by row."""
 
-    # A random name, found in the path of every folder that this run may remove again.
+    # A random name, by which this run knows the files that it may remove again.
     token: str
     # Whether what is already stored at a URL is found at its path, too.
     is_live: bool
+    # Whether any path can lie in a real object store.
+    reaches_object_store: bool
 
     @abstractmethod
     def path(self, request_id: int | str, url: str) -> str:
         """The path at which a request's destination lies."""
 
+    @cached_property
+    def object_store(self) -> ObjectStore:
+        """The task's connection to the object store."""
+        return ObjectStore()
+
     def target(self, request_id: int | str, url: str, name: str | None, is_folder: bool) -> str:
         """The path of the file ``name`` below a destination, or of the destination itself."""
         path = self.path(request_id, url)
@@ -31,12 +41,15 @@ class Destination(ABC):
         return f"{path}/{SELF_NAME}" if is_folder else path
 
     def staging(self, request_id: int | str, url: str) -> str:
-        """The folder beside a destination in which its chunks wait. Its path holds the token."""
+        """The folder in which a joined download's chunks wait, and where a later run finds them."""
+        folder, _, name = self.path(request_id, url).rpartition("/")
+        fits = len(f"{name}{STAGING_SUFFIX}".encode()) <= MAX_NAME_BYTES
+        return f"{folder}/{name if fits else short_name(name)}{STAGING_SUFFIX}"
+
+    def scratch(self, request_id: int | str, url: str) -> str:
+        """This run's hidden folder beside a destination, for the files that are still growing."""
         folder, _, name = self.path(request_id, url).rpartition("/")
-        suffix = STAGING_SUFFIX if self.token in folder else f".{self.token}{STAGING_SUFFIX}"
-        if len(f"{name}{suffix}".encode()) > MAX_NAME_BYTES:
-            name = hashlib.md5(name.encode(), usedforsecurity=False).hexdigest()
-        return f"{folder}/{name}{suffix}"
+        return f"{folder}/_{short_name(name)}.{self.token}.tmp"
 
 
 class StandIn(Destination):
@@ -47,18 +60,18 @@ class StandIn(Destination):
 
     is_live = False
 
-    def __init__(self, folder: str, token: str) -> None:
+    def __init__(self, folder: str) -> None:
         self.folder = folder
-        self.token = token
+        self.token = new_token()
+        self.reaches_object_store = is_in_store(folder)
 
     def path(self, request_id: int | str, url: str) -> str:
         return path_below(f"{self.folder}/{request_id}", url.rpartition("/")[2])
 
 
 def stand_in(spark: SparkSession, label: str, folder: str | None = None) -> StandIn:
-    """A stand-in in ``folder``, or in a new shared folder all of which belongs to this run."""
-    token = new_token()
-    return StandIn(qualify(spark, folder) if folder else new_folder(spark, label, token), token)
+    """A stand-in in ``folder``, or else in a new shared one."""
+    return StandIn(output_folder(spark, label, folder))
 
 
 class LiveStores(Destination):
@@ -69,6 +82,8 @@ class LiveStores(Destination):
     def __init__(self, mounts: Mapping[str, str] | None = None) -> None:
         self.mounts = {prefix: str(folder) for prefix, folder in (mounts or {}).items()}
         self.token = new_token()
+        roots = (self.locate(STORE_SCHEME), *self.mounts.values())
+        self.reaches_object_store = any(map(is_in_store, roots))
 
     def locate(self, url: str) -> str:
         """The path of a URL, which is the same for all requests."""
@@ -76,3 +91,8 @@ class LiveStores(Destination):
 
     def path(self, request_id: int | str, url: str) -> str:
         return self.locate(url)
+
+
+def short_name(text: str) -> str:
+    """A file name that stands for any text."""
+    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()

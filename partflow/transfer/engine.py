@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partflow.conventions import MARKER
 from partflow.functions.digests import EMPTY_MD5, chunked_etag
 from partflow.functions.names import part_name, with_suffix
+from partflow.operators.joins import join_lookup
 from partflow.plans.transfers import Job, TransferPlan, source_spans
 from partflow.sources.stores import Store
 from partflow.transfer.destinations import Destination
@@ -58,6 +59,11 @@ class Transfer:
             "dst_path",
         )
 
+    def done_receipts(self) -> DataFrame:
+        """The receipts of the requests that did not fail."""
+        failed = self.finished.where("error IS NOT NULL")
+        return join_lookup(self.receipts, failed, ["request_id"], "left_anti")
+
     def files_and_markers(self) -> DataFrame:
         """:attr:`files`, and the success markers that followed them."""
         markers = self.finished.where("marker_path IS NOT NULL").select(
@@ -67,47 +73,64 @@ class Transfer:
             F.lit(0).alias("size_bytes"),
             F.lit(EMPTY_MD5).alias("md5"),
         )
-        return self.files.unionByName(markers)
+        return self.files.drop("etag").unionByName(markers)
 
     def with_etags(self, outcomes: DataFrame) -> DataFrame:
-        """Add to outcomes the ``etag`` of each object that was committed from chunks."""
-        etags = etags_of(self.receipts.where(F.col("job") == Job.UPLOAD_TO_OBJECT))
-        tagged = outcomes.join(etags, "request_id", "left")
-        return tagged.withColumn("etag", F.when(F.col("status") == "done", F.col("etag")))
+        """Add to outcomes the ``etag`` of each object that was committed from chunks.
+
+        It is the store's own. A folder that stands in for the store gets the one it would give.
+        """
+        computed = etags_of(self.receipts.where(F.col("job") == Job.UPLOAD_TO_OBJECT))
+        given = self.files.where("etag IS NOT NULL").selectExpr("request_id", "etag AS given")
+        tagged = outcomes.join(computed, "request_id", "left").join(given, "request_id", "left")
+        etag = F.when(F.col("status") == "done", F.coalesce("given", "etag"))
+        return tagged.withColumn("etag", etag).drop("given")
 
 
 def carry_out(
-    plan: TransferPlan, store: Store, destination: Destination, digest: bool = False
+    plan: TransferPlan,
+    store: Store,
+    destination: Destination,
+    digest: bool = False,
+    *,
+    since_ns: int | None = None,
+    tasks: int | None = None,
 ) -> Transfer:
     """Copy the sources of the plan's ready jobs from ``store`` to ``destination``.
 
     Every chunk is digested while it is written. With ``digest``, joined files are also read back
-    for their own MD5, which takes one sequential pass over each.
+    for their own MD5, which takes one sequential pass over each. Files and staged chunks that were
+    finished after ``since_ns`` are kept; see :func:`partflow.transfer.restarts.restartable`.
     """
-    writer = Writer(plan.jobs.sparkSession, destination)
     sources = plan.numbered_sources()
     if plan.keeps_subfolders:
         sources = flag_folders(sources, plan.only(Job.DOWNLOAD_DIRECTORY).source_files())
-    receipts = writer.write(as_pieces(store.distribute(source_spans(sources))))
-    files = writer.join(receipts, digest)
-    return Transfer(plan, receipts, files, writer.finish(plan.ready, marked=~F.col("concat")))
+    with Writer(plan.jobs.sparkSession, destination, since_ns) as writer:
+        receipts = writer.write(as_pieces(store.distribute(source_spans(sources), tasks)))
+        files = writer.join(receipts, digest)
+        return Transfer(plan, receipts, files, writer.finish(plan.ready, marked=~F.col("concat")))
 
 
 def as_pieces(ranges: DataFrame) -> DataFrame:
-    """Say where each range of a plan's numbered sources goes. Uploads count chunks from 1."""
-    first_number = (F.col("direction") == "upload").cast("int")
-    chunk_no = first_number + F.col("chunks_before") + F.col("range_no")
-    chunk_name = part_name(chunk_no)
-    concat, keeps_names = F.col("concat"), F.col("job") == Job.DOWNLOAD_DIRECTORY
-    range_count = F.col("range_count")
+    """Say where each range of a plan's numbered sources goes.
+
+    Uploads count chunks from 1. A directory's member N is staged as part-N, or if it is cut into
+    ranges, as part-N.0 onward.
+    """
+    is_upload, concat = F.col("direction") == "upload", F.col("concat")
+    keeps_names, is_cut = F.col("job") == Job.DOWNLOAD_DIRECTORY, F.col("range_count") > 1
+    is_member = keeps_names | (F.col("job") == Job.DOWNLOAD_DIRECTORY_TO_FILE)
+    chunk_no = is_upload.cast("int") + F.col("chunks_before") + F.col("range_no")
+    as_member = part_name(F.col("files_before")), F.when(is_cut, F.col("range_no"))
+    staged_name = F.when(is_member, F.concat_ws(".", *as_member)).otherwise(part_name(chunk_no))
     return ranges.withColumns(
         {
             "chunk_no": chunk_no,
-            "name": F.when(keeps_names, F.col("name")).when(~concat, chunk_name),
-            "staged_name": F.when(concat | (keeps_names & (range_count > 1)), chunk_name),
+            "name": F.when(keeps_names, F.col("name")).when(~concat, part_name(chunk_no)),
+            "staged_name": F.when(concat | (keeps_names & is_cut), staged_name),
+            "resumable": concat & ~is_upload,
             "dst_offset": F.when(concat, F.col("bytes_before")).otherwise(0) + F.col("range_start"),
             "file_bytes": F.when(concat, F.col("source_bytes")).otherwise(F.col("size_bytes")),
-            "file_pieces": F.when(concat, F.col("chunk_count")).otherwise(range_count),
         }
     )
 

@@ -1,169 +1,107 @@
-"""Join staged pieces into one file, in the way that suits its size and its file system.
-
-==============================  ================================================================
-a large file on a POSIX system  All tasks write their pieces into it at once.
-a large file on HDFS            The name node links the pieces' blocks; no byte is copied.
-a large object in the store     The store copies the pieces into it; no byte leaves the store.
-any other file                  One task streams the pieces in order.
-==============================  ================================================================
-
-With each of them the file appears whole or not at all. Both join functions return each
-:class:`Target` with the ``size_bytes`` found at its path afterwards, with its ``md5`` if ``digest``
-asks for the file to be read back, and with an ``error`` if it failed.
+"""Commit files that many tasks wrote. Each file system has one protocol, for files of any size.
+
+=============  ===========  ===================================================================
+POSIX          ``offsets``  Tasks write into one hidden file, which is then linked into place.
+HDFS           ``blocks``   Tasks write a file each, and the name node links their blocks.
+object store   ``parts``    Tasks send parts to one open upload, which their tags complete.
+=============  ===========  ===================================================================
+
+None of them copies a byte when it commits, and with each the file appears whole or not at all.
 """
 
+import errno
 import hashlib
-from collections.abc import Iterable, Iterator
+from enum import StrEnum, auto
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from partflow.conventions import MAX_UPLOAD_CHUNKS
-from partflow.operators.tasks import describe, map_rows, try_each_row
-from partflow.settings import TASK_BYTES, TASK_FILES
-from partflow.sources.files import (
-    FILE_ERRORS,
-    STORE_SCHEMES,
-    Files,
-    IncompleteFileError,
-    split_location,
-)
-from partflow.transfer import store_joins
-from partflow.transfer.store_joins import Piece
 
-_FOUND = "size_bytes BIGINT, md5 STRING"
+from partflow.operators.tasks import try_each_row
+from partflow.sources.files import Files, IncompleteFileError, is_in_store, split_location
+from partflow.sources.name_node import link_blocks
+from partflow.transfer.destinations import Destination
 
+_FILE = ["request_id", "target_url", "target", "file_bytes", "protocol"]
 
-class Target(NamedTuple):
-    """A file to be joined. All its pieces carry these columns."""
 
-    request_id: int | str
-    target_url: str
-    target: str
-    staging: str
-    block_bytes: int | None
-    file_bytes: int
-    file_pieces: int
-    is_large: bool
+class Protocol(StrEnum):
+    """How a file comes to be in place. A file is ``present`` if a stopped try finished it."""
 
+    OFFSETS = auto()
+    BLOCKS = auto()
+    PARTS = auto()
+    PRESENT = auto()
 
-def is_large(spark: SparkSession) -> Column:
-    """Whether a piece's file is too much to leave to one task, which has other files to join."""
-    most_pieces = TASK_FILES.of(spark) // 10
-    too_much = (F.col("file_bytes") > TASK_BYTES.of(spark)) | (F.col("file_pieces") > most_pieces)
-    return too_much & (F.col("file_bytes") > 0)
 
+def protocol_of(path: str) -> Protocol:
+    """The protocol of a path's file system. One that has none is refused."""
+    scheme = split_location(path)[0]
+    if is_in_store(path):
+        return Protocol.PARTS
+    if scheme not in ("file", "hdfs"):
+        raise OSError(errno.ENOTSUP, f"files cannot be joined on {scheme}://")
+    return Protocol.OFFSETS if scheme == "file" else Protocol.BLOCKS
 
-def is_joined_at_offsets() -> Column:
-    """Whether a piece belongs to :func:`join_at_offsets` rather than :func:`join_in_order`."""
-    return F.col("is_large") & F.rlike("target", F.lit("^(file:|/)"))
 
+def commit_files(
+    pieces: DataFrame, destination: Destination, tasks: int, digest: bool, on_hdfs: bool
+) -> DataFrame:
+    """Commit each file from the receipts of its ``pieces``, some of which may lie ``on_hdfs``.
 
-def join_at_offsets(pieces: DataFrame, tasks: int, digest: bool) -> DataFrame:
-    """Write all pieces into their files in parallel, and then put each file into place.
-
-    A task gets adjacent pieces, which suits file systems that lock a file by regions.
+    Returns each file with the ``size_bytes`` found afterwards, its ``md5`` if ``digest`` asks for
+    it to be read back, an object store's own ``etag``, and an ``error`` if it failed.
     """
-    pieces = pieces.select(*Target._fields, *Piece._fields)
-    spread = pieces.repartitionByRange(tasks, "target", "dst_offset")
-    written = try_each_row(spread, _write_at_offset, ["target", "staging", *Piece._fields])
-    files = written.groupBy(*Target._fields).agg(F.min("error").alias("error"))
-    publish = partial(_publish, digest=digest)
-    inputs = ["target", "staging", "file_bytes", "error"]
-    return try_each_row(files.repartition(tasks, "target"), publish, inputs, _FOUND)
-
-
-def join_in_order(pieces: DataFrame, tasks: int, digest: bool) -> DataFrame:
-    """Stream the names of each file's pieces past one task, which has them joined."""
-    ordered = (
-        pieces.select(*Target._fields, *Piece._fields)
-        .repartition(tasks, "target")
-        .sortWithinPartitions("target", "dst_offset")
+    is_part = F.isnotnull("part_tag")
+    first_piece = F.when(F.col("dst_offset") == 0, F.struct("size_bytes", "grown"))
+    # The store's limit on parts bounds this list.
+    manifest = F.collect_list(F.when(is_part, F.struct("upload.part_no", "upload.id", "part_tag")))
+    files = pieces.groupBy(_FILE).agg(
+        F.max(first_piece)["grown"].alias("grown"), F.sort_array(manifest).alias("manifest")
     )
-    results = StructType.fromDDL(f"{_FOUND}, error STRING")
-    schema = StructType(ordered.schema.fields[: len(Target._fields)] + results.fields)
-    return map_rows(ordered, partial(_join_files, digest=digest), schema)
-
-
-def join_file(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
-    """Join one file from its pieces, which come in order."""
-    scheme = split_location(file.target)[0]
-    if file.is_large and scheme == "hdfs" and store_joins.hadoop_command():
-        _join_on_name_node(files, file, pieces)
-    elif file.is_large and scheme in STORE_SCHEMES and file.file_pieces <= MAX_UPLOAD_CHUNKS:
-        _join_in_store(files, file, list(pieces))
-    else:
-        _append(files, file, pieces)
-
-
-def _join_files(rows: Iterator[dict], digest: bool) -> Iterator[tuple]:
-    files, piece_columns = Files(), itemgetter(*Piece._fields)
-    for key, pieces in groupby(rows, itemgetter(*Target._fields)):
-        file = Target(*key)
-        try:
-            join_file(files, file, (Piece(*piece_columns(piece)) for piece in pieces))
-            yield *file, *_inspect(files, file.target, file.file_bytes, digest), None
-        except FILE_ERRORS as error:
-            yield *file, None, None, describe(error)
-
-
-def _append(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
-    blocks = (block for piece in pieces for block in files.read(piece.path, 0, piece.size_bytes))
-    files.put(file.target, blocks, file.file_bytes, file.staging, file.block_bytes)
-
-
-def _join_in_store(files: Files, file: Target, pieces: list[Piece]) -> None:
-    if client := store_joins.store_client(pieces):
-        store_joins.copy_as_multipart(client, file.target, pieces)
+    if on_hdfs:
+        failures = link_blocks(pieces.where(F.col("protocol") == Protocol.BLOCKS))
+        files = files.join(failures, "target", "left")
     else:
-        _append(files, file, pieces)
+        files = files.withColumn("error", F.lit(None).cast("string"))
+    commit = partial(_commit, destination=destination, digest=digest)
+    found = "size_bytes BIGINT, md5 STRING, etag STRING"
+    return try_each_row(files.repartition(tasks, "target"), commit, files.columns, found)
 
 
-def _join_on_name_node(files: Files, file: Target, pieces: Iterable[Piece]) -> None:
-    """A flag tells a repeated task that the pieces are gone because they were joined."""
-    joined = _joined_path(file)
-    if not files.info(f"{joined}.done").is_file:
-        store_joins.link_blocks(files, joined, pieces, file.block_bytes)
-        _inspect(files, joined, file.file_bytes)
-        files.touch(f"{joined}.done")
-    if files.info(joined).is_file:
-        files.move(joined, file.target)
-
-
-def _write_at_offset(files: Files, piece: Any) -> None:
-    blocks = files.read(piece.path, 0, piece.size_bytes)
-    files.write_at(_joined_path(piece), piece.dst_offset, blocks)
-
-
-def _publish(files: Files, file: Any, digest: bool) -> tuple[int, str | None]:
-    """The file keeps its staged name too.
-
-    So a late or repeated writer only repeats bytes that are already there, instead of starting a
-    new file with holes.
-    """
+def _commit(files: Files, file: Any, destination: Destination, digest: bool) -> tuple:
+    """A repeated task finds its predecessor's work done, and only checks it."""
     if file.error:
-        raise IncompleteFileError(f"a piece of {file.target} is missing: {file.error}")
-    joined = _joined_path(file)
-    _inspect(files, joined, file.file_bytes)
-    files.link(joined, file.target)
-    return _inspect(files, file.target, file.file_bytes, digest)
-
-
-def _joined_path(file: Any) -> str:
-    """Where a file grows until it is complete."""
-    name = hashlib.md5(file.target.encode(), usedforsecurity=False).hexdigest()
-    return f"{file.staging}/_{name}.joined"
-
-
-def _inspect(
-    files: Files, path: str, size_bytes: int, digest: bool = False
-) -> tuple[int, str | None]:
-    found = files.info(path).size
+        raise IncompleteFileError(file.error)
+    etag = None
+    if file.protocol == Protocol.PARTS:
+        etag = _complete(file, destination)
+    else:
+        if file.protocol != Protocol.PRESENT and files.info(file.grown).is_file:
+            _require_size(file.grown, files.info(file.grown).size, file.file_bytes)
+            # A POSIX file keeps its hidden name too, lest a late writer start one with holes.
+            publish = files.link if file.protocol == Protocol.OFFSETS else files.move
+            publish(file.grown, file.target)
+        _require_size(file.target, files.info(file.target).size, file.file_bytes)
+    md5 = files.digest(file.target, 0, file.file_bytes, "md5")[0] if digest else None
+    return file.file_bytes, md5, etag
+
+
+def _complete(file: Any, destination: Destination) -> str:
+    store, tags = destination.object_store, [part["part_tag"] for part in file.manifest]
+    try:
+        store.complete(file.target, file.manifest[0]["id"], tags)
+    except FileNotFoundError:
+        digests = bytes.fromhex("".join(tags).replace('"', ""))
+        expected = f"{hashlib.md5(digests, usedforsecurity=False).hexdigest()}-{len(tags)}"
+        if store.size_and_tag(file.target)[1] != expected:
+            raise
+    size_bytes, etag = store.size_and_tag(file.target)
+    _require_size(file.target, size_bytes, file.file_bytes)
+    return etag
+
+
+def _require_size(path: str, found: int | None, size_bytes: int) -> None:
     if found != size_bytes:
         raise IncompleteFileError(f"{path} holds {found} bytes instead of {size_bytes}")
-    return found, files.digest(path, 0, found, "md5")[0] if digest else None

@@ -1,7 +1,6 @@
 """Work off a queue of requests of any kind, and remember what became of each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from partflow.plans.requests import check_requests, read_requests
 from partflow.plans.transfers import plan_transfers
@@ -10,16 +9,12 @@ from partflow.sources.stores import Store, read_both_stores, read_cluster
 from partflow.sources.tables import read_table
 from partflow.transfer.destinations import Destination, stand_in
 from partflow.transfer.engine import carry_out
+from partflow.transfer.restarts import restartable
 from partflow.workspace import temporary_scratch
 
 OUTCOME_SCHEMA = """request_id BIGINT, src_url STRING, dst_url STRING, job STRING, status STRING,
     reason STRING, file_count BIGINT, size_bytes BIGINT, dst_path STRING"""
 
-# A queue of more than this is worked off in shares, whose outcomes are committed one by one, so
-# that a stop loses less. Each share scans the store again, so there are only ever a few.
-SHARE_BYTES = 2**40
-_MOST_SHARES = 4
-
 
 def work_off(
     deliveries: DataFrame,
@@ -27,21 +22,18 @@ def work_off(
     cluster_listing: DataFrame,
     destination: Destination,
     outcomes: StoredTable,
-    share_bytes: int = SHARE_BYTES,
 ) -> None:
     """Carry out the requests that have no outcome yet, or that failed, and record theirs.
 
-    All of them are planned against the same listings, so none sees another's output.
+    All of them are planned against the same listings, so none sees another's output. After a stop
+    at any point, no file or staged chunk that was finished by then is written again.
     """
+    spark, batch = deliveries.sparkSession, outcomes.next_batch()
     settled = outcomes.read().where("status != 'failed'").select("request_id")
     requests = check_requests(deliveries).join(settled, "request_id", "left_anti")
-    with temporary_scratch(deliveries.sparkSession):
+    with temporary_scratch(spark), restartable(spark, outcomes.folder, batch) as since_ns:
         plan = plan_transfers(requests, store.listing, cluster_listing)
-        shares = min(plan.ready_bytes // share_bytes + 1, _MOST_SHARES)
-        first_batch = (outcomes.last_batch() or 0) + 1
-        for share in range(shares):
-            part = plan.where(F.pmod(F.xxhash64("request_id"), shares) == share)
-            outcomes.commit(first_batch + share, carry_out(part, store, destination).outcomes())
+        outcomes.commit(batch, carry_out(plan, store, destination, since_ns=since_ns).outcomes())
 
 
 def run_transfer_requests(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.names import part_name
-from partflow.functions.sizes import ceil_div, int_div
+from partflow.functions.sizes import int_div
 from partflow.operators.ranges import Cut, cut_spans
 from partflow.plans.requests import read_downloads
 from partflow.plans.transfers import Job, plan_transfers
@@ -24,11 +24,12 @@ def rechunk(downloads: DataFrame, store: Store, destination: Destination) -> Dat
     plan = plan_transfers(downloads, store.listing).only(Job.DOWNLOAD_DIRECTORY_TO_FILE)
     plan = replace(plan, jobs=plan.jobs.replace("uneven", "ready", subset="status"))
     members = plan.numbered_sources().where("size_bytes > 0")
+    spans = cut_spans(members, Cut.aligned(F.col("chunk_bytes"), F.col("bytes_before")))
 
-    writer = Writer(downloads.sparkSession, destination)
-    receipts = writer.write(_as_pieces(store.distribute(cut_spans(members, _at_chunk_ends()))))
-    files = writer.join(receipts)
-    writer.finish(plan.ready, marked=True)
+    with Writer(downloads.sparkSession, destination) as writer:
+        receipts = writer.write(_as_pieces(store.distribute(spans)))
+        files = writer.join(receipts)
+        writer.finish(plan.ready, marked=True)
     writer.raise_on_failure()
 
     origins = receipts.groupBy("request_id", "target_url", "chunk_no").agg(
@@ -49,13 +50,6 @@ def rechunk_directory(spark: SparkSession, data_dir: str, folder: str | None = N
     )
 
 
-def _at_chunk_ends() -> Cut:
-    """A member is cut wherever a chunk ends inside it."""
-    chunk_bytes = F.col("chunk_bytes")
-    phase = F.col("bytes_before") % chunk_bytes
-    return Cut(chunk_bytes, ceil_div(phase + F.col("size_bytes"), chunk_bytes), phase)
-
-
 def _as_pieces(ranges: DataFrame) -> DataFrame:
     chunk_bytes = F.col("chunk_bytes")
     position = F.col("bytes_before") + F.col("range_start")
@@ -68,7 +62,5 @@ def _as_pieces(ranges: DataFrame) -> DataFrame:
             "staged_name": F.when(F.col("range_bytes") < file_bytes, position.cast("string")),
             "dst_offset": offset,
             "file_bytes": file_bytes,
-            # An upper bound is enough to choose how the chunk is joined.
-            "file_pieces": F.least("source_count", file_bytes),
         }
     )

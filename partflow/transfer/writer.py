@@ -1,34 +1,30 @@
 """The three steps by which every job puts files in place: write, join, finish."""
 
 import logging
-import zlib
 from collections import Counter
-from functools import partial, reduce
-from typing import Any
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partflow.conventions import MARKER
+from partflow.functions.names import part_number
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize_and_measure
 from partflow.operators.prefixes import with_prefixes
 from partflow.operators.ranges import Cut, cut_spans
 from partflow.operators.tasks import task_count, try_each_row
 from partflow.settings import TASK_FILES
-from partflow.sources.files import Files
-from partflow.sources.mounts import SELF_NAME
 from partflow.sources.stores import Store
-from partflow.transfer import joining
 from partflow.transfer.destinations import Destination
+from partflow.transfer.joining import Protocol, commit_files
+from partflow.transfer.placing import RECEIPT_SCHEMA, Placer
 
 _LOG = logging.getLogger(__name__)
 
 _FILE_COLUMNS = ("request_id", "target_url AS url", "target AS path", "size_bytes", "md5")
 _PLACE = ["request_id", "dst_url", "name", "is_folder"]
 _SOURCE = ["content", "src_path", "range_start", "size_bytes"]
-# A request that joins many files spreads their pieces, so that no folder has to hold them all.
-_STAGING_SUBFOLDERS = 1024
 # What a piece without these columns is taken to have.
 _PIECE_DEFAULTS = {
     "name": "string(NULL)",
@@ -37,7 +33,9 @@ _PIECE_DEFAULTS = {
     "staged_name": "string(NULL)",
     "dst_offset": "0L",
     "file_bytes": "0L",
-    "file_pieces": "0L",
+    "resumable": "false",
+    "held": "false",
+    "upload": "CAST(NULL AS STRUCT<id: STRING, part_no: INT>)",
 }
 
 
@@ -50,54 +48,62 @@ class Writer:
 
     Every step is idempotent within its tasks and ends in a stored table of its receipts. A lost
     executor therefore repeats part of the current step at most, and never an earlier one whose
-    staged files may be gone.
+    staged files may be gone. Used in a ``with`` block, the writer aborts its open uploads if a step
+    raises. To go on after a stop, give the time at which the stopped try began as ``since_ns``.
     """
 
-    def __init__(self, spark: SparkSession, destination: Destination) -> None:
+    def __init__(
+        self, spark: SparkSession, destination: Destination, since_ns: int | None = None
+    ) -> None:
         self._spark = spark
         self._destination = destination
+        self._placer = Placer(destination, since_ns)
         self._counts: Counter[str] = Counter()
-        self._crowding: list[DataFrame] = []
+        self._staged_chunks: list[DataFrame] = []
+        self._uploads: list[DataFrame] = []
         self._errors: list[DataFrame] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._close_uploads()
+
     def write(self, pieces: DataFrame) -> DataFrame:
-        """Write each range that a store distributed as a file, and return the receipts.
+        """Write each range that a store distributed, and return the receipts.
 
         Besides ``request_id`` and ``dst_url``, a piece may have these columns:
 
         - ``name``: its file's name below ``dst_url``; null for ``dst_url`` itself.
-        - ``staged_name``: if set, the piece goes to the staging folder, to be joined later. It then
-          needs its ``dst_offset``, and its file's ``file_bytes`` and ``file_pieces``.
-        - ``block_bytes``: the block size, where the file system has one.
+        - ``staged_name``: if set, the piece is joined with others later. The name must be unique
+          in its request, and the piece needs its ``dst_offset`` and its file's ``file_bytes``.
+        - ``resumable``: whether it waits under that name in the staging folder, where a later run
+          can pick it up.
+        - ``held``: whether its source is a copy that the destination's side has already.
+        - ``block_bytes``: the block size of the file.
         - ``is_folder``: see :func:`flag_folders`.
 
-        A receipt adds the piece's ``path``, ``size_bytes``, ``md5`` and ``error``, and its file's
-        ``target_url`` and ``target`` path.
+        A receipt adds the fields of :class:`partflow.transfer.placing.Receipt`, the piece's
+        ``size_bytes`` and ``error``, and its file's ``target_url``.
         """
         absent = [name for name in _PIECE_DEFAULTS if name not in pieces.columns]
         filled = {name: F.expr(_PIECE_DEFAULTS[name]) for name in absent}
-        receipts = try_each_row(
-            pieces.withColumns(filled | {"size_bytes": F.col("range_bytes")}),
-            partial(_write_piece, destination=self._destination),
-            [*_PLACE, "staged_name", "block_bytes", *_SOURCE],
-            "staging STRING, target STRING, path STRING, md5 STRING",
-        ).withColumns(
-            {
-                "target_url": F.concat_ws("/", "dst_url", "name"),
-                "is_large": joining.is_large(self._spark),
-            }
-        )
-        is_staged = F.isnotnull("staged_name")
-        # These may be too many for the one task that drops their request's staging folder.
-        crowds = is_staged & F.isnull("error") & (F.col("is_large") | F.isnotnull("name"))
+        pieces = pieces.withColumns(filled | {"size_bytes": F.col("range_bytes")})
+        if self._destination.reaches_object_store:
+            pieces = self._open_uploads(pieces)
+        inputs = ["request_id", "dst_url", *_PIECE_DEFAULTS, *_SOURCE]
+        receipts = try_each_row(pieces, self._placer.write, inputs, RECEIPT_SCHEMA)
+        is_in_staging = F.col("resumable") & (F.col("protocol") != Protocol.PARTS)
         receipts = self._settle(
-            receipts,
+            receipts.withColumn("target_url", F.concat_ws("/", "dst_url", "name")),
             staged=F.count("staged_name"),
-            staged_bytes=F.sum(F.when(is_staged, F.col("size_bytes"))),
-            at_offsets=F.count_if(is_staged & joining.is_joined_at_offsets()),
-            crowding=F.count_if(crowds),
+            staged_bytes=F.sum(F.when(F.isnotnull("staged_name"), F.col("size_bytes"))),
+            in_staging=F.count_if(is_in_staging & F.col("written")),
+            on_hdfs=F.count_if(F.col("protocol") == Protocol.BLOCKS),
         )
-        self._crowding.append(receipts.where(crowds).select("request_id", "path"))
+        if self._counts["in_staging"]:
+            self._staged_chunks.append(receipts.where(is_in_staging & F.col("written")))
+            self._mark_staging(self._without_failed(self._staged_chunks[-1]))
         return receipts
 
     def restore(self, files: DataFrame, store: Store) -> DataFrame:
@@ -107,45 +113,46 @@ class Writer:
     def join(self, receipts: DataFrame, digest: bool = True) -> DataFrame:
         """Join the staged pieces of requests that have not failed, and return all finished files.
 
-        The columns are ``request_id``, ``url``, ``path``, ``size_bytes`` and ``md5``. The digest of
-        a joined file takes one sequential read; without ``digest`` it is null.
+        The columns are ``request_id``, ``url``, ``path``, ``size_bytes``, ``md5`` and the ``etag``
+        that a real object store gave a joined object. The digest of a joined file takes one
+        sequential read; without ``digest`` it is null.
         """
         receipts = self._without_failed(receipts)
-        whole_files = receipts.where("staged_name IS NULL").selectExpr(*_FILE_COLUMNS)
-        staged = receipts.where("staged_name IS NOT NULL")
-        at_offsets = joining.is_joined_at_offsets()
-        tasks = task_count(self._spark, self._counts["staged"], self._counts["staged_bytes"])
-        joined = []
-        if self._counts["at_offsets"]:
-            joined.append(joining.join_at_offsets(staged.where(at_offsets), tasks, digest))
-        if self._counts["staged"] > self._counts["at_offsets"]:
-            joined.append(joining.join_in_order(staged.where(~at_offsets), tasks, digest))
-        if not joined:
+        whole_files = receipts.where("staged_name IS NULL")
+        whole_files = whole_files.selectExpr(*_FILE_COLUMNS, "string(NULL) AS etag")
+        if not self._counts["staged"]:
             return whole_files
-        results = reduce(DataFrame.unionByName, joined).selectExpr(*_FILE_COLUMNS, "error")
-        return self._without_failed(whole_files.union(self._settle(results).drop("error")))
+        read_back = self._counts["staged_bytes"] if digest else 0
+        tasks = task_count(self._spark, self._counts["staged"], read_back)
+        staged = receipts.where("staged_name IS NOT NULL")
+        joined = commit_files(staged, self._destination, tasks, digest, self._counts["on_hdfs"] > 0)
+        joined = self._settle(joined.selectExpr(*_FILE_COLUMNS, "etag", "error"))
+        return self._without_failed(whole_files.union(joined.drop("error")))
 
     def remove(self, receipts: DataFrame) -> None:
-        """Remove files that this writer wrote to a folder of the run's own."""
-        spread = receipts.select("request_id", "path").repartition(self._tasks(), "path")
-        remove = partial(_remove_file, destination=self._destination)
-        self._settle(try_each_row(spread, remove, spread.columns))
+        """Remove files that this writer wrote."""
+        spread = receipts.select("request_id", "path", "written").repartition(self._tasks(), "path")
+        self._settle(try_each_row(spread, self._placer.remove, spread.columns))
 
     def finish(self, requests: DataFrame, marked: Column | bool = False) -> DataFrame:
         """Drop each request's staging folder, then write a success marker if it is ``marked``.
 
-        A request that failed in any step is aborted: it loses its staged pieces and gets no marker.
-        Returns the requests with ``dst_path``, ``marker_path`` and ``error``.
+        From a staging folder that an earlier run made, only this run's chunks are removed. A
+        request that failed in any step gets no marker, and its uploads are aborted, but its staging
+        folder stays to be resumed. Returns the requests with ``dst_path``, ``marker_path`` and
+        ``error``.
         """
-        if self._counts["crowding"] > TASK_FILES.of(self._spark):
-            self.remove(reduce(DataFrame.union, self._crowding))
+        self._close_uploads()
+        too_many_for_one_task = self._counts["in_staging"] > TASK_FILES.of(self._spark)
+        if too_many_for_one_task or self._counts["foreign_staging"]:
+            self.remove(self._without_failed(reduce(DataFrame.union, self._staged_chunks)))
         if self._errors:
             requests = join_lookup(requests, self._failures(), ["request_id"], "left")
         else:
             requests = requests.withColumn("cause", F.lit(None).cast("string"))
         sealed = try_each_row(
             requests.withColumn("marked", F.lit(marked)).repartition(self._tasks(), "request_id"),
-            partial(_seal, destination=self._destination),
+            self._placer.seal,
             ["request_id", "dst_url", "marked", "cause"],
             "dst_path STRING, marker_path STRING",
         )
@@ -158,6 +165,54 @@ class Writer:
             count, example = self._failures().agg(F.count("*"), F.min("cause")).first()
             raise TransferError(f"{count} request(s) failed, for example with {example}")
 
+    def _open_uploads(self, pieces: DataFrame) -> DataFrame:
+        """Open one upload per joined object, and give each of its pieces the id and a number.
+
+        A request whose upload is refused loses its pieces here, before any byte moves.
+        """
+        size, piece = F.col("size_bytes"), ["request_id", "staged_name"]
+        order = Window.partitionBy(_PLACE).orderBy("dst_offset", "size_bytes")
+        parts = pieces.where("staged_name IS NOT NULL").select(
+            *_PLACE,
+            "staged_name",
+            size,
+            F.row_number().over(order).alias("part_no"),
+            F.when(F.isnotnull(F.lead(size).over(order)), size).alias("lead_bytes"),
+        )
+        parts, measured = materialize_and_measure(parts, count=F.count("*"))
+        if not measured["count"]:
+            return pieces
+        files = parts.groupBy(_PLACE).agg(
+            F.count("*").alias("parts"),
+            F.min("lead_bytes").alias("least_lead"),
+            F.max(size).alias("largest"),
+        )
+        files = files.repartition(task_count(self._spark, measured["count"]), *_PLACE)
+        opened = "target STRING, id STRING"
+        opening = try_each_row(files, self._placer.open_upload, files.columns, opened)
+        uploads = self._settle(opening).where("id IS NOT NULL")
+        self._uploads.append(uploads.select("request_id", "target", "id"))
+
+        file = F.struct(_PLACE).alias("file")
+        parts = parts.select(*piece, "part_no", file).join(uploads.select(file, "id"), "file")
+        parts = parts.select(*piece, F.struct("id", "part_no").alias("upload"))
+        pieces = self._without_failed(pieces.drop("upload"))
+        return join_lookup(pieces, parts, piece, "left", hot_keys=False)
+
+    def _close_uploads(self) -> None:
+        while self._uploads:
+            uploads = self._uploads.pop()
+            self._settle(try_each_row(uploads, self._placer.close_upload, uploads.columns))
+
+    def _mark_staging(self, chunks: DataFrame) -> None:
+        """A marker promises that joining the numbered chunks gives the file."""
+        is_complete = F.every(F.isnotnull(part_number("staged_name"))).alias("is_complete")
+        folders = chunks.groupBy("request_id", "dst_url").agg(is_complete)
+        if self._counts["in_staging"] > TASK_FILES.of(self._spark):
+            folders = folders.repartition(self._tasks(), "request_id")
+        marking = try_each_row(folders, self._placer.mark_staging, folders.columns, "older BOOLEAN")
+        self._settle(marking, foreign_staging=F.count_if("older"))
+
     def _settle(self, rows: DataFrame, **counts: Column) -> DataFrame:
         """Run a step, store its results, and note the requests that failed in it."""
         rows, measured = materialize_and_measure(
@@ -191,33 +246,3 @@ def flag_folders(files: DataFrame, neighbours: DataFrame) -> DataFrame:
     above = with_prefixes(nested, "name", "folder").where("folder != name")
     folders = above.selectExpr("request_id", "folder AS name", "true AS is_folder").distinct()
     return join_lookup(files, folders, ["request_id", "name"], "left", hot_keys=False)
-
-
-def _write_piece(files: Files, piece: Any, destination: Destination) -> tuple[str, ...]:
-    staging = destination.staging(piece.request_id, piece.dst_url)
-    target = destination.target(piece.request_id, piece.dst_url, piece.name, piece.is_folder)
-    if piece.staged_name is not None and piece.name is not None:
-        staging = f"{staging}/{zlib.crc32(piece.name.encode()) % _STAGING_SUBFOLDERS}"
-    path = target if piece.staged_name is None else f"{staging}/{piece.staged_name}"
-    if piece.content is None:
-        blocks = files.read(piece.src_path, piece.range_start, piece.size_bytes)
-    else:
-        blocks = [piece.content]
-    md5 = files.put(path, blocks, piece.size_bytes, staging, piece.block_bytes)
-    return staging, target, path, md5
-
-
-def _remove_file(files: Files, receipt: Any, destination: Destination) -> None:
-    files.remove_own(receipt.path, destination.token)
-
-
-def _seal(files: Files, request: Any, destination: Destination) -> tuple[str, str | None]:
-    dst_path = destination.path(request.request_id, request.dst_url)
-    files.remove_own(destination.staging(request.request_id, request.dst_url), destination.token)
-    if request.cause or not request.marked:
-        return dst_path, None
-    marker = f"{dst_path}/{MARKER}"
-    if files.is_folder(marker):
-        marker = f"{marker}/{SELF_NAME}"
-    files.touch(marker)
-    return dst_path, marker

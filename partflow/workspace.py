@@ -76,13 +76,13 @@ def require_own(location: str, token: str) -> None:
 def remove_own(spark: SparkSession, location: str, token: str) -> None:
     """Remove a file or folder that this run made and named after ``token``."""
     require_own(location, token)
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     system.delete(path, True)
 
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell a path out the way Spark reads it, so that Python tasks reach the same place."""
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.makeQualified(path).toString()
 
 
@@ -93,7 +93,7 @@ def escape_glob(location: str) -> str:
 
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a small folder, a file's own name, or nothing if the path does not exist."""
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     if not system.exists(path):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(path)]
@@ -101,21 +101,34 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
 
 def create_flag(spark: SparkSession, location: str) -> None:
     """Write an empty file whose existence records that a step is complete."""
-    system, path = _hadoop_path(spark, location)
+    system, path = hadoop_path(spark, location)
     system.create(path, False).close()
 
 
+def modified_ns(spark: SparkSession, location: str) -> int:
+    """When a file was written, in nanoseconds by its file system's clock."""
+    system, path = hadoop_path(spark, location)
+    return system.getFileStatus(path).getModificationTime() * 1_000_000
+
+
+def default_block_bytes(spark: SparkSession, location: str) -> int:
+    """The block size of the files that Spark writes to a folder."""
+    system, path = hadoop_path(spark, location)
+    return system.getDefaultBlockSize(path)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def _application_scratch(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _application_folders:
         _application_folders[key] = folder = new_folder(spark, "scratch")
-        system, path = _hadoop_path(spark, folder)
+        system, path = hadoop_path(spark, folder)
         system.mkdirs(path)
         system.deleteOnExit(path)
     return _application_folders[key]
-
-
-def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(location))
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

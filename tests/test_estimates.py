@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from partflow.audit.inventory import approx_distinct_contents, approx_size_quantiles, range_sample
 from partflow.audit.trees import directory_tree_digests, identical_directories
 from partflow.conventions import DEFAULT_CHUNK_BYTES
-from partflow.plans.downloads import balance_ranges_over_workers
+from partflow.plans.downloads import balance_ranges_over_workers, plan_byte_ranges
 from partflow.plans.sql import LISTING_TERMS
 from partflow.sources.tables import read_table
 from partflow.telemetry import forecasts
@@ -62,8 +62,15 @@ def test_distinct_contents_lie_within_five_percent(spark, data_dir):
         assert row.distinct_contents == pytest.approx(buckets[row.bucket]["contents"], rel=0.05)
 
 
-def test_no_worker_gets_over_a_chunk_more_than_its_share(spark, data_dir):
+def test_every_range_always_goes_to_the_same_worker_and_shares_are_even(spark, data_dir):
     ranges = balance_ranges_over_workers(spark, data_dir)
+    assignment = sorted(ranges.collect())
+    again = balance_ranges_over_workers(spark, data_dir).collect()
+    assert assignment and assignment == sorted(again)
+    shared = [name for name in ranges.columns if name != "worker_no"]
+    planned = plan_byte_ranges(spark, data_dir).select(shared).collect()
+    assert sorted(planned) == [tuple(row[name] for name in shared) for row in assignment]
+
     loads = defaultdict(dict)
     for bucket, worker, load in ranges.groupBy("bucket", "worker_no").sum("range_bytes").collect():
         loads[bucket][worker] = load

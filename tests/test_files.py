@@ -1,90 +1,31 @@
 """What one task does with files. No store can be reached here, so local folders play the stores."""
 
-import os
-import sys
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from partflow.conventions import MIN_UPLOAD_CHUNK_BYTES
 from partflow.sources import files as files_module
 from partflow.sources.files import Files, split_location
 from partflow.sources.mounts import MAX_NAME_BYTES, from_disk_name, mounted_path, path_below
-from partflow.transfer import store_joins
 from partflow.transfer.destinations import LiveStores
-from partflow.transfer.joining import Target, join_file
-from partflow.transfer.store_joins import Piece
-from tests.building import md5, noise, read_tree, write_tree
-
-# Made up for the test: moves its sources into the target, as `hadoop fs -concat` does. It fails
-# as soon as it is asked for the piece that BROKEN names.
-FAKE_HADOOP = """#!{python}
-import os, pathlib, sys
-target, *sources = (pathlib.Path("{root}", url.removeprefix("hdfs://")) for url in sys.argv[3:])
-if len(sources) < 2 or os.environ.get("BROKEN") in [source.name for source in sources]:
-    sys.exit("refused")
-target.write_bytes(b"".join(path.read_bytes() for path in [target, *sources]))
-for source in sources:
-    source.unlink()
-"""
+from tests.building import md5, read_tree, write_tree
+from tests.fakes import hdfs_in
 
 UNFIT_SEGMENTS = ["", ".", "..", ":", "~%", "~+61", "~=", "é" * 400]
 SEGMENTS = st.text(max_size=5) | st.sampled_from(UNFIT_SEGMENTS)
 
 
-class FakeStoreClient:
-    """Made up for the test: records the calls of a chunked upload."""
-
-    def __init__(self, failing_part=None):
-        self.failing_part = failing_part
-        self.completed = self.aborted = None
-
-    def create_multipart_upload(self, **_):
-        return {"UploadId": "u1"}
-
-    def upload_part_copy(self, **request):
-        if request["PartNumber"] == self.failing_part:
-            raise RuntimeError("made to fail")
-        return {"CopyPartResult": {"ETag": request["CopySource"]["Key"]}}
-
-    def complete_multipart_upload(self, **request):
-        self.completed = request
-
-    def abort_multipart_upload(self, **request):
-        self.aborted = request
-
-
 @pytest.fixture
 def remote(tmp_path, monkeypatch) -> Path:
-    """The folder in which SCHEME://HOST/PATH lies, as HOST/PATH."""
+    """The folder in which hdfs://HOST/PATH lies, as HOST/PATH."""
     root = tmp_path / "remote"
-    system = fs.SubTreeFileSystem(str(root), fs.LocalFileSystem())
-    monkeypatch.setattr(files_module, "connect", lambda scheme, host, block_bytes: (system, host))
+    monkeypatch.setattr(files_module, "connect", hdfs_in(root))
     return root
 
 
-@pytest.fixture
-def hadoop(remote, tmp_path, monkeypatch):
-    script = FAKE_HADOOP.format(python=sys.executable, root=remote).encode()
-    home = write_tree(tmp_path / "home", {"bin/hadoop": script})
-    os.chmod(home / "bin/hadoop", 0o755)
-    monkeypatch.setenv("HADOOP_HOME", str(home))
-    monkeypatch.setattr(store_joins, "_PIECES_PER_CALL", 2)
-
-
-def staged(root, scheme, contents):
-    """A large file to be joined, and its pieces."""
-    write_tree(root / "h/f.parts", {str(n): content for n, content in enumerate(contents)})
-    sizes = [len(content) for content in contents]
-    url = f"{scheme}://h/f"
-    pieces = [Piece(f"{url}.parts/{n}", size, sum(sizes[:n])) for n, size in enumerate(sizes)]
-    return Target(0, url, url, f"{url}.parts", None, sum(sizes), len(sizes), True), pieces
-
-
 @settings(database=None, deadline=None)
 @given(st.lists(SEGMENTS, min_size=1, max_size=4).map("/".join))
 def test_any_key_has_a_safe_name_on_disk(key):
@@ -114,13 +55,12 @@ def test_hdfs_gets_the_port_and_the_block_size(monkeypatch):
     assert options["default_block_size"] == 2**31
 
 
-@pytest.mark.parametrize("scheme", ["s3", "hdfs"])
-def test_a_short_source_leaves_the_old_file_in_place(remote, scheme):
+def test_a_short_source_leaves_the_old_file_in_place(remote):
     write_tree(remote / "h", {"f": b"old"})
     with pytest.raises(OSError, match="2 bytes instead of 3"):
-        Files().put(f"{scheme}://h/f", [b"a", b"b"], 3, f"{scheme}://h/scratch")
+        Files().put("hdfs://h/f", [b"a", b"b"], 3, "hdfs://h/scratch")
     assert (remote / "h/f").read_bytes() == b"old"
-    assert Files().put(f"{scheme}://h/f", [b"a", b"b"], 2, f"{scheme}://h/scratch") == md5(b"ab")
+    assert Files().put("hdfs://h/f", [b"a", b"b"], 2, "hdfs://h/scratch") == md5(b"ab")
     assert (remote / "h/f").read_bytes() == b"ab"
 
 
@@ -135,50 +75,18 @@ def test_only_a_runs_own_paths_are_removed(tmp_path):
     stores = LiveStores({"s3://": tmp_path})
     with pytest.raises(ValueError, match="did not make it"):
         Files().remove_own(f"{tmp_path}/theirs.parts", stores.token)
-    staging = stores.staging(0, f"s3://{'n' * MAX_NAME_BYTES}")
-    Files().touch(f"{staging}/a")
-    Files().remove_own(staging, stores.token)
+    scratch = stores.scratch(0, f"s3://{'n' * MAX_NAME_BYTES}")
+    Files().touch(f"{scratch}/a")
+    Files().remove_own(scratch, stores.token)
     assert read_tree(tmp_path) == {"theirs.parts/a": b""}
 
 
-@pytest.mark.parametrize("sizes", [[3], [0, 3], [3, 0, 4], [1, 2, 3, 4, 5]])
-def test_the_name_node_joins_pieces_and_can_be_asked_again(remote, hadoop, sizes):
-    contents = [noise(size) for size in sizes]
-    file, pieces = staged(remote, "hdfs", contents)
-    for _ in range(2):
-        join_file(Files(), file, pieces)
-        assert (remote / "h/f").read_bytes() == b"".join(contents)
-
-
-def test_a_join_on_the_name_node_goes_on_where_it_stopped(remote, hadoop, monkeypatch):
-    contents = [noise(size) for size in range(1, 8)]
-    file, pieces = staged(remote, "hdfs", contents)
-    monkeypatch.setenv("BROKEN", "5")
-    with pytest.raises(OSError, match="refused"):
-        join_file(Files(), file, pieces)
-    assert not (remote / "h/f").exists() and not (remote / "h/f.parts/0").exists()
-    monkeypatch.delenv("BROKEN")
-    join_file(Files(), file, pieces)
-    assert (remote / "h/f").read_bytes() == b"".join(contents)
-
-
-def test_the_store_joins_large_pieces_itself(remote, monkeypatch):
-    client = FakeStoreClient()
-    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda service: client))
-    join_file(Files(), *staged(remote, "s3", [bytes(MIN_UPLOAD_CHUNK_BYTES), b"last"]))
-    parts = [{"PartNumber": 1, "ETag": "f.parts/0"}, {"PartNumber": 2, "ETag": "f.parts/1"}]
-    upload = {"Bucket": "h", "Key": "f", "UploadId": "u1"}
-    assert client.completed == upload | {"MultipartUpload": {"Parts": parts}}
-
-
-def test_pieces_under_the_stores_least_size_are_streamed(remote):
-    join_file(Files(), *staged(remote, "s3", [b"a", b"", b"bc"]))
-    assert (remote / "h/f").read_bytes() == b"abc"
-
-
-def test_a_failed_upload_is_aborted(remote):
-    client = FakeStoreClient(failing_part=2)
-    file, pieces = staged(remote, "s3", [b"a", b"b", b"c"])
-    with pytest.raises(OSError, match="aborted"):
-        store_joins.copy_as_multipart(client, file.target, pieces)
-    assert client.completed is None and client.aborted["UploadId"] == "u1"
+def test_ranges_are_copied_to_their_offsets_in_any_order(remote, tmp_path):
+    write_tree(remote / "h", {"f": b"0123456789"})
+    files, joined = Files(), f"{tmp_path}/new/joined"
+    files.copy_at(joined, 5, f"{remote}/h/f", 1, 3, None)
+    files.copy_at(joined, 2, "hdfs://h/f", 7, 3, None)
+    assert files.write_at(joined, 0, [b"a", b"b"], None) == md5(b"ab")
+    assert Path(joined).read_bytes() == b"ab789123"
+    with pytest.raises(OSError, match="shorter"):
+        files.copy_at(joined, 0, f"{remote}/h/f", 8, 3, None)

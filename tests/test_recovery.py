@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from partflow.plans.requests import check_requests
 from partflow.plans.transfers import Job
 from partflow.recovery.open_uploads import (
@@ -12,13 +14,20 @@ from partflow.recovery.open_uploads import (
 )
 from partflow.recovery.refresh import overwrite_chunk_uploads, sync_directories
 from partflow.recovery.repair import repair_files
-from partflow.recovery.stopped_downloads import commit_staging_folders, continue_downloads
+from partflow.recovery.stopped_downloads import (
+    commit_staged_chunks,
+    commit_staging_folders,
+    continue_downloads,
+    resume_download,
+)
 from partflow.sources.files import split_location
 from partflow.sources.mounts import from_disk_name
 from partflow.sources.stores import read_object_store
 from partflow.transfer.destinations import LiveStores, stand_in
+from partflow.transfer.engine import carry_out
 from partflow.transfer.live import open_urls, plan_live
 from partflow.transfer.modes import plan_one_kind
+from partflow.transfer.writer import Writer
 from tests.building import at, frame, md5, noise, read_tree, write_tree
 
 BODY = noise(250)
@@ -72,14 +81,60 @@ def test_repair_mends_damaged_files_and_leaves_intact_ones_unwritten(spark, tmp_
     assert write_times(tmp_path / "c")["intact"] == before["intact"]
 
 
-def test_a_stopped_download_is_finished_from_its_good_chunks(spark, tmp_path):
-    staged = {"f.parts/part-00000": BODY[:100], "f.parts/part-00001": bytes(100)}
-    stores, files = live(spark, tmp_path, {"b/o": BODY} | {f"c/{k}": v for k, v in staged.items()})
-    plan, _ = plan_live(downloads(spark, "s3://b/o", ["f"], concat=True), stores)
+def stopped_download(spark, root, monkeypatch):
+    """Stop a real download just before its join; returns the request and the files left."""
+
+    def stop(*_):
+        raise RuntimeError("made to stop")
+
+    requests = downloads(spark, "s3://b/o", ["f"], concat=True)
+    stores = LiveStores({"s3://": write_tree(root, {"b/o": BODY}), "hdfs://": root})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to stop"):
+        patch.setattr(Writer, "join", stop)
+        carry_out(*plan_live(requests, stores), stores)
+    return requests, read_tree(root / "c")
 
+
+def test_a_download_that_stopped_before_its_join_is_committed(spark, tmp_path, monkeypatch):
+    _, left = stopped_download(spark, tmp_path, monkeypatch)
+    chunks = {f"part-0000{n}": BODY[100 * n : 100 * n + 100] for n in range(3)}
+    assert read_tree(tmp_path / "c/f.parts") == chunks | {"_SUCCESS": b""}
+    before = write_times(tmp_path / "c")
+
+    stores, files = live(spark, tmp_path, {})
+    report = commit_staging_folders(files, stores).collect()
+    assert report == [("hdfs://c/f", 3, "done", 250, md5(BODY))]
+    assert read_tree(tmp_path / "c") == left | {"f": BODY}
+    assert before.items() <= write_times(tmp_path / "c").items()
+
+
+def test_a_stopped_download_is_finished_from_its_good_chunks(spark, tmp_path, monkeypatch):
+    requests, _ = stopped_download(spark, tmp_path, monkeypatch)
+    for name in ("part-00002", "_SUCCESS"):
+        (tmp_path / "c/f.parts" / name).unlink()
+    stores, files = live(spark, tmp_path, {"c/f.parts/part-00001": bytes(100)})
+    kept_at = write_times(tmp_path / "c/f.parts")["part-00000"]
+    receipts, write = [], Writer.write
+
+    def recording(*step):
+        receipts.append(write(*step))
+        return receipts[-1]
+
+    monkeypatch.setattr(Writer, "write", recording)
+
+    plan, _ = plan_live(requests, stores)
     report = sorted(continue_downloads(plan, files, files, stores).collect())
     assert [row.action for row in report] == ["kept", "replaced", "fetched"]
-    assert read_tree(tmp_path / "c") == staged | {"f": BODY}
+    assert sorted(receipts[0].where("written").select("chunk_no").collect()) == [(1,), (2,)]
+    assert (tmp_path / "c/f").read_bytes() == BODY
+    assert write_times(tmp_path / "c/f.parts") == {"part-00000": kept_at}
+
+
+@pytest.mark.parametrize("job", [resume_download, commit_staged_chunks])
+def test_a_stand_in_ends_with_the_files_and_no_staging(spark, odd_dir, tmp_path, job):
+    digests = {row[-1] for row in job(spark, odd_dir, tmp_path).collect()} - {None}
+    assert digests and set(map(md5, read_tree(tmp_path).values())) == digests
+    assert not [path for path in tmp_path.glob("*/*") if path.is_dir()]
 
 
 def test_only_finished_staging_folders_are_committed(spark, tmp_path):

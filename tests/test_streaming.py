@@ -1,16 +1,19 @@
 """Streams and the ledger give the same result whatever the order of arrival, and across stops."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from partflow.jobs import JOBS
+from partflow.sources.stored_table import StoredTable
 from partflow.sources.tables import read_table
-from partflow.telemetry.ledger import merge_days, open_ledger
+from partflow.telemetry.ledger import merge_days, open_ledger, read_ledger
 from partflow.telemetry.sql import LEDGER_SQL
-from tests.building import at, deliver, read_tree
+from tests.building import at, deliver, read_tree, write_tree
 from tests.comparing import assert_same_rows, run_sql
 from tests.expected import EXPECTED_SQL
 
@@ -90,10 +93,45 @@ def test_a_directory_is_withdrawn_until_it_is_marked_again(spark, tmp_path):
     assert ready_after((3, "put", "d/a"), (6, "put", marker)) == [("d/", 1)]
 
 
-def test_the_ledger_goes_on_with_the_first_day_that_it_lacks(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job", ["run_transfer_requests", "stream_transfer_requests", "stream_upload_new_files"]
+)
+def test_a_stop_before_the_outcomes_rewrites_no_file(spark, odd_dir, tmp_path, monkeypatch, job):
+    def stop(*_):
+        raise RuntimeError("made to stop")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made to stop"):
+        patch.setattr(StoredTable, "commit", stop)
+        JOBS[job](spark, str(odd_dir), tmp_path)
+    names = [name for name in read_tree(tmp_path) if re.match(r"(-?[0-9]+|objects)/", name)]
+    written_at = [(tmp_path / name).stat().st_mtime_ns for name in names]
+
+    assert_same_rows(JOBS[job](spark, str(odd_dir), tmp_path), run_sql(EXPECTED_SQL[job], odd_dir))
+    assert names and [(tmp_path / name).stat().st_mtime_ns for name in names] == written_at
+
+
+def test_a_failed_upload_is_tried_again_once_its_cause_is_gone(spark, tmp_path):
+    def statuses():
+        outcomes = JOBS["stream_upload_new_files"](spark, tmp_path, tmp_path / "out")
+        return [row.status for row in outcomes.collect()]
+
+    deliver(tmp_path, "cluster_files", [("hdfs://c/f", 4, at(0), b"some bytes")])
+    # A file lies where the object needs a folder.
+    write_tree(tmp_path, {"out/objects/c": b""})
+    assert statuses() == ["failed"]
+    (tmp_path / "out/objects/c").unlink()
+    assert statuses() == ["done"]
+    assert read_tree(tmp_path / "out/objects") == {"c/f": b"some bytes"}
+
+
+def test_the_ledger_is_the_same_for_any_split_of_the_receipts(spark, odd_dir, tmp_path):
     receipts = read_table(spark, odd_dir, "chunk_receipts")
     ledger = open_ledger(spark, tmp_path)
-    merge_days(ledger, receipts.where(receipts.logged_at < at(24 * 3600)), batches=1)
-    merge_days(ledger, receipts, batches=2)
-    merge_days(ledger, receipts)
-    assert_same_rows(ledger.read(), run_sql(LEDGER_SQL, odd_dir))
+    share = F.pmod(F.hash("run_id", "chunk_no", "attempt"), F.lit(3))
+    merge_days(ledger, receipts.where(share < 2), batches=2)
+    merge_days(ledger, receipts.where(share > 0), batches=1)
+    assert_same_rows(read_ledger(ledger), run_sql(LEDGER_SQL, odd_dir))
+
+    last_batch = ledger.last_batch()
+    merge_days(ledger, receipts.where(share > 0))
+    assert ledger.last_batch() == last_batch

@@ -12,13 +12,13 @@ from partflow import cli
 from partflow.conventions import MIB
 from partflow.operators.ranges import Cut, cut_spans
 from partflow.plans.requests import check_requests
-from partflow.sources.stored_table import StoredTable
+from partflow.sources.object_store import caller_credentials
 from partflow.sources.stores import TableStore
-from partflow.transfer.destinations import LiveStores, stand_in
+from partflow.transfer.destinations import LiveStores
 from partflow.transfer.engine import carry_out
 from partflow.transfer.live import plan_live, transfer, transfer_all
 from partflow.transfer.modes import download_object_to_chunks
-from partflow.transfer.queue import OUTCOME_SCHEMA, run_transfer_requests, work_off
+from partflow.transfer.queue import run_transfer_requests
 from tests.building import at, frame, md5, noise, read_tree, write_tables, write_tree
 
 BIG = noise(1000)
@@ -59,11 +59,12 @@ def statuses(outcomes):
     return [row.status for row in outcomes.orderBy("request_id").collect()]
 
 
-def added(root: Path) -> dict[str, bytes]:
-    """The files that are new. The sources must be as they were, and no staging folder be left."""
+def added(root: Path, *staging: str) -> dict[str, bytes]:
+    """The files that are new. The sources must be as they were, and only this staging be left."""
     files = read_tree(root)
     assert SOURCES.items() <= files.items()
-    assert not list(root.rglob("*.parts"))
+    assert tuple(folder.name for folder in root.rglob("*.parts")) == staging
+    assert not list(root.rglob("*.tmp"))
     return {name: content for name, content in files.items() if name not in SOURCES}
 
 
@@ -98,7 +99,7 @@ def root(tmp_path) -> Path:
 
 
 def test_all_six_kinds_write_exactly_their_files(spark, root):
-    outcomes = transfer_all(requests(spark, *ALL_SIX), mounts(root), block_bytes=64)
+    outcomes = transfer_all(requests(spark, *ALL_SIX), mounts(root))
     assert statuses(outcomes) == ["done"] * 6
     assert outcomes.select("job").distinct().count() == 6
     assert added(root) == ALL_SIX_WRITE
@@ -106,10 +107,11 @@ def test_all_six_kinds_write_exactly_their_files(spark, root):
 
 def test_dying_tasks_leave_nothing_doubled_or_half_written(large_spark, root):
     stores = DyingTasks(mounts(root))
-    plan, sources = plan_live(check_requests(requests(large_spark, *ALL_SIX)), stores, 64)
+    plan, sources = plan_live(check_requests(requests(large_spark, *ALL_SIX)), stores)
     result = carry_out(plan, sources, stores)
     assert statuses(result.outcomes()) == ["done"] * 6
-    assert result.receipts.count() == result.receipts.select("path").distinct().count() == 26
+    places = result.receipts.select("target", "dst_offset")
+    assert places.count() == places.distinct().count() == 26
     assert added(root) == ALL_SIX_WRITE
 
 
@@ -125,6 +127,7 @@ def test_refused_requests_write_nothing(spark, root):
     }
     outcomes = transfer_all(requests(spark, *asks), mounts(root)).orderBy("request_id")
     assert [row.reason for row in outcomes.collect()] == list(asks.values())
+    assert statuses(outcomes)[-3:] == ["invalid", "conflict", "conflict"]
     assert not added(root)
 
 
@@ -137,13 +140,16 @@ def test_a_source_that_shrinks_aborts_only_its_own_requests(any_spark, root):
         ("s3://b/big", "hdfs://c/fine", True),
     ]
     stores = LiveStores(mounts(root))
-    plan, sources = plan_live(check_requests(requests(any_spark, *asks)), stores, 128)
+    plan, sources = plan_live(check_requests(requests(any_spark, *asks)), stores)
     shrunk = {"store/b/shrinks": BIG[:-1], "cluster/c/shrinks": BIG[:-1]}
     write_tree(root, shrunk)
 
     assert statuses(carry_out(plan, sources, stores).outcomes()) == ["failed"] * 3 + ["done"]
     whole_chunks = dict(list(BIG_AS_CHUNKS.items())[:-1])
-    assert added(root) == shrunk | whole_chunks | {"store/b/older": b"older", "cluster/c/fine": BIG}
+    to_resume = {name.replace("chunks", "file.parts"): part for name, part in whole_chunks.items()}
+    untouched = shrunk | {"store/b/older": b"older"}
+    finished = whole_chunks | {"cluster/c/fine": BIG}
+    assert added(root, "file.parts") == untouched | to_resume | finished
 
 
 def test_a_store_that_never_answers_is_given_up_on(spark, root):
@@ -158,18 +164,58 @@ def test_a_store_that_never_answers_is_given_up_on(spark, root):
     asks = ("s3://b/big", "hdfs://down/f", True), ("s3://b/big", "hdfs://c/f", True)
     result = carry_out(*plan_live(check_requests(requests(spark, *asks)), stores), stores)
     assert statuses(result.outcomes()) == ["failed", "done"]
-    assert len(list((root / "tries").iterdir())) == 3 * spark.sparkContext.defaultParallelism
+    assert len(list((root / "tries").iterdir())) == 2 * 3 * spark.sparkContext.defaultParallelism
     assert added(root) == {"cluster/c/f": BIG}
 
 
+def test_trouble_on_one_node_is_left_to_the_next_attempt(spark, root):
+    class BadFirstNode(LiveStores):
+        def target(self, request_id, url, name, is_folder):
+            if TaskContext.get().attemptNumber() == 0:
+                raise TimeoutError("made to fail")
+            return super().target(request_id, url, name, is_folder)
+
+    stores = BadFirstNode(mounts(root))
+    result = carry_out(*plan_live(check_requests(requests(spark, ALL_SIX[1])), stores), stores)
+    assert statuses(result.outcomes()) == ["done"]
+    assert added(root) == {"cluster/c/file": BIG}
+
+
+def test_what_cannot_be_listed_fails_with_its_cause(spark, root):
+    asks = ("s3://b/big", "hdfs://down/f", True), ("hdfs://down/f", "s3://b/f", True), ALL_SIX[1]
+    outcomes = transfer_all(requests(spark, *asks), mounts(root) | {"hdfs://down": "nowhere://x"})
+    assert statuses(outcomes) == ["failed", "failed", "done"]
+    assert outcomes.where(F.col("reason").startswith("cannot list")).count() == 2
+
+
 def test_a_member_too_large_for_a_task_is_copied_in_ranges(large_spark, root):
-    member = noise(400_000)
-    write_tree(root, {"store/b/heavy/member": member})
+    members = {"a": noise(400_000), "b": b"last"}
+    write_tree(root / "store/b/heavy", members)
     stores = LiveStores(mounts(root))
-    asks = requests(large_spark, ("s3://b/heavy", "hdfs://c/copy", False))
-    result = carry_out(*plan_live(check_requests(asks), stores), stores)
-    assert result.receipts.count() == 8
-    assert read_tree(root / "cluster/c/copy") == {"member": member, "_SUCCESS": b""}
+    asks = ("s3://b/heavy", "hdfs://c/copy", False), ("s3://b/heavy", "hdfs://c/file", True)
+    result = carry_out(*plan_live(check_requests(requests(large_spark, *asks)), stores), stores)
+    assert [row.chunk_count for row in result.plan.preview().collect()] == [9, 9]
+    names = [*(f"part-00000.{n}" for n in range(8)), "part-00001"]
+    assert sorted(row.staged_name for row in result.receipts.where("concat").collect()) == names
+    assert read_tree(root / "cluster/c/copy") == members | {"_SUCCESS": b""}
+    assert (root / "cluster/c/file").read_bytes() == b"".join(members.values())
+
+
+def test_files_are_uploaded_at_the_block_size_that_their_download_gave_them(spark, root):
+    sizes = [(400, 400), (400, 200), (200, 200), (300, 150)]
+    down = [(n, at(0), "s3://b/big", f"hdfs://c/{n}", *pair, True) for n, pair in enumerate(sizes)]
+    up = [(n, at(0), f"hdfs://c/{n}", f"s3://b/{n}", None, None, True) for n in range(4)]
+    for rows, chunks in ((down, [3, 3, 5, 4]), (up, [3, 5, 5, 7])):
+        outcomes = transfer_all(frame(spark, "transfer_requests", rows), mounts(root))
+        assert [row.chunk_count for row in sorted(outcomes.collect())] == chunks
+    assert list(added(root).values()) == [BIG] * 8
+
+
+def test_wildcards_are_an_option(spark, root):
+    ask = {"src_url": "hdfs://c/d*/[a-b]", "dst_url": "s3://b/all", "mounts": mounts(root)}
+    assert transfer(spark, **ask, dry_run=True).status == "missing"
+    assert transfer(spark, **ask, concat=True, wildcards=True).status == "done"
+    assert added(root) == {"store/b/all": noise(100) + noise(30)}
 
 
 def test_one_objects_ranges_go_to_all_tasks(spark):
@@ -203,16 +249,6 @@ def test_a_rerun_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
     assert (out / "1/f").stat().st_mtime_ns == first_write
 
 
-def test_a_long_queue_commits_its_outcomes_in_shares(spark, tmp_path):
-    store = TableStore(frame(spark, "url STRING, content BINARY", [("s3://b/big", BIG)]))
-    deliveries = requests(spark, *[("s3://b/big", "hdfs://c/f", True)] * 6)
-    outcomes = StoredTable(spark, tmp_path / "outcomes", OUTCOME_SCHEMA, ["request_id"])
-    destination = stand_in(spark, "shares", tmp_path / "out")
-    work_off(deliveries, store, store.listing, destination, outcomes, share_bytes=4000)
-    assert 0 < outcomes.changes(1).count() < 6
-    assert statuses(outcomes.read()) == ["done"] * 6
-
-
 @pytest.mark.parametrize(("chunk_mb", "block_mb", "chunks"), [(2, 1, 3), (4096, 2048, 1)])
 def test_sizes_are_given_in_mib(spark, root, chunk_mb, block_mb, chunks):
     content = noise(5 * MIB)
@@ -251,8 +287,5 @@ def test_command_line_runs_and_lists_jobs(spark, odd_dir, tmp_path, capsys):
 def test_credentials_reach_the_executors_under_their_present_names():
     # These keys are made up for the test.
     environment = {"AWS_ACCESS_KEY": "old", "AWS_ACCESS_KEY_ID": "id", "AWS_SECRET_KEY": "secret"}
-    assert cli.forwarded_credentials(environment) == {
-        "spark.executorEnv.AWS_ACCESS_KEY_ID": "id",
-        "spark.executorEnv.AWS_SECRET_ACCESS_KEY": "secret",
-    }
-    assert not cli.forwarded_credentials({})
+    present_names = {"AWS_ACCESS_KEY_ID": "id", "AWS_SECRET_ACCESS_KEY": "secret"}
+    assert caller_credentials(environment) == present_names

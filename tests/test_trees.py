@@ -53,7 +53,11 @@ def test_files_are_scanned_in_the_splits_of_an_upload(spark, tmp_path):
 def test_rates_are_timed_for_every_setting(spark, tmp_path):
     store = FileStore(list_folder(spark, write_tree(tmp_path, FILES)))
     rates = download_rates(store, chunk_sizes=[10, 1000], task_counts=[2]).collect()
-    assert [rate[:4] for rate in rates] == [(10, 2, 14, 128), (1000, 2, 3, 128)]
+    assert [rate[:5] for rate in rates] == [
+        (chunk_bytes, 2, concat, chunks, 128)
+        for chunk_bytes, chunks in ((10, 15), (1000, 4))
+        for concat in (False, True)
+    ]
     assert all(rate.mib_per_s > 0 for rate in rates)
 
 
