@@ -1,22 +1,36 @@
 """The jobs that run on a data folder. Each takes a session and the folder, and returns a report."""
 
-from partflow.audit import checksums, copies, inventory, listings, trees
+from partflow.audit import checksums, copies, inventory, listings, range_digests, trees
 from partflow.plans import downloads, mirror, ordering, requests, sources, uploads
 from partflow.recovery import open_uploads, refresh, repair, stopped_downloads
 from partflow.streaming import catalog, runs, transfers
 from partflow.telemetry import changes, faults, forecasts, ledger, lineage, receipts, throughput
-from partflow.transfer import datasets, modes, queue, rechunk, round_trip
+from partflow.transfer import (
+    chains,
+    datasets,
+    gathering,
+    modes,
+    publishing,
+    queue,
+    rechunk,
+    records,
+    round_trip,
+)
 
 JOBS_BY_TOPIC = {
     "Transfer": (
         queue.run_transfer_requests,
         queue.preview_transfer_requests,
+        chains.run_chained_requests,
         modes.download_object_to_chunks,
         modes.download_object_to_file,
         modes.download_directory,
         modes.download_directory_to_file,
         modes.upload_to_object,
         modes.upload_to_chunk_objects,
+        gathering.upload_matching_files,
+        publishing.publish_table_as_object,
+        records.load_chunked_records,
         rechunk.rechunk_directory,
         datasets.copy_dataset_files,
         round_trip.verify_round_trip,
@@ -57,6 +71,7 @@ JOBS_BY_TOPIC = {
         checksums.find_duplicate_objects,
         copies.verify_directory_copies,
         copies.verify_chunked_copies,
+        range_digests.verify_by_range_digests,
         trees.directory_tree_digests,
         trees.find_identical_directories,
         listings.audit_success_markers,
