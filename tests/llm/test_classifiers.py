@@ -39,7 +39,8 @@ def test_held_out_accuracy(spark, data_root, query, label, rare, threshold):
     assert scores.score.between(0, 1).all()
     assert (scores.predicted == (scores.score >= threshold)).all()
     assert (scores.held_out == scores.doc_id.map(held_out)).all()
-    unseen = scores[scores.held_out].merge(pq.read_table(data_root / "sf0.1/labels.parquet").to_pandas())
+    labels = pq.read_table(data_root / "sf0.1/labels.parquet").to_pandas()
+    unseen = scores[scores.held_out].merge(labels)
     assert (unseen[unseen[label] == rare].predicted == rare).mean() > 0.9
     assert (unseen[unseen.predicted == rare][label] == rare).mean() > 0.95
 

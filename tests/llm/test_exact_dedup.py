@@ -36,10 +36,12 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert in_any_order(kept.select("doc_id", "text").collect()) == [(2, "a"), (3, "b"), (None, "c")]
+    staying = [(2, "a"), (3, "b"), (None, "c")]
+    assert in_any_order(kept.select("doc_id", "text").collect()) == staying
 
 
 def test_equal_hashes_alone_drop_nothing(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "_identity", lambda _: F.struct(F.lit(b"same").alias("digest")))
+    colliding = F.struct(F.lit(b"same").alias("digest"))
+    monkeypatch.setattr(exact_dedup, "_identity", lambda _: colliding)
     with pytest.raises(DigestCollision):
         find_exact_copies(documents(spark, [(1, "a"), (2, "b")]), rounds=1)

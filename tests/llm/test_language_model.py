@@ -27,7 +27,8 @@ def test_context_makes_held_out_documents_likelier(spark, data_root):
 def test_counts_are_exact_however_few_tasks_hold(large_spark, tmp_path, max_common):
     texts = [*(prose(40, n, vocabulary=10 * n + 1) for n in range(80)), *(t for _, t in ODD_ROWS)]
     docs = documents(large_spark, enumerate(texts))
-    model = fit_language_model(docs.where("doc_id % 3 > 0"), architecture=SMALL, max_common=max_common)
+    training = docs.where("doc_id % 3 > 0")
+    model = fit_language_model(training, architecture=SMALL, max_common=max_common)
     rows = [(n, text, n % 3 > 0) for n, text in enumerate(texts)]
     data_dir = write_corpus(tmp_path, f"{DOCUMENTS}, is_training BOOLEAN", documents=rows)
     assert_same_rows(score_texts(docs, model).drop("score"), run_sql(UNIGRAM_SCORES_SQL, data_dir))

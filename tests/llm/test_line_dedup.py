@@ -68,7 +68,7 @@ def test_lines_that_repeat_earlier_ones_are_removed(any_spark):
     for start in range(0, len(lines), 4):
         own, removed = lines[start : start + 4], {}
         for number, line in enumerate(own):
-            first = next(i for i, other in enumerate(lines) if other == line or similar(line, other))
+            first = [other == line or similar(line, other) for other in lines].index(True)
             if line.strip() and first < start + number:
                 removed[number] = (number, *divmod(first, 4))
         text = "\n".join(line for number, line in enumerate(own) if number not in removed)
@@ -76,7 +76,8 @@ def test_lines_that_repeat_earlier_ones_are_removed(any_spark):
         expected.append((start // 4, text, 4, len(removed), links, list(removed.values())))
 
     texts = ("\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4))
-    assert sorted(remove_repeated_lines(documents(any_spark, enumerate(texts))).collect()) == expected
+    cleaned = remove_repeated_lines(documents(any_spark, enumerate(texts)))
+    assert sorted(cleaned.collect()) == expected
 
 
 def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):

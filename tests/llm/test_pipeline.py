@@ -30,13 +30,20 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     toxic = [(n, f"{prose(60, n)} you idiot") for n in range(120, 160)]
     removed = {
         "toxicity": toxic,
-        "exact_dedup": [(200, prose(60, 0).replace(" ", "\n")), (902, ""), (None, None), ODD_ROWS[5]],
+        "exact_dedup": [
+            (200, prose(60, 0).replace(" ", "\n")),
+            (902, ""),
+            (None, None),
+            (904, "a repeated row"),
+        ],
         "simhash_near_dedup": [(201, prose(60, 1).upper()), ODD_ROWS[2]],
         "benchmark_decontamination": [(202, f"{prose(50, 'own')} {prose(12, 'item')}")],
     }
-    rows = [*clean, *ODD_ROWS, *(row for some in removed.values() for row in some if row not in ODD_ROWS)]
+    planted = (row for some in removed.values() for row in some if row not in ODD_ROWS)
+    rows = [*clean, *ODD_ROWS, *planted]
     labels = [(n, 1, int(n >= 120)) for n in range(160)]
-    data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, prose(12, "item"))])
+    items = [(1, prose(12, "item"))]
+    data_dir = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=items)
 
     docs = documents(spark, rows)
     columns = docs.columns

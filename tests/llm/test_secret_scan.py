@@ -13,7 +13,11 @@ from tests.building import frame
 from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, write_corpus
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-FORMS = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+FORMS = {
+    "assign": (ASSIGNMENT, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 TEXTS = [
     '😀é "API_Key" : "made.up-value=" and PASSWD=12345678, secret=1234567',
     "token=secret: swallowed_by_the_short_match",

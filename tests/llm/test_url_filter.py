@@ -24,7 +24,8 @@ URLS = [
     *(None, "", "example.com/en/", "://", "x://com", "x://com/", "x://telecom/", "x://a.com?/"),
     *("HTTP://WWW.Example.COM/en/1", "x://example.com/EN/", "x://badexample.com/en/"),
     *("x://a.www.example.com/en/", "x://example.com/en", "x://example.com:80/en/", "x://É.net/fr/"),
-    *("x://a.net/es/#/fr/", "x://a.org/?to=http://b.net/es/", "x://a.org/b.net/es/", "x://a\n.com/"),
+    *("x://a.net/es/#/fr/", "x://a.org/?to=http://b.net/es/", "x://a.org/b.net/es/"),
+    "x://a\n.com/",
     *("x://ads.a.org/", "x://roads.org/", "x://a.org/Setup.EXE", "x://a.org/a.exe.txt"),
     *("x://a.org/banner/1/b.gif", "x://casino.com/", "x://my-casino.org", "x://casinos.org"),
     *("x://a.org/casino/history", "x://a.org/(a+b)", "x://wiki.org", "x://wiki.org.evil.io/"),
@@ -45,7 +46,8 @@ def judged_by_trying_all(page_id, url, sites, patterns):
     meanings = {"||": r"^([^/?]*\.)?", "|": r"\Z", "*": ".*", "^": r"([^a-z0-9]|^|\Z)"}
 
     def regex(pattern):
-        return "".join(meanings.get(sign, re.escape(sign)) for sign in re.findall(r"\|\||.", pattern))
+        signs = re.findall(r"\|\||.", pattern)
+        return "".join(meanings.get(sign, re.escape(sign)) for sign in signs)
 
     matching = [
         (len(pattern), verdict, pattern)
@@ -76,9 +78,11 @@ def test_odd_urls_and_rules(any_spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = pattern_rules(frame(spark, PATTERNS, [("block", "||big.small.com/par"), ("block", "x*")]))
+    patterns = [("block", "||big.small.com/par"), ("block", "x*")]
+    rules = pattern_rules(frame(spark, PATTERNS, patterns))
     tokens = frame(spark, "token STRING", [("com",)] * 3 + [("big",)] * 2 + [("small",)])
-    assert sorted(row.token for row in index_by_rarest_token(rules, tokens).collect()) == ["", "small"]
+    index = index_by_rarest_token(rules, tokens).collect()
+    assert sorted(row.token for row in index) == ["", "small"]
 
 
 def test_without_rules_the_default_holds(spark):
