@@ -19,7 +19,7 @@ _PRIOR_VISITS = 16
 
 
 class Architecture(NamedTuple):
-    """There are ``width`` classes of ``width`` symbols.
+    """There are ``width`` classes of ``width`` symbols, which must be an even number.
 
     Each template lists how far back its symbols stand: the default is a bigram, a trigram and a
     skip feature.
@@ -38,6 +38,7 @@ class MaxentModel:
         self.architecture = architecture
         self.weights = np.zeros((2**architecture.hash_bits, architecture.width), np.float32)
         self.visits = np.zeros(len(self.weights))
+        self._columns = np.tile(np.arange(architecture.width // 2), 2 * _BATCH_TOKENS)
         by_class = priors.reshape(architecture.width, architecture.width)
         classes = by_class.sum(axis=1)
         choices = np.vstack([classes / classes.sum(), by_class / classes[:, None]])
@@ -53,7 +54,6 @@ class MaxentModel:
     def learn(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
         """One pass of gradient ascent in shuffled batches. A row's steps shrink with its use."""
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        columns = np.arange(self.architecture.width)
         for _, rows, odds, chosen in self._batches(symbols, bounds, order):
             odds.ravel()[chosen] -= 1
             before = self.visits[rows]
@@ -62,8 +62,14 @@ class MaxentModel:
             inertia = np.sqrt(before + _PRIOR_VISITS) / self.architecture.learning_rate
             rates = (-1 / (inertia + self.visits[rows] - before)).astype(np.float32)
             for own_rows, own_rates in zip(rows, rates):
-                cells = own_rows[:, None] * len(columns) + columns
-                np.add.at(self.weights.ravel(), cells.ravel(), (odds * own_rates[:, None]).ravel())
+                self._add_to_rows(own_rows, odds * own_rates[:, None])
+
+    def _add_to_rows(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Rows may repeat, so NumPy goes cell by cell. Complex cells are only half as many."""
+        pairs = self.weights.view(np.complex64)
+        cells = np.repeat(rows * pairs.shape[1], pairs.shape[1])
+        cells += self._columns[: len(cells)]
+        np.add.at(pairs.ravel(), cells, steps.view(np.complex64).ravel())
 
     def _batches(
         self, symbols: np.ndarray, bounds: np.ndarray, order: np.ndarray
@@ -75,7 +81,7 @@ class MaxentModel:
             tokens = order[start : start + _BATCH_TOKENS]
             classes, members = np.divmod(symbols[tokens], width)
             questions = np.concatenate([np.zeros_like(classes), classes + 1])
-            rows = (np.tile(contexts[:, tokens], 2) + questions) & (len(self.weights) - 1)
+            rows = (np.tile(contexts.take(tokens, axis=1), 2) + questions) & (len(self.weights) - 1)
             odds = self._prior_logits.take(questions, axis=0)
             for own_rows in rows:
                 odds += self.weights.take(own_rows, axis=0)
@@ -91,5 +97,5 @@ class MaxentModel:
         for hashes, template in enumerate(self.architecture.templates):
             for back in template:
                 hashes = mix(np.where(places >= back, np.roll(symbols, back), _START), hashes)
-            contexts.append(hashes >> np.uint64(32))
-        return np.array(contexts, np.int64)
+            contexts.append((hashes >> np.uint64(32)).astype(np.uint32))
+        return np.array(contexts)

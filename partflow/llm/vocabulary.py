@@ -15,15 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partflow.conventions import MIB
 from partflow.llm.words import NOT_SPACE, Words, bytes_and_offsets, mix, split_words, text_slices
 from partflow.operators.materialize import materialize
 
 # What is added to every count.
 SMOOTHING = 0.5
 
-# Each slice builds a hash table of the common tokens, which pays only for larger slices.
-_SLICE_BYTES = 6 * MIB
 _LONGEST_COMMON_BYTES = 64
 _UNUSED_SYMBOL_MASS = 1e-9
 
@@ -47,7 +44,7 @@ class Symbols(NamedTuple):
         """The tokens of a batch of texts, for some rows at a time."""
         shapes = _shape_count(len(self.masses))
         own = len(self.masses) - shapes
-        for rows, some in text_slices(texts, _SLICE_BYTES):
+        for rows, some in text_slices(texts):
             words = _tokenize(some)
             ranks = pc.index_in(words.values, self.common).fill_null(-1).to_numpy()
             shared = own + _shapes(words.values, shapes)
@@ -96,7 +93,7 @@ def count_vocabulary(texts: DataFrame, symbol_count: int, max_common: int) -> Vo
 
 def _count(batches: Iterator[pa.RecordBatch], shapes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in text_slices(batch["text"], _SLICE_BYTES):
+        for _, texts in text_slices(batch["text"]):
             words, counts = _tokenize(texts).values.value_counts().flatten()
             columns = [words.cast(pa.string()), _shapes(words, shapes), counts]
             yield pa.record_batch(columns, ["word", "shape", "count"])
