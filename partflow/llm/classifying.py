@@ -23,8 +23,8 @@ class TextModel(Protocol):
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` documents, drawn by a hash of their id.
 
-    Held-out documents, and labels that are not 0 or 1, are never drawn. Copies of a text are one
-    example, and where labels disagree, 1 wins.
+    Held-out documents, and labels that are not 0 or 1, are never drawn. An id gives one text
+    at most, copies of a text are one example, and where labels disagree, 1 wins.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1) & ~is_held_out(LABEL_FOLDS))
@@ -32,6 +32,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     present = known.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     examples = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
+    examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return materialize(examples.groupBy("text").agg(F.max("label").alias("label")))
 
 
