@@ -22,6 +22,8 @@ from partflow.llm.words import bounds_of, sums_within
 from partflow.operators.materialize import materialize
 
 _BLOCKS = 256
+# Every task sends a whole model, so tasks are long, but not so long that losing one costs much.
+_MOST_SHARES_PER_TASK = 25
 _UPDATE = "block INT, visits BINARY, change BINARY"
 _SCORED = """doc_id LONG, n_tokens LONG, n_common LONG, log_counts DOUBLE, context_gain DOUBLE,
     rare ARRAY<STRING>"""
@@ -54,11 +56,13 @@ def fit_language_model(
 
     shares = max(1, vocabulary.tokens // task_tokens)
     steps = min(max_steps, math.isqrt(shares))
-    tasks = min(shares // steps, docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(shares // steps, cores), shares // (steps * _MOST_SHARES_PER_TASK))
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
         train = partial(_train, symbols=vocabulary.symbols, start=maxent)
-        updates = share.coalesce(tasks).mapInArrow(train, _UPDATE).repartition(tasks, "block")
+        updates = share.coalesce(tasks).mapInArrow(train, _UPDATE)
+        updates = updates.repartition(min(tasks, _BLOCKS), "block")
         for block, visits, change in _unpack(updates.mapInArrow(_average, _UPDATE).toArrow()):
             maxent.visits[block::_BLOCKS] += visits
             maxent.weights[block::_BLOCKS] += change
