@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partflow.llm.corpus import is_held_out, whole_text
+from partflow.llm.corpus import is_held_out, use_small_batches, whole_text
 from partflow.operators.materialize import materialize
 
 LABEL_FOLDS = 3
@@ -36,15 +36,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     return materialize(examples.groupBy("text").agg(F.max("label").alias("label")))
 
 
-def score_of(model: TextModel) -> Column:
-    """The model's score of the whole ``text``, where null is empty."""
+def with_score(docs: DataFrame, model: TextModel, *columns: Column | str) -> DataFrame:
+    """Select ``columns``, and the model's ``score`` of the whole text, where null is empty."""
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts), pa.float64())
 
     # This keeps Spark from copying the model into a filter on its score, and running it twice.
-    return score.asNondeterministic()(whole_text()).alias("score")
+    return docs.select(*columns, score.asNondeterministic()(whole_text()).alias("score"))
 
 
 def classify(docs: DataFrame, model: TextModel, threshold: float) -> DataFrame:
@@ -52,7 +53,7 @@ def classify(docs: DataFrame, model: TextModel, threshold: float) -> DataFrame:
 
     A document without an id is not held out, though no label can reach it either.
     """
-    scored = docs.select("doc_id", is_held_out(LABEL_FOLDS), score_of(model))
+    scored = with_score(docs, model, "doc_id", is_held_out(LABEL_FOLDS))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

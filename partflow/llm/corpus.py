@@ -8,17 +8,30 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partflow.llm.words import SLICE_BYTES
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize_and_measure
 from partflow.sources.tables import table_path
 from partflow.workspace import escape_glob
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a data folder."""
     return spark.read.parquet(escape_glob(table_path(data_dir, name)))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python one slice at a time, unless the session sets a size of its own.
+
+    Spark's usual batch of texts is tens of MiB, and both sides hold several copies of it. Plans run
+    after their operator has returned, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partflow.conventions import MIB
-from partflow.llm.corpus import row_key, whole_text
+from partflow.llm.corpus import row_key, use_small_batches, whole_text
 from partflow.llm.words import ALPHANUMERIC, bounds_of, ranges_of, split_words, text_slices
 from partflow.llm.wu_manber import WuManber
 from partflow.operators.joins import join_lookup
@@ -49,6 +49,7 @@ def drop_contaminated(
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
     """Each ``row`` of ``docs`` with its ``hits`` in all shards."""
+    use_small_batches(docs.sparkSession)
     searches = (_search(_Windows(items, window_words)) for items in _shards(benchmark, shard_bytes))
     scanned = docs.select(F.struct("*").alias("row"), row_key(), next(searches))
     further = [

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partflow.llm.corpus import whole_text
+from partflow.llm.corpus import use_small_batches, whole_text
 from partflow.llm.maximum_entropy import Architecture, MaxentModel
 from partflow.llm.vocabulary import SMOOTHING, Symbols, Vocabulary, count_vocabulary
 from partflow.llm.words import bounds_of, sums_within
@@ -50,6 +50,7 @@ def fit_language_model(
     or more follow their own gradients from the same weights, and a shuffle averages the changes.
     ``max_common`` bounds the counts that tasks hold; the others stay in a table.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", whole_text())
     vocabulary = count_vocabulary(texts.select("text"), architecture.width**2, max_common)
     maxent = MaxentModel(architecture, vocabulary.symbols.masses)
@@ -79,6 +80,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only rare tokens are looked up by a join. One that is frequent in ``docs`` all the same is
     split by Spark's adaptive skew join.
     """
+    use_small_batches(docs.sparkSession)
     vocabulary = model.vocabulary
     score = partial(_score, symbols=vocabulary.symbols, maxent=model.maxent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partflow.llm.corpus import keep_once, row_key, whole_text
+from partflow.llm.corpus import keep_once, row_key, use_small_batches, whole_text
 from partflow.llm.pigeonring import link_fingerprints
 from partflow.llm.words import NOT_SPACE, bytes_and_offsets, ranges_of, split_words, text_slices
 from partflow.operators.graphs import connected_components
@@ -27,6 +27,7 @@ def find_near_copies(
     blank texts have the fingerprint 0 and are linked like any others. Repeated rows get the same
     result, and an empty table an empty one. Equal fingerprints are merged before any search.
     """
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", fingerprint, row_key()))
     prints = materialize(

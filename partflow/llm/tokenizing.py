@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from partflow.llm.corpus import whole_text
+from partflow.llm.corpus import use_small_batches, whole_text
 from partflow.llm.words import NOT_SPACE, bounds_of, ranges_of, split_words, text_slices
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +41,7 @@ def tokenize_in_pieces(
     The file is one of the ``tokenizers`` library, by default ``DEFAULT_VOCABULARY`` in the folder
     ``$TOKENIZER_DIR``. It travels with the job, so executors need no copy.
     """
+    use_small_batches(docs.sparkSession)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     cut = partial(_cut, definition=path.read_text("utf-8"), size=piece_tokens, end_id=end_id)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text())

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partflow.llm.boosting import Boosting, CalibratedTrees
-from partflow.llm.classifying import labelled_examples, score_of
+from partflow.llm.classifying import labelled_examples, with_score
+from partflow.llm.corpus import use_small_batches
 from partflow.llm.toxicity_features import RISING, TIERS, Lexicon, Reading, toxic_share
 from partflow.llm.words import text_slices
 
@@ -49,6 +50,7 @@ def fit_toxicity(
     Tasks count the terms and compute the features, so only the lexicon of ``max_terms`` and one
     short row per example are collected. Without examples, every text scores 0.
     """
+    use_small_batches(docs.sparkSession)
     examples = labelled_examples(docs, labels, label, max_examples)
     lexicon = _learn_lexicon(examples, max_terms, listed_words)
     describe = partial(_describe, lexicon=lexicon)
@@ -61,7 +63,7 @@ def fit_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows, with all their columns, that score under ``threshold``. A null text is empty."""
-    scored = docs.select(F.struct("*").alias("row"), score_of(model))
+    scored = with_score(docs, model, F.struct("*").alias("row"))
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
