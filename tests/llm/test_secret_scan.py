@@ -65,6 +65,12 @@ def test_random_tokens_are_reported_and_regular_ones_cleared(spark):
     assert len(reported) >= 0.97 * len(secrets)
 
 
+def test_a_very_long_run_is_tested_to_its_end(spark):
+    blob = "".join(random.Random(0).choices(ENCODINGS["base64"], k=8200))
+    (row,) = find_secrets(documents(spark, [(1, blob)])).collect()
+    assert row.spans == [("random", 0, 4096), ("random", 4096, 8200)]
+
+
 def test_each_stratum_gets_its_own_step_up_threshold(spark):
     # A surprise of 20 is a p-value of 0.1, and one of 40 is 0.01.
     strata = {"many": [100] * 7 + [40, 20, 0], "one": [40] + [0] * 9, "clear": [60] + [0] * 9}
