@@ -53,13 +53,12 @@ def commit_files(
     Returns each file with the ``size_bytes`` found afterwards, its ``md5`` if ``digest`` asks for
     it to be read back, an object store's own ``etag``, and an ``error`` if it failed.
     """
-    is_part = F.isnotnull("part_tag")
-    first_piece = F.when(F.col("dst_offset") == 0, F.struct("size_bytes", "grown"))
+    is_first, is_part = F.col("dst_offset") == 0, F.isnotnull("part_tag")
+    grown = F.max(F.when(is_first, F.struct("size_bytes", "grown")))["grown"]
     # The store's limit on parts bounds this list.
     manifest = F.collect_list(F.when(is_part, F.struct("upload.part_no", "upload.id", "part_tag")))
-    files = pieces.groupBy(_FILE).agg(
-        F.max(first_piece)["grown"].alias("grown"), F.sort_array(manifest).alias("manifest")
-    )
+    files = pieces.where(is_first | is_part).repartition(tasks, "target").groupBy(_FILE)
+    files = files.agg(grown.alias("grown"), F.sort_array(manifest).alias("manifest"))
     if on_hdfs:
         failures = link_blocks(pieces.where(F.col("protocol") == Protocol.BLOCKS))
         files = files.join(failures, "target", "left")
@@ -67,7 +66,7 @@ def commit_files(
         files = files.withColumn("error", F.lit(None).cast("string"))
     commit = partial(_commit, destination=destination, digest=digest)
     found = "size_bytes BIGINT, md5 STRING, etag STRING"
-    return try_each_row(files.repartition(tasks, "target"), commit, files.columns, found)
+    return try_each_row(files, commit, files.columns, found)
 
 
 def _commit(files: Files, file: Any, destination: Destination, digest: bool) -> tuple:

@@ -94,16 +94,18 @@ class Writer:
         inputs = ["request_id", "dst_url", *_PIECE_DEFAULTS, *_SOURCE]
         receipts = try_each_row(pieces, self._placer.write, inputs, RECEIPT_SCHEMA)
         is_in_staging = F.col("resumable") & (F.col("protocol") != Protocol.PARTS)
+        is_unnumbered = is_in_staging & F.isnull(part_number("staged_name"))
         receipts = self._settle(
             receipts.withColumn("target_url", F.concat_ws("/", "dst_url", "name")),
             staged=F.count("staged_name"),
             staged_bytes=F.sum(F.when(F.isnotnull("staged_name"), F.col("size_bytes"))),
             in_staging=F.count_if(is_in_staging & F.col("written")),
+            unnumbered=F.count_if(is_unnumbered),
             on_hdfs=F.count_if(F.col("protocol") == Protocol.BLOCKS),
         )
         if self._counts["in_staging"]:
             self._staged_chunks.append(receipts.where(is_in_staging & F.col("written")))
-            self._mark_staging(self._without_failed(self._staged_chunks[-1]))
+            self._mark_staging(receipts.where(is_in_staging), receipts.where(is_unnumbered))
         return receipts
 
     def restore(self, files: DataFrame, store: Store) -> DataFrame:
@@ -204,12 +206,14 @@ class Writer:
             uploads = self._uploads.pop()
             self._settle(try_each_row(uploads, self._placer.close_upload, uploads.columns))
 
-    def _mark_staging(self, chunks: DataFrame) -> None:
+    def _mark_staging(self, chunks: DataFrame, unnumbered: DataFrame) -> None:
         """A marker promises that joining the numbered chunks gives the file."""
-        is_complete = F.every(F.isnotnull(part_number("staged_name"))).alias("is_complete")
-        folders = chunks.groupBy("request_id", "dst_url").agg(is_complete)
-        if self._counts["in_staging"] > TASK_FILES.of(self._spark):
-            folders = folders.repartition(self._tasks(), "request_id")
+        folders = self._without_failed(chunks).where("dst_offset = 0")
+        folders = folders.select("request_id", "dst_url", F.lit(True).alias("is_complete"))
+        if self._counts["unnumbered"]:
+            folders = folders.union(unnumbered.select("request_id", "dst_url", F.lit(False)))
+            is_complete = F.every("is_complete").alias("is_complete")
+            folders = folders.groupBy("request_id", "dst_url").agg(is_complete)
         marking = try_each_row(folders, self._placer.mark_staging, folders.columns, "older BOOLEAN")
         self._settle(marking, foreign_staging=F.count_if("older"))
 
