@@ -29,13 +29,13 @@ def banded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
             letters = F.array(*(F.array_remove(F.split(middle, ""), "") for middle in middles))
             return let(letters, lambda both: _along_band(both[0], both[1], max_edits))
 
-        return let(_common_length(a, b, F.right, shorter - prefix), before)
+        return let(common_length(a, b, F.right, shorter - prefix), before)
 
-    distance = let(_common_length(a, b, F.left, shorter), after)
+    distance = let(common_length(a, b, F.left, shorter), after)
     return F.when(F.abs(F.length(a) - F.length(b)) <= max_edits, distance)
 
 
-def _common_length(
+def common_length(
     a: Column, b: Column, end: Callable[[Column, Column], Column], limit: Column
 ) -> Column:
     """How far two strings agree at one end, by bisection. That part cannot add to the distance."""

@@ -8,41 +8,62 @@ shorter lengths with the few substrings that can align with a segment (Li, Deng,
 
 import operator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partflow.llm.edit_distance import banded_edit_distance
+from partflow.llm.edit_distance import banded_edit_distance, common_length
 from partflow.operators.joins import join_lookup, join_salted
-from partflow.operators.materialize import materialize
+from partflow.operators.materialize import materialize, materialize_and_measure
 from partflow.settings import TASK_ROWS
 
 _PIECES_PER_SEGMENT = 4
 
 
+class _Probe(NamedTuple):
+    """What stands ``shift`` characters after a segment's place in a line ``surplus`` shorter."""
+
+    segments: int
+    number: int
+    surplus: int
+    shift: int
+
+    @property
+    def is_own(self) -> bool:
+        """Whether this is one of the line's own segments, by which it is indexed."""
+        return not (self.surplus or self.shift)
+
+    def span(self) -> tuple[Column, Column]:
+        """Position from 1 and size in a row's ``line`` of ``length``."""
+        start, size = _part(F.col("length") - self.surplus, self.number, self.segments)
+        return start + self.shift + 1, size
+
+    def key(self, *scope: str) -> Column:
+        """The hash of the index that is probed and the substring."""
+        index = F.col("length") - self.surplus, F.lit(self.number)
+        return F.xxhash64(*scope, *index, F.substr("line", *self.span()))
+
+
 def join_within_edits(lines: DataFrame, max_edits: int) -> DataFrame:
     """Every pair of different lines within ``max_edits`` insertions, deletions and substitutions.
 
     ``lines`` has ``line`` and ``place``; equal lines count as one, at their smallest place. Each
     pair comes once, as ``line``, ``place``, ``other_line``, ``other_place`` and ``distance``.
 
-    Only the lines whose keys meet another line's have their text shuffled. A segment that many
-    different lines of one length share is salted, so its comparisons are spread over tasks, and
-    pairs that cannot be close never leave the join.
+    Only the lines whose keys meet another line's are compared. Where many share a segment, the rest
+    of them is cut into segments again. A key that is crowded even then is salted, so that its
+    comparisons are spread over tasks, and pairs that cannot be close never leave the join.
     """
+    probes = _probes(max_edits)
     lines = lines.select("line", "place", F.length("line").alias("length"))
     tagged = lines.withColumn("tag", F.xxhash64("line"))
-    suspects = join_lookup(tagged, _meeting_keys(tagged, max_edits), ["tag"], hot_keys=False)
+    suspects = join_lookup(tagged, _meeting_keys(tagged, probes), ["tag"], hot_keys=False)
     suspects = suspects.groupBy("line", "length", "met").agg(F.min("place").alias("place"))
-    suspects = materialize(
-        suspects.select(
-            *lines.columns,
-            F.array_intersect(_index_keys(max_edits), "met").alias("indexed"),
-            F.array_intersect(_probe_keys(max_edits), "met").alias("probed"),
-        )
-    )
+    met = {role: F.array_intersect(keys, "met") for role, keys in _keys(probes).items()}
+    suspects = _split_crowded_keys(materialize(suspects.withColumns(met).drop("met")), probes)
 
-    probes = suspects.select(*lines.columns, "probed", F.explode("probed").alias("key"))
+    asking = suspects.select(*lines.columns, "probed", F.explode("probed").alias("key"))
     index = suspects.select(
         *(F.col(name).alias(f"other_{name}") for name in lines.columns),
         "indexed",
@@ -50,51 +71,110 @@ def join_within_edits(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     in_order = (F.col("length") > F.col("other_length")) | (F.col("line") > F.col("other_line"))
     first_meeting = F.col("key") == F.array_min(F.array_intersect("indexed", "probed"))
-    candidates = join_salted(probes, index, ["key"], "inner", _loads(probes, index))
+    candidates = join_salted(asking, index, ["key"], "inner", _loads(suspects))
     candidates = candidates.where(in_order & first_meeting & _most_pieces_survive(max_edits))
     distance = banded_edit_distance(F.col("line"), F.col("other_line"), max_edits)
     close = F.explode(F.array_compact(F.array(distance))).alias("distance")
     return candidates.select("line", "place", "other_line", "other_place", close)
 
 
-def _meeting_keys(tagged: DataFrame, max_edits: int) -> DataFrame:
+def _probes(max_edits: int) -> list[_Probe]:
+    """Some surviving segment has at most as many edits on either side as there are segments."""
+    return [
+        _Probe(max_edits + 1, number, surplus, shift)
+        for surplus in range(max_edits + 1)
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(surplus - shift) <= max_edits - number
+    ]
+
+
+def _keys(probes: list[_Probe], *scope: str) -> dict[str, Column]:
+    """The keys under which a row's line is ``indexed``, and those at which it has ``probed``."""
+    return {
+        "indexed": F.array(*(probe.key(*scope) for probe in probes if probe.is_own)),
+        "probed": F.array(*(probe.key(*scope) for probe in probes)),
+    }
+
+
+def _meeting_keys(tagged: DataFrame, probes: list[_Probe]) -> DataFrame:
     """For the ``tag`` of each line that has any, the keys at which it has ``met`` another line.
 
     The index is reduced to one row per key first, so this join forms no pairs. Being stored, it
     leaves Spark's adaptive skew join free to split the probes of a very frequent line.
     """
-    entries = tagged.select("tag", F.explode_outer(_index_keys(max_edits)).alias("key"))
+    entries, asking = (
+        tagged.select("tag", F.explode_outer(keys).alias("key")) for keys in _keys(probes).values()
+    )
     sole_line = F.when(F.min("tag") == F.max("tag"), F.min("tag"))
     index = materialize(entries.groupBy("key").agg(sole_line.alias("sole_tag")))
-    probes = tagged.select("tag", F.explode_outer(_probe_keys(max_edits)).alias("key"))
-    meetings = probes.join(index, "key").where(~F.col("tag").eqNullSafe(F.col("sole_tag")))
+    meetings = asking.join(index, "key").where(~F.col("tag").eqNullSafe(F.col("sole_tag")))
     # Lines probe their own segments too, so those that share an entry all show up as probes.
     both = F.explode(F.array_compact(F.array("tag", "sole_tag"))).alias("tag")
     met = F.sort_array(F.collect_set("key")).alias("met")
     return meetings.select("key", both).groupBy("tag").agg(met)
 
 
-def _index_keys(max_edits: int) -> Column:
-    segments = range(max_edits + 1)
-    return F.array(*(_key(F.col("length"), number, 0, max_edits) for number in segments))
+def _split_crowded_keys(suspects: DataFrame, probes: list[_Probe]) -> DataFrame:
+    """Replace each key that is more than a task's work by the keys of its lines' cores."""
+    crowded = _loads(suspects).where("load > 1")
+    crowded, measured = materialize_and_measure(crowded, keys=F.count("*"))
+    if not measured["keys"]:
+        return suspects
+    keys = _keys(probes, "key")
+    finer = _cores(suspects, crowded, probes).groupBy("whole").agg(
+        F.collect_list("key").alias("crowded"),
+        F.flatten(F.collect_list(F.when(F.col("is_own"), keys["indexed"]))).alias("indexed"),
+        F.flatten(F.collect_list(keys["probed"])).alias("probed"),
+    )
+    finer = finer.select(F.col("whole").alias("line"), F.struct("crowded", *keys).alias("finer"))
 
+    def replaced(role: str) -> Column:
+        uncrowded = F.array_except(role, "finer.crowded")
+        return F.coalesce(F.array_union(uncrowded, f"finer.{role}"), role)
+
+    suspects = suspects.join(finer, "line", "left")
+    return materialize(suspects.withColumns({role: replaced(role) for role in keys}).drop("finer"))
 
-def _probe_keys(max_edits: int) -> Column:
-    """Some surviving segment has at most as many edits on either side as there are segments."""
-    keys = (
-        _key(F.col("length") - surplus, number, shift, max_edits)
-        for surplus in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(surplus - shift) <= max_edits - number
-    )
-    return F.array(*keys)
 
+def _cores(suspects: DataFrame, crowded: DataFrame, probes: list[_Probe]) -> DataFrame:
+    """For each crowded ``key`` of a ``whole`` line, its core as ``line`` and ``length``.
 
-def _key(length: Column, number: int, shift: int, max_edits: int) -> Column:
-    """Hash what stands ``shift`` characters after a segment's place in a line of ``length``."""
-    start, size = _part(length, number, max_edits + 1)
-    return F.xxhash64(length, F.lit(number), F.substr("line", start + shift + 1, size))
+    The core is what stands before and after the shared segment, each without the beginning and the
+    end that all lines at the key have there. If the segment survives two lines' edits, all of those
+    lie in their cores.
+    """
+    spots = (F.struct(probe.key(), F.lit(probe.is_own), *probe.span()) for probe in probes)
+    spots = F.inline(F.array(*spots)).alias("key", "is_own", "position", "size")
+    spots = suspects.select("line", spots)
+    sides = {
+        "before": F.left("line", F.col("position") - 1),
+        "after": F.substr("line", F.col("position") + F.col("size")),
+    }
+    spots = materialize(join_lookup(spots, crowded, ["key"], "left_semi")).withColumns(sides)
+    margins = spots.groupBy("key").agg(*(_margins(side).alias(f"{side}_margins") for side in sides))
+
+    def trimmed(side: str) -> Column:
+        cut = F.col(f"{side}_margins")
+        return F.substr(side, cut["head"] + 1, F.length(side) - cut["both"])
+
+    core = F.concat(*map(trimmed, sides)).alias("line")
+    cores = join_lookup(spots, margins, ["key"])
+    cores = cores.select(F.col("line").alias("whole"), "key", "is_own", core)
+    return cores.withColumn("length", F.length("line"))
+
+
+def _margins(text: str) -> Column:
+    """An aggregate: how long a ``head`` all strings share, and how much at ``both`` ends.
+
+    What the least and the greatest of some strings begin with, all of them begin with.
+    """
+    shortest = F.min(F.length(text))
+    head, tail = (
+        common_length(F.min(reading), F.max(reading), F.left, shortest)
+        for reading in (text, F.reverse(text))
+    )
+    return F.struct(head.alias("head"), F.least(head + tail, shortest).alias("both"))
 
 
 def _part(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -115,9 +195,9 @@ def _most_pieces_survive(max_edits: int) -> Column:
     return reduce(operator.add, map(is_spoiled, range(pieces))) <= max_edits
 
 
-def _loads(probes: DataFrame, index: DataFrame) -> DataFrame:
+def _loads(suspects: DataFrame) -> DataFrame:
     """How many tasks the comparisons at each key are worth."""
-    sides = probes.select("key", F.lit(True).alias("probes"))
-    sides = sides.union(index.select("key", F.lit(False)))
-    load = F.count_if("probes") / TASK_ROWS.of(probes.sparkSession) * F.count_if(~F.col("probes"))
-    return sides.groupBy("key").agg(load.alias("load"))
+    roles = suspects.unpivot([], ["indexed", "probed"], "role", "keys")
+    indexed, probed = (F.count_if(F.col("role") == role) for role in ("indexed", "probed"))
+    load = probed / TASK_ROWS.of(suspects.sparkSession) * indexed
+    return roles.withColumn("key", F.explode("keys")).groupBy("key").agg(load.alias("load"))

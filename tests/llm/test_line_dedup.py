@@ -89,6 +89,16 @@ def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     assert in_any_order(found.select("doc_id", "text").collect()) == in_any_order(expected)
 
 
+def test_many_lines_around_one_passage_are_not_all_compared(spark):
+    """Comparing every pair of these lines would take a hundred million comparisons."""
+    passage = prose(40)
+    own = "concat(md5(string(id div 2)), id % 2)"
+    docs = spark.range(10_000).selectExpr(
+        "id AS doc_id", f"concat({own}, '{passage}', {own}, '\\n{passage}', {own}) AS text"
+    )
+    assert dict(similar_lines(docs).groupBy("distance").count().collect()) == {1: 5000, 2: 5000}
+
+
 def test_settings_that_make_no_sense_are_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         similar_lines(documents(spark, []), max_edits=3, min_length=3)
