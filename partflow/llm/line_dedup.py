@@ -85,8 +85,9 @@ def _line_id(line: Column) -> list[Column]:
 
 
 def _apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Most documents lose some line, so the edits are never few enough to be worth measuring."""
     texts = docs.select("doc_id", row_key(), whole_text())
-    edited = join_lookup(texts, edits, ["row_key"], "left", hot_keys=False).withColumns(
+    edited = texts.join(edits.hint("merge"), "row_key", "left").withColumns(
         {"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())}
     )
     staying = F.array_except(indices(F.size("lines")), "removed.line_no")
