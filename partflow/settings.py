@@ -1,5 +1,7 @@
 """Tuning knobs, read from the Spark session. They change plans, never results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,16 @@ TASK_BYTES = Setting("spark.partflow.taskBytes", 256 * MIB)
 TASK_FILES = Setting("spark.partflow.taskFiles", 10_000)
 # How many rows of a stored table share a range, which is the least that a lookup reads.
 RANGE_ROWS = Setting("spark.partflow.rangeRows", 1_000_000)
+
+
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of Spark's own settings that the session leaves unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

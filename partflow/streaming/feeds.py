@@ -1,13 +1,13 @@
 """Read input tables as streams, and run a stream into stored tables."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from partflow.operators.materialize import load_table
+from partflow.settings import using_defaults
 from partflow.sources.tables import SCHEMAS, read_table, table_path
 from partflow.workspace import create_flag, escape_glob, list_names, new_token, temporary_scratch
 
@@ -68,7 +68,8 @@ def start(
         .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
     )
-    with _with_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    # A stream copies the session's settings as it starts.
+    with using_defaults(stream.sparkSession, _STATE_DEFAULTS):
         return writer.start()
 
 
@@ -77,19 +78,6 @@ def skip_batch(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _cut_up(table: DataFrame, arrival: str, folder: str, batches: int) -> str:
     """A restart must see the same files, so a finished copy is named in ``ready`` and reused."""
     spark = table.sparkSession
