@@ -9,6 +9,7 @@ Chains prune twice. The segments that a viable chain must leave equal are the ke
 within a bucket only pairs with a viable chain get the full Hamming check.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize, materialize_and_measure
-from partflow.sources.tables import literal_rows
 
 _ALL_BITS = 2**64 - 1
 
@@ -97,16 +97,14 @@ def has_viable_chain(differences: np.ndarray, max_distance: int) -> np.ndarray:
 
 def _enter(rows: DataFrame, masks: Sequence[int], max_distance: int) -> DataFrame:
     """Put each fingerprint into one bucket per chain of the ring outside its present ``mask``."""
-    steps = [
-        {"mask": mask, "longer": _signed(mask | chain)}
+    longer = {
+        mask: [_signed(mask | chain) for chain in chain_masks(~mask & _ALL_BITS, max_distance)]
         for mask in masks
-        for chain in chain_masks(~mask & _ALL_BITS, max_distance)
-    ]
-    return rows.join(F.broadcast(literal_rows(rows.sparkSession, steps)), "mask").select(
-        F.col("longer").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("longer")).alias("key"),
-        "fingerprint",
-    )
+    }
+    table = F.from_json(F.lit(json.dumps(longer)), "map<string, array<long>>")
+    chains = F.explode(table[F.col("mask").cast("string")]).alias("mask")
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return rows.select("fingerprint", chains).withColumn("key", key)
 
 
 def _signed(bits: int) -> int:

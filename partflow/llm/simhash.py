@@ -10,7 +10,7 @@ from partflow.llm.corpus import keep_once, row_key, use_small_batches, whole_tex
 from partflow.llm.pigeonring import link_fingerprints
 from partflow.llm.words import NOT_SPACE, bytes_and_offsets, ranges_of, split_words, text_slices
 from partflow.operators.graphs import connected_components
-from partflow.operators.joins import join_lookup, with_group_totals
+from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize
 
 _SEED = 42
@@ -38,7 +38,8 @@ def find_near_copies(
     roots = roots.union(roots.select("root", "root").distinct())
 
     linked = materialize(join_lookup(prints, roots, ["fingerprint"], hot_keys=False))
-    linked = with_group_totals(linked, ["root"], component_id=F.min("first"))
+    smallest_ids = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    linked = join_lookup(linked, smallest_ids, ["root"])
     copied = prints.where("rows > 1").select("fingerprint", "first")
     components = linked.select("fingerprint", "component_id").union(copied)
     components = components.groupBy("fingerprint").agg(F.min("component_id").alias("component_id"))
