@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from partflow.llm.edit_distance import banded_edit_distance, common_length
 from partflow.operators.joins import join_lookup, join_salted
 from partflow.operators.materialize import materialize, materialize_and_measure
-from partflow.settings import TASK_ROWS
+from partflow.settings import TASK_ROWS, using_defaults
 
 _PIECES_PER_SEGMENT = 4
+# The shuffled keys are larger than the texts. Without this they stay until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class _Probe(NamedTuple):
@@ -57,11 +59,9 @@ def join_within_edits(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     probes = _probes(max_edits)
     lines = lines.select("line", "place", F.length("line").alias("length"))
-    tagged = lines.withColumn("tag", F.xxhash64("line"))
-    suspects = join_lookup(tagged, _meeting_keys(tagged, probes), ["tag"], hot_keys=False)
-    suspects = suspects.groupBy("line", "length", "met").agg(F.min("place").alias("place"))
-    met = {role: F.array_intersect(keys, "met") for role, keys in _keys(probes).items()}
-    suspects = _split_crowded_keys(materialize(suspects.withColumns(met).drop("met")), probes)
+    with using_defaults(lines.sparkSession, _FREE_SHUFFLES):
+        suspects = _suspects(lines, probes)
+    suspects = _split_crowded_keys(suspects, probes)
 
     asking = suspects.select(*lines.columns, "probed", F.explode("probed").alias("key"))
     index = suspects.select(
@@ -97,6 +97,15 @@ def _keys(probes: list[_Probe], *scope: str) -> dict[str, Column]:
     }
 
 
+def _suspects(lines: DataFrame, probes: list[_Probe]) -> DataFrame:
+    """Each different line that meets another, with those of its ``_keys`` at which it does."""
+    tagged = lines.withColumn("tag", F.xxhash64("line"))
+    suspects = join_lookup(tagged, _meeting_keys(tagged, probes), ["tag"], hot_keys=False)
+    suspects = suspects.groupBy("line", "length", "met").agg(F.min("place").alias("place"))
+    met = {role: F.array_intersect(keys, "met") for role, keys in _keys(probes).items()}
+    return materialize(suspects.withColumns(met).drop("met"))
+
+
 def _meeting_keys(tagged: DataFrame, probes: list[_Probe]) -> DataFrame:
     """For the ``tag`` of each line that has any, the keys at which it has ``met`` another line.
 
