@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partflow.llm.corpus import ascii_lower
 from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize
 
 # Patterns for pages that do not belong in training data: advertising and tracking, gambling,
 # pornography, drug and link spam, and programs.
@@ -103,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 def index_by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule once, with the ``token`` of its own that is least frequent among all URLs."""
-    options = rules.select("rule", "regex", F.explode("tokens").alias("token"))
+    options = materialize(rules.select("rule", "regex", F.explode("tokens").alias("token")))
     frequencies = join_lookup(url_tokens, options, ["token"], "left_semi").groupBy("token").count()
     options = join_lookup(options, frequencies, ["token"], "left")
     rarest = F.min_by("token", F.struct(F.zeroifnull("count"), "token"))
