@@ -29,13 +29,14 @@ def check_requests(deliveries: DataFrame) -> DataFrame:
 
     ``reason`` says why a request is refused. Whether its source exists is not checked here.
     """
-    return (
-        deliveries.select("request_id", "src_url", "dst_url", *_DEFAULTS)
-        .fillna(_DEFAULTS)
-        .distinct()
-        .withColumn("reason", _reason_to_refuse())
-        .withColumn("direction", F.when(F.isnull("reason"), direction_of("src_url")))
-    )
+    requests = deliveries.select("request_id", "src_url", "dst_url", *_DEFAULTS)
+    return with_verdicts(requests.fillna(_DEFAULTS).distinct())
+
+
+def with_verdicts(requests: DataFrame) -> DataFrame:
+    """Add a ``reason`` or a ``direction`` to requests that have all their settings."""
+    judged = requests.withColumn("reason", _reason_to_refuse())
+    return judged.withColumn("direction", F.when(F.isnull("reason"), direction_of("src_url")))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

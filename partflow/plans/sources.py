@@ -15,7 +15,12 @@ from partflow.sources.stores import read_object_store
 
 
 def match_sources(listing: DataFrame, requests: DataFrame) -> DataFrame:
-    """What a transfer from each ``src_url`` may read.
+    """What a transfer from each ``src_url`` may read; see :func:`as_sources`."""
+    return as_sources(files_at(listing, requests, "src_url"))
+
+
+def as_sources(files: DataFrame) -> DataFrame:
+    """Of the files at a ``src_url``, or below it by ``name``, those that a transfer may read.
 
     A download takes the *members* below the URL, which are neither markers nor placeholders, and
     the object at the URL only if there are none. To an upload, the file at the URL and all that
@@ -23,8 +28,7 @@ def match_sources(listing: DataFrame, requests: DataFrame) -> DataFrame:
     """
     at_url, from_store = F.isnull("name"), in_store("url")
     is_copied = F.when(from_store, is_data("url")).otherwise(~is_hidden("name"))
-    files = files_at(listing, requests, "src_url").where(at_url | is_copied)
-    return files.withColumn("member", ~(at_url & from_store))
+    return files.where(at_url | is_copied).withColumn("member", ~(at_url & from_store))
 
 
 def describe_sources(sources: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ class TransferPlan:
     jobs: DataFrame
     sources: DataFrame
     # What the ready jobs copy in all, and whether some write files into subfolders.
+    ready_chunks: int
     ready_bytes: int
     keeps_subfolders: bool
 
@@ -142,7 +143,7 @@ def plan_transfers(
 
 
 def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
-    """Plan checked requests on matched and materialized sources.
+    """Plan checked requests on matched sources, which must be cheap to read again.
 
     The requests may be flagged as ``occupied``, and may have a :func:`hindrance`.
     """
@@ -164,14 +165,16 @@ def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
         "nested",
         "largest",
     )
+    is_ready = F.col("status") == "ready"
     jobs, measured = materialize_and_measure(
         jobs,
-        ready_bytes=F.sum(F.when(F.col("status") == "ready", F.col("source_bytes"))),
+        chunks=F.sum(F.when(is_ready, F.col("chunk_count"))),
+        size=F.sum(F.when(is_ready, F.col("source_bytes"))),
         with_subfolders=F.count_if((F.col("job") == Job.DOWNLOAD_DIRECTORY) & F.col("nested")),
         largest_member=F.max(F.when(F.col("direction") == "download", F.col("largest"))),
     )
     jobs, keeps_subfolders = jobs.drop("nested", "largest"), measured["with_subfolders"] > 0
-    plan = TransferPlan(jobs, sources, measured["ready_bytes"], keeps_subfolders)
+    plan = TransferPlan(jobs, sources, measured["chunks"], measured["size"], keeps_subfolders)
     cuts_members = measured["largest_member"] > TASK_BYTES.of(jobs.sparkSession)
     return _counting_member_ranges(plan) if cuts_members else plan
 
@@ -209,7 +212,9 @@ def _counting_member_ranges(plan: TransferPlan) -> TransferPlan:
     counted = members.groupBy("request_id").agg(ranges.alias("ranges"))
     jobs = plan.jobs.join(counted, "request_id", "left")
     jobs = jobs.withColumn("chunk_count", F.coalesce("ranges", "chunk_count")).drop("ranges")
-    return replace(plan, jobs=materialize(jobs))
+    chunks = F.sum(F.when(F.col("status") == "ready", F.col("chunk_count")))
+    jobs, measured = materialize_and_measure(jobs, chunks=chunks)
+    return replace(plan, jobs=jobs, ready_chunks=measured["chunks"])
 
 
 def _member_step(spark: SparkSession) -> Column:

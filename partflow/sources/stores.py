@@ -73,6 +73,11 @@ class _Demand(NamedTuple):
     plan_bytes: int
     payload_bytes: int
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks should share the ranges."""
+        return task_count(self.spans.sparkSession, self.range_count, self.payload_bytes)
+
 
 class TableStore(Store):
     """Files held in a table of ``url``, ``content`` and, optionally, ``block_bytes``.
@@ -102,7 +107,7 @@ class TableStore(Store):
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
         demand = _measure(spans)
         if self._is_sliced_at_scan(demand):
-            return _deal_out(self._slice_at_scan(demand), demand, tasks)
+            return _deal_out(self._slice_at_scan(demand), tasks or demand.tasks)
         return self._slice_after_shuffle(demand)
 
     def fetch(self, spans: DataFrame) -> DataFrame:
@@ -157,10 +162,13 @@ class FileStore(Store):
         return self.fetch(cut_spans(self._wanted(urls), Cut.whole())).select("url", "content")
 
     def distribute(self, spans: DataFrame, tasks: int | None = None) -> DataFrame:
-        demand = _measure(spans)
+        if tasks:
+            spans = _with_first_task(spans)
+        else:
+            demand = _measure(spans)
+            spans, tasks = demand.spans, demand.tasks
         no_content = F.lit(None).cast("binary").alias("content")
-        ranges = demand.spans.select("*", F.inline("ranges"), no_content).drop("ranges")
-        return _deal_out(ranges, demand, tasks)
+        return _deal_out(spans.select("*", F.inline("ranges"), no_content).drop("ranges"), tasks)
 
     def fetch(self, spans: DataFrame) -> DataFrame:
         return for_each_row(
@@ -235,10 +243,14 @@ def _span_bytes() -> Column:
     return F.aggregate("ranges.range_bytes", bigint(0), lambda total, size: total + size)
 
 
-def _measure(spans: DataFrame) -> _Demand:
+def _with_first_task(spans: DataFrame) -> DataFrame:
     identity = F.hash(*(name for name in spans.columns if name != "ranges"))
+    return spans.withColumn("_first_task", identity)
+
+
+def _measure(spans: DataFrame) -> _Demand:
     spans, measured = materialize_and_measure(
-        spans.withColumn("_first_task", identity),
+        _with_first_task(spans),
         span_count=F.count("*"),
         range_count=F.sum(F.size("ranges")),
         plan_bytes=total_bytes(spans),
@@ -247,8 +259,7 @@ def _measure(spans: DataFrame) -> _Demand:
     return _Demand(spans, **measured)
 
 
-def _deal_out(ranges: DataFrame, demand: _Demand, tasks: int | None) -> DataFrame:
+def _deal_out(ranges: DataFrame, tasks: int) -> DataFrame:
     """Deal each file's ranges out to the tasks in turn, starting at a task of the file's own."""
-    tasks = tasks or task_count(ranges.sparkSession, demand.range_count, demand.payload_bytes)
     turn = F.pmod(F.col("_first_task") + F.col("range_no"), tasks).cast("int")
     return ranges.repartitionById(tasks, turn).drop("_first_task")

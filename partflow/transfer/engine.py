@@ -9,6 +9,7 @@ from partflow.conventions import MARKER
 from partflow.functions.digests import EMPTY_MD5, chunked_etag
 from partflow.functions.names import part_name, with_suffix
 from partflow.operators.joins import join_lookup
+from partflow.operators.tasks import task_count
 from partflow.plans.transfers import Job, TransferPlan, source_spans
 from partflow.sources.stores import Store
 from partflow.transfer.destinations import Destination
@@ -102,10 +103,12 @@ def carry_out(
     for their own MD5, which takes one sequential pass over each. Files and staged chunks that were
     finished after ``since_ns`` are kept; see :func:`partflow.transfer.restarts.restartable`.
     """
+    spark = plan.jobs.sparkSession
+    tasks = tasks or task_count(spark, plan.ready_chunks, plan.ready_bytes)
     sources = plan.numbered_sources()
     if plan.keeps_subfolders:
         sources = flag_folders(sources, plan.only(Job.DOWNLOAD_DIRECTORY).source_files())
-    with Writer(plan.jobs.sparkSession, destination, since_ns) as writer:
+    with Writer(spark, destination, since_ns) as writer:
         receipts = writer.write(as_pieces(store.distribute(source_spans(sources), tasks)))
         files = writer.join(receipts, digest)
         return Transfer(plan, receipts, files, writer.finish(plan.ready, marked=~F.col("concat")))
