@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from partflow.functions.reuse import built_once
 from partflow.operators.materialize import is_small, materialize_and_measure
 from partflow.settings import BROADCAST_BYTES, TASK_ROWS
 
@@ -107,7 +108,12 @@ def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` take up, uncompressed."""
-    return F.sum(_fields_bytes(F.col, rows.schema))
+    return F.sum(_row_bytes(rows.schema))
+
+
+@built_once
+def _row_bytes(schema: StructType) -> Column:
+    return _fields_bytes(F.col, schema)
 
 
 def _fields_bytes(field_named: Callable[[str], Column], schema: StructType) -> Column:

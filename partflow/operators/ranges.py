@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partflow.functions.reuse import built_once
 from partflow.functions.sizes import ceil_div, int_div, split_count, split_size
 
 RANGE_COLUMNS = ("range_no", "range_start", "range_bytes")
@@ -67,16 +68,13 @@ class Cut:
 
 def cut_ranges(files: DataFrame, cut: Cut) -> DataFrame:
     """One row for each range of each file."""
-    spans, stored_cut = _numbered_spans(files, cut)
-    numbered = spans.withColumn("_number", F.explode("_numbers"))
-    return numbered.select(*files.columns, *stored_cut.range_at(F.col("_number")))
+    numbered = _numbered_spans(files, cut).withColumn("_number", F.explode("_numbers"))
+    return numbered.select(*files.columns, *_stored_cut().range_at(F.col("_number")))
 
 
 def cut_spans(files: DataFrame, cut: Cut) -> DataFrame:
     """All ranges of each file, packed into spans."""
-    spans, stored_cut = _numbered_spans(files, cut)
-    ranges = F.transform("_numbers", lambda number: F.struct(stored_cut.range_at(number)))
-    return spans.select(*files.columns, ranges.alias("ranges"))
+    return _numbered_spans(files, cut).select(*files.columns, _ranges_of_span().alias("ranges"))
 
 
 def pack_spans(ranges: DataFrame) -> DataFrame:
@@ -89,19 +87,26 @@ def pack_spans(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_spans(files: DataFrame, cut: Cut) -> tuple[DataFrame, Cut]:
+def _numbered_spans(files: DataFrame, cut: Cut) -> DataFrame:
     """One row per span with its ``_numbers``, so that no array grows with a file's size.
 
     The cut is computed once per file, into columns. Unreadable files give no span.
     """
     values = (F.lit(value).cast("long") for value in (cut.step, cut.count, cut.phase))
-    stored = Cut(*map(F.col, _CUT_COLUMNS))
-    last = stored.count - 1
-    first = F.col("_first")
-    spans = (
+    first, last = F.col("_first"), _stored_cut().count - 1
+    return (
         files.withColumns(dict(zip(_CUT_COLUMNS, values)))
         .where("size_bytes IS NOT NULL AND _count > 0")
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(RANGES_PER_SPAN))))
         .withColumn("_numbers", F.sequence(first, F.least(first + (RANGES_PER_SPAN - 1), last)))
     )
-    return spans, stored
+
+
+@built_once
+def _stored_cut() -> Cut:
+    return Cut(*map(F.col, _CUT_COLUMNS))
+
+
+@built_once
+def _ranges_of_span() -> Column:
+    return F.transform("_numbers", lambda number: F.struct(_stored_cut().range_at(number)))

@@ -12,6 +12,7 @@ from partflow.functions.names import (
     percent_decoded,
     with_suffix,
 )
+from partflow.functions.reuse import built_once
 from partflow.operators.materialize import save_table
 from partflow.sources.tables import read_table
 from partflow.workspace import output_folder
@@ -89,6 +90,7 @@ def parse_transfer_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_parts(read_table(spark, data_dir, "transfer_requests"))
 
 
+@built_once
 def _reason_to_refuse() -> Column:
     lacks_url = F.isnull(_unless_empty("src_url")) | F.isnull(_unless_empty("dst_url"))
     downloads = in_store("src_url") & on_cluster("dst_url")

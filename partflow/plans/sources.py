@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from partflow.conventions import STAGING_SUFFIX
 from partflow.functions.names import child_of, in_store, is_data, is_hidden, part_name, with_suffix
+from partflow.functions.reuse import built_once
 from partflow.functions.sizes import split_count, split_size
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize_if_large
@@ -41,38 +42,7 @@ def describe_sources(sources: DataFrame) -> DataFrame:
     sized = sources.withColumns(
         {"member_bytes": F.when(is_member, size), "object_bytes": F.when(~is_member, size)}
     )
-    totals = sized.groupBy("src_url").agg(
-        F.count_if("member").alias("members"),
-        F.count("member_bytes").alias("readable"),
-        F.zeroifnull(F.sum("member_bytes")).alias("total"),
-        F.min("member_bytes").alias("smallest"),
-        F.max("member_bytes").alias("largest"),
-        F.max_by("block_bytes", "member_bytes").alias("block_of_largest"),
-        F.max_by("size_bytes", "url").alias("last"),
-        F.sum(split_count(F.col("member_bytes"), F.col("block_bytes"))).alias("block_splits"),
-        F.bool_or(F.contains("name", F.lit("/"))).alias("nested"),
-        F.bool_or(~is_member).alias("has_object"),
-        F.max("object_bytes").alias("object_bytes"),
-    )
-    members = F.col("members")
-    has_members = members > 0
-
-    def of_members_or_object(of_members: Column, of_object: Column | int) -> Column:
-        return F.when(has_members, of_members).otherwise(of_object)
-
-    unreadable = members - F.col("readable"), F.isnull("object_bytes").cast("long")
-    return totals.select(
-        "src_url",
-        "nested",
-        "largest",
-        has_members.alias("has_members"),
-        (has_members & F.col("has_object")).alias("shadowed"),
-        of_members_or_object(members, 1).alias("source_count"),
-        of_members_or_object(F.col("total"), F.zeroifnull("object_bytes")).alias("source_bytes"),
-        of_members_or_object(*unreadable).alias("unreadable_count"),
-        _lead_bytes().alias("lead_bytes"),
-        _upload_split_count().alias("split_count"),
-    )
+    return sized.groupBy("src_url").agg(*_source_totals()).select(*_source_facts())
 
 
 def source_kinds(downloads: DataFrame, listing: DataFrame) -> DataFrame:
@@ -120,6 +90,44 @@ def list_source_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_targets(read_downloads(spark, data_dir), listing)
 
 
+@built_once
+def _source_totals() -> tuple[Column, ...]:
+    return (
+        F.count_if("member").alias("members"),
+        F.count("member_bytes").alias("readable"),
+        F.zeroifnull(F.sum("member_bytes")).alias("total"),
+        F.min("member_bytes").alias("smallest"),
+        F.max("member_bytes").alias("largest"),
+        F.max_by("block_bytes", "member_bytes").alias("block_of_largest"),
+        F.max_by("size_bytes", "url").alias("last"),
+        F.sum(split_count(F.col("member_bytes"), F.col("block_bytes"))).alias("block_splits"),
+        F.bool_or(F.contains("name", F.lit("/"))).alias("nested"),
+        F.bool_or(~F.col("member")).alias("has_object"),
+        F.max("object_bytes").alias("object_bytes"),
+    )
+
+
+@built_once
+def _source_facts() -> tuple[Column, ...]:
+    members = F.col("members")
+    has_members = members > 0
+
+    def of_members_or_object(of_members: Column, of_object: Column | int) -> Column:
+        return F.when(has_members, of_members).otherwise(of_object)
+
+    unreadable = members - F.col("readable"), F.isnull("object_bytes").cast("long")
+    return (
+        *map(F.col, ("src_url", "nested", "largest")),
+        has_members.alias("has_members"),
+        (has_members & F.col("has_object")).alias("shadowed"),
+        of_members_or_object(members, 1).alias("source_count"),
+        of_members_or_object(F.col("total"), F.zeroifnull("object_bytes")).alias("source_bytes"),
+        of_members_or_object(*unreadable).alias("unreadable_count"),
+        _lead_bytes().alias("lead_bytes"),
+        _upload_split_count().alias("split_count"),
+    )
+
+
 def _lead_bytes() -> Column:
     """Sizes are all equal exactly if they sum to their number times the least or greatest size."""
     leaders = F.col("members") - 1

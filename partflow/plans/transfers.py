@@ -14,10 +14,11 @@ a cluster file or folder   upload_to_chunk_objects     upload_to_object
 from dataclasses import dataclass, replace
 from enum import StrEnum, auto
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partflow.conventions import MAX_UPLOAD_CHUNKS
+from partflow.functions.reuse import built_once
 from partflow.functions.sizes import ceil_div, split_count, split_size
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import (
@@ -100,14 +101,7 @@ class TransferPlan:
 
         A directory's member is one chunk, unless it is too large to leave to one task.
         """
-        size, step = F.col("size_bytes"), F.col("step_bytes")
-        is_upload = F.col("direction") == "upload"
-        step_bytes = (
-            F.when(is_upload, split_size(F.col("src_block_bytes"), F.col("source_bytes")))
-            .when(F.col("member"), _member_step(self.jobs.sparkSession))
-            .otherwise(F.col("chunk_bytes"))
-        )
-        range_count = F.when(is_upload, split_count(size, step)).otherwise(_range_count(size, step))
+        step_bytes, range_count = _source_cut(TASK_BYTES.of(self.jobs.sparkSession))
         files = (
             self.source_files()
             .withColumn("step_bytes", step_bytes)
@@ -147,8 +141,7 @@ def plan_matched(requests: DataFrame, sources: DataFrame) -> TransferPlan:
 
     The requests may be flagged as ``occupied``, and may have a :func:`hindrance`.
     """
-    occupied = F.col("occupied") if "occupied" in requests.columns else F.lit(False)
-    status, reason = _status(occupied), F.col("reason")
+    status, reason = _status("occupied" in requests.columns), F.col("reason")
     if "hindrance" in requests.columns:
         status = F.coalesce(F.when(F.isnull(reason), F.col("hindrance.status")), status)
         reason = F.coalesce(reason, "hindrance.reason")
@@ -208,7 +201,8 @@ def hindrance(status: str, reason: Column) -> Column:
 def _counting_member_ranges(plan: TransferPlan) -> TransferPlan:
     """A member that is too large for one task counts as the ranges in which it is copied."""
     members = plan.source_files().where("member AND direction = 'download'")
-    ranges = F.sum(_range_count(F.col("size_bytes"), _member_step(members.sparkSession)))
+    step = _member_step(TASK_BYTES.of(members.sparkSession))
+    ranges = F.sum(_range_count(F.col("size_bytes"), step))
     counted = members.groupBy("request_id").agg(ranges.alias("ranges"))
     jobs = plan.jobs.join(counted, "request_id", "left")
     jobs = jobs.withColumn("chunk_count", F.coalesce("ranges", "chunk_count")).drop("ranges")
@@ -217,10 +211,25 @@ def _counting_member_ranges(plan: TransferPlan) -> TransferPlan:
     return replace(plan, jobs=jobs, ready_chunks=measured["chunks"])
 
 
-def _member_step(spark: SparkSession) -> Column:
-    return F.col("chunk_bytes") * ceil_div(F.lit(TASK_BYTES.of(spark)), F.col("chunk_bytes"))
+@built_once
+def _source_cut(task_bytes: int) -> tuple[Column, Column]:
+    """A source file's ``step_bytes``, and the ``range_count`` that follows from that column."""
+    size, step = F.col("size_bytes"), F.col("step_bytes")
+    is_upload = F.col("direction") == "upload"
+    step_bytes = (
+        F.when(is_upload, split_size(F.col("src_block_bytes"), F.col("source_bytes")))
+        .when(F.col("member"), _member_step(task_bytes))
+        .otherwise(F.col("chunk_bytes"))
+    )
+    range_count = F.when(is_upload, split_count(size, step)).otherwise(_range_count(size, step))
+    return step_bytes, range_count
+
+
+def _member_step(task_bytes: int) -> Column:
+    return F.col("chunk_bytes") * ceil_div(F.lit(task_bytes), F.col("chunk_bytes"))
 
 
+@built_once
 def _job() -> Column:
     def by_concat(joined: Job, apart: Job) -> Column:
         return F.when(F.col("concat"), joined).otherwise(apart)
@@ -236,9 +245,11 @@ def _job() -> Column:
     )
 
 
-def _status(occupied: Column) -> Column:
+@built_once
+def _status(knows_occupied: bool) -> Column:
     """'ready', or the first reason why a job cannot be carried out."""
     job, splits = F.col("job"), F.col("split_count")
+    occupied = F.col("occupied") if knows_occupied else F.lit(False)
     is_upload = F.col("direction") == "upload"
     is_multipart = job == Job.UPLOAD_TO_OBJECT
     leads_fill_blocks = F.try_mod("lead_bytes", "block_bytes").eqNullSafe(0)
@@ -255,6 +266,7 @@ def _status(occupied: Column) -> Column:
     )
 
 
+@built_once
 def _chunk_count() -> Column:
     return (
         F.when(F.isnotnull("reason") | F.isnull("source_count"), None)

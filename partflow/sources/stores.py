@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partflow.functions.digests import byte_size, byte_slice, over_payload
 from partflow.functions.names import in_store, on_cluster
+from partflow.functions.reuse import built_once
 from partflow.functions.sizes import bigint
 from partflow.operators.joins import join_lookup, join_salted, screen, total_bytes
 from partflow.operators.materialize import materialize, materialize_and_measure
@@ -219,7 +220,12 @@ def _digest_content(rows: DataFrame, *algorithms: str) -> DataFrame:
 
 def _slice(spans: DataFrame) -> DataFrame:
     """Turn spans with their file's ``content`` into ranges that carry their own."""
+    others = [name for name in spans.columns if name not in ("ranges", "content")]
+    return spans.select(*others, F.inline(_ranges_with_content()))
+
 
+@built_once
+def _ranges_with_content() -> Column:
     def pieces_of(payload: Column) -> Column:
         return F.transform(
             "ranges",
@@ -228,8 +234,7 @@ def _slice(spans: DataFrame) -> DataFrame:
             ),
         )
 
-    others = [name for name in spans.columns if name not in ("ranges", "content")]
-    return spans.select(*others, F.inline(over_payload("content", pieces_of)))
+    return over_payload("content", pieces_of)
 
 
 def _loads(spans: DataFrame) -> DataFrame:
@@ -239,6 +244,7 @@ def _loads(spans: DataFrame) -> DataFrame:
     return spans.groupBy("url").agg(load.alias("load"), F.count("*").alias("spans"))
 
 
+@built_once
 def _span_bytes() -> Column:
     return F.aggregate("ranges.range_bytes", bigint(0), lambda total, size: total + size)
 

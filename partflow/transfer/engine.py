@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partflow.conventions import MARKER
 from partflow.functions.digests import EMPTY_MD5, chunked_etag
 from partflow.functions.names import part_name, with_suffix
+from partflow.functions.reuse import built_once
 from partflow.operators.joins import join_lookup
 from partflow.operators.tasks import task_count
 from partflow.plans.transfers import Job, TransferPlan, source_spans
@@ -120,22 +121,25 @@ def as_pieces(ranges: DataFrame) -> DataFrame:
     Uploads count chunks from 1. A directory's member N is staged as part-N, or if it is cut into
     ranges, as part-N.0 onward.
     """
+    return ranges.withColumns(_piece_columns())
+
+
+@built_once
+def _piece_columns() -> dict[str, Column]:
     is_upload, concat = F.col("direction") == "upload", F.col("concat")
     keeps_names, is_cut = F.col("job") == Job.DOWNLOAD_DIRECTORY, F.col("range_count") > 1
     is_member = keeps_names | (F.col("job") == Job.DOWNLOAD_DIRECTORY_TO_FILE)
     chunk_no = is_upload.cast("int") + F.col("chunks_before") + F.col("range_no")
     as_member = part_name(F.col("files_before")), F.when(is_cut, F.col("range_no"))
     staged_name = F.when(is_member, F.concat_ws(".", *as_member)).otherwise(part_name(chunk_no))
-    return ranges.withColumns(
-        {
-            "chunk_no": chunk_no,
-            "name": F.when(keeps_names, F.col("name")).when(~concat, part_name(chunk_no)),
-            "staged_name": F.when(concat | (keeps_names & is_cut), staged_name),
-            "resumable": concat & ~is_upload,
-            "dst_offset": F.when(concat, F.col("bytes_before")).otherwise(0) + F.col("range_start"),
-            "file_bytes": F.when(concat, F.col("source_bytes")).otherwise(F.col("size_bytes")),
-        }
-    )
+    return {
+        "chunk_no": chunk_no,
+        "name": F.when(keeps_names, F.col("name")).when(~concat, part_name(chunk_no)),
+        "staged_name": F.when(concat | (keeps_names & is_cut), staged_name),
+        "resumable": concat & ~is_upload,
+        "dst_offset": F.when(concat, F.col("bytes_before")).otherwise(0) + F.col("range_start"),
+        "file_bytes": F.when(concat, F.col("source_bytes")).otherwise(F.col("size_bytes")),
+    }
 
 
 def etags_of(receipts: DataFrame) -> DataFrame:
