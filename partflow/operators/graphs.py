@@ -1,6 +1,6 @@
 """Chains and connected groups of any length, in a logarithmic number of shuffles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,8 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partflow.operators.joins import join_lookup
+from partflow.operators.joins import join_lookup, total_bytes
 from partflow.operators.materialize import materialize, materialize_and_measure
+from partflow.settings import GRAPH_BYTES
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -20,7 +23,7 @@ def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     makes a node point to its parent's parent, which halves all remaining paths.
     """
     paths = nodes.select("node", "parent", F.col("node").alias("root"), *weights)
-    paths = paths.mapInArrow(partial(_follow_within_batches, weights=weights), paths.schema)
+    paths = _shorten(paths, partial(_follow_within_batches, weights=weights))
     while True:
         paths, measured = materialize_and_measure(paths, unfinished=F.count("parent"))
         if not measured["unfinished"]:
@@ -46,11 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
+    spark = edges.sparkSession
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        links = materialize(links.distinct().mapInArrow(_connect_within_batches, links.schema))
+        links = _shorten(links.distinct(), _connect_within_batches)
+        links, measured = materialize_and_measure(links, size=total_bytes(links))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "smallest")
-        links = _small_star(materialize(_large_star(links)))
+        # Links that are spread thinly seldom meet their neighbours in a task.
+        tasks = min(most_tasks, measured["size"] // GRAPH_BYTES.of(spark) + 1)
+        links = _small_star(materialize(_large_star(links))).repartition(tasks, "node", "parent")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -80,9 +88,23 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("parents > 0 AND links > 1").isEmpty()
 
 
-def _follow_within_batches(
-    batches: Iterator[pa.RecordBatch], weights: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
+def _shorten(links: DataFrame, within_batches: Callable[[_Batches], _Batches]) -> DataFrame:
+    """The more links a task sees at once, the fewer passes over the whole graph remain."""
+    size = GRAPH_BYTES.of(links.sparkSession)
+    return links.mapInArrow(lambda batches: within_batches(_gathered(batches, size)), links.schema)
+
+
+def _gathered(batches: _Batches, size: int) -> _Batches:
+    """Join consecutive batches until they hold ``size`` bytes."""
+    for first in batches:
+        held, room = [first], size - first.nbytes
+        while room > 0 and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            room -= batch.nbytes
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _follow_within_batches(batches: _Batches, weights: Sequence[str]) -> _Batches:
     """Shorten paths as far as one batch can see, before anything is shuffled."""
     for batch in batches:
         paths = dict(zip(batch.schema.names, batch.columns))
@@ -94,7 +116,7 @@ def _follow_within_batches(
         yield pa.RecordBatch.from_pydict(paths)
 
 
-def _connect_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect_within_batches(batches: _Batches) -> _Batches:
     """Replace the links of one batch by stars that connect the same nodes."""
     for batch in batches:
         ids = pa.concat_arrays(batch.columns).unique().sort()

@@ -29,6 +29,8 @@ TASK_BYTES = Setting("spark.partflow.taskBytes", 256 * MIB)
 TASK_FILES = Setting("spark.partflow.taskFiles", 10_000)
 # How many rows of a stored table share a range, which is the least that a lookup reads.
 RANGE_ROWS = Setting("spark.partflow.rangeRows", 1_000_000)
+# How much of a graph's links a task holds at once, to shorten them between shuffles.
+GRAPH_BYTES = Setting("spark.partflow.graphBytes", 16 * MIB)
 
 
 @contextmanager

@@ -2,7 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from partflow.settings import BROADCAST_BYTES, RANGE_ROWS, TASK_BYTES, TASK_FILES, TASK_ROWS
+from partflow.settings import (
+    BROADCAST_BYTES,
+    GRAPH_BYTES,
+    RANGE_ROWS,
+    TASK_BYTES,
+    TASK_FILES,
+    TASK_ROWS,
+)
 
 
 def with_settings(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
@@ -23,5 +30,6 @@ def as_if_large(spark: SparkSession) -> SparkSession:
         TASK_BYTES.key: 50_000,
         TASK_FILES.key: 50,
         RANGE_ROWS.key: 40,
+        GRAPH_BYTES.key: 1,
     }
     return with_settings(spark, settings)

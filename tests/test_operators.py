@@ -11,7 +11,7 @@ from partflow.operators.hashing import ordered_md5
 from partflow.operators.joins import join_lookup, with_group_totals
 from partflow.operators.materialize import is_small, materialize, materialize_and_measure
 from partflow.operators.running import with_preceding
-from partflow.settings import BROADCAST_BYTES, TASK_ROWS
+from partflow.settings import BROADCAST_BYTES, GRAPH_BYTES, TASK_ROWS
 from tests.building import frame, md5, noise
 from tests.sessions import with_settings
 
@@ -100,11 +100,19 @@ def test_measuring_no_rows_gives_zeros(spark):
     assert (rows.count(), measured) == (0, {"most": 0})
 
 
-def test_chains_are_followed_to_their_roots(tiny_batches):
+@pytest.fixture(params=[1, 200, GRAPH_BYTES.default])
+def graph_spark(request, tiny_batches):
+    """Tasks hold one tiny batch of links at once, a few of them, or all."""
+    tiny_batches.conf.set(GRAPH_BYTES.key, request.param)
+    yield tiny_batches
+    tiny_batches.conf.unset(GRAPH_BYTES.key)
+
+
+def test_chains_are_followed_to_their_roots(graph_spark):
     order = random.Random(2).sample(range(40), 40)
     parents = dict(zip(order, [None, *order])) | {n: order[5] for n in range(40, 50)} | {50: None}
     links = [(node, parent, 1) for node, parent in parents.items()]
-    nodes = frame(tiny_batches, "node INT, parent INT, hops BIGINT", links)
+    nodes = frame(graph_spark, "node INT, parent INT, hops BIGINT", links)
 
     def climb(node):
         return [node] if parents[node] is None else [node, *climb(parents[node])]
@@ -113,11 +121,11 @@ def test_chains_are_followed_to_their_roots(tiny_batches):
     assert sorted(follow_to_roots(nodes.orderBy("node"), ["hops"]).collect()) == expected
 
 
-def test_connected_components(tiny_batches):
+def test_connected_components(graph_spark):
     path = random.Random(3).sample(range(30), 30)
     edges = [*zip(path, path[1:]), (40, 41), (41, 42), (42, 40), (41, 40), (50, 50)]
     edges += [(69, spoke) for spoke in range(60, 69)]
-    found = dict(connected_components(frame(tiny_batches, "a INT, b INT", edges)).collect())
+    found = dict(connected_components(frame(graph_spark, "a INT, b INT", edges)).collect())
     groups = range(30), range(40, 43), range(60, 70)
     assert found == {node: group[0] for group in groups for node in group[1:]}
 
