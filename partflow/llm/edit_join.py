@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from partflow.llm.edit_distance import banded_edit_distance, common_length
 from partflow.operators.joins import join_lookup, join_salted
 from partflow.operators.materialize import materialize, materialize_and_measure
-from partflow.settings import TASK_ROWS, using_defaults
+from partflow.settings import FREE_SHUFFLES, TASK_ROWS, using_defaults
 
 _PIECES_PER_SEGMENT = 4
-# The shuffled keys are larger than the texts. Without this they stay until a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class _Probe(NamedTuple):
@@ -59,7 +57,8 @@ def join_within_edits(lines: DataFrame, max_edits: int) -> DataFrame:
     """
     probes = _probes(max_edits)
     lines = lines.select("line", "place", F.length("line").alias("length"))
-    with using_defaults(lines.sparkSession, _FREE_SHUFFLES):
+    # The shuffled keys are larger than the texts.
+    with using_defaults(lines.sparkSession, FREE_SHUFFLES):
         suspects = _suspects(lines, probes)
     suspects = _split_crowded_keys(suspects, probes)
 

@@ -1,7 +1,7 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
-The model predicts a token's symbol from its context. Tokens that share a symbol divide its
-probability by their smoothed counts, so every token, also an unknown one, has a probability.
+The model predicts each token of the training vocabulary itself, from the tokens before it. All
+unknown tokens count as one more, so they have a probability too.
 """
 
 import copy
@@ -12,21 +12,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partflow.llm.corpus import use_small_batches, whole_text
 from partflow.llm.maximum_entropy import Architecture, MaxentModel
-from partflow.llm.vocabulary import SMOOTHING, Symbols, Vocabulary, count_vocabulary
-from partflow.llm.words import bounds_of, sums_within
+from partflow.llm.vocabulary import (
+    SMOOTHING,
+    Frequencies,
+    Vocabulary,
+    count_vocabulary,
+    rank_tokens,
+    read_ranks,
+)
+from partflow.llm.words import sums_within
 from partflow.operators.materialize import materialize
+from partflow.settings import FREE_SHUFFLES, using_defaults
 
 _BLOCKS = 256
 # Every task sends a whole model, so tasks are long, but not so long that losing one costs much.
 _MOST_SHARES_PER_TASK = 25
 _UPDATE = "block INT, visits BINARY, change BINARY"
-_SCORED = """doc_id LONG, n_tokens LONG, n_common LONG, log_counts DOUBLE, context_gain DOUBLE,
-    rare ARRAY<STRING>"""
+_SCORED = "doc_id LONG, n_tokens LONG, n_known LONG, log_counts DOUBLE, score DOUBLE"
 
 
 class LanguageModel(NamedTuple):
@@ -48,23 +56,30 @@ def fit_language_model(
 
     The rows are divided among up to ``max_steps`` steps. In each, tasks with about ``task_tokens``
     or more follow their own gradients from the same weights, and a shuffle averages the changes.
-    ``max_common`` bounds the counts that tasks hold; the others stay in a table.
+    ``max_common`` bounds the words that tasks hold; the others are joined, to the same effect.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", whole_text())
-    vocabulary = count_vocabulary(texts.select("text"), architecture.width**2, max_common)
-    maxent = MaxentModel(architecture, vocabulary.symbols.masses)
+    texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), whole_text())
+    with using_defaults(docs.sparkSession, FREE_SHUFFLES):
+        vocabulary = count_vocabulary(texts.select("text"), max_common)
+        ranked = materialize(rank_tokens(texts, vocabulary))
+    frequencies = vocabulary.frequencies
+    maxent = MaxentModel(architecture, frequencies.counts + SMOOTHING, frequencies.types)
 
     shares = max(1, vocabulary.tokens // task_tokens)
     steps = min(max_steps, math.isqrt(shares))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shares // steps, cores), shares // (steps * _MOST_SHARES_PER_TASK))
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
-        train = partial(_train, symbols=vocabulary.symbols, start=maxent)
+        share = ranked.where(F.pmod("doc_id", F.lit(steps)) == step).drop("doc_id")
+        start = docs.sparkSession.sparkContext.broadcast(maxent)
+        train = partial(_train, unknown=frequencies.unknown, shared=start)
         updates = share.coalesce(tasks).mapInArrow(train, _UPDATE)
         updates = updates.repartition(min(tasks, _BLOCKS), "block")
-        for block, visits, change in _unpack(updates.mapInArrow(_average, _UPDATE).toArrow()):
+        with using_defaults(docs.sparkSession, FREE_SHUFFLES):
+            averages = updates.mapInArrow(_average, _UPDATE).toArrow()
+        start.destroy()
+        for block, visits, change in _unpack(averages):
             maxent.visits[block::_BLOCKS] += visits
             maxent.weights[block::_BLOCKS] += change
     return LanguageModel(vocabulary, maxent)
@@ -76,41 +91,31 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns ``doc_id``, ``n_tokens`` with the end, ``n_known`` (those seen in training),
     ``train_tokens``, and two log10 probabilities of the text: ``base_score`` from the smoothed
     counts alone, and the model's ``score``.
-
-    Only rare tokens are looked up by a join. One that is frequent in ``docs`` all the same is
-    split by Spark's adaptive skew join.
     """
     use_small_batches(docs.sparkSession)
     vocabulary = model.vocabulary
-    score = partial(_score, symbols=vocabulary.symbols, maxent=model.maxent)
+    score = partial(_score, frequencies=vocabulary.frequencies, maxent=model.maxent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-    scored = texts.mapInArrow(score, _SCORED).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(scored)
-
-    uses = scored.select("row", F.explode("rare").alias("word"))
-    above_unknown = F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("above_unknown")
-    known = uses.join(vocabulary.rare, "word").groupBy("row")
-    known = known.agg(F.count("*").alias("n_rare"), above_unknown)
+    scored = rank_tokens(texts, vocabulary).mapInArrow(score, _SCORED)
     log_total = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.types + 1))
-    base = F.col("log_counts") + F.zeroifnull("above_unknown") - F.col("n_tokens") * log_total
-    return scored.join(known, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("context_gain") + F.col("n_tokens") * log_total).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
     )
 
 
 def _train(
-    batches: Iterator[pa.RecordBatch], symbols: Symbols, start: MaxentModel
+    batches: Iterator[pa.RecordBatch], unknown: int, shared: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one task's texts, and return how it changed, in blocks."""
+    start = shared.value
     model = copy.deepcopy(start)
     for batch in batches:
-        for _, tokens in symbols.read(batch["text"]):
-            model.learn(tokens.symbols, tokens.words.bounds)
+        model.learn(*read_ranks(batch, unknown))
     for block in range(_BLOCKS):
         rows = slice(block, None, _BLOCKS)
         if (visits := model.visits[rows] - start.visits[rows]).any():
@@ -146,23 +151,17 @@ def _unpack(updates: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarra
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], symbols: Symbols, maxent: MaxentModel
+    batches: Iterator[pa.RecordBatch], frequencies: Frequencies, maxent: MaxentModel
 ) -> Iterator[pa.RecordBatch]:
-    """Sum what a task can know of each text. Rare tokens count as unknown here, and are listed."""
-    log_counts = np.log10(np.append(symbols.counts, 0) + SMOOTHING)
-    log_masses = np.log10(symbols.masses)
     for batch in batches:
-        for rows, (words, ranks, own_symbols) in symbols.read(batch["text"]):
-            gains = maxent.log10_probabilities(own_symbols, words.bounds) - log_masses[own_symbols]
-            rare_bounds = bounds_of(ranks < 0)[words.bounds]
-            rare = words.values.filter(ranks < 0).cast(pa.string())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_tokens": words.counts,
-                    "n_common": words.counts - np.diff(rare_bounds),
-                    "log_counts": sums_within(log_counts[ranks], words.bounds),
-                    "context_gain": sums_within(gains, words.bounds),
-                    "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), rare),
-                }
-            )
+        ranks, bounds = read_ranks(batch, frequencies.unknown)
+        counts = frequencies.of(ranks)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "n_known": sums_within(counts > 0, bounds).astype(np.int64),
+                "log_counts": sums_within(np.log10(counts + SMOOTHING), bounds),
+                "score": sums_within(maxent.log10_probabilities(ranks, bounds), bounds),
+            }
+        )

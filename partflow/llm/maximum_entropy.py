@@ -1,9 +1,9 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-A symbol is predicted in two choices, its class and then its place in the class (Goodman, "Classes
-for Fast Maximum Entropy Training", 2001). For each choice, every feature of the context hashes to
-one row of a shared weight table (Mikolov et al., "Strategies for Training Large Scale Neural
-Network Language Models", 2011). A batch thus touches only a few rows per token.
+A word is predicted in a few choices, of ever smaller classes and then of the word itself (Goodman,
+"Classes for Fast Maximum Entropy Training", 2001). For each choice, every feature of the context
+hashes to one row of a shared weight table (Mikolov et al., "Strategies for Training Large Scale
+Neural Network Language Models", 2011). A batch thus touches only a few rows per token.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from partflow.llm.word_classes import WordClasses
 from partflow.llm.words import mix
 
 _BATCH_TOKENS = 2048
@@ -19,42 +20,53 @@ _PRIOR_VISITS = 16
 
 
 class Architecture(NamedTuple):
-    """There are ``width`` classes of ``width`` symbols, which must be an even number.
+    """A class has ``width`` members, words or smaller classes, which must be an even number.
 
-    Each template lists how far back its symbols stand: the default is a bigram, a trigram and a
+    Each template lists how far back its words stand: the default is a bigram, a trigram and a
     skip feature.
     """
 
     width: int = 32
-    hash_bits: int = 17
+    hash_bits: int = 19
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     learning_rate: float = 0.6
 
 
 class MaxentModel:
-    """Weights on top of the ``priors`` of the symbols; while they are zero, it predicts those."""
+    """Weights on top of the words' prior masses; while they are zero, it predicts those.
 
-    def __init__(self, architecture: Architecture, priors: np.ndarray) -> None:
+    Words are named by their ranks. See :class:`WordClasses` for ``masses`` and ``repeats``.
+    """
+
+    def __init__(self, architecture: Architecture, masses: np.ndarray, repeats: np.ndarray) -> None:
         self.architecture = architecture
         self.weights = np.zeros((2**architecture.hash_bits, architecture.width), np.float32)
         self.visits = np.zeros(len(self.weights))
-        self._columns = np.tile(np.arange(architecture.width // 2), 2 * _BATCH_TOKENS)
-        by_class = priors.reshape(architecture.width, architecture.width)
-        classes = by_class.sum(axis=1)
-        choices = np.vstack([classes / classes.sum(), by_class / classes[:, None]])
-        self._prior_logits = np.log(choices).astype(np.float32)
-
-    def log10_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Of each symbol, given those before it in its sequence. ``bounds`` part the sequences."""
-        result = np.empty(len(symbols))
-        for tokens, _, odds, chosen in self._batches(symbols, bounds, np.arange(len(symbols))):
-            result[tokens] = np.log10(odds.ravel()[chosen]).reshape(2, -1).sum(axis=0)
+        self._classes = WordClasses(architecture.width, masses, repeats)
+
+    def __getstate__(self) -> tuple:
+        """Only the rows in use travel to tasks, and in half precision, as their changes do."""
+        used = self.visits > 0
+        rows = self.visits[used].astype(np.float32), self.weights.astype(np.float16)[used]
+        return self.architecture, self._classes, used, *rows
+
+    def __setstate__(self, state: tuple) -> None:
+        self.architecture, self._classes, used, visits, weights = state
+        self.weights = np.zeros((len(used), self.architecture.width), np.float32)
+        self.visits = np.zeros(len(used))
+        self.visits[used], self.weights[used] = visits, weights
+
+    def log10_probabilities(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Of each word, given those before it in its sequence. ``bounds`` part the sequences."""
+        result = np.zeros(len(ranks))
+        for tokens, _, odds, chosen in self._batches(ranks, bounds, np.arange(len(ranks))):
+            np.add.at(result, tokens, np.log10(odds.ravel()[chosen], dtype=np.float64))
         return result
 
-    def learn(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+    def learn(self, ranks: np.ndarray, bounds: np.ndarray) -> None:
         """One pass of gradient ascent in shuffled batches. A row's steps shrink with its use."""
-        order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        for _, rows, odds, chosen in self._batches(symbols, bounds, order):
+        order = np.random.default_rng(len(ranks)).permutation(len(ranks))
+        for _, rows, odds, chosen in self._batches(ranks, bounds, order):
             odds.ravel()[chosen] -= 1
             before = self.visits[rows]
             np.add.at(self.visits, rows.ravel(), 1.0)
@@ -67,35 +79,33 @@ class MaxentModel:
     def _add_to_rows(self, rows: np.ndarray, steps: np.ndarray) -> None:
         """Rows may repeat, so NumPy goes cell by cell. Complex cells are only half as many."""
         pairs = self.weights.view(np.complex64)
-        cells = np.repeat(rows * pairs.shape[1], pairs.shape[1])
-        cells += self._columns[: len(cells)]
-        np.add.at(pairs.ravel(), cells, steps.view(np.complex64).ravel())
+        cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+        np.add.at(pairs.ravel(), cells.ravel(), steps.view(np.complex64).ravel())
 
     def _batches(
-        self, symbols: np.ndarray, bounds: np.ndarray, order: np.ndarray
+        self, ranks: np.ndarray, bounds: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some tokens, and for their choices the weight rows, the softmax and the right cells."""
-        width = self.architecture.width
-        contexts = self._contexts(symbols, bounds)
+        """For some tokens' choices: the token, the weight rows, the softmax and the right cell."""
+        contexts = self._contexts(ranks, bounds)
         for start in range(0, len(order), _BATCH_TOKENS):
-            tokens = order[start : start + _BATCH_TOKENS]
-            classes, members = np.divmod(symbols[tokens], width)
-            questions = np.concatenate([np.zeros_like(classes), classes + 1])
-            rows = (np.tile(contexts.take(tokens, axis=1), 2) + questions) & (len(self.weights) - 1)
-            odds = self._prior_logits.take(questions, axis=0)
+            batch = order[start : start + _BATCH_TOKENS]
+            words, classes, members, odds = self._classes.choices(ranks[batch])
+            tokens = batch[words]
+            hashes = mix(classes, contexts.take(tokens, axis=1))
+            rows = hashes.view(np.int64) & (len(self.weights) - 1)
             for own_rows in rows:
                 odds += self.weights.take(own_rows, axis=0)
             np.exp(odds.clip(-60, 60, out=odds), out=odds)
             odds /= np.einsum("ij->i", odds)[:, None]
-            chosen = np.arange(len(questions)) * width + np.concatenate([classes, members])
+            chosen = np.arange(len(members)) * self.architecture.width + members
             yield tokens, rows, odds, chosen
 
-    def _contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _contexts(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One hash per template and token."""
-        places = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
+        places = np.arange(len(ranks)) - np.repeat(bounds[:-1], np.diff(bounds))
         contexts = []
         for hashes, template in enumerate(self.architecture.templates):
             for back in template:
-                hashes = mix(np.where(places >= back, np.roll(symbols, back), _START), hashes)
-            contexts.append((hashes >> np.uint64(32)).astype(np.uint32))
+                hashes = mix(np.where(places >= back, np.roll(ranks, back), _START), hashes)
+            contexts.append(hashes)
         return np.array(contexts)

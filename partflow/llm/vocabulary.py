@@ -1,8 +1,7 @@
 """The token counts of a whole corpus, and the bounded part of them that every task gets.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. For the
-language model, each of the most frequent tokens is a symbol of its own, and the others share
-symbols by their shape: their first two bytes and their last.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Every
+token of the corpus has a rank of its own, and all unknown ones share the rank after the last.
 """
 
 from collections.abc import Iterator
@@ -15,88 +14,140 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partflow.llm.words import NOT_SPACE, Words, bytes_and_offsets, mix, split_words, text_slices
+from partflow.llm.words import (
+    NOT_SPACE,
+    Words,
+    bounds_of,
+    bytes_and_offsets,
+    ranges_of,
+    split_words,
+    text_slices,
+)
 from partflow.operators.materialize import materialize
+from partflow.operators.running import with_preceding
 
 # What is added to every count.
 SMOOTHING = 0.5
 
 _LONGEST_COMMON_BYTES = 64
-_UNUSED_SYMBOL_MASS = 1e-9
+_DIGIT_BITS = 7
+_FIRST_DIGIT = 2**_DIGIT_BITS
+_SPLIT = "doc_id LONG, ranks BINARY, rare ARRAY<STRING>"
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts, their places among the common ones or -1, and their symbols."""
+class Frequencies(NamedTuple):
+    """The different ``counts``, falling to the unknown token's 0, and how many ``types`` have each.
 
-    words: Words
-    ranks: np.ndarray
-    symbols: np.ndarray
+    A corpus of n tokens has at most about the square root of 2n different counts.
+    """
 
-
-class Symbols(NamedTuple):
-    """The ``common`` tokens by falling count, and the smoothed count of each symbol's tokens."""
-
-    common: pa.LargeStringArray
     counts: np.ndarray
-    masses: np.ndarray
+    types: np.ndarray
+
+    @property
+    def unknown(self) -> int:
+        """The rank of the tokens that were never counted."""
+        return int(self.types.sum()) - 1
 
-    def read(self, texts: pa.Array) -> Iterator[tuple[slice, Tokens]]:
-        """The tokens of a batch of texts, for some rows at a time."""
-        shapes = _shape_count(len(self.masses))
-        own = len(self.masses) - shapes
-        for rows, some in text_slices(texts):
-            words = _tokenize(some)
-            ranks = pc.index_in(words.values, self.common).fill_null(-1).to_numpy()
-            shared = own + _shapes(words.values, shapes)
-            yield rows, Tokens(words, ranks, np.where((ranks >= 0) & (ranks < own), ranks, shared))
+    def of(self, ranks: np.ndarray) -> np.ndarray:
+        """The counts of the tokens of these ranks."""
+        return self.counts[np.searchsorted(np.cumsum(self.types), ranks, "right")]
 
 
 class Vocabulary(NamedTuple):
-    """The numbers of tokens and of different ones, the ``symbols``, and the ``rare`` rest."""
+    """The numbers of tokens and of different ones, and the ``rank`` of each ``word``."""
 
     tokens: int
     types: int
-    symbols: Symbols
+    frequencies: Frequencies
+    common: pa.Table
     rare: DataFrame
 
 
-def count_vocabulary(texts: DataFrame, symbol_count: int, max_common: int) -> Vocabulary:
-    """Count every token of ``texts`` exactly. At most ``max_common`` short ones are collected."""
-    shapes = _shape_count(symbol_count)
-    counts = texts.mapInArrow(partial(_count, shapes=shapes), "word STRING, shape LONG, count LONG")
-    counts = materialize(counts.groupBy("word", "shape").agg(F.sum("count").alias("count")))
-
-    # Tokens are graded by the logarithm of their count, so that this summary has a bounded size.
-    short = F.octet_length("word") <= _LONGEST_COMMON_BYTES
-    counts = counts.withColumn("grade", F.when(short, F.floor(8 * F.log2("count"))).otherwise(-1))
-    summary = counts.groupBy("grade", "shape").agg(F.count("*"), F.sum("count")).toArrow()
-    grades, shape_of, types, tokens = (column.to_numpy() for column in summary.columns)
-    from_grade_up = np.cumsum(np.bincount(grades + 1, types)[:0:-1])
-    is_common = F.col("grade") >= int((from_grade_up > max_common).sum())
-    common = counts.where(is_common).select("word", "shape", "count").toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-
-    # Each shape also stands for one unknown token.
-    own = common[: symbol_count - shapes]
-    own_masses = own["count"].to_numpy() + SMOOTHING
-    shared = SMOOTHING + np.bincount(shape_of, tokens + SMOOTHING * types, shapes)
-    shared -= np.bincount(own["shape"].to_numpy(), own_masses, shapes)
-    unused = np.full(symbol_count - shapes - len(own), _UNUSED_SYMBOL_MASS)
-    symbols = Symbols(
-        common["word"].cast(pa.large_string()).combine_chunks(),
-        common["count"].to_numpy(),
-        np.concatenate([own_masses, unused, shared]),
-    )
-    rare = counts.where(~is_common).select("word", "count")
-    return Vocabulary(int(tokens.sum()), int(types.sum()), symbols, rare)
-
-
-def _count(batches: Iterator[pa.RecordBatch], shapes: int) -> Iterator[pa.RecordBatch]:
+def count_vocabulary(texts: DataFrame, max_common: int) -> Vocabulary:
+    """Count and rank every token of ``texts``. At most ``max_common`` short ones are collected."""
+    counts = texts.mapInArrow(_count, "word STRING, count LONG")
+    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    summary = counts.groupBy("count").agg(F.count("*").alias("types")).toArrow()
+    each, types = (column.to_numpy() for column in summary.sort_by([("count", "descending")]))
+    frequencies = Frequencies(np.append(each, 0), np.append(types, 1))
+
+    words = counts.select("word", (-F.col("count")).alias("rarity"))
+    words = with_preceding(words, [], ["rarity", "word"], sums={"rank": F.lit(1)})
+    words = materialize(words.select("word", "rank"))
+    is_common = (F.col("rank") < max_common) & (F.octet_length("word") <= _LONGEST_COMMON_BYTES)
+    common, rare = words.where(is_common).toArrow(), words.where(~is_common)
+    return Vocabulary(int(each @ types), int(types.sum()), frequencies, common, rare)
+
+
+def rank_tokens(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each ``doc_id`` and ``text``, the id and its tokens in a form for :func:`read_ranks`.
+
+    Only rare tokens are looked up by a join. One that is frequent in ``texts`` all the same is
+    split by Spark's adaptive skew join.
+    """
+    split = texts.mapInArrow(partial(_split, common=vocabulary.common), _SPLIT)
+    split = materialize(split.withColumn("row", F.monotonically_increasing_id()))
+    uses = split.select("row", F.posexplode("rare").alias("number", "word"))
+    found = uses.join(vocabulary.rare, "word").repartition("row").groupBy("row")
+    found = found.agg(F.collect_list(F.struct("number", "rank")).alias("found"))
+    return split.join(found, "row", "left").select("doc_id", "ranks", "found")
+
+
+def read_ranks(batch: pa.RecordBatch, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all tokens in a batch from :func:`rank_tokens`, and the bounds of its texts."""
+    ranks, bounds = _unpack(batch["ranks"])
+    rare = np.flatnonzero(ranks < 0)
+    ranks[rare] = unknown
+    numbers, found = (column.to_numpy() for column in batch["found"].flatten().flatten())
+    sizes = batch["found"].value_lengths().fill_null(0).to_numpy()
+    ranks[rare[np.repeat(np.searchsorted(rare, bounds[:-1]), sizes) + numbers]] = found
+    return ranks, bounds
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_slices(batch["text"]):
             words, counts = _tokenize(texts).values.value_counts().flatten()
-            columns = [words.cast(pa.string()), _shapes(words, shapes), counts]
-            yield pa.record_batch(columns, ["word", "shape", "count"])
+            yield pa.record_batch([words.cast(pa.string()), counts], ["word", "count"])
+
+
+def _split(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Rank the common tokens of each text. The rare ones get -1, and are listed."""
+    known = common["word"].cast(pa.large_string()).combine_chunks()
+    known_ranks = np.append(common["rank"].to_numpy(), -1)
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            words = _tokenize(texts)
+            ranks = known_ranks[pc.index_in(words.values, known).fill_null(-1).to_numpy()]
+            rare_bounds = bounds_of(ranks < 0)[words.bounds].astype(np.int32)
+            rare = words.values.filter(ranks < 0).cast(pa.string())
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows],
+                    "ranks": _pack(ranks, words.bounds),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, rare),
+                }
+            )
+
+
+def _pack(ranks: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each text's ranks in as few bytes as they need. The top bit marks a rank's first byte."""
+    sizes = np.maximum(1, -(-np.frexp(ranks + 1)[1] // _DIGIT_BITS))
+    shifts = _DIGIT_BITS * ranges_of(np.zeros_like(ranks), sizes)
+    digits = (np.repeat(ranks + 1, sizes) >> shifts).astype(np.uint8) & (_FIRST_DIGIT - 1)
+    offsets = bounds_of(sizes)
+    digits[offsets[:-1]] |= _FIRST_DIGIT
+    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(digits)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    digits, offsets = bytes_and_offsets(packed.cast(pa.large_binary()))
+    starts = np.flatnonzero(digits >= _FIRST_DIGIT)
+    shifts = _DIGIT_BITS * ranges_of(np.zeros_like(starts), np.diff(starts, append=len(digits)))
+    parts = (digits & (_FIRST_DIGIT - 1)).astype(np.int64) << shifts
+    return np.add.reduceat(parts, starts) - 1, np.searchsorted(starts, offsets)
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -107,15 +158,3 @@ def _tokenize(texts: pa.Array) -> Words:
     buffers = pa.py_buffer(offsets), pa.py_buffer(letters)
     values = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
     return Words(values, words.bounds + np.arange(len(words.bounds)))
-
-
-def _shape_count(symbol_count: int) -> int:
-    return max(1, symbol_count * 3 // 8)
-
-
-def _shapes(words: pa.LargeStringArray, shapes: int) -> np.ndarray:
-    letters, offsets = bytes_and_offsets(words)
-    letters, first, last = np.append(letters, np.uint8(0)), offsets[:-1], offsets[1:] - 1
-    outline = letters[first].astype(np.int32) << 8 | letters[np.minimum(first + 1, last)]
-    outline = (outline << 8 | letters[last]) * (first <= last)
-    return (mix(outline) % np.uint64(shapes)).astype(np.int64)

@@ -24,6 +24,8 @@ class Setting(NamedTuple):
 BROADCAST_BYTES = Setting("spark.partflow.broadcastBytes", 32 * MIB)
 # A key with more rows than this is hot, and is split over several tasks.
 TASK_ROWS = Setting("spark.partflow.taskRows", 50_000)
+# Without this, the shuffle files of a finished query stay until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # How much payload, and how many files, one task that touches files should get.
 TASK_BYTES = Setting("spark.partflow.taskBytes", 256 * MIB)
 TASK_FILES = Setting("spark.partflow.taskFiles", 10_000)

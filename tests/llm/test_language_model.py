@@ -3,10 +3,11 @@
 import math
 import zlib
 
+import numpy as np
 import pytest
 
 from partflow.llm.language_model import fit_language_model, score_texts
-from partflow.llm.maximum_entropy import Architecture
+from partflow.llm.maximum_entropy import Architecture, MaxentModel
 from partflow.llm.queries import score_with_language_model
 from partflow.llm.sql import UNIGRAM_SCORES_SQL
 from tests.comparing import assert_same_rows, run_sql
@@ -44,8 +45,30 @@ def test_averaged_updates_learn_order_and_skips(spark):
     assert model.maxent.visits.sum() == 2 * 3 * model.vocabulary.tokens
 
 
+@pytest.mark.parametrize("max_common", [0, 10_000])
+def test_rare_words_that_look_alike_are_told_apart(spark, max_common):
+    frequent = [" ".join(f"w{n}" for n in range(1500))] * 40
+    texts = [*frequent, *["raax teax", "rabx tebx"] * 30]
+    model = fit_language_model(documents(spark, enumerate(texts)), max_common=max_common)
+    trials = documents(spark, enumerate(["raax teax", "raax tebx", "rabx teax"]))
+    right, *mixed = sorted(score_texts(trials, model).collect())
+    assert all(row.base_score == pytest.approx(right.base_score) for row in mixed)
+    assert all(right.score > row.score + 0.5 for row in mixed)
+
+
+def test_the_classes_cover_a_vocabulary_of_any_size():
+    masses, repeats = np.array([900.5, 40.5, 2.5, 1.5, 0.5]), np.array([1, 7, 301, 5003, 1])
+    model = MaxentModel(SMALL, masses, repeats)
+    words, alone = np.arange(repeats.sum()), np.arange(repeats.sum() + 1)
+    priors = np.repeat(masses, repeats) / (masses @ repeats)
+    assert 10 ** model.log10_probabilities(words, alone) == pytest.approx(priors, rel=1e-4)
+    model.learn(np.full(len(words), 5000), alone)
+    learned = 10 ** model.log10_probabilities(words, alone)
+    assert learned.sum() == pytest.approx(1, rel=1e-4) and (learned / priors).argmax() == 5000
+
+
 def test_the_probabilities_of_all_short_texts_add_up(spark):
-    """With a single shape, all unknown words are one token, and longer texts hold what is left."""
+    """All unknown words are one token, and longer texts hold what is left."""
     docs = documents(spark, enumerate(["", "a", "b", "c", "d", "a b"] * 300))
     model = fit_language_model(docs, architecture=Architecture(width=2, hash_bits=10))
     texts = longest = [""]
