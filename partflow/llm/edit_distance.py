@@ -21,18 +21,32 @@ def banded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     """The Levenshtein distance in characters if it is at most ``max_edits``, or else null."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, for the band to fit one word")
+
+    def measure(*middles: Column) -> Column:
+        letters = F.array(*(F.array_remove(F.split(middle, ""), "") for middle in middles))
+        return let(letters, lambda both: _along_band(both[0], both[1], max_edits))
+
+    return F.when(F.abs(F.length(a) - F.length(b)) <= max_edits, _of_middles(a, b, measure))
+
+
+def limited_edit_distance(a: Column, b: Column, max_edits: Column) -> Column:
+    """The same for a limit of any size that differs from row to row, by Spark's own function."""
+    distance = _of_middles(a, b, lambda *both: F.call_function("levenshtein", *both, max_edits))
+    return let(distance, lambda found: F.when(found >= 0, found))
+
+
+def _of_middles(a: Column, b: Column, measure: Callable[[Column, Column], Column]) -> Column:
+    """Measure two strings without the beginning and the end that they share."""
     shorter = F.least(F.length(a), F.length(b))
 
     def after(prefix: Column) -> Column:
         def before(suffix: Column) -> Column:
             middles = (F.substr(s, prefix + 1, F.length(s) - prefix - suffix) for s in (a, b))
-            letters = F.array(*(F.array_remove(F.split(middle, ""), "") for middle in middles))
-            return let(letters, lambda both: _along_band(both[0], both[1], max_edits))
+            return measure(*middles)
 
         return let(common_length(a, b, F.right, shorter - prefix), before)
 
-    distance = let(common_length(a, b, F.left, shorter), after)
-    return F.when(F.abs(F.length(a) - F.length(b)) <= max_edits, distance)
+    return let(common_length(a, b, F.left, shorter), after)
 
 
 def common_length(

@@ -6,25 +6,40 @@ from pyspark.sql import functions as F
 from partflow.llm.corpus import row_key, whole_text
 from partflow.llm.edit_join import join_within_edits
 from partflow.llm.expressions import indices, total
+from partflow.llm.relative_edit_join import join_within_percent
 from partflow.operators.joins import join_lookup
 from partflow.operators.materialize import materialize
 
 _LINE_ID = ["high_bits", "low_bits"]
 
 
-def similar_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def similar_lines(
+    docs: DataFrame, *, max_edits: int = 2, edit_percent: int = 0, min_length: int = 20
+) -> DataFrame:
     """All pairs of different lines of ``min_length`` characters that are within ``max_edits``.
 
+    Where ``edit_percent`` of the longer line's length is more than that, so many edits are allowed.
+
     Returns ``line``, ``other_line``, their ``distance``, and as ``place`` and ``other_place`` the
     ``doc_id`` and ``line_no`` at which each first occurs.
     """
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, or all short lines would be alike")
-    return join_within_edits(_lines(docs).where(F.length("line") >= min_length), max_edits)
+    lines = _lines(docs).where(F.length("line") >= min_length)
+    if not edit_percent:
+        return join_within_edits(lines, max_edits)
+
+    def is_long(length: Column) -> Column:
+        return length.cast("long") * edit_percent >= 100 * (max_edits + 1)
+
+    near_long = lines.where(is_long(F.length("line") + max_edits + 1))
+    long_pairs = join_within_percent(near_long, edit_percent)
+    long_pairs = long_pairs.where(is_long(F.greatest(F.length("line"), F.length("other_line"))))
+    return long_pairs.union(join_within_edits(lines.where(~is_long(F.length("line"))), max_edits))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, max_edits: int = 2, min_length: int = 20
+    docs: DataFrame, *, max_edits: int = 2, edit_percent: int = 0, min_length: int = 20
 ) -> DataFrame:
     """Remove each line that equals an earlier one, or is one of ``similar_lines`` with it.
 
@@ -40,7 +55,9 @@ def remove_repeated_lines(
     copies = occurrences.groupBy(*_LINE_ID).agg(
         F.min("place").alias("first"), F.count("*").alias("copies")
     )
-    pairs = similar_lines(docs, max_edits=max_edits, min_length=min_length)
+    pairs = similar_lines(
+        docs, max_edits=max_edits, edit_percent=edit_percent, min_length=min_length
+    )
     ends = pairs.select(
         F.explode(F.array("line", "other_line")).alias("line"),
         F.least("place", "other_place").alias("first"),

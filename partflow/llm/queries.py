@@ -21,6 +21,8 @@ from partflow.sources.tables import literal_rows
 SEQUENCE_TOKENS = 4096
 GOOD_FROM = 0.5
 TEXT_FOLDS = 5
+# Lines are often whole paragraphs, whose copies differ by words rather than by characters.
+LINE_EDIT_PERCENT = 5
 # The crawl's policy on sites, as verdict, host and path.
 SITE_POLICY = (
     ("allow", "com", "/"),
@@ -106,7 +108,8 @@ def dedup_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that earlier ones have already, or nearly so."""
-    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(docs, edit_percent=LINE_EDIT_PERCENT)
     fields = ("line_no", "first_doc_id", "first_line_no")
     removed = F.transform("removed", lambda line: F.concat_ws(":", *map(line.getField, fields)))
     return cleaned.withColumn("removed", F.array_join(removed, ","))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from partflow.llm.edit_distance import banded_edit_distance
 from partflow.llm.line_dedup import remove_repeated_lines, similar_lines
+from partflow.llm.queries import dedup_lines
 from tests.building import frame
-from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, write_corpus
 
 
 @cache
@@ -56,6 +57,30 @@ def test_every_close_pair_is_found_once(large_spark, max_edits):
     assert sorted((*sorted([r.line, r.other_line]), r.distance) for r in found) == expected
 
 
+@pytest.mark.parametrize("percent", [5, 20])
+def test_the_allowed_edits_grow_with_the_length(large_spark, percent):
+    draw = random.Random(percent)
+    bases = [prose(5), prose(12)[:59], prose(22), "ab" * 35, prose(12, 1) + "日本語" * 9]
+    lines = [edited(base, draw.randint(0, 9), draw) for base in bases for _ in range(16)]
+    found = similar_lines(documents(large_spark, enumerate(lines)), edit_percent=percent).collect()
+    expected = []
+    for a, b in combinations(sorted(set(lines)), 2):
+        allowed = max(2, max(len(a), len(b)) * percent // 100)
+        if abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed:
+            expected.append((a, b, levenshtein(a, b)))
+    assert sorted((*sorted([r.line, r.other_line]), r.distance) for r in found) == expected
+
+
+def test_paragraphs_with_changed_words_are_removed(spark, tmp_path):
+    short, long = prose(40)[:200], prose(400)[:2000]
+    changed_throughout = "".join(long[i : i + 19] + "#" for i in range(0, 2000, 20))
+    near = [f"{short[:90]}word{short[94:]}", changed_throughout]
+    too_far = "#" * 11 + short[11:]
+    data_dir = write_corpus(tmp_path, documents=list(enumerate([short, long, *near, too_far])))
+    cleaned = sorted(dedup_lines(spark, data_dir).collect())
+    assert [row.text for row in cleaned] == [short, long, "", "", too_far]
+
+
 def test_lines_that_repeat_earlier_ones_are_removed(any_spark):
     draw = random.Random(0)
     lines = [*family_of_lines(100, draw), *["", " ", "short", "shirt"] * 5]
