@@ -29,7 +29,7 @@ TEXTS = [
 
 def expected_row(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,6 +46,11 @@ def test_known_forms_are_found_and_prose_adds_nothing(spark, data_root, tmp_path
     assert in_any_order(found) == in_any_order(expected_row(*row) for row in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark):
+    (row,) = find_secrets(documents(spark, [(1, f"😀 Token = '{'ab12' * 8}'")])).collect()
+    assert row.spans == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_random_tokens_are_reported_and_regular_ones_cleared(spark):
     draw = random.Random(0)
     secrets = [
