@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from partflow.llm import relative_edit_join
 from partflow.llm.edit_distance import banded_edit_distance
 from partflow.llm.line_dedup import remove_repeated_lines, similar_lines
 from partflow.llm.queries import dedup_lines
@@ -124,6 +125,43 @@ def test_many_lines_around_one_passage_are_not_all_compared(spark):
     assert dict(similar_lines(docs).groupBy("distance").count().collect()) == {1: 5000, 2: 5000}
 
 
+def test_a_frequent_phrase_does_not_bring_all_its_lines_together(spark, monkeypatch):
+    """The lines are made up for the test. Their opening alone would give a million meetings."""
+    draw, meet, meetings = random.Random(0), relative_edit_join._meetings, []
+
+    def counted(*arguments):
+        rows = meet(*arguments)
+        meetings.append(rows.where("id != other_id").count())
+        return rows
+
+    def words():
+        return " ".join("".join(draw.choices("etnaorislumd", k=4)) for _ in range(120))
+
+    lines = [f"as it says in all of these lines {words()}" for _ in range(1000)]
+    copies = [edited(line, 30, draw) for line in lines[:50]]
+    monkeypatch.setattr(relative_edit_join, "_meetings", counted)
+    found = similar_lines(documents(spark, enumerate(lines + copies)), edit_percent=5).collect()
+    pairs = sorted(sorted([row.place.doc_id, row.other_place.doc_id]) for row in found)
+    assert pairs == [[number, number + 1000] for number in range(50)]
+    assert sum(meetings) < 100_000
+
+
+def test_edits_that_all_pull_one_way_lose_no_pair(spark):
+    """The lines are made up for the test, to move segments and letter counts as far as allowed."""
+    lines = []
+    for length in (100, 264, 517, 808, 1262, 3000):
+        line, edits = prose(length, length)[:length], length // 20
+        lines += [line, "e" * edits + line, line + "t" * edits, line[edits:]]
+        lines += [line.replace("a", "e", edits), line.replace(" ", "n", edits)]
+    expected = documents(spark, enumerate(lines)).selectExpr("text AS a").distinct()
+    expected = expected.crossJoin(expected.toDF("b")).where(
+        "a < b AND levenshtein(a, b, int(greatest(length(a), length(b)) div 20)) >= 0"
+    )
+    found = similar_lines(documents(spark, enumerate(lines)), edit_percent=5).collect()
+    pairs = sorted(tuple(sorted([row.line, row.other_line])) for row in found)
+    assert pairs == sorted(expected.collect()) and len(pairs) >= 24
+
+
 def test_settings_that_make_no_sense_are_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         similar_lines(documents(spark, []), max_edits=3, min_length=3)
