@@ -31,7 +31,8 @@ def follow_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         parents = paths.select(
             F.col("node").alias("parent"), F.struct("parent", "root", *weights).alias("onward")
         )
-        jumped = join_lookup(paths.where("parent IS NOT NULL"), parents, ["parent"]).select(
+        unfinished = paths.where("parent IS NOT NULL")
+        jumped = join_lookup(unfinished, parents, ["parent"], grows=True).select(
             "node",
             "onward.parent",
             "onward.root",
@@ -64,13 +65,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to the smallest neighbour of each of its parents."""
     lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = join_lookup(links, lowest, ["parent"], "left")
+    joined = join_lookup(links, lowest, ["parent"], "left", grows=True)
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other parents, to its smallest parent."""
-    joined = join_lookup(links, _lowest_parents(links), ["node"])
+    joined = join_lookup(links, _lowest_parents(links), ["node"], grows=True)
     other_end = F.coalesce(F.nullif("parent", "lowest"), "node")
     return joined.select(other_end.alias("node"), F.col("lowest").alias("parent"))
 

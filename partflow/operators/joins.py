@@ -15,6 +15,8 @@ from partflow.settings import BROADCAST_BYTES, TASK_ROWS
 _SPLIT_KEYS = 10_000
 # Hot keys are found in a sample that has about this many rows for each task's worth of them.
 _SAMPLES_PER_TASK = 100
+# A lookup is tiny if it takes up no more than one such part of what may be broadcast.
+_TINY_PART = 32
 _BYTES_PER_FIELD = 16
 _LEAST_SCREEN_WORDS = 1024
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, StructType)
@@ -28,6 +30,7 @@ def join_lookup(
     *,
     keys_like: DataFrame | None = None,
     hot_keys: bool = True,
+    grows: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` of any size (inner or left joins).
 
@@ -37,13 +40,17 @@ def join_lookup(
     Hot keys are found in a pass of their own. If ``rows`` are costly to compute, name a cheaper
     table whose keys are about as frequent as ``keys_like``. If no key can be hot, say so with
     ``hot_keys``.
+
+    A lookup that is derived from ``rows`` ``grows`` with them. Sending it through the driver costs
+    about as much as shuffling them, so it is always measured, and broadcast only if it is tiny.
     """
-    if is_small(lookup):
+    if not grows and is_small(lookup):
         return rows.join(lookup, on, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*on).distinct()
     lookup, measured = materialize_and_measure(lookup, size=total_bytes(lookup))
-    if measured["size"] <= BROADCAST_BYTES.of(rows.sparkSession):
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    if measured["size"] <= (limit // _TINY_PART if grows else limit):
         return rows.join(F.broadcast(lookup), on, how)
     if not hot_keys:
         return rows.join(lookup.hint("merge"), on, how)
@@ -107,7 +114,7 @@ def with_group_totals(rows: DataFrame, by: list[str], /, **aggregates: Column) -
         group = Window.partitionBy(*by)
         return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
     totals = rows.groupBy(*by).agg(*(total.alias(name) for name, total in aggregates.items()))
-    return join_lookup(rows, totals, by).select(*rows.columns, *aggregates)
+    return join_lookup(rows, totals, by, grows=True).select(*rows.columns, *aggregates)
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from partflow.operators import graphs
 from partflow.operators.graphs import connected_components, follow_to_roots
 from partflow.operators.hashing import ordered_md5
 from partflow.operators.joins import join_lookup, with_group_totals
@@ -136,3 +137,12 @@ def test_ordered_md5_across_batches_and_tasks(tiny_batches):
     pieces = frame(tiny_batches, "name STRING, n INT, content BINARY", rows[::-1])
     expected = [(key, md5(b"".join(row[2] for row in rows if row[0] == key))) for key in lengths]
     assert sorted(ordered_md5(pieces, "name", ["n"]).collect()) == expected
+
+
+def test_tables_that_grow_with_a_graph_stay_away_from_the_driver(spark, capsys):
+    links = materialize(spark.range(100_000).selectExpr("id + 1 AS node", "id AS parent"))
+    graphs._large_star(links).explain()
+    graphs._small_star(links).explain()
+    rows = spark.range(2_000_000).selectExpr("id % 100000 AS key")
+    with_group_totals(rows, ["key"], size=F.count("*")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
