@@ -1,5 +1,6 @@
 """What one task does with files. No store can be reached here, so local folders play the stores."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -90,3 +91,25 @@ def test_ranges_are_copied_to_their_offsets_in_any_order(remote, tmp_path):
     assert Path(joined).read_bytes() == b"ab789123"
     with pytest.raises(OSError, match="shorter"):
         files.copy_at(joined, 0, f"{remote}/h/f", 8, 3, None)
+
+
+def test_a_new_local_file_appears_whole_without_a_scratch_folder(tmp_path):
+    def blocks():
+        yield b"a"
+        assert not read_tree(tmp_path)
+        yield b"b"
+
+    with pytest.raises(OSError, match="2 bytes instead of 3"):
+        Files().put(f"{tmp_path}/d/f", blocks(), 3, f"{tmp_path}/scratch")
+    assert Files().put(f"{tmp_path}/d/f", blocks(), 2, f"{tmp_path}/scratch") == md5(b"ab")
+    assert read_tree(tmp_path) == {"d/f": b"ab"} and not (tmp_path / "scratch").exists()
+
+
+def test_files_are_written_and_replaced_where_links_are_refused(tmp_path, monkeypatch):
+    def refuse(*_, **__):
+        raise PermissionError("made to fail")
+
+    monkeypatch.setattr(os, "link", refuse)
+    for content in (b"old", b"new"):
+        assert Files().put(f"{tmp_path}/f", [content], 3, f"{tmp_path}/scratch") == md5(content)
+        assert read_tree(tmp_path) == {"f": content}
