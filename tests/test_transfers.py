@@ -224,6 +224,15 @@ def test_one_objects_ranges_go_to_all_tasks(spark):
     assert [row[1] for row in ranges.groupBy(F.spark_partition_id()).count().collect()] == [2] * 5
 
 
+def test_short_ranges_of_many_objects_stay_together(spark):
+    objects = [(str(number), BIG) for number in range(500)]
+    store = TableStore(frame(spark, "url STRING, content BINARY", objects))
+    ranges = store.distribute(cut_spans(store.listing, Cut.even(100)), tasks=5)
+    visits = ranges.groupBy("url", F.spark_partition_id().alias("task")).count().collect()
+    assert [visit["count"] for visit in visits] == [10] * 500
+    assert all(60 < sum(visit.task == task for visit in visits) < 140 for task in range(5))
+
+
 def test_refusals_are_recorded_beside_the_files(spark, odd_dir, tmp_path):
     written = download_object_to_chunks(spark, odd_dir, tmp_path).collect()
     on_disk = {k: md5(v) for k, v in read_tree(tmp_path).items() if not k.startswith("outcomes")}
