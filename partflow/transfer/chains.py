@@ -1,5 +1,7 @@
 """Carry out a workflow of transfers in which later requests read what earlier ones wrote."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,42 +48,26 @@ class Workflow:
             times = deliveries.select("request_id", "submitted_at").distinct()
             requests = check_requests(deliveries).join(times, "request_id")
             requests = materialize(flag_occupied(requests, "dst_url", cluster_listing, "url"))
-            waiting = True
+            known, waiting = self.outcomes.read(), True
+            unknown = {"status": F.lit(None).cast("string"), "hops": F.lit(None).cast("int")}
+            requests = requests.withColumns(unknown)
             while waiting:
-                pending, measured = materialize_and_measure(
-                    self._pending(requests),
+                requests, measured = materialize_and_measure(
+                    _with_suppliers(_with_outcomes(requests, known)),
                     waiting=F.count_if("waits"),
-                    first=F.count_if(F.isnull("supplier_id")),
+                    first=F.count_if(F.isnull("status") & F.isnull("supplier_id")),
                     supplied=F.count_if(F.isnotnull("supplier_id") & ~F.col("waits")),
                 )
+                due = requests.where("status IS NULL AND NOT waits").drop("status", "submitted_at")
+                first_batch = self.outcomes.next_batch()
                 if measured["first"]:
-                    self._carry_out(pending.where("supplier_id IS NULL"), store)
+                    self._carry_out(due.where("supplier_id IS NULL"), store)
                 if measured["supplied"]:
-                    self._carry_on(pending.where("supplier_id IS NOT NULL AND NOT waits"))
-                waiting = measured["waiting"]
-
-    def _pending(self, requests: DataFrame) -> DataFrame:
-        """The requests without an outcome, each with the last earlier one that may yet supply it.
-
-        A request ``waits`` while that one has no outcome either.
-        """
-        known = self.outcomes.read().select("request_id", "status", "hops")
-        requests = requests.join(known, "request_id", "left")
-        valid, order = requests.where("reason IS NULL"), ["submitted_at", "request_id"]
-        offers = valid.where("status IS NULL OR status = 'done'").select(
-            F.col("dst_url").alias("url"), *order, F.struct(*order, "hops").alias("offer")
-        )
-        asks = valid.where("status IS NULL").select(F.col("src_url").alias("url"), *order)
-        timeline = offers.unionByName(asks, allowMissingColumns=True)
-        matched = with_preceding(timeline, ["url"], order, maxima={"supplier": "offer"})
-        suppliers = matched.where("offer IS NULL").select("request_id", "supplier")
-        pending = requests.where("status IS NULL").join(suppliers, "request_id", "left")
-        link = {
-            "supplier_id": F.col("supplier.request_id"),
-            "hops": F.zeroifnull("supplier.hops") + 1,
-            "waits": F.isnotnull("supplier") & F.isnull("supplier.hops"),
-        }
-        return pending.withColumns(link).drop("supplier", "status", "submitted_at")
+                    self._carry_on(due.where("supplier_id IS NOT NULL"))
+                if waiting := measured["waiting"]:
+                    batches = range(first_batch, self.outcomes.next_batch())
+                    known = reduce(DataFrame.union, map(self.outcomes.changes, batches))
+                    requests = _still_needed(requests)
 
     def _carry_on(self, wave: DataFrame) -> None:
         supplied = self._outputs.lookup(wave.selectExpr("supplier_id AS request_id"))
@@ -121,6 +107,43 @@ def run_chained_requests(
     return workflow.outcomes.read().drop("reason")
 
 
+def _with_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Fill in the ``status`` and ``hops`` of the requests that have ended. Others have neither."""
+    ended = outcomes.select("request_id", F.struct("status", "hops").alias("ended"))
+    held = F.when(F.isnotnull("status"), F.struct("status", "hops"))
+    known = {name: F.coalesce(held, "ended")[name] for name in ("status", "hops")}
+    return requests.join(ended, "request_id", "left").withColumns(known).drop("ended")
+
+
+def _with_suppliers(requests: DataFrame) -> DataFrame:
+    """Give each request without an outcome the last earlier one that may yet supply it.
+
+    A request ``waits`` while that one has no outcome either.
+    """
+    valid, order = requests.where("reason IS NULL"), ["submitted_at", "request_id"]
+    offers = valid.where("status IS NULL OR status = 'done'").select(
+        F.col("dst_url").alias("url"), *order, F.struct(*order, "hops").alias("offer")
+    )
+    asks = valid.where("status IS NULL").select(F.col("src_url").alias("url"), *order)
+    timeline = offers.unionByName(asks, allowMissingColumns=True)
+    matched = with_preceding(timeline, ["url"], order, maxima={"supplier": "offer"})
+    suppliers = matched.where("offer IS NULL").select("request_id", "supplier")
+    link = {
+        "supplier_id": F.col("supplier.request_id"),
+        "hops": F.coalesce("hops", F.zeroifnull("supplier.hops") + 1),
+        "waits": F.isnotnull("supplier") & F.isnull("supplier.hops"),
+    }
+    return requests.join(suppliers, "request_id", "left").withColumns(link).drop("supplier")
+
+
+def _still_needed(requests: DataFrame) -> DataFrame:
+    """The requests that wait and those that write their sources, so that later waves cost less."""
+    waiting = requests.where("waits")
+    wanted = waiting.selectExpr("src_url AS dst_url")
+    writers = join_lookup(requests.where("NOT waits"), wanted, ["dst_url"], "left_semi")
+    return materialize(waiting.unionByName(writers).drop("supplier_id", "waits"))
+
+
 def _output_url(url: str, request_id: str) -> Column:
     """A URL of the same scheme for one request's own copy, since others may share ``url``."""
     return F.format_string("%s://request-%d/output", F.substring_index(url, "://", 1), request_id)

@@ -12,6 +12,7 @@ import pytest
 from partflow.audit.range_digests import verify_by_range_digests
 from partflow.plans.wildcards import fixed_folder, pattern_regex
 from partflow.sources.stored_table import StoredTable
+from partflow.transfer import chains
 from partflow.transfer.chains import run_chained_requests
 from partflow.transfer.gathering import STANDING_GATHERINGS, Gathering, upload_matching_files
 from partflow.transfer.publishing import publish_table_as_object
@@ -91,6 +92,24 @@ def test_a_chain_skips_refused_suppliers_and_survives_a_stop(spark, tmp_path, mo
     assert len(finished) == 6 and [path.stat().st_mtime_ns for path in finished] == written_at
 
 
+def test_later_waves_leave_out_the_requests_that_none_waits_for(spark, tmp_path, monkeypatch):
+    asks = [*(("s3://b/o", f"hdfs://c/{n}") for n in range(30)), ("hdfs://c/7", "s3://b/back")]
+    requests = [(n, at(n), *urls, 60, 30, False) for n, urls in enumerate(asks)]
+    objects = [("s3://b/o", at(0), noise(100))]
+    data_dir = write_tables(tmp_path / "in", transfer_requests=requests, store_objects=objects)
+    match, sorted_rows = chains.with_preceding, []
+
+    def counted(timeline, *arguments, **options):
+        sorted_rows.append(timeline.count())
+        return match(timeline, *arguments, **options)
+
+    monkeypatch.setattr(chains, "with_preceding", counted)
+    outcomes = sorted(run_chained_requests(spark, data_dir).collect())
+    assert outcomes == sorted(chained_outcomes(plain.Tables(data_dir)))
+    # A request without an outcome offers and asks; the supplier only offers.
+    assert sorted_rows == [31 * 2, 2 + 1]
+
+
 def test_joined_files_are_judged_by_their_ranges(case):
     tables, expected = plain.Tables(case[1]), []
     for request in tables.requests:
