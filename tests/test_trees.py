@@ -1,7 +1,10 @@
 """Listing, reading and copying real file trees."""
 
+from pathlib import Path
+
 import pytest
 
+from partflow import workspace
 from partflow.sources.stores import FileStore, TableStore
 from partflow.sources.trees import list_folder, read_ranges, save_listing, scan_splits
 from partflow.transfer.datasets import copy_dataset_files
@@ -61,6 +64,19 @@ def test_rates_are_timed_for_every_setting(spark, tmp_path):
     assert all(rate.mib_per_s > 0 for rate in rates)
 
 
+def test_a_trial_leaves_no_downloads_for_one_process_to_remove(spark, tmp_path, monkeypatch):
+    store = FileStore(list_folder(spark, write_tree(tmp_path, FILES)))
+    remove, left = workspace.remove_own, []
+
+    def counted(session, location, token):
+        left.append(len(list(Path(location.removeprefix("file:")).rglob("part-00000"))))
+        remove(session, location, token)
+
+    monkeypatch.setattr(workspace, "remove_own", counted)
+    download_rates(store, chunk_sizes=[1000], task_counts=[2])
+    assert left == [0, 0] and read_tree(tmp_path) == FILES
+
+
 def test_copied_tables_read_like_their_sources(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.001"
     for row in copy_dataset_files(spark, data_dir, tmp_path).collect():
