@@ -77,11 +77,9 @@ def fit_language_model(
         updates = share.coalesce(tasks).mapInArrow(train, _UPDATE)
         updates = updates.repartition(min(tasks, _BLOCKS), "block")
         with using_defaults(docs.sparkSession, FREE_SHUFFLES):
-            averages = updates.mapInArrow(_average, _UPDATE).toArrow()
+            _apply(updates.mapInArrow(_average, _UPDATE).toArrow(), maxent)
         start.destroy()
-        for block, visits, change in _unpack(averages):
-            maxent.visits[block::_BLOCKS] += visits
-            maxent.weights[block::_BLOCKS] += change
+        pa.default_memory_pool().release_unused()
     return LanguageModel(vocabulary, maxent)
 
 
@@ -133,6 +131,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _pack(block, visits, weighted / np.maximum(visits, 1)[:, None])
 
 
+def _apply(averages: pa.Table, maxent: MaxentModel) -> None:
+    """The averages are half as large as the model, and must not outlive their step."""
+    for block, visits, change in _unpack(averages):
+        maxent.visits[block::_BLOCKS] += visits
+        maxent.weights[block::_BLOCKS] += change
+
+
 def _pack(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {

@@ -15,6 +15,8 @@ from partflow.llm.word_classes import WordClasses
 from partflow.llm.words import mix
 
 _BATCH_TOKENS = 2048
+# Weights are converted a few rows at a time, so that no second whole table is held.
+_COPIED_ROWS = 4096
 _START = -1
 _PRIOR_VISITS = 16
 
@@ -47,8 +49,12 @@ class MaxentModel:
     def __getstate__(self) -> tuple:
         """Only the rows in use travel to tasks, and in half precision, as their changes do."""
         used = self.visits > 0
-        rows = self.visits[used].astype(np.float32), self.weights.astype(np.float16)[used]
-        return self.architecture, self._classes, used, *rows
+        rows = np.flatnonzero(used)
+        weights = np.empty((len(rows), self.architecture.width), np.float16)
+        for start in range(0, len(rows), _COPIED_ROWS):
+            part = slice(start, start + _COPIED_ROWS)
+            weights[part] = self.weights[rows[part]]
+        return self.architecture, self._classes, used, self.visits[used].astype(np.float32), weights
 
     def __setstate__(self, state: tuple) -> None:
         self.architecture, self._classes, used, visits, weights = state

@@ -1,6 +1,7 @@
 """The counts against SQL, and the model by its laws and on held-out documents."""
 
 import math
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -85,3 +86,13 @@ def test_odd_rows_are_scored_even_by_a_model_of_nothing(spark):
     expected = [(n, len((text or "").encode().split()) + 1, 0, 0) for n, text in ODD_ROWS]
     assert in_any_order(row[:4] for row in rows) == in_any_order(expected)
     assert all(abs(row.base_score) < 1e-6 and math.isfinite(row.score) for row in rows)
+
+
+def test_sending_a_model_takes_only_one_copy_in_half_precision():
+    model = MaxentModel(Architecture(), np.array([1.5, 0.5]), np.array([9, 1]))
+    model.visits[1:], model.weights[:, 0] = 1, np.arange(len(model.weights)) % 1000
+    tracemalloc.start()
+    *_, weights = model.__getstate__()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 0.75 * model.weights.nbytes and (weights == model.weights[1:]).all()
