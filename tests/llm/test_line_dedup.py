@@ -1,6 +1,7 @@
 """The edit join against the textbook dynamic programme on all pairs."""
 
 import random
+import time
 from functools import cache
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partflow.llm import relative_edit_join
-from partflow.llm.edit_distance import banded_edit_distance
+from partflow.llm.edit_distance import banded_edit_distance, limited_edit_distance
 from partflow.llm.line_dedup import remove_repeated_lines, similar_lines
 from partflow.llm.queries import dedup_lines
 from tests.building import frame
@@ -48,6 +49,29 @@ def test_banded_distances(spark):
         assert found == [levenshtein(a, b) if levenshtein(a, b) <= band else None for band in bands]
 
 
+def test_distances_under_a_limit_of_each_row(spark):
+    draw = random.Random(0)
+    sizes = [0, 1, 3, 8, 16, 17, 70]
+    texts = ["".join(draw.choices("aaaaabé", k=draw.choice(sizes))) for _ in range(400)]
+    pairs = [(text, edited(text, draw.randint(0, 12), draw)) for text in texts]
+    pairs += zip(texts, reversed(texts))
+    rows = [(a, b, max(0, levenshtein(a, b) + spare)) for a, b in pairs for spare in (-1, 0, 1, 40)]
+    distance = limited_edit_distance(F.col("a"), F.col("b"), F.col("most"))
+    measured = frame(spark, "a STRING, b STRING, most INT", rows).select("*", distance)
+    for a, b, most, found in measured.collect():
+        assert found == (levenshtein(a, b) if levenshtein(a, b) <= most else None)
+
+
+def test_few_edits_in_a_very_long_line_are_measured_quickly(spark):
+    """The line is made up for the test. Its band alone has four billion cells."""
+    line = prose(40_000)[:200_000]
+    pair = frame(spark, "a STRING, b STRING", [(line, f"!{line[:90_000]}é{line[90_001:]}?")])
+    distance = pair.select(limited_edit_distance(F.col("a"), F.col("b"), F.lit(10_000)))
+    started = time.monotonic()
+    assert distance.collect() == [(3,)]
+    assert time.monotonic() - started < 10
+
+
 @pytest.mark.parametrize("max_edits", [1, 3])
 def test_every_close_pair_is_found_once(large_spark, max_edits):
     lines = family_of_lines(150, random.Random(max_edits))
