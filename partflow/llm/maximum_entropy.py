@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 
 from partflow.llm.word_classes import WordClasses
-from partflow.llm.words import mix
+from partflow.llm.words import mix, stable_order
 
 _BATCH_TOKENS = 2048
 # Weights are converted a few rows at a time, so that no second whole table is held.
 _COPIED_ROWS = 4096
+_ROW_ALIGNMENT = 128
 _START = -1
 _PRIOR_VISITS = 16
 
@@ -42,7 +43,7 @@ class MaxentModel:
 
     def __init__(self, architecture: Architecture, masses: np.ndarray, repeats: np.ndarray) -> None:
         self.architecture = architecture
-        self.weights = np.zeros((2**architecture.hash_bits, architecture.width), np.float32)
+        self.weights = _aligned_zeros(2**architecture.hash_bits, architecture.width)
         self.visits = np.zeros(len(self.weights))
         self._classes = WordClasses(architecture.width, masses, repeats)
 
@@ -58,7 +59,7 @@ class MaxentModel:
 
     def __setstate__(self, state: tuple) -> None:
         self.architecture, self._classes, used, visits, weights = state
-        self.weights = np.zeros((len(used), self.architecture.width), np.float32)
+        self.weights = _aligned_zeros(len(used), self.architecture.width)
         self.visits = np.zeros(len(used))
         self.visits[used], self.weights[used] = visits, weights
 
@@ -74,15 +75,31 @@ class MaxentModel:
         order = np.random.default_rng(len(ranks)).permutation(len(ranks))
         for _, rows, odds, chosen in self._batches(ranks, bounds, order):
             odds.ravel()[chosen] -= 1
-            before = self.visits[rows]
+            before = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), 1.0)
             # Counting a row's visits within the batch keeps their summed step from overshooting.
             inertia = np.sqrt(before + _PRIOR_VISITS) / self.architecture.learning_rate
-            rates = (-1 / (inertia + self.visits[rows] - before)).astype(np.float32)
+            rates = (-1 / (inertia + self.visits.take(rows) - before)).astype(np.float32)
             for own_rows, own_rates in zip(rows, rates):
-                self._add_to_rows(own_rows, odds * own_rates[:, None])
+                self._add_to_rows(own_rows, odds, own_rates)
 
-    def _add_to_rows(self, rows: np.ndarray, steps: np.ndarray) -> None:
+    def _add_to_rows(self, rows: np.ndarray, errors: np.ndarray, rates: np.ndarray) -> None:
+        """The first step of each row is added to it whole, which is all that most rows get."""
+
+        def steps(places: np.ndarray) -> np.ndarray:
+            chosen = errors.take(places, axis=0)
+            return np.multiply(chosen, rates.take(places)[:, None], out=chosen)
+
+        order = stable_order(rows)
+        rows = rows.take(order)
+        is_first = np.concatenate([[True], rows[1:] != rows[:-1]])
+        distinct, sums = rows[is_first], steps(order[is_first])
+        sums += self.weights.take(distinct, axis=0)
+        whole_row = np.dtype((np.void, self.weights.strides[0]))
+        self.weights.view(whole_row).put(distinct, sums.view(whole_row))
+        self._add_to_cells(rows[~is_first], steps(order[~is_first]))
+
+    def _add_to_cells(self, rows: np.ndarray, steps: np.ndarray) -> None:
         """Rows may repeat, so NumPy goes cell by cell. Complex cells are only half as many."""
         pairs = self.weights.view(np.complex64)
         cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
@@ -115,3 +132,10 @@ class MaxentModel:
                 hashes = mix(np.where(places >= back, np.roll(ranks, back), _START), hashes)
             contexts.append(hashes)
         return np.array(contexts)
+
+
+def _aligned_zeros(rows: int, width: int) -> np.ndarray:
+    """Rows are read at random, so each should lie on as few cache lines as it can."""
+    cells = np.zeros(rows * width + _ROW_ALIGNMENT, np.float32)
+    skipped = -cells.ctypes.data % _ROW_ALIGNMENT // cells.itemsize
+    return cells[skipped : skipped + rows * width].reshape(rows, width)

@@ -115,11 +115,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _split(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
     """Rank the common tokens of each text. The rare ones get -1, and are listed."""
     known = common["word"].cast(pa.large_string()).combine_chunks()
-    known_ranks = np.append(common["rank"].to_numpy(), -1)
+    known_ranks = common["rank"].to_numpy()
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             words = _tokenize(texts)
-            ranks = known_ranks[pc.index_in(words.values, known).fill_null(-1).to_numpy()]
+            ranks = _look_up(words, known, known_ranks)
             rare_bounds = bounds_of(ranks < 0)[words.bounds].astype(np.int32)
             rare = words.values.filter(ranks < 0).cast(pa.string())
             yield pa.record_batch(
@@ -131,6 +131,14 @@ def _split(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.R
             )
 
 
+def _look_up(words: Words, known: pa.Array, known_ranks: np.ndarray) -> np.ndarray:
+    """Arrow builds its hash table anew in every call, so it gets the few words of the slice."""
+    distinct, places = words.distinct()
+    ranks = np.full(len(distinct) + 1, -1)
+    ranks[pc.index_in(known, distinct).fill_null(len(distinct)).to_numpy()] = known_ranks
+    return ranks.take(places)
+
+
 def _pack(ranks: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each text's ranks in as few bytes as they need. The top bit marks a rank's first byte."""
     sizes = np.maximum(1, -(-np.frexp(ranks + 1)[1] // _DIGIT_BITS))

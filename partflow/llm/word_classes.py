@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from partflow.llm.words import bounds_of
+from partflow.llm.words import bounds_of, stable_order
 
 _LEAST_DEPTH = 2
 _DEPTH_STEP = 1 / 32
@@ -57,7 +57,7 @@ class WordClasses:
 
     def choices(self, ranks: np.ndarray) -> Choices:
         """The paths to the words of these ranks. A word is named by its place among ``ranks``."""
-        order = np.argsort(ranks, kind="stable")
+        order = stable_order(ranks)
         ranks = ranks[order]
         found, classes, stop = [], ranks[:0], len(ranks)
         for level in self._levels:

@@ -92,6 +92,12 @@ def ranges_of(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of numbers that leave room for their places in 63 bits, but faster."""
+    bits = len(values).bit_length()
+    return np.sort(values.astype(np.int64) << bits | np.arange(len(values))) & (2**bits - 1)
+
+
 def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Add up each group of ``values``, which ``bounds`` must cover. Groups may be empty."""
     sums = np.zeros(len(bounds) - 1)

@@ -5,8 +5,10 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from partflow.llm import vocabulary
 from partflow.llm.language_model import fit_language_model, score_texts
 from partflow.llm.maximum_entropy import Architecture, MaxentModel
 from partflow.llm.queries import score_with_language_model
@@ -88,6 +90,40 @@ def test_odd_rows_are_scored_even_by_a_model_of_nothing(spark):
     assert all(abs(row.base_score) < 1e-6 and math.isfinite(row.score) for row in rows)
 
 
+def test_only_the_repeats_of_a_row_are_added_cell_by_cell(monkeypatch):
+    draw = np.random.default_rng(0)
+    model = MaxentModel(SMALL, np.array([1.5, 0.5]), np.array([9, 1]))
+    model.weights[:] = draw.random(model.weights.shape)
+    rows = draw.permutation([*range(1000), *[7] * 50, 0, 999])
+    errors, rates = draw.random((len(rows), 4), np.float32), draw.random(len(rows), np.float32)
+    expected = model.weights.copy()
+    np.add.at(expected, rows, errors * rates[:, None])
+    add, repeats = model._add_to_cells, []
+
+    def recorded(rows, steps):
+        repeats.extend(rows)
+        add(rows, steps)
+
+    monkeypatch.setattr(model, "_add_to_cells", recorded)
+    model._add_to_rows(rows, errors, rates)
+    assert (model.weights == expected).all() and repeats == [0, *[7] * 50, 999]
+
+
+def test_no_batch_builds_a_table_of_all_common_words(monkeypatch):
+    common = pa.table({"word": ["", *(f"w{n}" for n in range(1, 5000))], "rank": range(5000)})
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "text": ["w7 new W7 w4999", None, "new"]})
+    index_in, sizes = vocabulary.pc.index_in, []
+
+    def recorded(values, value_set):
+        sizes.append(len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(vocabulary.pc, "index_in", recorded)
+    (split,) = vocabulary._split([batch], common)
+    assert vocabulary._unpack(split["ranks"])[0].tolist() == [7, -1, 7, 4999, 0, 0, -1, 0]
+    assert split["rare"].to_pylist() == [["new"], [], ["new"]] and sizes == [4]
+
+
 def test_sending_a_model_takes_only_one_copy_in_half_precision():
     model = MaxentModel(Architecture(), np.array([1.5, 0.5]), np.array([9, 1]))
     model.visits[1:], model.weights[:, 0] = 1, np.arange(len(model.weights)) % 1000
