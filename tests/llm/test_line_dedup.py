@@ -170,6 +170,22 @@ def test_a_frequent_phrase_does_not_bring_all_its_lines_together(spark, monkeypa
     assert sum(meetings) < 100_000
 
 
+def test_the_table_of_frequent_segments_stays_out_of_the_plan(spark, monkeypatch, capsys):
+    """The lines are made up for the test. Spark spells a plan out many times, and keeps it."""
+    store = relative_edit_join._stored
+
+    def explained(lines):
+        lines.explain("formatted")
+        return store(lines)
+
+    lines = [f"as it says in all of these lines {prose(40, seed)}" for seed in range(200)]
+    monkeypatch.setattr(relative_edit_join, "_stored", explained)
+    found = similar_lines(documents(spark, enumerate([*lines, f"{lines[0]}!"])), edit_percent=5)
+    assert found.select("place.doc_id", "other_place.doc_id", "distance").collect() == [(200, 0, 1)]
+    plan_length = len(capsys.readouterr().out)
+    assert 0 < plan_length < 100_000
+
+
 def test_edits_that_all_pull_one_way_lose_no_pair(spark):
     """The lines are made up for the test, to move segments and letter counts as far as allowed."""
     lines = []
