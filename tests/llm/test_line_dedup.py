@@ -170,6 +170,38 @@ def test_a_frequent_phrase_does_not_bring_all_its_lines_together(spark, monkeypa
     assert sum(meetings) < 100_000
 
 
+def test_near_copies_do_not_meet_at_every_segment_that_they_share(spark, monkeypatch):
+    """The lines are made up for the test. Each pair of them shares some thirty segments."""
+    line, meet, meetings = prose(120)[:600], relative_edit_join._meetings, []
+
+    def counted(*arguments):
+        rows = meet(*arguments)
+        meetings.append(rows.count())
+        return rows
+
+    copies = [f"{line[:place]}#{line[place + 1 :]}" for place in range(600)]
+    monkeypatch.setattr(relative_edit_join, "_meetings", counted)
+    docs = documents(spark, enumerate([line, line, *copies]))
+    cleaned = remove_repeated_lines(docs, edit_percent=5).select("doc_id", "text", "n_links")
+    assert sorted(cleaned.collect()) == [(n, "" if n else line, 600) for n in range(602)]
+    assert sum(meetings) < 600 * 601 // 2
+
+
+def test_families_of_near_copies_lose_no_pair_and_add_none(any_spark):
+    """The lines are made up for the test: across bands, without spaces, and far from a leader."""
+    draw, lines = random.Random(0), []
+    for base in (prose(60)[:169], prose(60)[:180], prose(60, 1)[:108], "日本語ab" * 27):
+        lines += [base, base, base[8:], "#" * 5 + base]
+        lines += [edited(base, draw.choice([2, 5, 9, 14, 30]), draw) for _ in range(40)]
+    docs = documents(any_spark, enumerate(lines))
+    texts = docs.selectExpr("text AS a").distinct()
+    expected = texts.crossJoin(texts.toDF("b")).selectExpr("*", "levenshtein(a, b) AS edits")
+    expected = expected.where("a < b AND edits <= greatest(length(a), length(b)) div 20")
+    found = similar_lines(docs, edit_percent=5).collect()
+    pairs = sorted((*sorted([row.line, row.other_line]), row.distance) for row in found)
+    assert pairs == sorted(expected.collect()) and len(pairs) > 500
+
+
 def test_the_table_of_frequent_segments_stays_out_of_the_plan(spark, monkeypatch, capsys):
     """The lines are made up for the test. Spark spells a plan out many times, and keeps it."""
     store = relative_edit_join._stored
