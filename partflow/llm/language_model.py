@@ -4,7 +4,6 @@ The model predicts each token of the training vocabulary itself, from the tokens
 unknown tokens count as one more, so they have a probability too.
 """
 
-import copy
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -38,10 +37,11 @@ _SCORED = "doc_id LONG, n_tokens LONG, n_known LONG, log_counts DOUBLE, score DO
 
 
 class LanguageModel(NamedTuple):
-    """The counts of the training tokens, and the weights that were learned from them."""
+    """The counts of the training tokens, the weights learned from them, and their ranked rows."""
 
     vocabulary: Vocabulary
     maxent: MaxentModel
+    training: DataFrame
 
 
 def fit_language_model(
@@ -59,7 +59,7 @@ def fit_language_model(
     ``max_common`` bounds the words that tasks hold; the others are joined, to the same effect.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), whole_text())
+    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("lot"), whole_text())
     with using_defaults(docs.sparkSession, FREE_SHUFFLES):
         vocabulary = count_vocabulary(texts.select("text"), max_common)
         ranked = materialize(rank_tokens(texts, vocabulary))
@@ -71,7 +71,7 @@ def fit_language_model(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shares // steps, cores), shares // (steps * _MOST_SHARES_PER_TASK))
     for step in range(steps):
-        share = ranked.where(F.pmod("doc_id", F.lit(steps)) == step).drop("doc_id")
+        share = ranked.where(F.pmod("lot", F.lit(steps)) == step).drop("doc_id", "lot")
         start = docs.sparkSession.sparkContext.broadcast(maxent)
         train = partial(_train, unknown=frequencies.unknown, shared=start)
         updates = share.coalesce(tasks).mapInArrow(train, _UPDATE)
@@ -80,21 +80,29 @@ def fit_language_model(
             _apply(updates.mapInArrow(_average, _UPDATE).toArrow(), maxent)
         start.destroy()
         pa.default_memory_pool().release_unused()
-    return LanguageModel(vocabulary, maxent)
+    return LanguageModel(vocabulary, maxent, ranked.drop("lot"))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, *, with_training: bool = False) -> DataFrame:
     """Score the whole text of every row, whether repeated, without an id, empty or null.
 
     Returns ``doc_id``, ``n_tokens`` with the end, ``n_known`` (those seen in training),
     ``train_tokens``, and two log10 probabilities of the text: ``base_score`` from the smoothed
     counts alone, and the model's ``score``.
+
+    ``with_training`` adds the rows that the model learned from. That is cheaper than passing them
+    in ``docs``, because their tokens are ranked already.
     """
     use_small_batches(docs.sparkSession)
     vocabulary = model.vocabulary
-    score = partial(_score, frequencies=vocabulary.frequencies, maxent=model.maxent)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-    scored = rank_tokens(texts, vocabulary).mapInArrow(score, _SCORED)
+    # A worker unpacks a broadcast once, but what a function holds anew for every task.
+    shared = docs.sparkSession.sparkContext.broadcast(model.maxent)
+    score = partial(_score, frequencies=vocabulary.frequencies, shared=shared)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    ranked = rank_tokens(docs.select(doc_id, whole_text()), vocabulary)
+    if with_training:
+        ranked = model.training.withColumn("doc_id", doc_id).union(ranked)
+    scored = ranked.mapInArrow(score, _SCORED)
     log_total = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.types + 1))
     return scored.select(
         "doc_id",
@@ -111,7 +119,7 @@ def _train(
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one task's texts, and return how it changed, in blocks."""
     start = shared.value
-    model = copy.deepcopy(start)
+    model = start.copy()
     for batch in batches:
         model.learn(*read_ranks(batch, unknown))
     for block in range(_BLOCKS):
@@ -156,8 +164,9 @@ def _unpack(updates: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarra
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], frequencies: Frequencies, maxent: MaxentModel
+    batches: Iterator[pa.RecordBatch], frequencies: Frequencies, shared: Broadcast
 ) -> Iterator[pa.RecordBatch]:
+    maxent = shared.value
     for batch in batches:
         ranks, bounds = read_ranks(batch, frequencies.unknown)
         counts = frequencies.of(ranks)

@@ -63,17 +63,28 @@ class MaxentModel:
         self.visits = np.zeros(len(used))
         self.visits[used], self.weights[used] = visits, weights
 
+    def copy(self) -> "MaxentModel":
+        """A model of its own with the same weights, which do not pass through half precision."""
+        twin = object.__new__(MaxentModel)
+        twin.architecture, twin._classes = self.architecture, self._classes
+        twin.weights, twin.visits = _aligned_zeros(*self.weights.shape), self.visits.copy()
+        twin.weights[:] = self.weights
+        return twin
+
     def log10_probabilities(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Of each word, given those before it in its sequence. ``bounds`` part the sequences."""
         result = np.zeros(len(ranks))
-        for tokens, _, odds, chosen in self._batches(ranks, bounds, np.arange(len(ranks))):
-            np.add.at(result, tokens, np.log10(odds.ravel()[chosen], dtype=np.float64))
+        for tokens, rows, logits, chosen in self._batches(ranks, bounds, np.arange(len(ranks))):
+            odds, totals = self._odds(logits, rows)
+            np.add.at(result, tokens, np.log10(odds.take(chosen) / totals, dtype=np.float64))
         return result
 
     def learn(self, ranks: np.ndarray, bounds: np.ndarray) -> None:
         """One pass of gradient ascent in shuffled batches. A row's steps shrink with its use."""
         order = np.random.default_rng(len(ranks)).permutation(len(ranks))
-        for _, rows, odds, chosen in self._batches(ranks, bounds, order):
+        for _, rows, logits, chosen in self._batches(ranks, bounds, order):
+            odds, totals = self._odds(logits, rows)
+            odds /= totals[:, None]
             odds.ravel()[chosen] -= 1
             before = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), 1.0)
@@ -108,20 +119,23 @@ class MaxentModel:
     def _batches(
         self, ranks: np.ndarray, bounds: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some tokens' choices: the token, the weight rows, the softmax and the right cell."""
+        """For some tokens' choices: the token, the weight rows, the priors and the right cell."""
         contexts = self._contexts(ranks, bounds)
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            words, classes, members, odds = self._classes.choices(ranks[batch])
+            words, classes, members, priors = self._classes.choices(ranks[batch])
             tokens = batch[words]
             hashes = mix(classes, contexts.take(tokens, axis=1))
             rows = hashes.view(np.int64) & (len(self.weights) - 1)
-            for own_rows in rows:
-                odds += self.weights.take(own_rows, axis=0)
-            np.exp(odds.clip(-60, 60, out=odds), out=odds)
-            odds /= np.einsum("ij->i", odds)[:, None]
             chosen = np.arange(len(members)) * self.architecture.width + members
-            yield tokens, rows, odds, chosen
+            yield tokens, rows, self._classes.prior_logits.take(priors, axis=0), chosen
+
+    def _odds(self, logits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn prior ``logits`` into odds in place, by these weight rows, and total each choice."""
+        for own_rows in rows:
+            logits += self.weights.take(own_rows, axis=0)
+        odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
+        return odds, np.einsum("ij->i", odds)
 
     def _contexts(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One hash per template and token."""

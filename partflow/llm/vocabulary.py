@@ -13,13 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from partflow.llm.words import (
     NOT_SPACE,
     Words,
     bounds_of,
     bytes_and_offsets,
-    ranges_of,
     split_words,
     text_slices,
 )
@@ -30,9 +30,10 @@ from partflow.operators.running import with_preceding
 SMOOTHING = 0.5
 
 _LONGEST_COMMON_BYTES = 64
+_LISTED_RANKS = 2**16
 _DIGIT_BITS = 7
 _FIRST_DIGIT = 2**_DIGIT_BITS
-_SPLIT = "doc_id LONG, ranks BINARY, rare ARRAY<STRING>"
+_SPLIT = [StructField("ranks", BinaryType()), StructField("rare", ArrayType(StringType()))]
 
 
 class Frequencies(NamedTuple):
@@ -50,8 +51,12 @@ class Frequencies(NamedTuple):
         return int(self.types.sum()) - 1
 
     def of(self, ranks: np.ndarray) -> np.ndarray:
-        """The counts of the tokens of these ranks."""
-        return self.counts[np.searchsorted(np.cumsum(self.types), ranks, "right")]
+        """The counts of the tokens of these ranks. The first ranks are listed, and not sought."""
+        ends = np.cumsum(self.types)
+        listed = self.counts.repeat(np.diff(np.minimum(ends, _LISTED_RANKS), prepend=0))
+        counts, later = listed.take(ranks, mode="clip"), np.flatnonzero(ranks >= _LISTED_RANKS)
+        counts[later] = self.counts[np.searchsorted(ends, ranks[later], "right")]
+        return counts
 
 
 class Vocabulary(NamedTuple):
@@ -81,17 +86,19 @@ def count_vocabulary(texts: DataFrame, max_common: int) -> Vocabulary:
 
 
 def rank_tokens(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each ``doc_id`` and ``text``, the id and its tokens in a form for :func:`read_ranks`.
+    """Replace each ``text`` by its tokens in a form for :func:`read_ranks`. Other columns stay.
 
     Only rare tokens are looked up by a join. One that is frequent in ``texts`` all the same is
     split by Spark's adaptive skew join.
     """
-    split = texts.mapInArrow(partial(_split, common=vocabulary.common), _SPLIT)
+    others = texts.drop("text").schema
+    schema = StructType([*others, *_SPLIT])
+    split = texts.mapInArrow(partial(_split, common=vocabulary.common), schema)
     split = materialize(split.withColumn("row", F.monotonically_increasing_id()))
     uses = split.select("row", F.posexplode("rare").alias("number", "word"))
     found = uses.join(vocabulary.rare, "word").repartition("row").groupBy("row")
     found = found.agg(F.collect_list(F.struct("number", "rank")).alias("found"))
-    return split.join(found, "row", "left").select("doc_id", "ranks", "found")
+    return split.join(found, "row", "left").select(*others.names, "ranks", "found")
 
 
 def read_ranks(batch: pa.RecordBatch, unknown: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +124,7 @@ def _split(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.R
     known = common["word"].cast(pa.large_string()).combine_chunks()
     known_ranks = common["rank"].to_numpy()
     for batch in batches:
+        others = [name for name in batch.schema.names if name != "text"]
         for rows, texts in text_slices(batch["text"]):
             words = _tokenize(texts)
             ranks = _look_up(words, known, known_ranks)
@@ -124,7 +132,7 @@ def _split(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.R
             rare = words.values.filter(ranks < 0).cast(pa.string())
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows],
+                    **{name: batch[name][rows] for name in others},
                     "ranks": _pack(ranks, words.bounds),
                     "rare": pa.ListArray.from_arrays(rare_bounds, rare),
                 }
@@ -142,10 +150,13 @@ def _look_up(words: Words, known: pa.Array, known_ranks: np.ndarray) -> np.ndarr
 def _pack(ranks: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each text's ranks in as few bytes as they need. The top bit marks a rank's first byte."""
     sizes = np.maximum(1, -(-np.frexp(ranks + 1)[1] // _DIGIT_BITS))
-    shifts = _DIGIT_BITS * ranges_of(np.zeros_like(ranks), sizes)
-    digits = (np.repeat(ranks + 1, sizes) >> shifts).astype(np.uint8) & (_FIRST_DIGIT - 1)
     offsets = bounds_of(sizes)
-    digits[offsets[:-1]] |= _FIRST_DIGIT
+    digits = np.empty(offsets[-1], np.uint8)
+    rest, places = ranks + 1, offsets[:-1]
+    digits[places] = rest.astype(np.uint8) | _FIRST_DIGIT
+    while len(longer := np.flatnonzero(rest >= _FIRST_DIGIT)):
+        rest, places = rest.take(longer) >> _DIGIT_BITS, places.take(longer) + 1
+        digits[places] = rest.astype(np.uint8) & (_FIRST_DIGIT - 1)
     buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(digits)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
@@ -153,9 +164,14 @@ def _pack(ranks: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digits, offsets = bytes_and_offsets(packed.cast(pa.large_binary()))
     starts = np.flatnonzero(digits >= _FIRST_DIGIT)
-    shifts = _DIGIT_BITS * ranges_of(np.zeros_like(starts), np.diff(starts, append=len(digits)))
-    parts = (digits & (_FIRST_DIGIT - 1)).astype(np.int64) << shifts
-    return np.add.reduceat(parts, starts) - 1, np.searchsorted(starts, offsets)
+    ranks = digits.take(starts).astype(np.int64) - (_FIRST_DIGIT + 1)
+    digits = np.append(digits, np.uint8(_FIRST_DIGIT))
+    longer, number = np.flatnonzero(digits[1:].take(starts) < _FIRST_DIGIT), 1
+    while len(longer):
+        places = starts.take(longer) + number
+        ranks[longer] += digits.take(places).astype(np.int64) << (_DIGIT_BITS * number)
+        longer, number = longer.compress(digits[1:].take(places) < _FIRST_DIGIT), number + 1
+    return ranks, np.searchsorted(starts, offsets)
 
 
 def _tokenize(texts: pa.Array) -> Words:

@@ -17,22 +17,22 @@ _DEPTH_STEP = 1 / 32
 
 
 class Choices(NamedTuple):
-    """For each choice on some words' paths: the word, the class, the member, and the priors."""
+    """For each choice on some words' paths: the word, the class, the member, its priors' row."""
 
     words: np.ndarray
     classes: np.ndarray
     members: np.ndarray
-    prior_logits: np.ndarray
+    priors: np.ndarray
 
 
 class _Level(NamedTuple):
-    """The classes of one depth. Those between two ``edges`` share a row of ``prior_logits``."""
+    """The classes of one depth. Those between two ``edges`` share one of the rows ``priors``."""
 
     first_rank: int
     words: int
     first_class: int
     edges: np.ndarray
-    prior_logits: np.ndarray
+    priors: np.ndarray
 
 
 class WordClasses:
@@ -40,6 +40,7 @@ class WordClasses:
 
     def __init__(self, width: int, masses: np.ndarray, repeats: np.ndarray) -> None:
         self._width, self._levels = width, []
+        self.prior_logits = np.empty((0, width), np.float32)
         depths = _depths(width, masses, repeats)
         class_masses, class_repeats, classes = masses[:0], repeats[:0], 0
         for depth in range(depths.max(), 0, -1):
@@ -52,7 +53,9 @@ class WordClasses:
             with np.errstate(divide="ignore"):
                 logits = np.log(members / class_masses[:, None]).astype(np.float32)
             first_rank = repeats[depths < depth].sum()
-            self._levels.append(_Level(first_rank, repeats[own].sum(), classes, edges, logits))
+            priors = len(self.prior_logits) + np.arange(len(logits))
+            self.prior_logits = np.concatenate([self.prior_logits, logits])
+            self._levels.append(_Level(first_rank, repeats[own].sum(), classes, edges, priors))
             classes += edges[-1]
 
     def choices(self, ranks: np.ndarray) -> Choices:
@@ -64,8 +67,8 @@ class WordClasses:
             start = np.searchsorted(ranks, level.first_rank)
             places = np.concatenate([ranks[start:stop] - level.first_rank, classes + level.words])
             classes, members = np.divmod(places, self._width)
-            rows = np.searchsorted(level.edges, classes, "right") - 1
-            priors = level.prior_logits.take(rows, axis=0)
+            bounds = classes.searchsorted(level.edges)
+            priors = level.priors.repeat(bounds[1:] - bounds[:-1])
             found.append((order[start:], classes + level.first_class, members, priors))
             stop = start
         return Choices(*map(np.concatenate, zip(*found)))

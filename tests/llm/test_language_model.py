@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from partflow.llm import vocabulary
+from partflow.llm import language_model, vocabulary
 from partflow.llm.language_model import fit_language_model, score_texts
 from partflow.llm.maximum_entropy import Architecture, MaxentModel
 from partflow.llm.queries import score_with_language_model
@@ -38,6 +38,35 @@ def test_counts_are_exact_however_few_tasks_hold(large_spark, tmp_path, max_comm
     assert_same_rows(score_texts(docs, model).drop("score"), run_sql(UNIGRAM_SCORES_SQL, data_dir))
 
 
+def test_every_text_is_ranked_once_and_scored_as_if_ranked_anew(spark, tmp_path, monkeypatch):
+    rows = [*((n, prose(40, n)) for n in range(80)), *ODD_ROWS]
+    rank, ranked = language_model.rank_tokens, []
+
+    def counted(texts, words):
+        ranked.append(texts.count())
+        return rank(texts, words)
+
+    monkeypatch.setattr(language_model, "rank_tokens", counted)
+    scores = score_with_language_model(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert in_any_order(row[:1] for row in scores) == in_any_order(row[:1] for row in rows)
+    assert sum(ranked) == len(rows)
+
+    model = fit_language_model(documents(spark, rows[20:]), architecture=SMALL, max_common=60)
+    reused = score_texts(documents(spark, rows[:20]), model, with_training=True).collect()
+    anew = score_texts(documents(spark, rows), model).collect()
+    assert in_any_order(reused) == in_any_order(anew)
+
+
+def test_ranks_of_any_size_are_packed_and_find_their_counts():
+    ranks = np.array([-1, *(2**bits + step for bits in range(1, 40) for step in (-2, -1, 0))])
+    bounds = np.array([0, 1, 50, len(ranks)])
+    unpacked = vocabulary._unpack(vocabulary._pack(ranks, bounds))
+    assert [part.tolist() for part in unpacked] == [ranks.tolist(), bounds.tolist()]
+    counts, types = np.array([9, 3, 2, 1, 0]), np.array([5, 65_531, 1, 70_000, 1])
+    found = vocabulary.Frequencies(counts, types).of(np.arange(types.sum()))
+    assert (found == np.repeat(counts, types)).all()
+
+
 def test_averaged_updates_learn_order_and_skips(spark):
     texts = (f"red {prose(1, n)} fox and blue {prose(1, -n)} jay" for n in range(1500))
     model = fit_language_model(documents(spark, enumerate(texts)), task_tokens=1000)
