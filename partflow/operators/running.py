@@ -18,6 +18,7 @@ def with_preceding(
     sums: _Values | None = None,
     maxima: _Values | None = None,
     totals: _Values | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``sums`` and ``maxima`` over the earlier rows of each row's group, ``totals`` over all.
 
@@ -28,8 +29,15 @@ def with_preceding(
     A window would sort a whole group in one task, which only small inputs can afford. Others are
     range-partitioned into slices of equal size. Windows then run within slices, and the groups
     that straddle a bound get what their other slices hold from a small table.
+
+    If the caller knows ``by`` to be ``unique``, no row has an earlier one, and none is shuffled.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    if unique:
+        typed = rows.withColumns(_windows(by, order, sums, maxima, totals)).schema
+        alone = dict.fromkeys(sums, F.lit(0)) | dict.fromkeys(maxima, F.lit(None)) | dict(totals)
+        values = {name: F.col(v) if isinstance(v, str) else v for name, v in alone.items()}
+        return rows.withColumns({name: v.cast(typed[name].dataType) for name, v in values.items()})
     if by and is_small(rows):
         return rows.withColumns(_windows(by, order, sums, maxima, totals))
 

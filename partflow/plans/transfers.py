@@ -64,6 +64,8 @@ class TransferPlan:
     ready_chunks: int
     ready_bytes: int
     keeps_subfolders: bool
+    # Whether jobs and files are known to pair off, so that no key is shared or hot.
+    one_file_each: bool = False
 
     @property
     def ready(self) -> DataFrame:
@@ -93,7 +95,8 @@ class TransferPlan:
     def source_files(self) -> DataFrame:
         """One row per ready job and file that it reads."""
         files = self.sources.withColumnRenamed("block_bytes", "src_block_bytes")
-        matched = join_lookup(files, self.ready.drop("reason", "status"), ["src_url"])
+        jobs = self.ready.drop("reason", "status")
+        matched = join_lookup(files, jobs, ["src_url"], hot_keys=not self.one_file_each)
         return matched.where("member = has_members").drop("src_url", "has_members")
 
     def numbered_sources(self) -> DataFrame:
@@ -113,7 +116,9 @@ class TransferPlan:
             "chunks_before": "range_count",
             "bytes_before": "size_bytes",
         }
-        return with_preceding(files, ["request_id"], ["url"], sums=earlier)
+        return with_preceding(
+            files, ["request_id"], ["url"], sums=earlier, unique=self.one_file_each
+        )
 
 
 def source_spans(numbered_sources: DataFrame) -> DataFrame:
@@ -189,7 +194,10 @@ def plan_each_alone(
         no_text.alias("reason"),
         F.lit(direction).alias("direction"),
     )
-    return plan_matched(requests, sources)
+    plan = plan_matched(requests, sources)
+    # A URL may be listed twice. Only an upload's count of sources tells if one is.
+    one_file_each = direction == "upload" and plan.jobs.where("source_count > 1").isEmpty()
+    return replace(plan, one_file_each=one_file_each)
 
 
 def hindrance(status: str, reason: Column) -> Column:

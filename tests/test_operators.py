@@ -61,6 +61,15 @@ def test_running_totals(any_spark, by):
     assert result.orderBy("n").collect() == [expected(*row) for row in rows]
 
 
+def test_running_totals_of_unique_keys_equal_those_of_a_window(spark):
+    rows = frame(spark, "key STRING, value INT", [("a", 3), ("b", None), (None, -1)])
+    wanted = {"sums": {"sum": "value"}, "maxima": {"max": "value"}, "totals": {"all": "value"}}
+    windowed = with_preceding(rows, ["key"], ["value"], **wanted)
+    unique = with_preceding(rows, ["key"], ["value"], **wanted, unique=True)
+    assert unique.dtypes == windowed.dtypes
+    assert set(unique.collect()) == set(windowed.collect())
+
+
 def test_running_totals_spread_a_hot_group(spark):
     rows = third_on_one_key(with_settings(spark, NO_BROADCASTS))
     assert largest_share(with_preceding(rows, ["key"], ["id"], sums={"n": F.lit(1)})) < 0.2

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from partflow.operators.joins import screen
 from partflow.operators.ranges import Cut, cut_spans
+from partflow.plans.transfers import plan_each_alone
 from partflow.settings import TASK_BYTES
 from partflow.sources.stores import TableStore, read_object_store
 from partflow.sources.tables import read_table
+from tests.building import at, frame
 from tests.sessions import as_if_large, with_settings
 
 
@@ -44,3 +47,25 @@ def test_a_screen_of_bounded_size_keeps_all_matches_and_few_others(large_spark):
     passed = screen(rows, keys, 5000)
     assert passed.where("id < 5000").count() == 5000
     assert passed.count() < 10_000
+
+
+def numbered_uploads(spark, files):
+    rows = [(url, 4, at(0), content) for url, content in files]
+    listing = TableStore(frame(spark, "cluster_files", rows)).listing
+    return plan_each_alone(listing, "upload", F.col("url"), concat=True).numbered_sources()
+
+
+def test_files_that_go_alone_are_numbered_without_a_shuffle(spark, capsys):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    files = [("a", b"12345678"), ("b", b"1"), ("empty", b""), ("unreadable", None), (None, b"1")]
+    numbered = numbered_uploads(session, files)
+    numbered.explain()
+    assert not re.search(r"\bExchange|Window", capsys.readouterr().out)
+    places = numbered.select("url", "range_count", "files_before", "chunks_before", "bytes_before")
+    assert sorted(places.collect()) == [("a", 2, 0, 0, 0), ("b", 1, 0, 0, 0)]
+
+
+def test_a_file_that_is_listed_twice_is_still_numbered_as_a_group(any_spark):
+    numbered = numbered_uploads(any_spark, [("a", b"123"), ("a", b"123"), ("b", b"1")])
+    places = sorted(numbered.select("url", "files_before", "bytes_before").collect())
+    assert places == [("a", 0, 0), ("a", 1, 3), ("a", 2, 6), ("a", 3, 9), ("b", 0, 0)]
