publish_table_as_object: parse the object once, and number its lines in place

Symptom: Reading the published object back cost more than exporting it, and on 0.51 GB the job was stopped at 2.36 GB of disk.
Evidence: To number its lines, the object was scanned and parsed twice, once only to sample range bounds. The whole rows, texts included, were then shuffled, stored, scanned twice and shuffled again.
Fix: Parse the object once and keep only the columns asked for. Running totals are taken over the splits' counts of lines, and a row's number is its place in its split plus that split's shift.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 309 -> 252 s, shuffle 3.28 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 3.62 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 976 -> 605 s, shuffle 19.94 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 37.81 -> 21.98 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 239 -> 199 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.73 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,11 +1,13 @@
 """Publish a table as one object of JSON lines, and read such an object back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partflow.conventions import CLUSTER_SCHEME, MAX_UPLOAD_CHUNKS, STORE_SCHEME
 from partflow.functions.names import child_of
+from partflow.operators.joins import join_lookup
+from partflow.operators.materialize import materialize
 from partflow.operators.running import with_preceding
 from partflow.plans.requests import check_requests
 from partflow.plans.transfers import plan_transfers
@@ -47,16 +49,31 @@ def publish_table(
     return outcome.dst_path
 
 
-def read_published(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
-    """Read an object of JSON lines in parallel splits, and give every row its ``line_no``."""
+def read_published(
+    spark: SparkSession, path: str | None, schema: StructType, *columns: Column | str
+) -> DataFrame:
+    """Read an object of JSON lines in parallel splits, and give every row its ``line_no``.
+
+    The object is parsed once. If ``columns`` are named, nothing else of a row is kept. Only the
+    splits' counts of lines are put in order, so the rows need no sort and no shuffle.
+    """
     paths = [escape_glob(path)] if path else []
     lines = spark.read.schema("value STRING").text(paths, lineSep="\n").select(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
         F.from_json("value", schema, {"mode": "FAILFAST"}).alias("row"),
     )
-    numbered = with_preceding(lines, [], ["split", "place"], sums={"line_no": F.lit(1)})
-    return numbered.select("line_no", "row.*")
+    rows = lines.select("_split", "_place", "row.*")
+    # Another scan might cut other splits. Writing the rows fixes them for both readers below.
+    rows = materialize(rows.select("_split", "_place", *columns) if columns else rows)
+
+    # The places within a split have no gaps, so one shift turns them all into line numbers.
+    splits = rows.groupBy("_split").agg(F.count("*").alias("lines"), F.min("_place").alias("first"))
+    splits = with_preceding(splits, [], ["_split"], sums={"before": "lines"})
+    shifts = splits.selectExpr("_split", "before - first AS _shift")
+    numbered = join_lookup(rows, shifts, ["_split"], hot_keys=False, grows=True)
+    line_no = F.col("_place") + F.col("_shift")
+    return numbered.select(line_no.alias("line_no"), "*").drop("_split", "_place", "_shift")
 
 
 def publish_table_as_object(
@@ -67,6 +84,5 @@ def publish_table_as_object(
     table = spark.read.parquet(escape_glob(table_path(data_dir, "documents")))
     dst_url = f"{STORE_SCHEME}published/documents.jsonl"
     path = publish_table(table, "doc_id", f"{destination.folder}/export", dst_url, destination)
-    return read_published(spark, path, table.schema).select(
-        "line_no", "doc_id", "lang", "source", "n_chars", F.md5("text").alias("text_md5")
-    )
+    columns = "doc_id", "lang", "source", "n_chars", F.md5("text").alias("text_md5")
+    return read_published(spark, path, table.schema, *columns)

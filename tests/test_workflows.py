@@ -8,6 +8,7 @@ from itertools import accumulate, zip_longest
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from partflow.audit.range_digests import verify_by_range_digests
 from partflow.plans.wildcards import fixed_folder, pattern_regex
@@ -15,7 +16,7 @@ from partflow.sources.stored_table import StoredTable
 from partflow.transfer import chains
 from partflow.transfer.chains import run_chained_requests
 from partflow.transfer.gathering import STANDING_GATHERINGS, Gathering, upload_matching_files
-from partflow.transfer.publishing import publish_table_as_object
+from partflow.transfer.publishing import publish_table_as_object, read_published
 from partflow.transfer.records import load_chunked_records
 from tests import plain_transfers as plain
 from tests.building import arrow_table, at, md5, noise, read_tree, write_tables
@@ -206,3 +207,21 @@ def test_a_published_table_reads_back_row_for_row(spark, tmp_path, count):
     assert found == [(n, row[0], *row[2:], next(digests)) for n, row in enumerate(rows)]
     objects = [content.split(b"\n")[:-1] for content in read_tree(tmp_path / "out/0").values()]
     assert [list(map(json.loads, lines)) for lines in objects] == [table.to_pylist()] * bool(count)
+
+
+@pytest.mark.parametrize("tasks", [2, 1000])
+def test_published_lines_are_numbered_without_a_shuffle(spark, tmp_path, capsys, tasks):
+    """Ids repeat and are out of order, some splits hold no line, and a task may read several."""
+    texts = [None, "", "short", "longer than two splits " * 50]
+    rows = [(None if n % 9 == 0 else -n % 5, texts[n % 4]) for n in range(40)]
+    lines = (json.dumps({"id": key, "text": text}) + "\n" for key, text in rows)
+    (tmp_path / "object").write_text("".join(lines))
+    settings = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.maxPartitionNum": tasks}
+    session = with_settings(spark, settings)
+
+    schema = StructType.fromDDL("id BIGINT, text STRING")
+    found = read_published(session, str(tmp_path / "object"), schema)
+    found.explain()
+    assert not re.search(r"\bExchange|Window|FileScan text", capsys.readouterr().out)
+    assert found.columns == ["line_no", "id", "text"]
+    assert sorted(found.collect()) == [(n, *row) for n, row in enumerate(rows)]
