@@ -48,6 +48,7 @@ def concat_layout(objects: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) ->
         _DIRECTORY,
         ["object_key"],
         sums={"chunks_before": cut.count, "bytes_before": "size_bytes"},
+        mostly_small=True,
     )
     chunk_no = F.col("chunks_before") + F.col("range_no")
     return cut_ranges(placed, cut).select(

@@ -75,6 +75,24 @@ def test_running_totals_spread_a_hot_group(spark):
     assert largest_share(with_preceding(rows, ["key"], ["id"], sums={"n": F.lit(1)})) < 0.2
 
 
+def test_running_totals_spread_a_hot_group_among_small_ones(spark):
+    rows = third_on_one_key(with_settings(spark, NO_BROADCASTS | {BROADCAST_BYTES.key: 1000}))
+    numbered = with_preceding(rows, ["key"], ["id"], sums={"n": F.lit(1)}, mostly_small=True)
+    assert largest_share(numbered) < 0.2
+
+
+@pytest.mark.parametrize("count, broadcast_bytes", [(0, 1000), (30, 1000), (900, 1000), (900, 0)])
+def test_slicing_only_large_groups_changes_no_total(spark, count, broadcast_bytes):
+    session = with_settings(spark, NO_BROADCASTS | {BROADCAST_BYTES.key: broadcast_bytes})
+
+    def totals_in(session, **options):
+        rows = third_on_one_key(session, count).withColumn("value", F.nullifzero(F.expr("id % 7")))
+        wanted = {"sums": {"sum": "value"}, "maxima": {"max": "value"}, "totals": {"all": "value"}}
+        return with_preceding(rows, ["key"], ["id"], **wanted, **options).orderBy("id").collect()
+
+    assert totals_in(session, mostly_small=True) == totals_in(spark)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(large_spark, how):
     keys = [1] * 30 + [2] * 9 + [3, 4] + [None] * 9

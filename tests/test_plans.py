@@ -1,17 +1,19 @@
 """Where payload goes in the physical plans for large inputs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from partflow.operators.joins import screen
 from partflow.operators.ranges import Cut, cut_spans
+from partflow.plans.downloads import plan_concat_layout
 from partflow.plans.transfers import plan_each_alone
 from partflow.settings import TASK_BYTES
 from partflow.sources.stores import TableStore, read_object_store
 from partflow.sources.tables import read_table
-from tests.building import at, frame
+from tests.building import at, frame, write_tables
 from tests.sessions import as_if_large, with_settings
 
 
@@ -69,3 +71,20 @@ def test_a_file_that_is_listed_twice_is_still_numbered_as_a_group(any_spark):
     numbered = numbered_uploads(any_spark, [("a", b"123"), ("a", b"123"), ("b", b"1")])
     places = sorted(numbered.select("url", "files_before", "bytes_before").collect())
     assert places == [("a", 0, 0), ("a", 1, 3), ("a", 2, 6), ("a", 3, 9), ("b", 0, 0)]
+
+
+@pytest.mark.parametrize("in_one_directory", [0, 3000])
+def test_only_large_directories_are_sliced(spark, tmp_path, capsys, in_one_directory):
+    keys = [f"large/{n}" for n in range(in_one_directory)] + [f"{n % 9}/{n}" for n in range(50)]
+    rows = [("b", key, n % 3 * 50_000_000, at(0), None, at(1)) for n, key in enumerate(keys)]
+    odd = [("b", None, 1), (None, "0/a", 1), (None, "0/b", 2), ("b", "0/c", None), ("b", "top", 1)]
+    rows += [*rows[:5], *((*row, at(0), None, at(1)) for row in odd)]
+    write_tables(tmp_path, object_listing=rows)
+
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    layout = plan_concat_layout(session, tmp_path)
+    layout.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Window .*\[bucket#\d+, directory#\d+\], \[object_key", plan)
+    assert ("_slice" in plan) == bool(in_one_directory)
+    assert Counter(layout.collect()) == Counter(plan_concat_layout(spark, tmp_path).collect())
